@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, fields
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,9 @@ VIDEO_TYPES = ("regular", "shorts")
 # The grain of the market marts. It has at most four values, and any of them may hold most of the rows.
 MARKET_GROUP = ("strategy_segment", "video_type")
 
+# The first day of the active publish period. Earlier videos form the baseline.
+ACTIVE_SINCE = date(2024, 7, 1)
+
 MAX_SETTING_ROWS = 10_000
 
 

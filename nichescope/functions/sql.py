@@ -35,3 +35,13 @@ def matches_whole(text: str, pattern: str) -> str:
     """Whether the whole text has the pattern. Unlike `$`, this doesn't let a final line break through."""
     anchored = rf"\A(?:{pattern})\z"
     return f"({text} RLIKE {literal(anchored)})"
+
+
+def double(value: float) -> str:
+    """A double literal that loses no digits."""
+    return f"{float(value)!r}D"
+
+
+def double_array(values: Iterable[float]) -> str:
+    """An array of double literals that keeps its type when it is empty."""
+    return f"CAST(array({', '.join(map(double, values))}) AS ARRAY<DOUBLE>)"

@@ -41,17 +41,17 @@ def keyword_list(text: str) -> str:
 
 
 def spaced_terms(text: str) -> str:
-    """The distinct pieces of a text between Unicode white space, punctuation included."""
-    return _distinct_pieces(text, f"{_WHITE_SPACE}+")
+    """The pieces of a text between Unicode white space, punctuation included."""
+    return _pieces(text, f"{_WHITE_SPACE}+")
 
 
 def word_terms(text: str) -> str:
-    """The distinct runs of letters and digits in a text, of any script."""
-    return _distinct_pieces(text, r"[^\p{L}\p{M}\p{N}%_]+")
+    """The runs of letters and digits in a text, of any script."""
+    return _pieces(text, r"[^\p{L}\p{M}\p{N}%_]+")
 
 
-def _distinct_pieces(text: str, separator: str) -> str:
-    return f"array_remove(array_distinct(split({text}, {literal(separator)})), '')"
+def _pieces(text: str, separator: str) -> str:
+    return f"array_remove(split({text}, {literal(separator)}), '')"
 
 
 def task_key(segment: str, search_query: str, period_name: str) -> str:

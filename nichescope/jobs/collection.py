@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from nichescope.operators import tasks
 from nichescope.operators.dedup import first_per_key
@@ -16,37 +16,45 @@ from nichescope.operators.joins import lookup_join
 from nichescope.operators.responses import ATTEMPT, HIT, HIT_ORDER, TASK, enriched_hits, sound_attempts
 from nichescope.session import checkpointed, run_together
 from nichescope.sources.feed import csv_table
+from nichescope.sources.schemas import INPUT_TABLES
 from nichescope.sources.tables import StoredTable, hash_buckets
 
 
 class Collection:
-    """The stored state of a collection: each plan's `feeds` of hits, the `ledger` of finished tasks, and reports."""
+    """The stored state of a collection: each plan's `feeds` of hits, the `ledger` of finished tasks, and reports.
 
-    def __init__(self, spark: SparkSession, root: str, plans: DataFrame, periods: DataFrame) -> None:
-        self.spark = spark
+    `recorded_elsewhere` is a ledger that was kept outside, such as by the fetcher. Its tasks count as finished too.
+    """
+
+    def __init__(
+        self, root: str, plans: DataFrame, periods: DataFrame, recorded_elsewhere: DataFrame | None = None
+    ) -> None:
+        self.spark = spark = plans.sparkSession
         self.plans = plans
+        self._recorded_elsewhere = recorded_elsewhere
         self.tasks = tasks.search_task_grid(plans, periods)
         self.feeds = StoredTable(spark, f"{root}/plan_feeds", HIT, hash_buckets(spark, "plan_id"))
         self.ledger = StoredTable(spark, f"{root}/ledger")
         self.progress = StoredTable(spark, f"{root}/progress")
         self.work_list = csv_table(spark, f"{root}/work_list")
 
-    def finished_tasks(self, recorded_elsewhere: DataFrame) -> DataFrame:
-        """The stored ledger together with one that was kept elsewhere, such as by the fetcher."""
-        return stack([recorded_elsewhere, self.ledger.read()]) if self.ledger.exists() else recorded_elsewhere
+    def finished_tasks(self) -> DataFrame:
+        """The entries of the stored ledger and of the outside one."""
+        stored = self.ledger.read(if_absent=INPUT_TABLES["task_ledger"])
+        return stored if self._recorded_elsewhere is None else stack([stored, self._recorded_elsewhere])
 
-    def publish_work_list(self, recorded_elsewhere: DataFrame) -> DataFrame:
+    def publish_work_list(self) -> DataFrame:
         """Write the tasks that are still to be fetched as CSV, in running order."""
-        pending = tasks.pending_tasks(self.tasks, self.finished_tasks(recorded_elsewhere))
+        pending = tasks.pending_tasks(self.tasks, self.finished_tasks())
         return self.work_list.replace(pending.sortWithinPartitions("plan_id", "queue_no"))
 
-    def resume(self, responses: DataFrame, recorded_elsewhere: DataFrame, as_of: date) -> DataFrame:
+    def resume(self, responses: DataFrame, as_of: date) -> DataFrame:
         """Save the hits of newly landed tasks, then record those tasks, and return what became of every task.
 
         A task's hits take the place of any it already has in the feed. A run that stops between the two writes is
         therefore simply repeated, and nothing is lost or doubled.
         """
-        ledger = self.finished_tasks(recorded_elsewhere)
+        ledger = self.finished_tasks()
         statuses = checkpointed(tasks.task_statuses(self.tasks, ledger, sound_attempts(responses)))
         collected = statuses.where("status = 'collected'").selectExpr(*ATTEMPT)
         entries = stack([ledger, collected.selectExpr(*TASK, "localtimestamp() AS saved_at")])

@@ -53,9 +53,9 @@ def build_feed(
     return replace_with_first_sightings(feed_table(spark, target), checkpointed(hits), api.HIT)
 
 
-def append_to_feed(feed: StoredTable, hits: DataFrame, run_name: str) -> None:
-    """Add a run's enriched hits after the feed's earlier rows. A run that is already in is not added again."""
-    feed.append(in_feed_layout(hits, api.HIT), run_name)
+def append_to_feed(feed: StoredTable, hits: DataFrame, run_name: str, arrival: Sequence[str] = api.HIT) -> None:
+    """Add a run's hits after the feed's earlier rows. A run that is already in is not added again."""
+    feed.append(in_feed_layout(hits, arrival), run_name)
 
 
 def compact_feed(feed: StoredTable) -> Compaction:

@@ -25,7 +25,13 @@ from nichescope.sources.tables import StoredTable, hash_buckets
 
 log = logging.getLogger(__name__)
 
-STAGES = ("own_channel", "competitor", "marts", "checks")
+RESULT_OF_STAGE = {
+    "own_channel": "clean.self_daily",
+    "competitor": "clean.competitor",
+    "marts": "mart.strategy_comparison",
+    "checks": "report.quality",
+}
+STAGES = tuple(RESULT_OF_STAGE)
 SOURCE_OF_KIND = {"daily": SELF_DAILY, "content": SELF_CONTENT, "competitor": COMPETITOR}
 
 # The tables above the raw layer, with their keys.

@@ -123,13 +123,13 @@ def self_segment(content: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
     return aggregate(typed_videos(content, bounds), ["subject_id", "video_type"], **means, video_count="count(*)")
 
 
-def market_at_subject_size(market: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Each row of `market_summary` for each subject, with its views scaled to the subject's `subscribers`."""
+def market_at_subject_size(market: DataFrame, baselines: DataFrame, views: str = "avg_view_count") -> DataFrame:
+    """Each row of `market_summary` for each subject, with `normalized_<views>` at the subject's `subscribers`."""
     subjects = baselines.selectExpr("subject_id", "subscribers", f"explode({text_array(VIDEO_TYPES)}) AS video_type")
-    normalized = size_normalized_views("avg_view_count", "avg_channel_subscriber_count", "subscribers", "video_type")
+    normalized = size_normalized_views(views, "avg_channel_subscriber_count", "subscribers", "video_type")
     # The market has at most four rows: two strategies by two video types.
     paired = subjects.join(F.broadcast(market), "video_type")
-    return paired.selectExpr("*", f"{normalized} AS normalized_avg_view_count")
+    return paired.selectExpr("subject_id", "subscribers", *market.columns, f"{normalized} AS normalized_{views}")
 
 
 def strategy_comparison(

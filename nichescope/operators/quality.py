@@ -11,6 +11,8 @@ from nichescope.functions.sql import literal
 from nichescope.operators.cleaning import COMPETITOR, Source, has_values
 from nichescope.operators.frames import aggregate, stack
 
+ESSENTIAL_DAILY_COLUMNS = ("date", "views", "watch_time_minutes")
+
 
 class KeyViolation(ValueError):
     """A table has a null or repeated key."""
@@ -48,7 +50,7 @@ def enforce_primary_key(rows: DataFrame, key: Sequence[str], table_name: str) ->
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The standard checks of a warehouse, as rows of `check_name`, `table_name` and `result`."""
     sizes = table_row_counts(tables).selectExpr("'row_count'", "table_name", "row_count")
-    nulls = null_row_count(tables["clean.self_daily"], ["date", "views", "watch_time_minutes"])
+    nulls = null_row_count(tables["clean.self_daily"], ESSENTIAL_DAILY_COLUMNS)
     repeats = repeated_keys(tables["clean.competitor"], COMPETITOR.key)
     return (
         sizes.union(nulls.selectExpr("'null_rows'", "'clean.self_daily'", "null_count"))

@@ -156,7 +156,7 @@ def on_topic_hits(hits: DataFrame, attempts: DataFrame, plans: DataFrame) -> Dat
     return (
         lookup_join(hits.where("video_id IS NOT NULL"), wanted, ATTEMPT, "inner")
         .where(contains_any_element("title", "spellings"))
-        .drop("spellings")
+        .selectExpr(*hits.columns)
     )
 
 

@@ -7,9 +7,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from nichescope.plans import collection, evidence, incremental, market, quality, subjects, warehouse
+from nichescope.plans import (
+    collection,
+    conversions,
+    evidence,
+    incremental,
+    market,
+    models,
+    quality,
+    steps,
+    subjects,
+    warehouse,
+)
 
-_AREAS = (warehouse, quality, collection, market, subjects, evidence, incremental)
+_AREAS = (warehouse, quality, collection, market, subjects, evidence, models, incremental, steps, conversions)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -20,7 +20,7 @@ PROGRESS_AS_OF = date(2026, 4, 30)
 
 
 def _collection(data: Inputs, target: str) -> Collection:
-    return Collection(data.spark, target, data.table("collection_plans"), data.table("publish_periods"))
+    return Collection(target, data.table("collection_plans"), data.table("publish_periods"), data.table("task_ledger"))
 
 
 def _load_endpoint(spark: SparkSession, data_dir: str, endpoint: str, target: str | None) -> DataFrame:
@@ -35,8 +35,7 @@ def search_task_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_tasks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the fetcher's work list: the tasks that the ledger doesn't hold yet."""
-    data = Inputs(spark, data_dir)
-    return _collection(data, target or scratch_folder(spark)).publish_work_list(data.table("task_ledger"))
+    return _collection(Inputs(spark, data_dir), target or scratch_folder(spark)).publish_work_list()
 
 
 def collection_progress(spark: SparkSession, data_dir: str, as_of: date = PROGRESS_AS_OF) -> DataFrame:
@@ -51,7 +50,7 @@ def collection_resume(
     """Save and record the tasks that have landed since the ledger was written, and say what became of each task."""
     data, target = Inputs(spark, data_dir), target or scratch_folder(spark)
     responses = feed.load_responses(spark, data.page_folders(), target)
-    return _collection(data, target).resume(responses, data.table("task_ledger"), as_of)
+    return _collection(data, target).resume(responses, as_of)
 
 
 def search_results_flatten(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -97,6 +96,22 @@ def feed_compaction(spark: SparkSession, data_dir: str, target: str | None = Non
     return feed.replace_with_first_sightings(stored, rows, ["row_no"]).kept
 
 
+def exported_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append the raw feed of an input folder to the CSV feed, once, and return the whole feed as read back."""
+    stored = feed.feed_table(spark, target or scratch_folder(spark))
+    feed.append_to_feed(stored, Inputs(spark, data_dir).table("competitor_raw"), str(data_dir), arrival=["row_no"])
+    return stored.read()
+
+
+def compacted_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Add the raw feed to the CSV feed, compact the CSV files in place, and return the feed as read back."""
+    target = target or scratch_folder(spark)
+    exported_feed(spark, data_dir, target)
+    stored = feed.feed_table(spark, target)
+    feed.compact_feed(stored)
+    return stored.read()
+
+
 def task_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each search returned for the quota that it cost."""
     data = Inputs(spark, data_dir)

@@ -59,3 +59,18 @@ def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days missing from each subject's export, which silently lower its weekly totals."""
     return trends.daily_gaps(Inputs(spark, data_dir).clean(SELF_DAILY))
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sizes of the raw tables, without building anything on them."""
+    return quality.table_row_counts({f"raw.{name}": raw for name, raw in Inputs(spark, data_dir).raw_layer().items()})
+
+
+def null_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of clean days that lack their views or watch time."""
+    return quality.null_row_count(Inputs(spark, data_dir).clean(SELF_DAILY), quality.ESSENTIAL_DAILY_COLUMNS)
+
+
+def raw_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null and repeated keys for which the raw feed would be refused if it were published as it is."""
+    return quality.key_violations(Inputs(spark, data_dir).raw(COMPETITOR), COMPETITOR.raw_key)

@@ -1,4 +1,4 @@
--- uses: checked_rows
+-- uses: checked_rows feed_durations
 SELECT video_id, title,
     try_cast(published_at AS DATE) AS published_at,
     channel_id, channel_title,
@@ -6,12 +6,8 @@ SELECT video_id, title,
     try_cast(view_count AS BIGINT) AS view_count,
     try_cast(like_count AS BIGINT) AS like_count,
     try_cast(comment_count AS BIGINT) AS comment_count,
-    round(list_sum([
-        try_cast(part[:-2] AS DECIMAL(24, 12)) * MAP {'W': 604800, 'D': 86400, 'H': 3600, 'M': 60, 'S': 1}[part[-1]]
-        FOR part IN regexp_extract_all(duration, '[\d.]+[WDHMS]')
-    ]))::BIGINT AS duration_seconds,
-    strategy_segment,
+    duration_seconds, strategy_segment,
     try_cast(trim(collected_at) AS TIMESTAMP) AS collected_at,
     row_no
-FROM competitor_raw JOIN checked_rows USING (row_no)
+FROM competitor_raw JOIN checked_rows USING (row_no) JOIN feed_durations USING (row_no)
 WHERE source_table = 'competitor_raw' AND bad_columns IS NULL AND strategy_segment IS NOT NULL

@@ -91,8 +91,10 @@ class StoredTable:
         used = {folder.partition("/")[0] for folder in self._latest().parts.values()}
         return [f"{self.path}/data/{name}" for name in self._folder.names("data") if name not in used]
 
-    def read(self) -> DataFrame:
-        """The published rows. Later changes to the table don't affect the result."""
+    def read(self, if_absent: str | None = None) -> DataFrame:
+        """The published rows, unaffected by later changes. Given a schema, an absent table reads as an empty one."""
+        if if_absent and not self.exists():
+            return self._scan([], StructType.fromDDL(if_absent).jsonValue())
         commit = self._published()
         return self._scan(commit.parts.values(), commit.schema)
 
