@@ -20,8 +20,9 @@ from nichescope.functions.text import word_terms
 from nichescope.operators.frames import aggregate
 from nichescope.session import checkpointed
 
-# Two words are a fixed phrase if one of them stands in it at least this often.
+# Two words are a fixed phrase if one of them stands in it this often, and this many times as often as by chance.
 _PHRASE_SHARE = 0.8
+_PHRASE_LIFT = 2
 # A term joins a family that chance would have it meet this many times, if it meets it at most this share of them.
 _MIN_EXPECTED_MEETINGS = 8
 _MAX_MEETING_SHARE = 0.3
@@ -42,7 +43,8 @@ def discover_genres(competitors: DataFrame, min_share: float = 0.005, leading_te
     uses = videos.selectExpr("channel_id", "view_count", "explode(terms) AS genre")
     has_letter = literal(r"\p{L}")
     frequent = aggregate(uses, ["genre"], n="count(*)").where(f"n >= {min_share * total} AND genre RLIKE {has_letter}")
-    counts = _words_and_fixed_phrases(dict(frequent.orderBy(-frequent.n, "genre").limit(leading_terms).collect()))
+    leading = dict(frequent.orderBy(-frequent.n, "genre").limit(leading_terms).collect())
+    counts = _words_and_fixed_phrases(leading, total)
     families = _families(videos, counts, total) if len(counts) > 1 else []
 
     genres = [genre for family in families for genre in family]
@@ -57,13 +59,14 @@ def discover_genres(competitors: DataFrame, min_share: float = 0.005, leading_te
     )
 
 
-def _words_and_fixed_phrases(counts: dict[str, int]) -> dict[str, int]:
+def _words_and_fixed_phrases(counts: dict[str, int], total: int) -> dict[str, int]:
     """Drop word pairs that are mere neighbours, and words that hardly occur outside fixed phrases."""
-    phrases = {
-        term
-        for term, count in counts.items()
-        if " " in term and any(word in counts and count >= _PHRASE_SHARE * counts[word] for word in term.split(" "))
-    }
+
+    def is_fixed(pair: str) -> bool:
+        rarer, commoner = sorted(counts[word] for word in pair.split(" "))
+        return counts[pair] >= _PHRASE_SHARE * rarer and counts[pair] >= _PHRASE_LIFT * rarer * commoner / total
+
+    phrases = {term for term in counts if " " in term and set(term.split(" ")) <= counts.keys() and is_fixed(term)}
 
     def stands_alone(word: str) -> bool:
         return sum(counts[phrase] for phrase in phrases if word in phrase.split(" ")) < _PHRASE_SHARE * counts[word]

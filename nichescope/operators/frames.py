@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SEGMENT_OR_TOTAL = ("is_total", "strategy_segment")
 
@@ -21,6 +22,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins and unions with it fall away."""
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 def with_total_group(rows: DataFrame) -> DataFrame:
     """Give every row twice: under its own `strategy_segment`, and under `all` with `is_total` set.
 

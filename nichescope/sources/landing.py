@@ -1,7 +1,7 @@
 """The landing folder of CSV files.
 
 Files lie at `kind=<daily|content|competitor>/<file_id>[_<subject_id>].csv`, where `file_id` numbers them in order
-of landing. Spark doesn't see files of zero bytes, so those are neither loaded nor refused.
+of landing.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from nichescope.operators import csv_records
+from nichescope.operators.dedup import first_per_key
 from nichescope.operators.frames import stack
 from nichescope.session import checkpointed
 from nichescope.sources.folders import Folder
@@ -23,7 +24,7 @@ from nichescope.sources.folders import Folder
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 _FILE = ("path", "file_id", "kind", "subject_id")
-_FILE_NAME = "^(-?[0-9]+)(?:_(-?[0-9]+))?[.]csv$"
+_FILE_NAME = "/(-?[0-9]+)(?:_(-?[0-9]+))?[.]csv$"
 
 
 @dataclass(frozen=True)
@@ -42,30 +43,46 @@ class Landing:
 
 def read_landing(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> Landing:
     """Read a landing folder. Small files are parsed whole, with no shuffle; larger ones are split between tasks."""
-    bodies = _scan(spark, folder, f"<= {max_whole_bytes}", ["value AS body"], wholetext=True)
-    judged = csv_records.judge_files(bodies)
+    files = spark.read.text(folder, wholetext=True)
+    judged = csv_records.judge_files(_of_size(files, f"<= {max_whole_bytes}", "value AS body"))
     verdicts, records = [judged], [csv_records.records_of_files(judged, _FILE)]
 
     positions = ["_metadata.file_block_start AS block", "monotonically_increasing_id() AS line_no"]
-    lines = _scan(spark, folder, f"> {max_whole_bytes}", [*positions, "value AS line"], lineSep="\n")
+    lines = _of_size(spark.read.text(folder, lineSep="\n"), f"> {max_whole_bytes}", *positions, "value AS line")
     if not lines.isEmpty():
         numbered = csv_records.number_lines(lines)
         verdicts.append(checkpointed(csv_records.judge_lines(numbered, _FILE)))
         records.append(csv_records.records_of_lines(numbered, verdicts[-1], _FILE))
 
-    reasons = stack(verdicts).selectExpr(*_FILE, "if(file_id IS NULL, 'bad_name', verdict) AS reason")
-    return Landing(stack(records).where("file_id IS NOT NULL"), reasons.where("reason <> 'loaded'"))
+    # Spark lists files of zero bytes but never scans them, so a file without any other verdict is an empty one.
+    as_if_empty = csv_records.judge_files(_listed(files).selectExpr("*", "'' AS body", "true AS unread"))
+    reasons = stack([*verdicts, as_if_empty]).selectExpr(
+        *_FILE, "unread", "if(file_id IS NULL, 'bad_name', verdict) AS reason"
+    )
+    refused = first_per_key(reasons, ["path"], "unread NULLS FIRST").drop("unread").where("reason <> 'loaded'")
+    return Landing(stack(records).where("file_id IS NOT NULL"), refused)
 
 
-def _scan(spark: SparkSession, folder: str, size: str, columns: list[str], **options) -> DataFrame:
-    text = spark.read.text(folder, **options)
-    return text.where(f"_metadata.file_size {size}").selectExpr(
-        "_metadata.file_path AS path",
-        f"try_cast(regexp_extract(_metadata.file_name, '{_FILE_NAME}', 1) AS BIGINT) AS file_id",
-        f"CAST({'kind' if 'kind' in text.columns else 'NULL'} AS STRING) AS kind",
-        f"try_cast(nullif(regexp_extract(_metadata.file_name, '{_FILE_NAME}', 2), '') AS BIGINT) AS subject_id",
-        *columns,
-    )
+def _of_size(text: DataFrame, size: str, *columns: str) -> DataFrame:
+    kind = f"CAST({'kind' if 'kind' in text.columns else 'NULL'} AS STRING)"
+    return text.where(f"_metadata.file_size {size}").selectExpr(*_identify("_metadata.file_path", kind), *columns)
+
+
+def _listed(text: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a scan. Their names are joined in the JVM to come over in one call."""
+    spark = text.sparkSession
+    names = spark._jvm.org.apache.commons.lang3.StringUtils.joinWith(" ", text._jdf.inputFiles()).split()
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(names, pa.string())}))
+    return uris.selectExpr(*_identify("uri", "regexp_extract(uri, '/kind=([^/]*)/[^/]*$')"))
+
+
+def _identify(uri: str, kind: str) -> list[str]:
+    return [
+        f"substring_index({uri}, '/', -2) AS path",
+        f"try_cast(nullif(regexp_extract({uri}, '{_FILE_NAME}', 1), '') AS BIGINT) AS file_id",
+        f"{kind} AS kind",
+        f"try_cast(nullif(regexp_extract({uri}, '{_FILE_NAME}', 2), '') AS BIGINT) AS subject_id",
+    ]
 
 
 def restore_landing(archive: DataFrame, folder: str) -> None:

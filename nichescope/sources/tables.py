@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from nichescope.operators.frames import no_rows
 from nichescope.operators.joins import lookup_join
 from nichescope.operators.quality import enforce_primary_key
 from nichescope.sources.folders import Folder
@@ -180,8 +181,7 @@ class StoredTable:
         columns = StructType.fromJson(schema)
         paths = [f"{self.path}/data/{folder}" for folder in folders]
         if not paths:
-            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in columns]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
+            return no_rows(self.spark, columns)
         return self.spark.read.load(paths, self._format.name, columns, **self._format.read_options)
 
     def _latest(self) -> _Commit:

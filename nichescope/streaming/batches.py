@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from nichescope.functions.sql import literal
-from nichescope.operators.frames import aggregate, stack
+from nichescope.operators.frames import aggregate, no_rows, stack
 from nichescope.sources.tables import StoredTable
 
 
@@ -16,10 +16,19 @@ def landing_stream(spark: SparkSession, folder: str, schema: str, file_format: s
     return spark.readStream.load(folder, file_format, schema)
 
 
-def run_batches(stream: DataFrame, handle: Callable[[DataFrame, str], None], target: str, mode: str = "append") -> None:
-    """Pass each new batch to `handle`, with a label that is the same if the batch is replayed after a stop."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
-    writer.trigger(availableNow=True).start(checkpointLocation=f"{target}/checkpoint").awaitTermination()
+def run_batches(
+    stream: DataFrame, update: Callable[[DataFrame, str], None], table: StoredTable, mode: str = "append"
+) -> DataFrame:
+    """Let `update` apply each new batch to a table, and return the table.
+
+    A batch that is replayed after a stop comes with the same label. If nothing has landed yet, an empty batch
+    creates the table.
+    """
+    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, number: update(batch, f"batch-{number}"))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{table.path}_checkpoint").awaitTermination()
+    if not table.exists():
+        update(no_rows(table.spark, stream.schema), "start")
+    return table.read()
 
 
 def run_into_files(stream: DataFrame, folder: str) -> None:

@@ -28,5 +28,4 @@ def emit_first_sightings(feed: DataFrame, target: str) -> DataFrame:
         with cached(first_sightings(batch)) as firsts:
             append_unseen(sightings, firsts, [FEED_VIDEO], label)
 
-    run_batches(feed.selectExpr("row_no", *FEED_FIELDS), emit, target)
-    return sightings.read()
+    return run_batches(feed.selectExpr("row_no", *FEED_FIELDS), emit, sightings)

@@ -32,12 +32,12 @@ def update_weekly_mart(daily_raw: DataFrame, target: str) -> DataFrame:
         with cached(marts.weekly_totals(days)) as totals:
             mart.replace_groups(totals.selectExpr(*marts.WEEKLY_KEY), totals)
 
-    run_together(
+    updated, _ = run_together(
         spark,
-        lambda: run_batches(weeks, rewrite_weeks, target, mode="update"),
+        lambda: run_batches(weeks, rewrite_weeks, mart, mode="update"),
         lambda: run_into_files(invalid_rows(daily_raw, SELF_DAILY), f"{target}/quarantine"),
     )
-    return mart.read()
+    return updated
 
 
 def update_market_mart(feed: DataFrame, rules: KeywordRules, target: str, bounds: Bounds = Bounds()) -> DataFrame:
@@ -66,5 +66,4 @@ def update_market_mart(feed: DataFrame, rules: KeywordRules, target: str, bounds
             lambda: quarantine.append(invalid_rows(batch, COMPETITOR), label),
         )
 
-    run_batches(feed, update, target)
-    return mart.read()
+    return run_batches(feed, update, mart)

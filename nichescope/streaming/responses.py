@@ -40,8 +40,7 @@ def update_enriched_hits(pages: Mapping[str, DataFrame], plans: DataFrame, targe
             lambda: quarantine.append(api.unreadable_responses(new), label),
         )
 
-    run_batches(api.parse_responses(pages), update, target)
-    return hits.read()
+    return run_batches(api.parse_responses(pages), update, hits)
 
 
 def update_hourly_monitor(pages: Mapping[str, DataFrame], target: str) -> DataFrame:
@@ -62,5 +61,4 @@ def update_hourly_monitor(pages: Mapping[str, DataFrame], target: str) -> DataFr
         )
         add_totals(hours, counts, label)
 
-    run_batches(stream, update, target)
-    return hours.read()
+    return run_batches(stream, update, hours)

@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nichescope.plans.definitions import definition
+from nichescope.sources.folders import Folder
 from nichescope.sources.schemas import INPUT_TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -20,37 +29,105 @@ def sample_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def sql_connection(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each input table."""
-    connection = duckdb.connect()
+def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
+    """A table from tuples, or from dictionaries that may leave columns out."""
+    columns = to_arrow_schema(StructType.fromDDL(INPUT_TABLES.get(schema, schema)))
+    named = [row if isinstance(row, Mapping) else dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, columns)
+
+
+def frame(schema: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
+    """A DataFrame with a written schema, or with that of the named input table."""
+    return SparkSession.active().createDataFrame(arrow_table(schema, rows), INPUT_TABLES.get(schema, schema))
+
+
+def eligible_videos(rows: Iterable[Mapping]) -> DataFrame:
+    """Eligible competitor videos that are alike except in the given columns."""
+    alike = {
+        "title": "",
+        "channel_id": "c",
+        "strategy_segment": "own_strategy",
+        "video_type": "regular",
+        "published_at": date(2025, 1, 1),
+        "channel_subscriber_count": 100,
+        "view_count": 10,
+        "duration_seconds": 100,
+    }
+    schema = """video_id STRING, title STRING, channel_id STRING, strategy_segment STRING, video_type STRING,
+        published_at DATE, channel_subscriber_count LONG, view_count LONG, like_count LONG, duration_seconds LONG"""
+    return frame(schema, ({"video_id": f"v{number}", **alike, **row} for number, row in enumerate(rows)))
+
+
+def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
+    """Write a folder of input tables. Those not given are empty."""
     for name in INPUT_TABLES:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-    return connection
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def defined(name: str, folder: str) -> duckdb.DuckDBPyRelation:
+    """What a SQL definition gives on a folder of input tables."""
+    connection = duckdb.connect()
+    for table in INPUT_TABLES:
+        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+    return connection.sql(definition(name))
 
 
 def in_order(rows: Iterable) -> list[tuple]:
     """Rows as tuples, in an order that floating-point noise doesn't change."""
-    return sorted(map(tuple, rows), key=lambda row: repr([value for value in row if not isinstance(value, float)]))
+    return sorted(map(tuple, rows), key=lambda row: [str(value) for value in row if not isinstance(value, float)])
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a result, or some of their columns, in a fixed order."""
-    return in_order((frame.selectExpr(*columns) if columns else frame).collect())
+    return in_order((result.selectExpr(*columns) if columns else result).collect())
 
 
-def assert_rows(frame: DataFrame, expected: Iterable, tolerance: float = 1e-9) -> None:
+def assert_rows(result: DataFrame | Iterable, expected: Iterable, tolerance: float = 1e-9) -> None:
     """The result has exactly the expected rows, in any order. Only doubles may differ, by `tolerance`."""
-    actual, expected = rows_of(frame), in_order(expected)
+    actual, expected = rows_of(result) if isinstance(result, DataFrame) else in_order(result), in_order(expected)
     for got, wanted in zip(actual, expected):
         close = (pytest.approx(v, rel=tolerance, abs=tolerance) if isinstance(v, float) else v for v in wanted)
         assert got == wanted or got == tuple(close), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_definition(frame: DataFrame, name: str, connection: duckdb.DuckDBPyConnection) -> None:
+def assert_matches_definition(result: DataFrame, name: str, folder: str) -> None:
     """The result has the columns, types and rows that the SQL definition of that name gives."""
-    expected = connection.sql(definition(name))
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    columns = list(zip(expected.columns, types))
-    assert frame.dtypes == columns, f"got {frame.dtypes}, expected {columns}"
-    assert_rows(frame, expected.fetchall())
+    expected = defined(name, folder)
+    columns = [(n, _SPARK_TYPES.get(str(t), str(t).lower())) for n, t in zip(expected.columns, expected.types)]
+    assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
+    assert_rows(result, expected.fetchall())
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan of a result; after an action, the one that adaptive execution settled on."""
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def session_settings(settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the shared session for the length of a block."""
+    conf = SparkSession.active().conf
+    earlier = {name: conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            conf.set(name, value)
+
+
+@contextmanager
+def stopped_before_publishing(table_name: str) -> Iterator[None]:
+    """Expect the block to fail, as if its job died after writing that table's files but before publishing them."""
+    create_text = Folder.create_text
+
+    def stop_or_create(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table_name}"):
+            raise RuntimeError("stopped on purpose")
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", stop_or_create), pytest.raises(Exception, match="stopped on purpose"):
+        yield
