@@ -71,7 +71,7 @@ def _of_size(text: DataFrame, size: str, *columns: str) -> DataFrame:
 def _listed(text: DataFrame) -> DataFrame:
     """The files that Spark has listed for a scan. Their names are joined in the JVM to come over in one call."""
     spark = text.sparkSession
-    names = spark._jvm.org.apache.commons.lang3.StringUtils.joinWith(" ", text._jdf.inputFiles()).split()
+    names = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", text._jdf.inputFiles()).split()
     uris = spark.createDataFrame(pa.table({"uri": pa.array(names, pa.string())}))
     return uris.selectExpr(*_identify("uri", "regexp_extract(uri, '/kind=([^/]*)/[^/]*$')"))
 

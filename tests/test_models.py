@@ -226,7 +226,8 @@ def test_few_channels_make_few_peer_groups(spark, sizes, groups):
 
 
 def families_in(discovered) -> list[set[str]]:
-    return [set(family) for _, family in discovered.toPandas().groupby("family_no").genre]
+    """The families in alphabetical order; equally frequent ones may be numbered either way."""
+    return sorted((set(family) for _, family in discovered.toPandas().groupby("family_no").genre), key=min)
 
 
 def test_planted_genres_are_discovered(spark):
