@@ -61,7 +61,7 @@ def bootstrap_mean_interval(
         .cogroup(layouts.toDF(*layouts.columns).groupBy(*shard))
         .applyInPandas(resample, "strategy_segment STRING, video_type STRING, resample INT, videos LONG, views DOUBLE")
     )
-    means = aggregate(drawn, [*MARKET_GROUP, "resample"], mean="sum(CAST(views AS DECIMAL(28, 0))) / double(sum(videos))")
+    means = aggregate(drawn, [*MARKET_GROUP, "resample"], mean="sum(views) / sum(videos)")
     tail = (1 - confidence) / 2
     intervals = aggregate(
         means, MARKET_GROUP, ci_low=f"percentile(mean, {tail}D)", ci_high=f"percentile(mean, {1 - tail}D)"

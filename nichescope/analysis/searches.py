@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from nichescope.operators.dedup import first_per_key
 from nichescope.operators.frames import aggregate
 from nichescope.operators.joins import lookup_join
-from nichescope.operators.responses import HIT, HIT_ORDER, TASK
+from nichescope.operators.responses import ATTEMPT, HIT, HIT_ORDER, TASK
 from nichescope.session import checkpointed
 
 PLAN_VIDEO = ("plan_id", "video_id")
@@ -15,6 +15,9 @@ PLAN_VIDEO = ("plan_id", "video_id")
 # The most finds of one plan that are solved inside a single task, where they take some 100 MB.
 MAX_FINDS_PER_TASK = 500_000
 
+# The quota that the platform charges for one request.
+_SEARCH_UNITS, _LOOKUP_UNITS = 100, 1
+
 
 def task_finds(hits: DataFrame) -> DataFrame:
     """The distinct videos that each search task found, over all its attempts."""
@@ -47,3 +50,20 @@ def task_yield(responses: DataFrame, hits: DataFrame) -> DataFrame:
         .join(new, list(TASK), "left")
         .selectExpr(*effort.columns, "coalesce(kept, 0) AS kept_videos", "coalesce(new, 0) AS new_videos")
     )
+
+
+def quota_usage(responses: DataFrame) -> DataFrame:
+    """The quota units that each plan's runs spent per day, and those lost on attempts that broke off."""
+    attempts = aggregate(
+        responses,
+        ATTEMPT,
+        units=f"sum(if(endpoint = 'search', {_SEARCH_UNITS}, {_LOOKUP_UNITS}))",
+        broken="bool_or(NOT readable)",
+    )
+    return aggregate(
+        attempts,
+        ["plan_id", "to_date(run_at) AS run_on"],
+        attempt_count="count(*)",
+        spent_units="sum(units)",
+        wasted_units="sum(if(broken, units, 0))",
+    )

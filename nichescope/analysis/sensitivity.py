@@ -76,6 +76,21 @@ def threshold_sensitivity(
     )
 
 
+def hidden_subscriber_impact(eligible: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
+    """Each cohort with and without the videos of zero subscribers.
+
+    A channel that hides its count, or whose lookup went unanswered, is recorded as 0 and so passes for a small one.
+    """
+    return aggregate(
+        eligible.where(similar_scale(bounds)),
+        MARKET_GROUP,
+        video_count="count(*)",
+        zero_count="count_if(channel_subscriber_count = 0)",
+        avg_view_count=rounded_mean("view_count"),
+        avg_views_without_zeros=rounded_mean("view_count", where="channel_subscriber_count <> 0"),
+    )
+
+
 def channel_weighted_segment(eligible: DataFrame) -> DataFrame:
     """Each group with every channel weighted equally, and how far its views are concentrated on a few channels."""
     channels = aggregate(

@@ -23,6 +23,10 @@ from nichescope.session import checkpointed
 # Inside a task, a video that k tasks found costs k squared steps, and this many steps weigh as much as one find.
 _STEPS_PER_FIND = 200
 
+# Linked tasks share a third of their summed sizes, so the smaller one shares at least two thirds of its videos.
+_CAN_PIVOT = "3 * commoner >= 2 * video_count"
+
+# How many pivots each video gets in the first pass, and at most in a later one.
 _FIRST_PIVOTS, _MOST_PIVOTS = 4, 256
 
 
@@ -67,24 +71,22 @@ def _cluster_each_plan(finds: DataFrame) -> DataFrame:
 
 
 def _cluster_by_joins(finds: DataFrame) -> DataFrame:
-    """Compare each rare video's finders with a few pivots among them, merge what links, and go on with the rest.
+    """Compare each video's finders with a few pivots among them, merge what links, and go on with the rest.
 
-    A video drops out once its finders are all in one cluster, so thousands of copies of a search cost one pass
-    rather than millions of pairs. Every other finder gets its turn as a pivot, so no link is missed.
+    A link is looked for only at the rarest video that its two tasks share. They can have no more in common than
+    that video and their commoner ones, which rules most finders out, and nearly all finders of a hot video. A video
+    also drops out once its finders are in one cluster, so thousands of copies of a search cost one pass rather than
+    millions of pairs. Every finder that could be the smaller of a pair gets its turn as a pivot, so no link is missed.
     """
     tasks = checkpointed(
         aggregate(finds, TASK, video_count="count(*)").selectExpr("*", "struct(plan_id, task_key) AS cluster")
     )
     waiting, pivot_count = _rarest_finds(finds), _FIRST_PIVOTS
-    while True:
-        labelled = checkpointed(lookup_join(waiting, tasks, TASK, "inner"))
-        undecided = aggregate(labelled, PLAN_VIDEO, split="min(cluster) < max(cluster)").where("split")
-        finders = checkpointed(lookup_join(labelled, undecided, PLAN_VIDEO, "left_semi"))
-        if finders.isEmpty():
-            break
-        pivots = top_per_key(finders, PLAN_VIDEO, "xxhash64(task_key), task_key", pivot_count)
+    while not (finders := _undecided(lookup_join(waiting, tasks, TASK, "inner"))).isEmpty():
+        pivots = top_per_key(finders.where(_CAN_PIVOT), PLAN_VIDEO, "video_count, xxhash64(task_key)", pivot_count)
+        pivots = checkpointed(pivots)
         tasks = checkpointed(relabel(tasks, "cluster", component_leaders(_links(pivots, finders, finds))))
-        waiting = finders.join(pivots, finds.columns, "left_anti").selectExpr(*finds.columns)
+        waiting = finders.join(pivots, finds.columns, "left_anti").selectExpr(*waiting.columns)
         pivot_count = min(4 * pivot_count, _MOST_PIVOTS)
 
     sizes = aggregate(tasks, ["cluster"], cluster_size="count(*)")
@@ -94,14 +96,23 @@ def _cluster_by_joins(finds: DataFrame) -> DataFrame:
 
 
 def _rarest_finds(finds: DataFrame) -> DataFrame:
-    """The finds among the rarer half of each task's videos. Linked tasks always have one of those in common."""
+    """The shared finds among the rarer half of each task's videos. `commoner` counts the task's no rarer videos."""
     counted = checkpointed(lookup_join(finds, aggregate(finds, PLAN_VIDEO, finders="count(*)"), PLAN_VIDEO))
     of_task = f"PARTITION BY {', '.join(TASK)}"
     rarities = aggregate(counted, [*TASK, "finders"], videos="count(*)").selectExpr(
-        "*", f"2 * (sum(videos) OVER ({of_task} ORDER BY finders) - videos) <= sum(videos) OVER ({of_task}) AS rare"
+        "*", f"sum(videos) OVER ({of_task} ORDER BY finders DESC) AS commoner", f"sum(videos) OVER ({of_task}) AS size"
     )
-    shared = rarities.where("rare AND finders > 1")
-    return lookup_join(counted, shared, [*TASK, "finders"], "left_semi").selectExpr(*finds.columns)
+    shared = rarities.where("2 * commoner >= size AND finders > 1")
+    return lookup_join(counted, shared, [*TASK, "finders"], "inner").selectExpr(*finds.columns, "commoner")
+
+
+def _undecided(finders: DataFrame) -> DataFrame:
+    """The finders that could still link with a pivot of their video, where those span more than one cluster."""
+    finders = checkpointed(finders)
+    smallest = aggregate(finders.where(_CAN_PIVOT), PLAN_VIDEO, pivot_size="min(video_count)")
+    hopeful = lookup_join(finders, smallest, PLAN_VIDEO, "inner").where("3 * commoner >= video_count + pivot_size")
+    split = aggregate(hopeful, PLAN_VIDEO, split="min(cluster) < max(cluster)").where("split")
+    return checkpointed(lookup_join(hopeful, split, PLAN_VIDEO, "left_semi"))
 
 
 def _links(pivots: DataFrame, finders: DataFrame, finds: DataFrame) -> DataFrame:
@@ -121,6 +132,7 @@ def _links(pivots: DataFrame, finders: DataFrame, finds: DataFrame) -> DataFrame
     )
     of_smaller = lookup_join(candidates.selectExpr("*", "smaller.task_key"), finds, TASK, "inner")
     asked = of_smaller.selectExpr("* EXCEPT (task_key)", "larger.task_key")
-    overlaps = aggregate(lookup_join(asked, finds, finds.columns, "left_semi"), ["smaller", "larger"], shared="count(*)")
+    in_both = lookup_join(asked, finds, finds.columns, "left_semi")
+    overlaps = aggregate(in_both, ["smaller", "larger"], shared="count(*)")
     linked = overlaps.where("3 * shared >= smaller.video_count + larger.video_count")
     return linked.selectExpr("smaller.cluster AS a", "larger.cluster AS b")

@@ -52,11 +52,13 @@ def _parser() -> argparse.ArgumentParser:
                 added.add_argument(f"--{bound.replace('_', '-')}", type=int, default=default)
         return added
 
-    command("refresh", _refresh, "landing", "rules", "target")
+    refresh = command("refresh", _refresh, "landing", "rules", "target")
+    refresh.add_argument("--feed", metavar="PATH", help="the target of the feed command, as the competitor input")
+    command("sql", _sql, "target").add_argument("statement")
     rebuild = command("rebuild", _rebuild, "rules", "target")
     rebuild.add_argument("--stages", nargs="+", choices=warehouse.STAGES, default=warehouse.STAGES)
     resume = command("resume", _resume, "landing", "plans", "periods", "target")
-    resume.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day to judge progress on")
+    resume.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day of the progress report")
     for planning in (resume, command("plan", _plan, "plans", "periods", "target")):
         planning.add_argument("--ledger", metavar="PATH", help="finished tasks that were recorded elsewhere")
     for reading in (
@@ -116,7 +118,8 @@ def _feed_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Replace the whole warehouse from a landing folder of CSV files."""
     stored = warehouse.Warehouse(spark, options.target)
-    warehouse.refresh(stored, options.landing, _rules(spark, options), _bounds(options))
+    collected = feed.feed_table(spark, options.feed) if options.feed else None
+    warehouse.refresh(stored, options.landing, _rules(spark, options), _bounds(options), collected)
     return stored.read("report.quality")
 
 
@@ -127,6 +130,12 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return stored.read(warehouse.RESULT_OF_STAGE[max(options.stages, key=warehouse.STAGES.index)])
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run SQL over the warehouse, whose tables have names like mart_self_weekly."""
+    warehouse.Warehouse(spark, options.target).create_views()
+    return spark.sql(options.statement)
+
+
 def _plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the list of searches that are still to be fetched."""
     return _collection(spark, options).publish_work_list()
@@ -135,7 +144,7 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _resume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Save and record newly landed tasks, and show each plan's progress."""
     collection = _collection(spark, options)
-    collection.resume(feed.load_responses(spark, _page_folders(options), options.target, options.format), options.as_of)
+    collection.resume(feed.read_pages(spark, _page_folders(options), options.format), options.as_of)
     return collection.progress.read()
 
 

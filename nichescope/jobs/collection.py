@@ -5,16 +5,18 @@ Fetching is left to an outside tool. It takes its work from `work_list` and land
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from nichescope.operators import responses as api
 from nichescope.operators import tasks
 from nichescope.operators.dedup import first_per_key
 from nichescope.operators.frames import aggregate, stack
 from nichescope.operators.joins import lookup_join
-from nichescope.operators.responses import ATTEMPT, HIT, HIT_ORDER, TASK, enriched_hits, sound_attempts
-from nichescope.session import checkpointed, run_together
+from nichescope.operators.responses import ATTEMPT, HIT, HIT_ORDER, TASK
+from nichescope.session import checkpointed, run_together, staged
 from nichescope.sources.feed import csv_table
 from nichescope.sources.schemas import INPUT_TABLES
 from nichescope.sources.tables import StoredTable, hash_buckets
@@ -48,19 +50,21 @@ class Collection:
         pending = tasks.pending_tasks(self.tasks, self.finished_tasks())
         return self.work_list.replace(pending.sortWithinPartitions("plan_id", "queue_no"))
 
-    def resume(self, responses: DataFrame, as_of: date) -> DataFrame:
+    def resume(self, pages: Mapping[str, DataFrame], as_of: date) -> DataFrame:
         """Save the hits of newly landed tasks, then record those tasks, and return what became of every task.
 
         A task's hits take the place of any it already has in the feed. A run that stops between the two writes is
-        therefore simply repeated, and nothing is lost or doubled.
+        therefore simply repeated, and nothing is lost or doubled. The pages of finished tasks are not even parsed.
         """
         ledger = self.finished_tasks()
-        statuses = checkpointed(tasks.task_statuses(self.tasks, ledger, sound_attempts(responses)))
+        unfinished = {name: landed.join(ledger, list(TASK), "left_anti") for name, landed in pages.items()}
+        responses = staged(api.distinct_responses(api.parse_responses(unfinished)))
+        statuses = checkpointed(tasks.task_statuses(self.tasks, ledger, api.sound_attempts(responses)))
         collected = statuses.where("status = 'collected'").selectExpr(*ATTEMPT)
         entries = stack([ledger, collected.selectExpr(*TASK, "localtimestamp() AS saved_at")])
         hits, progress = run_together(
             self.spark,
-            lambda: checkpointed(enriched_hits(responses, self.plans, collected)),
+            lambda: checkpointed(api.enriched_hits(responses, self.plans, collected)),
             lambda: checkpointed(tasks.collection_progress(self.plans, self.tasks, entries, as_of)),
         )
 

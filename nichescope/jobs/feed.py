@@ -27,6 +27,11 @@ class Compaction:
     rows_after: int
 
 
+def read_pages(spark: SparkSession, landing: Mapping[str, str], file_format: str = "parquet") -> dict[str, DataFrame]:
+    """The unparsed responses in each endpoint's landing folder, which holds Parquet files or JSON lines."""
+    return {name: spark.read.load(folder, file_format, PAGES, mode="FAILFAST") for name, folder in landing.items()}
+
+
 def load_responses(
     spark: SparkSession, landing: Mapping[str, str], target: str, file_format: str = "parquet"
 ) -> DataFrame:
@@ -34,7 +39,7 @@ def load_responses(
 
     Parsing is the costly step, and what follows reads the responses several times, a few columns at a time.
     """
-    pages = {endpoint: spark.read.load(folder, file_format, PAGES) for endpoint, folder in landing.items()}
+    pages = read_pages(spark, landing, file_format)
     responses = StoredTable(spark, f"{target}/responses").replace(api.distinct_responses(api.parse_responses(pages)))
     StoredTable(spark, f"{target}/quarantine").replace(api.unreadable_responses(responses))
     return responses

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nichescope.operators.cleaning import COMPETITOR, SELF_DAILY, invalid_rows, valid_rows
 from nichescope.operators.frames import aggregate
-from nichescope.session import run_together
+from nichescope.session import cached, run_together
 from nichescope.sources.tables import StoredTable, hash_buckets
 
 
@@ -44,9 +44,10 @@ def _merge(
     table: StoredTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], invalid: DataFrame, name: str
 ) -> DataFrame:
     quarantine = StoredTable(table.spark, f"{table.path}_quarantine")
-    merged, _ = run_together(
-        table.spark, lambda: table.merge(changes, combine), lambda: quarantine.append(invalid, name)
-    )
+    with cached(changes):
+        merged, _ = run_together(
+            table.spark, lambda: table.merge(changes, combine), lambda: quarantine.append(invalid, name)
+        )
     return merged
 
 

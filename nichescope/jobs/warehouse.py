@@ -16,10 +16,9 @@ from nichescope.config import MARKET_GROUP, Bounds, KeywordRules
 from nichescope.operators import cleaning, marts, quality
 from nichescope.operators.cleaning import COMPETITOR, SELF_CONTENT, SELF_DAILY, SOURCES, Source
 from nichescope.operators.eligibility import eligible_competitors
-from nichescope.operators.frames import stack
 from nichescope.operators.joins import lookup_join
-from nichescope.session import checkpointed, run_together, scratch_folder
-from nichescope.sources.feed import csv_table
+from nichescope.session import checkpointed, run_together, scratch_folder, staged
+from nichescope.sources.feed import csv_table, read_feed
 from nichescope.sources.landing import read_landing
 from nichescope.sources.tables import StoredTable, hash_buckets
 
@@ -85,10 +84,22 @@ class Warehouse:
         """The stored raw tables."""
         return {source.name: self.read(f"raw.{source.name}") for source in SOURCES}
 
+    def create_views(self) -> None:
+        """Let `spark.sql` query the published tables of the three layers, as views like `mart_self_weekly`."""
+        for name in [*(f"raw.{source.name}" for source in SOURCES), *KEYS]:
+            if self.table(name).exists():
+                self.read(name).createOrReplaceTempView(name.replace(".", "_"))
 
-def refresh(warehouse: Warehouse, landing_folder: str, rules: KeywordRules, bounds: Bounds = Bounds()) -> None:
+
+def refresh(
+    warehouse: Warehouse,
+    landing_folder: str,
+    rules: KeywordRules,
+    bounds: Bounds = Bounds(),
+    feed: StoredTable | None = None,
+) -> None:
     """Replace all nine tables from the files in a landing folder, and write the quality reports."""
-    load_raw(warehouse, landing_folder)
+    load_raw(warehouse, landing_folder, feed)
     rebuild(warehouse, warehouse.raw_layer(), rules, bounds)
 
 
@@ -108,10 +119,15 @@ def rebuild(
         publish_checks(warehouse, raw)
 
 
-def load_raw(warehouse: Warehouse, landing_folder: str) -> None:
-    """Replace the three raw tables with the records of the sound files, and quarantine the other files."""
+def load_raw(warehouse: Warehouse, landing_folder: str, feed: StoredTable | None = None) -> None:
+    """Replace the three raw tables with the records of the sound files, and quarantine the other files.
+
+    A `feed` that was built from landed responses takes the place of the competitor files.
+    """
     landing = read_landing(warehouse.spark, landing_folder)
     tables = {f"raw.{source.name}": landing.raw_table(kind) for kind, source in SOURCE_OF_KIND.items()}
+    if feed:
+        tables["raw.competitor"] = read_feed(feed)
     warehouse.publish_all({**tables, "quarantine.files": landing.refused})
 
 
@@ -139,23 +155,24 @@ def publish_marts(warehouse: Warehouse, raw: RawLayer, rules: KeywordRules, boun
         run_together(
             warehouse.spark,
             lambda: warehouse.publish("mart.competitor_segment", market.drop(*marts.COHORT_FIGURES)),
-            lambda: publish_comparison(warehouse, market, content, raw[SELF_DAILY.name], bounds),
+            lambda: publish_comparison(warehouse, market, content, raw, bounds),
         )
 
     run_together(warehouse.spark, publish_weekly, publish_market)
 
 
 def publish_comparison(
-    warehouse: Warehouse, market: DataFrame, content: DataFrame, daily_raw: DataFrame, bounds: Bounds = Bounds()
+    warehouse: Warehouse, market: DataFrame, content: DataFrame, raw: RawLayer, bounds: Bounds = Bounds()
 ) -> DataFrame:
     """Replace the comparison mart, and warn of the subjects that it has to leave out."""
+    daily_raw = raw[SELF_DAILY.name]
 
     def publish() -> DataFrame:
         comparison = marts.strategy_comparison(market, content, marts.latest_subscribers(daily_raw), bounds)
         return warehouse.publish("mart.strategy_comparison", comparison)
 
     def warn() -> None:
-        unsized = marts.subjects_without_subscribers(daily_raw, content)
+        unsized = marts.subjects_without_subscribers(daily_raw, raw[SELF_CONTENT.name])
         count, example = unsized.selectExpr("count(*)", "min(subject_id)").first()
         if count:
             log.warning("%d subjects, such as %d, have no subscriber count and get no comparison", count, example)
@@ -175,22 +192,10 @@ def publish_checks(warehouse: Warehouse, raw: RawLayer) -> None:
     )
 
 
-def publish_rejections(warehouse: Warehouse, raw: RawLayer) -> DataFrame:
-    """Store every raw row that the clean layer doesn't hold, with the reason and its `original` text."""
-
-    def rejected(source: Source) -> DataFrame:
-        table = raw[source.name]
-        texts = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in table.columns if name != "row_no")
-        return cleaning.rejected_rows(table, source).selectExpr(
-            f"'{source.raw_name}' AS source_table",
-            "row_no",
-            "reason",
-            "bad_columns",
-            "kept_row_no",
-            f"map({texts}) AS original",
-        )
-
-    return warehouse.publish("quarantine.rejected_rows", stack(map(rejected, SOURCES)))
+def publish_rejections(warehouse: Warehouse, raw: DataFrame, source: Source) -> DataFrame:
+    """Store every raw row that the clean table doesn't hold, repeats included, with its reason and all its text."""
+    reasons = staged(cleaning.rejected_rows(raw, source).selectExpr("row_no", "reason", "bad_columns", "kept_row_no"))
+    return warehouse.publish(f"quarantine.{source.name}", raw.join(reasons, "row_no"))
 
 
 def load_exports_strictly(warehouse: Warehouse, raw: DataFrame, source: Source) -> DataFrame:

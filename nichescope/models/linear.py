@@ -76,10 +76,15 @@ def classifier_quality(scored: DataFrame, label: str, score: str) -> DataFrame:
         positives=f"count_if({label})",
         negatives=f"count_if(NOT ({label}))",
         scores=f"sum({score})",
-    ).selectExpr("*", "sum(negatives) OVER (ORDER BY point) - negatives / 2 AS beaten")
+    )
+    pairs_won = """aggregate(
+        sort_array(collect_list(struct(point, positives, negatives))),
+        struct(0D AS won, 0D AS below),
+        (tally, next) -> struct(tally.won + next.positives * (tally.below + next.negatives / 2) AS won,
+                                tally.below + next.negatives AS below)).won"""
     return points.selectExpr(
         "coalesce(sum(positives + negatives), 0) AS labelled_rows",
-        "try_divide(sum(positives * beaten), double(sum(positives)) * sum(negatives)) AS roc_auc",
+        f"try_divide({pairs_won}, double(sum(positives)) * sum(negatives)) AS roc_auc",
         "sum(scores) / sum(positives + negatives) AS mean_score",
         "sum(positives) / sum(positives + negatives) AS positive_share",
     )

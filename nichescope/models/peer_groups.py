@@ -19,7 +19,7 @@ TRAITS = {
     "shorts_share": "count_if(video_type = 'shorts') / count(*)",
 }
 
-_CHANNELS_PER_PARTITION = 500_000
+_CHANNELS_PER_PARTITION = 25_000
 
 
 def channel_peer_groups(eligible: DataFrame, group_count: int = 8, seed: int = 0) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from nichescope.functions.decimals import hours_to_minutes
 from nichescope.functions.forms import DATE, DAY_SHAPE, DECIMAL, DURATION, EXPORT_DATE, INTEGER, TIMESTAMP, Form
 from nichescope.functions.sql import all_of, any_of, literal, matches_whole
-from nichescope.operators.dedup import first_per_key, point_to_first
+from nichescope.operators.dedup import find_repeats, first_per_key
+from nichescope.operators.frames import stack
+from nichescope.session import checkpointed
 
 # The label of the summary row in an analytics export ("total").
 TOTAL_LABEL = "合計"
@@ -196,22 +198,35 @@ def invalid_rows(raw: DataFrame, source: Source) -> DataFrame:
 
 
 def rejected_rows(raw: DataFrame, source: Source) -> DataFrame:
-    """Every row that the clean table doesn't hold: `invalid_rows`, and repeats with the `kept_row_no` of their key."""
-    judged = raw.selectExpr("*", f"{_fault(source)} AS fault")
-    return (
-        point_to_first(judged, source.raw_key, "row_no", "kept_row_no", among="fault IS NULL")
-        .where("fault IS NOT NULL OR kept_row_no IS NOT NULL")
-        .selectExpr("*", "coalesce(fault, 'repeated_key') AS reason")
-        .selectExpr(*raw.columns, "reason", _bad_columns(source), "kept_row_no")
+    """Every row that the clean table doesn't hold: `invalid_rows`, and repeats with the `kept_row_no` of their key.
+
+    A repeat comes with its key and `row_no` only. Any valid row may prove to be one, so carrying the other text
+    along would mean shuffling the whole raw table.
+    """
+    identity = ["row_no", *source.raw_key]
+    text = f"struct({', '.join(name for name in raw.columns if name not in identity)})"
+    checked = checkpointed(
+        raw.selectExpr("*", f"if({source.is_valid}, NULL, {_fault(source)}) AS fault").selectExpr(
+            *identity, "fault", f"CASE WHEN fault IS NOT NULL THEN {text} END AS text"
+        )
+    )
+    repeats = find_repeats(checked.where("fault IS NULL"), source.raw_key, "row_no", "kept_row_no")
+    invalid = checked.where("fault IS NOT NULL").selectExpr(*identity, "text.*", "fault AS reason")
+    return stack(
+        [
+            invalid.selectExpr(*raw.columns, "reason", _bad_columns(source)),
+            repeats.selectExpr("*", "'repeated_key' AS reason"),
+        ]
     )
 
 
 def _fault(source: Source) -> str:
+    """Why a row that isn't valid isn't."""
     return f"""CASE WHEN NOT {source.is_data_row} THEN 'filtered'
-                    WHEN NOT {has_values(*source.raw_key)} THEN 'null_key'
-                    WHEN {source.is_malformed} THEN 'malformed' END"""
+                    WHEN NOT {has_values(*source.raw_key)} THEN 'null_key' ELSE 'malformed' END"""
 
 
 def _bad_columns(source: Source) -> str:
-    names = ", ".join(f"if({source.forms[name].malformed(name)}, '{name}', NULL)" for name in sorted(source.forms))
-    return f"CASE WHEN reason = 'malformed' THEN concat_ws(',', {names}) END AS bad_columns"
+    checks = ", ".join(f"'{name}', {source.forms[name].malformed(name)}" for name in sorted(source.forms))
+    names = f"map_keys(map_filter(map({checks}), (name, malformed) -> malformed))"
+    return f"CASE WHEN reason = 'malformed' THEN array_join({names}, ',') END AS bad_columns"

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from nichescope.functions.sql import any_of, is_one_of, literal, matches_whole
-from nichescope.operators.dedup import point_to_first
+from nichescope.operators.dedup import find_repeats
 from nichescope.operators.frames import aggregate, stack
 from nichescope.operators.joins import lookup_join
 from nichescope.session import checkpointed
@@ -40,7 +40,7 @@ def _for_some_layout(fits: Callable[[int], str]) -> str:
     return any_of(f"kind = '{kind}' AND {fits(len(fields))}" for kind in LAYOUTS for fields in LAYOUTS[kind])
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def check_files(files: DataFrame) -> DataFrame:
     """Add `verdict` to files that are held whole in `body`, and `text`, the body without its byte order mark."""
 
     def record(width: int) -> str:
@@ -63,9 +63,9 @@ def _records(text: str) -> str:
     return f"regexp_extract_all({text}, {literal(_NEXT_RECORD)})"
 
 
-def records_of_files(judged: DataFrame, file_columns: Sequence[str]) -> DataFrame:
-    """The data records of the loaded files among `judge_files`, with `record_no` and `fields`."""
-    loaded = judged.where("verdict = 'loaded'")
+def records_of_files(checked: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+    """The data records of the loaded files among `check_files`, with `record_no` and `fields`."""
+    loaded = checked.where("verdict = 'loaded'")
     records = loaded.selectExpr(*file_columns, f"posexplode({_records('text')}) AS (record_no, record)")
     return _split_fields(records, file_columns)
 
@@ -120,7 +120,7 @@ def _without_return(line: str) -> str:
     return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
 
-def judge_lines(numbered: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+def check_lines(numbered: DataFrame, file_columns: Sequence[str]) -> DataFrame:
     """The `verdict` of each file among `number_lines`.
 
     Each line is checked alone, with its open quotes closed, so a stray quote never glues a file into one record.
@@ -162,10 +162,12 @@ def csv_load_audit(files: DataFrame) -> DataFrame:
 
     Files are compared by SHA-256 digest, so that no body is shuffled.
     """
-    summaries = judge_files(files).selectExpr(
+    summaries = check_files(files).selectExpr(
         "file_id",
         "verdict",
         f"CASE WHEN verdict = 'loaded' THEN size({_records('text')}) - 1L END AS record_count",
         "sha2(concat(to_json(struct(kind, subject_id)), body), 256) AS digest",
     )
-    return point_to_first(checkpointed(summaries), ["digest"], "file_id", "copy_of").drop("digest")
+    summaries = checkpointed(summaries)
+    copies = find_repeats(summaries, ["digest"], "file_id", "copy_of")
+    return summaries.drop("digest").join(copies.drop("digest"), "file_id", "left")

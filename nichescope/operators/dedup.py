@@ -34,19 +34,17 @@ def first_sightings(feed: DataFrame, arrival: str = "row_no") -> DataFrame:
     return first_per_key(feed, [FEED_VIDEO], arrival)
 
 
-def point_to_first(rows: DataFrame, keys: Sequence[str], arrival: str, name: str, among: str = "true") -> DataFrame:
-    """Add a column that gives each repeat the `arrival` of its key's first row, and is null on all other rows.
+def find_repeats(rows: DataFrame, keys: Sequence[str], arrival: str, first: str) -> DataFrame:
+    """The keys and `arrival` of every row that isn't its key's first, with that row's `arrival` as `first`.
 
-    `arrival` must be unique, and only rows that meet `among` take part. Each key is salted, so that the copies of
-    a hot key stay spread over the cluster, and only one small row per salt meets in one place.
+    Keys are not null and `arrival` is unique. Each key is salted, so that the copies of a hot key stay spread over
+    the cluster, and only one small row per salt meets in one place.
     """
-    salted = rows.selectExpr("*", f"pmod(xxhash64({arrival}), {_SALTS}) AS _salt")
-    slots = aggregate(salted.where(among), [*keys, "_salt"], _first=f"min({arrival})", _last=f"max({arrival})")
-    with_repeats = (
-        slots.selectExpr(*keys, "_salt", "_last", f"min(_first) OVER (PARTITION BY {', '.join(keys)}) AS _first")
-        .where("_last > _first")
-        .drop("_last")
-    )
-    return salted.join(with_repeats, [*keys, "_salt"], "left").selectExpr(
-        *rows.columns, f"CASE WHEN ({among}) AND {arrival} > _first THEN _first END AS {name}"
+    salted = rows.selectExpr(*keys, arrival, f"pmod(xxhash64({arrival}), {_SALTS}) AS _salt")
+    slots = aggregate(salted, [*keys, "_salt"], _earliest=f"min({arrival})", _latest=f"max({arrival})")
+    of_key = slots.selectExpr("*", f"min(_earliest) OVER (PARTITION BY {', '.join(keys)}) AS {first}")
+    return (
+        salted.join(of_key.where(f"_latest > {first}"), [*keys, "_salt"])
+        .where(f"{arrival} > {first}")
+        .selectExpr(*keys, arrival, first)
     )

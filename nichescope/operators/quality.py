@@ -6,9 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from nichescope.functions.forms import missing
+from nichescope.functions.forms import INTEGER, missing
 from nichescope.functions.sql import literal
-from nichescope.operators.cleaning import COMPETITOR, Source, has_values
+from nichescope.operators.cleaning import COMPETITOR, TOTAL_LABEL, Source, clean_rows, has_values
 from nichescope.operators.frames import aggregate, stack
 
 ESSENTIAL_DAILY_COLUMNS = ("date", "views", "watch_time_minutes")
@@ -90,7 +90,7 @@ def cast_violations(raw: DataFrame, source: Source) -> DataFrame:
 
 
 def export_verdicts(raw: DataFrame, source: Source) -> DataFrame:
-    """Judge each subject's export as a whole: one malformed row or repeated key and it is not `accepted`."""
+    """Check each subject's export as a whole: one malformed row or repeated key and it is not `accepted`."""
     keys = aggregate(
         raw,
         source.raw_key,
@@ -104,3 +104,21 @@ def export_verdicts(raw: DataFrame, source: Source) -> DataFrame:
         malformed_rows="sum(malformed_rows)",
         repeated_keys="count_if(data_rows > 1)",
     ).selectExpr("*", "malformed_rows = 0 AND repeated_keys = 0 AS accepted")
+
+
+def export_total_gaps(raw: DataFrame, source: Source, views: str) -> DataFrame:
+    """The views that each subject's total row states, against the sum of its clean rows.
+
+    A gap means that rows are missing from the export or were quarantined. The first well-formed total counts.
+    """
+    is_total = f"{source.raw_key[-1]} = {literal(TOTAL_LABEL)} AND {INTEGER.well_formed(views)}"
+    stated = raw.where(is_total).selectExpr("subject_id", "row_no", f"{INTEGER.convert(views)} AS stated")
+    subjects = aggregate(
+        stack([stated, clean_rows(raw, source).select("subject_id", views)]),
+        ["subject_id"],
+        stated_views="min_by(stated, row_no)",
+        loaded_views=f"coalesce(sum({views}), 0)",
+    )
+    return subjects.where("stated_views IS NOT NULL").selectExpr(
+        f"{literal(source.raw_name)} AS source_table", "*", "stated_views - loaded_views AS missing_views"
+    )

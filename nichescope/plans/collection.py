@@ -13,9 +13,9 @@ from nichescope.operators import responses as api
 from nichescope.operators import tasks
 from nichescope.plans.inputs import Inputs
 from nichescope.session import checkpointed, scratch_folder
-from nichescope.sources.schemas import FEED_FIELDS
+from nichescope.sources.schemas import ENDPOINTS, FEED_FIELDS
 
-# The day on which progress is judged unless another is given. It is fixed so that results repeat.
+# The day on which progress is reported unless another is given. It is fixed so that results repeat.
 PROGRESS_AS_OF = date(2026, 4, 30)
 
 
@@ -48,9 +48,8 @@ def collection_resume(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = PROGRESS_AS_OF
 ) -> DataFrame:
     """Save and record the tasks that have landed since the ledger was written, and say what became of each task."""
-    data, target = Inputs(spark, data_dir), target or scratch_folder(spark)
-    responses = feed.load_responses(spark, data.page_folders(), target)
-    return _collection(data, target).resume(responses, as_of)
+    data = Inputs(spark, data_dir)
+    return _collection(data, target or scratch_folder(spark)).resume(data.pages(), as_of)
 
 
 def search_results_flatten(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -76,10 +75,10 @@ def distinct_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def competitor_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the CSV feed from the landed responses, one row per video, and return it as stored."""
-    data, target = Inputs(spark, data_dir), target or scratch_folder(spark)
-    feed.build_feed(spark, data.page_folders(), data.table("collection_plans"), target)
-    return feed.feed_table(spark, target).read()
+    """Build the CSV feed from the landed responses, one row per video, and return its rows."""
+    data = Inputs(spark, data_dir)
+    built = feed.build_feed(spark, data.page_folders(), data.table("collection_plans"), target or scratch_folder(spark))
+    return built.kept.selectExpr(*FEED_FIELDS)
 
 
 def feed_csv_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -118,6 +117,11 @@ def task_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.task_yield(data.responses, data.topic_hits())
 
 
+def quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quota that each plan spent per day, and how much of it went on broken attempts."""
+    return searches.quota_usage(Inputs(spark, data_dir).responses_of(*ENDPOINTS))
+
+
 def quota_saving_task_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short list of searches per plan that still finds all of its videos."""
     return task_cover.task_cover(searches.task_finds(Inputs(spark, data_dir).topic_hits()))

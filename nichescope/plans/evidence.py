@@ -21,6 +21,11 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensitivity.threshold_sensitivity(data.raw(COMPETITOR), data.rules)
 
 
+def hidden_subscriber_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far channels of hidden size, which pass for small ones, move each cohort's mean."""
+    return sensitivity.hidden_subscriber_impact(Inputs(spark, data_dir).eligible())
+
+
 def channel_weighted_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment with every channel weighted equally."""
     return sensitivity.channel_weighted_segment(Inputs(spark, data_dir).eligible())

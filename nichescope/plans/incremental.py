@@ -62,7 +62,8 @@ def stream_self_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_competitor_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the market mart and its similar-scale cohort."""
     data = Inputs(spark, data_dir)
-    return _backfill_table(data.raw(COMPETITOR), lambda rows, target: marts.update_market_mart(rows, data.rules, target))
+    rules = data.rules
+    return _backfill_table(data.raw(COMPETITOR), lambda rows, target: marts.update_market_mart(rows, rules, target))
 
 
 def stream_feed_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

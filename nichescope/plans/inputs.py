@@ -12,7 +12,7 @@ from nichescope.operators import marts
 from nichescope.operators import responses as api
 from nichescope.operators.cleaning import COMPETITOR, SELF_CONTENT, SELF_DAILY, SOURCES, Source, clean_rows, valid_rows
 from nichescope.operators.eligibility import eligible_from_raw
-from nichescope.session import scratch_folder
+from nichescope.session import staged
 from nichescope.sources.schemas import ENDPOINTS, INPUT_TABLES
 
 
@@ -73,17 +73,14 @@ class Inputs:
         """The landed responses of each endpoint."""
         return {endpoint: self.table(f"{endpoint}_pages") for endpoint in endpoints}
 
-    def responses_of(self, endpoint: str) -> DataFrame:
-        """The parsed responses of one endpoint, for a query that reads them once."""
-        return api.distinct_responses(api.parse_responses(self.pages([endpoint])))
+    def responses_of(self, *endpoints: str) -> DataFrame:
+        """The parsed responses of some endpoints, for a query that reads them once."""
+        return api.distinct_responses(api.parse_responses(self.pages(endpoints)))
 
     @cached_property
     def responses(self) -> DataFrame:
         """The responses of all endpoints, parsed once into a columnar table in the shared folder."""
-        parsed = api.distinct_responses(api.parse_responses(self.pages()))
-        folder = scratch_folder(self.spark)
-        parsed.write.parquet(folder)
-        return self.spark.read.schema(parsed.schema).parquet(folder)
+        return staged(self.responses_of(*ENDPOINTS))
 
     def topic_hits(self) -> DataFrame:
         """The on-topic hits of all sound attempts."""

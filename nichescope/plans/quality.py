@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nichescope.analysis import trends
 from nichescope.jobs import warehouse as jobs
 from nichescope.operators import csv_records, quality
-from nichescope.operators.cleaning import COMPETITOR, SELF_DAILY, SOURCES
+from nichescope.operators.cleaning import COMPETITOR, SELF_CONTENT, SELF_DAILY, SOURCES, Source
 from nichescope.operators.frames import stack
 from nichescope.plans.inputs import Inputs
 from nichescope.session import run_together
@@ -48,7 +48,13 @@ def cast_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine every raw row that doesn't reach the clean layer, and return the reasons."""
-    return jobs.publish_rejections(jobs.Warehouse(spark, target), Inputs(spark, data_dir).raw_layer()).drop("original")
+    data, warehouse = Inputs(spark, data_dir), jobs.Warehouse(spark, target)
+
+    def quarantine(source: Source) -> DataFrame:
+        rows = jobs.publish_rejections(warehouse, data.raw(source), source)
+        return rows.selectExpr(f"'{source.raw_name}' AS source_table", "row_no", "reason", "bad_columns", "kept_row_no")
+
+    return stack(run_together(spark, *(partial(quarantine, source) for source in SOURCES)))
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +67,12 @@ def daily_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_gaps(Inputs(spark, data_dir).clean(SELF_DAILY))
 
 
+def export_total_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the views in each export's total row never reach the clean layer."""
+    data, exports = Inputs(spark, data_dir), [(SELF_DAILY, "views"), (SELF_CONTENT, "view_count")]
+    return stack(quality.export_total_gaps(data.raw(source), source, views) for source, views in exports)
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the raw tables, without building anything on them."""
     return quality.table_row_counts({f"raw.{name}": raw for name, raw in Inputs(spark, data_dir).raw_layer().items()})

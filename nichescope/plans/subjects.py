@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nichescope.analysis import standing, trends
+from nichescope.operators import marts
 from nichescope.operators.cleaning import COMPETITOR, SELF_CONTENT, SELF_DAILY
+from nichescope.operators.eligibility import keyword_include
 from nichescope.plans.inputs import Inputs
 
 
@@ -19,6 +21,14 @@ def small_sample_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return standing.small_sample_flags(Inputs(spark, data_dir).comparison())
 
 
+def genre_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison mart with only the videos of the subjects' genre on both sides."""
+    data = Inputs(spark, data_dir)
+    market = marts.market_summary(keyword_include(data.eligible(), data.rules.genre))
+    content = keyword_include(data.clean(SELF_CONTENT), data.rules.genre)
+    return marts.strategy_comparison(market, content, data.baselines())
+
+
 def scale_matched_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market as seen from each subject's own size, in place of one fixed bound."""
     data = Inputs(spark, data_dir)

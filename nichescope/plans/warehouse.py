@@ -77,7 +77,7 @@ def strategy_comparison(spark: SparkSession, data_dir: str, target: str | None =
     """Publish each subject's comparison with both competitor segments, corrected for channel size."""
     data, warehouse = Inputs(spark, data_dir), jobs.Warehouse(spark, target)
     market = marts.market_summary(data.eligible())
-    return jobs.publish_comparison(warehouse, market, data.clean(SELF_CONTENT), data.raw(SELF_DAILY))
+    return jobs.publish_comparison(warehouse, market, data.clean(SELF_CONTENT), data.raw_layer())
 
 
 def comparison_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -37,8 +37,8 @@ def csv_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def in_feed_layout(rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """The feed's twelve columns, sorted so that files and the rows within them follow `arrival`."""
-    return rows.orderBy(*arrival).selectExpr(*FEED_FIELDS)
+    """The feed's twelve columns as text, sorted so that files and the rows within them follow `arrival`."""
+    return rows.orderBy(*arrival).selectExpr(*(f"CAST({name} AS STRING) AS {name}" for name in FEED_FIELDS))
 
 
 def read_feed(feed: StoredTable) -> DataFrame:

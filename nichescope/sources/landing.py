@@ -44,18 +44,18 @@ class Landing:
 def read_landing(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> Landing:
     """Read a landing folder. Small files are parsed whole, with no shuffle; larger ones are split between tasks."""
     files = spark.read.text(folder, wholetext=True)
-    judged = csv_records.judge_files(_of_size(files, f"<= {max_whole_bytes}", "value AS body"))
-    verdicts, records = [judged], [csv_records.records_of_files(judged, _FILE)]
+    checked = csv_records.check_files(_of_size(files, f"<= {max_whole_bytes}", "value AS body"))
+    verdicts, records = [checked], [csv_records.records_of_files(checked, _FILE)]
 
     positions = ["_metadata.file_block_start AS block", "monotonically_increasing_id() AS line_no"]
     lines = _of_size(spark.read.text(folder, lineSep="\n"), f"> {max_whole_bytes}", *positions, "value AS line")
     if not lines.isEmpty():
         numbered = csv_records.number_lines(lines)
-        verdicts.append(checkpointed(csv_records.judge_lines(numbered, _FILE)))
+        verdicts.append(checkpointed(csv_records.check_lines(numbered, _FILE)))
         records.append(csv_records.records_of_lines(numbered, verdicts[-1], _FILE))
 
     # Spark lists files of zero bytes but never scans them, so a file without any other verdict is an empty one.
-    as_if_empty = csv_records.judge_files(_listed(files).selectExpr("*", "'' AS body", "true AS unread"))
+    as_if_empty = csv_records.check_files(_listed(files).selectExpr("*", "'' AS body", "true AS unread"))
     reasons = stack([*verdicts, as_if_empty]).selectExpr(
         *_FILE, "unread", "if(file_id IS NULL, 'bad_name', verdict) AS reason"
     )

@@ -13,7 +13,7 @@ from nichescope.sources.tables import StoredTable
 
 def landing_stream(spark: SparkSession, folder: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """The files of a landing folder as a stream. Each run takes all new files as one batch."""
-    return spark.readStream.load(folder, file_format, schema)
+    return spark.readStream.load(folder, file_format, schema, mode="FAILFAST")
 
 
 def run_batches(
@@ -21,10 +21,14 @@ def run_batches(
 ) -> DataFrame:
     """Let `update` apply each new batch to a table, and return the table.
 
-    A batch that is replayed after a stop comes with the same label. If nothing has landed yet, an empty batch
-    creates the table.
+    A batch that is replayed after a stop comes with the same label. The label names the checkpoint too, because a
+    new checkpoint numbers its batches from 0 again. If nothing has landed yet, an empty batch creates the table.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, number: update(batch, f"batch-{number}"))
+
+    def apply(batch: DataFrame, number: int) -> None:
+        update(batch, f"{table.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply)
     writer.trigger(availableNow=True).start(checkpointLocation=f"{table.path}_checkpoint").awaitTermination()
     if not table.exists():
         update(no_rows(table.spark, stream.schema), "start")

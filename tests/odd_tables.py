@@ -57,7 +57,9 @@ def _competitor_row(dice: _Dice) -> dict:
         "published_at": dice.mostly(str(date(2024, 6, 30) + timedelta(dice.choice([-90, -40, 0, 1, 50]))), _ODD_DAYS),
         "channel_id": dice.key("c", 40),
         "channel_title": dice.choice(["One", "Two, etc.", None]),
-        "channel_subscriber_count": dice.mostly(dice.choice(["0", "50", "100", "400", "401", "9000"]), _ODD_INTEGERS, 0.1),
+        "channel_subscriber_count": dice.mostly(
+            dice.choice(["0", "50", "100", "400", "401", "9000"]), _ODD_INTEGERS, 0.1
+        ),
         "view_count": dice.counter(),
         "like_count": dice.mostly(dice.counter(), ["9" * 18]),
         "comment_count": dice.counter(),
@@ -188,7 +190,12 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         rows += dice.sample(rows, count // 20)
         return [row | {"row_no": row_no} for row, row_no in zip(rows, dice.sample(range(-500, 5000), len(rows)))]
 
-    plan = {"topic": "Game", "own_attributes": "a, a b\u3000,,a", "skill_keywords": "c,\tb c", "title_keywords": "Game,"}
+    plan = {
+        "topic": "Game",
+        "own_attributes": "a, a b\u3000,,a",
+        "skill_keywords": "c,\tb c",
+        "title_keywords": "Game,",
+    }
     plans = [
         plan | {"plan_id": 1, "mainstream_attributes": "m,M", "start_date": date(2026, 3, 1)},
         plan | {"plan_id": 2, "own_attributes": None, "mainstream_attributes": "m", "start_date": date(2026, 5, 1)},

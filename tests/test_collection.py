@@ -39,9 +39,8 @@ def search_page(response_id: int, attribute: str, video_ids: str | None) -> dict
 FIRST_DAYS = [search_page(1, "a", "xy"), search_page(2, "b", "yz"), search_page(3, "c", None), search_page(4, "a", "w")]
 
 
-def responses(search_pages: list[dict]):
-    pages = {name: frame(f"{name}_pages", search_pages if name == "search" else []) for name in ENDPOINTS}
-    return api.parse_responses(pages)
+def pages(search_pages: list[dict]) -> dict:
+    return {name: frame(f"{name}_pages", search_pages if name == "search" else []) for name in ENDPOINTS}
 
 
 @pytest.fixture
@@ -50,7 +49,7 @@ def collection(spark, tmp_path) -> Collection:
 
 
 def resume(collection: Collection, search_pages: list[dict]) -> list[tuple]:
-    outcome = collection.resume(responses(search_pages), AS_OF)
+    outcome = collection.resume(pages(search_pages), AS_OF)
     return [(row.status, row.rows_appended) for row in outcome.orderBy("task_key").collect()]
 
 
@@ -81,7 +80,7 @@ def test_a_stopped_run_loses_and_doubles_nothing(collection, unpublished):
 
 
 def test_an_unanswered_channel_can_be_left_unknown(spark):
-    landed = responses([search_page(1, "a", "x")])
+    landed = api.parse_responses(pages([search_page(1, "a", "x")]))
     hits, channels = api.search_hits(landed), api.channel_stats(landed)
     assert rows_of(api.enrich_channel_size(hits, channels), "channel_subscriber_count") == [(0,)]
     assert rows_of(api.enrich_channel_size(hits, channels, unanswered=None), "channel_subscriber_count") == [(None,)]

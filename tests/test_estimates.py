@@ -93,6 +93,7 @@ def test_constant_columns_give_nulls_rather_than_noise(spark, odd_folder):
     assert_rows(fits, [(7, None, None, None), (11, 0.0, None, 7.0)])
     ranks = inference.segment_rank_test(videos, Inputs(spark, odd_folder).table("publish_periods"))
     assert rows_of(ranks, "win_probability", "z_score") == [(0.5, None)]
-    welch = inference.self_vs_market_test(videos.selectExpr("1 AS subject_id", "view_count", "duration_seconds"), videos)
+    own = videos.selectExpr("1 AS subject_id", "view_count", "duration_seconds")
+    welch = inference.self_vs_market_test(own, videos)
     assert_rows(welch.select("view_ratio", "t_statistic", "degrees_of_freedom"), [(1.0, None, None)] * 2)
     assert rows_of(bootstrap.bootstrap_mean_interval(videos), "ci_low", "ci_high") == [(7.0, 7.0)] * 2

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from nichescope.jobs import merges
@@ -50,6 +52,14 @@ def test_first_sightings_are_never_revised(data, tmp_path):
     assert_matches_definition(sightings, "incremental_dedup", data.folder)
 
 
+def test_a_table_that_was_moved_without_its_checkpoint_loses_no_batch(data, tmp_path):
+    earlier, later = cut_deliveries(data.raw(COMPETITOR), "row_no", 2)
+    feed.emit_first_sightings(land(earlier, f"{tmp_path}/landing"), f"{tmp_path}/old")
+    shutil.copytree(tmp_path / "old/first_sightings", tmp_path / "new/first_sightings")
+    sightings = feed.emit_first_sightings(land(later, f"{tmp_path}/landing"), f"{tmp_path}/new")
+    assert_matches_definition(sightings, "incremental_dedup", data.folder)
+
+
 def test_weeks_take_restatements_in_any_order(spark, data, tmp_path):
     for number, delivery in enumerate(scattered(data.raw(SELF_DAILY))):
         stream = land(delivery, f"{tmp_path}/landing")

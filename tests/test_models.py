@@ -99,7 +99,8 @@ def test_strategy_effect_is_null_exactly_when_the_strategies_can_be_told_apart(s
 def test_expected_views_rival_a_line_and_ignore_the_scored_views(spark, sample, tmp_path):
     scored = models.expected_views_model(spark, sample.folder, str(tmp_path))
     results, reported = scored.toPandas(), {row.video_type: row.rmse for row in stored_quality(spark, tmp_path)}
-    for video_type, videos in defined("eligible_competitors", sample.folder).filter(MODELLED).df().groupby("video_type"):
+    modelled = defined("eligible_competitors", sample.folder).filter(MODELLED).df()
+    for video_type, videos in modelled.groupby("video_type"):
         x, y = (np.log1p(videos[name].to_numpy(float)) for name in ("channel_subscriber_count", "view_count"))
         later = (videos.published_at >= "2024-07-01").to_numpy()
         line_errors = np.polyval(np.polyfit(x[~later], y[~later], 1), x[later]) - y[later]
@@ -145,7 +146,8 @@ def test_title_scores_are_accurate_even_without_attribute_words(spark, sample, t
     results = models.strategy_title_classifier(spark, sample.folder, str(tmp_path))
     own, mainstream = (f"bool_or(strategy_segment = '{name}')" for name in ("own_strategy", "mainstream"))
     expected = defined("matched_competitors", sample.folder).aggregate(
-        f"""video_id, CASE WHEN {own} > {mainstream} THEN 'own_strategy' WHEN {own} < {mainstream} THEN 'mainstream' END,
+        f"""video_id,
+            CASE WHEN {own} > {mainstream} THEN 'own_strategy' WHEN {own} < {mainstream} THEN 'mainstream' END,
             arg_min(names_own OR names_mainstream, title)""",
         "video_id",
     )
@@ -252,7 +254,8 @@ def test_planted_promotion_and_recommendation_are_taken_out(spark):
         return {"title": title, "channel_subscriber_count": size, "view_count": views * bought, "like_count": likes}
 
     planted = [video("bought", bought=20), video("pushed", recommended=50), video("hidden", likes_shown=False)]
-    videos = eligible_videos([*planted, {"title": "unknown", "view_count": None}, *(video("plain") for _ in range(300))])
+    planted.append({"title": "unknown", "view_count": None})
+    videos = eligible_videos([*planted, *(video("plain") for _ in range(300))])
     split = promotion.split_views(videos, promotion.market_norms(videos))
     shares = set(rows_of(split, "title", "unpromoted_views / view_count", "organic_views / unpromoted_views"))
     expected = [("bought", 0.05, 1), ("pushed", 1, 0.04), ("hidden", 1, 1), ("plain", 1, 1), ("unknown", None, None)]

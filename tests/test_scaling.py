@@ -11,7 +11,7 @@ import pytest
 
 from nichescope.operators import marts
 from nichescope.operators.components import component_leaders
-from nichescope.operators.dedup import first_per_key, point_to_first
+from nichescope.operators.dedup import find_repeats, first_per_key
 from nichescope.operators.frames import aggregate
 from nichescope.operators.joins import lookup_join
 from nichescope.operators.ranks import median, ranked_values, totals_up_to
@@ -34,8 +34,8 @@ def test_first_per_key_thins_out_before_the_shuffle(hot_rows):
 
 def test_repeats_of_a_hot_key_stay_spread_out(hot_rows):
     with session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
-        pointed = point_to_first(hot_rows, ["key"], "id", "first").selectExpr("first", "spark_partition_id() AS task")
-        shares = aggregate(pointed.where("first IS NOT NULL"), ["first", "task"], rows="count(*)").collect()
+        repeats = find_repeats(hot_rows, ["key"], "id", "first").selectExpr("first", "spark_partition_id() AS task")
+        shares = aggregate(repeats, ["first", "task"], rows="count(*)").collect()
     assert {row.first for row in shares} == {0}
     assert sum(row.rows for row in shares) == 19_999
     assert max(row.rows for row in shares) < 20_000 / 6

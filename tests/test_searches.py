@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
+from nichescope.analysis import task_clusters as clustering
 from nichescope.analysis.searches import MAX_FINDS_PER_TASK
 from nichescope.analysis.task_clusters import task_clusters
 from nichescope.analysis.task_cover import task_cover
@@ -70,6 +72,19 @@ def test_clusters_are_the_linked_ones(spark, limit):
     assert_rows(task_clusters(frame(FINDS, tricky_finds()), limit), linked_clusters(tricky_finds()))
 
 
+def test_hot_videos_never_pair_up_their_finders(spark):
+    shapes = {1: ["hot", "own"], 2: ["hot", "warm", "own"], 3: ["hot", "warm", "own", "spare"]}
+    finds = [
+        (min(shape, 2), f"{shape}-{number}", video if video in ("hot", "warm") else f"{video}-{shape}-{number}")
+        for shape, videos in shapes.items()
+        for number in range(500)
+        for video in videos
+    ]
+    with patch.object(clustering, "_links", wraps=clustering._links) as passes:
+        assert_rows(task_clusters(frame(FINDS, finds), 3), linked_clusters(finds))
+    assert passes.call_count == 1
+
+
 def test_both_queries_work_from_the_landed_responses(spark, odd_folder):
     finds = defined("on_topic_hits", odd_folder).select("plan_id, task_key, video_id").fetchall()
     assert len(finds) > 100

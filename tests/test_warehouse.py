@@ -15,6 +15,8 @@ from nichescope.config import KeywordRules
 from nichescope.jobs import warehouse as jobs
 from nichescope.operators.cleaning import SELF_DAILY
 from nichescope.operators.csv_records import LAYOUTS
+from nichescope.plans.collection import competitor_feed
+from nichescope.plans.subjects import genre_comparison
 from nichescope.plans.warehouse import warehouse_refresh
 from nichescope.sources.schemas import CONTENT_FIELDS, DAILY_FIELDS, FEED_FIELDS
 from tests.odd_tables import csv_text, odd_tables
@@ -160,6 +162,14 @@ def test_the_command_line_refreshes_and_then_rebuilds_with_other_bounds(spark, l
     assert stored.table("clean.competitor").folders() == clean
 
 
+def test_a_collected_feed_can_stand_in_for_the_competitor_files(spark, landing, odd_folder, tmp_path, capsys):
+    collected = competitor_feed(spark, odd_folder, f"{tmp_path}/collected")
+    rules, target = ["--rules", f"{odd_folder}/keyword_rules.parquet"], ["--target", f"{tmp_path}/warehouse"]
+    cli.main(["refresh", "--landing", landing, "--feed", f"{tmp_path}/collected", *rules, *target])
+    cli.main(["sql", "SELECT count(*) || ' videos' FROM clean_competitor", *target])
+    assert f" {collected.count()} videos" in capsys.readouterr().out
+
+
 def test_a_refresh_equals_the_comparison_over_the_loaded_records(spark, odd_folder, tmp_path):
     tables = {"keyword_rules": odd_tables()["keyword_rules"]}
     records = defined("raw_csv_load", odd_folder).order("file_id, record_no").fetchall()
@@ -185,3 +195,13 @@ def test_an_export_replaces_its_subject_only_if_it_is_faultless(spark, tmp_path)
     verdicts = load((1, day, "2"), (2, day, "2"), (2, "2025-01-03", "x"), (3, day, "2"), (3, day, "2"), (4, "合計", "x"))
     assert verdicts == [(1, True), (2, False), (3, False), (4, True)]
     assert rows_of(stored.read("clean.self_daily"), "subject_id", "views") == [(1, 2), (2, 1), (3, 1), (5, 1)]
+
+
+def test_the_genre_comparison_narrows_both_sides(spark, odd_folder):
+    comparison, market = genre_comparison(spark, odd_folder), defined("genre_filter", odd_folder)
+    rivals = comparison.where("subject_id = 1 AND segment <> 'self'")
+    assert_rows(rivals.select("segment", *market.columns[1:]), market.fetchall())
+    own = defined("own_videos", odd_folder).filter("title ILIKE '%best of%'")
+    counts = own.aggregate("subject_id, video_type, count(*)").fetchall()
+    assert len({video_type for _, video_type, _ in counts}) == 2
+    assert_rows(comparison.where("segment = 'self'").select("subject_id", "video_type", "video_count"), counts)
