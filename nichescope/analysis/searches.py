@@ -8,7 +8,7 @@ from nichescope.operators.dedup import first_per_key
 from nichescope.operators.frames import aggregate
 from nichescope.operators.joins import lookup_join
 from nichescope.operators.responses import ATTEMPT, HIT, HIT_ORDER, TASK
-from nichescope.session import checkpointed
+from nichescope.session import checkpointed, staged
 
 PLAN_VIDEO = ("plan_id", "video_id")
 
@@ -28,7 +28,7 @@ def split_off_plans(finds: DataFrame, oversized: DataFrame) -> tuple[DataFrame,
     """Separate the finds of ordinary plans from those of the `oversized` ones, which are None if there are none."""
     if oversized.isEmpty():
         return finds, None
-    plan_ids = checkpointed(oversized.select("plan_id"))
+    plan_ids = staged(oversized.select("plan_id"))
     ordinary = lookup_join(finds, plan_ids, ["plan_id"], "left_anti")
     return ordinary, lookup_join(finds, plan_ids, ["plan_id"], "left_semi")
 

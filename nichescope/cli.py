@@ -14,8 +14,8 @@ from nichescope.config import Bounds, KeywordRules
 from nichescope.jobs import feed, warehouse
 from nichescope.jobs.collection import Collection
 from nichescope.plans.catalog import all_queries
+from nichescope.schemas import COMPETITOR_RAW, DAILY_RAW, ENDPOINTS, INPUT_TABLES, PAGES
 from nichescope.session import build_session
-from nichescope.sources.schemas import COMPETITOR_RAW, DAILY_RAW, ENDPOINTS, INPUT_TABLES, PAGES
 from nichescope.streaming import feed as feed_stream
 from nichescope.streaming import marts as mart_stream
 from nichescope.streaming import responses as response_stream

@@ -16,9 +16,9 @@ from nichescope.operators.dedup import first_per_key
 from nichescope.operators.frames import aggregate, stack
 from nichescope.operators.joins import lookup_join
 from nichescope.operators.responses import ATTEMPT, HIT, HIT_ORDER, TASK
+from nichescope.schemas import INPUT_TABLES
 from nichescope.session import checkpointed, run_together, staged
 from nichescope.sources.feed import csv_table
-from nichescope.sources.schemas import INPUT_TABLES
 from nichescope.sources.tables import StoredTable, hash_buckets
 
 

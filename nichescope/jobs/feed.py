@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nichescope.operators import responses as api
 from nichescope.operators.dedup import first_sightings
+from nichescope.schemas import PAGES
 from nichescope.session import checkpointed, run_together
 from nichescope.sources.feed import csv_table, in_feed_layout, read_feed
-from nichescope.sources.schemas import PAGES
 from nichescope.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)

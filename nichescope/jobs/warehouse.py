@@ -203,7 +203,7 @@ def load_exports_strictly(warehouse: Warehouse, raw: DataFrame, source: Source)
 
     A refused export changes nothing, so its subject keeps the rows it had.
     """
-    verdicts = checkpointed(quality.export_verdicts(raw, source))
+    verdicts = staged(quality.export_verdicts(raw, source))
     accepted = verdicts.where("accepted").select("subject_id")
     valid = cleaning.valid_rows(raw, source).drop("row_no")
     rows = lookup_join(valid, accepted, ["subject_id"], "left_semi")

@@ -16,10 +16,10 @@ from nichescope.session import checkpointed
 _DECAYS = (0.3, 0.5, 0.6, 0.7, 0.8, 0.9)
 
 
-def backtest_weekly_views(daily: DataFrame, horizon: int = 4) -> DataFrame:
-    """Forecast the last `horizon` full weeks of each subject that has three times as many, from the earlier ones.
+def smooth_weekly_views(daily: DataFrame, horizon: int = 4) -> DataFrame:
+    """One row per subject with at least three times `horizon` full weeks, for `backtest` and `outlook` to read.
 
-    `last_week_views` is the naive forecast to beat. A subject's window holds one row per calendar week.
+    A subject's window holds one row per calendar week.
     """
     weeks = aggregate(
         daily.where("views >= 0"),
@@ -42,7 +42,9 @@ def backtest_weekly_views(daily: DataFrame, horizon: int = 4) -> DataFrame:
             week_count="count(*)",
             tested=f"collect_list(if(age <= {horizon}, struct(week_start, actual_views), NULL))",
             last_week_views=f"max(if(age = {horizon + 1}, actual_views, NULL))",
-            levels=levels(horizon),
+            coming=f"sequence(max(week_start) + 7, max(week_start) + {7 * horizon}, INTERVAL 7 DAY)",
+            coming_levels=levels(0),
+            tested_levels=levels(horizon),
             trial_weeks=f"collect_list(if(age > {horizon} AND age <= {2 * horizon}, y, NULL))",
             trial_levels=levels(2 * horizon),
         ).where(f"week_count >= {3 * horizon}")
@@ -50,13 +52,30 @@ def backtest_weekly_views(daily: DataFrame, horizon: int = 4) -> DataFrame:
     trials = subjects.selectExpr("trial_levels", "explode(trial_weeks) AS y")
     misses = (f"round(coalesce(avg(abs(y - trial_levels[{option}])), 0), 8)" for option in range(len(_DECAYS)))
     errors = list(trials.selectExpr(*misses).first())
-    forecast = f"expm1(levels[{errors.index(min(errors))}]) AS forecast_views"
-    return subjects.selectExpr("subject_id", "inline(tested)", forecast, "last_week_views")
+    best = errors.index(min(errors))
+    return subjects.selectExpr(
+        "subject_id",
+        "tested",
+        "last_week_views",
+        "coming",
+        f"expm1(tested_levels[{best}]) AS tested_forecast",
+        f"expm1(coming_levels[{best}]) AS coming_forecast",
+    )
+
+
+def backtest(smoothed: DataFrame) -> DataFrame:
+    """Each subject's last full weeks, with what the earlier ones forecast and the naive `last_week_views` to beat."""
+    return smoothed.selectExpr("subject_id", "inline(tested)", "tested_forecast AS forecast_views", "last_week_views")
+
+
+def outlook(smoothed: DataFrame) -> DataFrame:
+    """The forecast for the weeks after each subject's last full one, from all of its weeks."""
+    return smoothed.selectExpr("subject_id", "explode(coming) AS week_start", "coming_forecast AS forecast_views")
 
 
-def forecast_errors(backtest: DataFrame) -> DataFrame:
-    """One row with the mean absolute log error of the forecast, beside that of repeating the last week."""
-    return backtest.selectExpr(
+def forecast_errors(tested: DataFrame) -> DataFrame:
+    """One row with the mean absolute log error of a `backtest`, beside that of repeating the last week."""
+    return tested.selectExpr(
         "count(*) AS week_count",
         "avg(abs(log1p(forecast_views) - log1p(actual_views))) AS forecast_error",
         "avg(abs(log1p(last_week_views) - log1p(actual_views))) AS last_week_error",

@@ -4,7 +4,7 @@ Genre words are alternatives: a video is called a montage or a review, hardly ev
 fixed phrases of titles are sorted into families whose members meet in a title far less often than chance would have
 it. Each family is one way in which the market divides its content, and a ready-made list for the genre filter.
 
-Spark counts over all titles. Only the leading terms, and the matrix of their correlations, are fetched.
+Spark counts over all titles. Only the frequent terms, and the matrix of their correlations, are fetched.
 """
 
 from __future__ import annotations
@@ -27,11 +27,14 @@ _PHRASE_LIFT = 2
 _MIN_EXPECTED_MEETINGS = 8
 _MAX_MEETING_SHARE = 0.3
 
+_LETTER = literal(r"\p{L}")
 
-def discover_genres(competitors: DataFrame, min_share: float = 0.005, leading_terms: int = 400) -> DataFrame:
+
+def discover_genres(competitors: DataFrame, min_share: float = 0.005) -> DataFrame:
     """One row per `genre` word or phrase, with its `family_no` and the reach and mean views of its videos.
 
-    Candidates are the `leading_terms` most frequent terms that at least `min_share` of all videos have.
+    A genre is a term of at least `min_share` of all videos. However many videos there are, such terms number at
+    most the terms of an average title divided by that share.
     """
     phrases = "zip_with(words, slice(words, 2, size(words)), (word, following) -> word || ' ' || following)"
     videos = checkpointed(
@@ -41,10 +44,9 @@ def discover_genres(competitors: DataFrame, min_share: float = 0.005, leading_te
     )
     total = videos.count()
     uses = videos.selectExpr("channel_id", "view_count", "explode(terms) AS genre")
-    has_letter = literal(r"\p{L}")
-    frequent = aggregate(uses, ["genre"], n="count(*)").where(f"n >= {min_share * total} AND genre RLIKE {has_letter}")
-    leading = dict(frequent.orderBy(-frequent.n, "genre").limit(leading_terms).collect())
-    counts = _words_and_fixed_phrases(leading, total)
+    often_enough = max(min_share * total, _MIN_EXPECTED_MEETINGS)
+    frequent = aggregate(uses, ["genre"], n="count(*)").where(f"n >= {often_enough} AND genre RLIKE {_LETTER}")
+    counts = _words_and_fixed_phrases(dict(sorted(frequent.collect(), key=lambda row: (-row.n, row.genre))), total)
     families = _families(videos, counts, total) if len(counts) > 1 else []
 
     genres = [genre for family in families for genre in family]

@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks. They read and write no tables of their own."""
+"""DataFrame-to-DataFrame building blocks. They may checkpoint their work, but publish nothing."""

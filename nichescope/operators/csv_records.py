@@ -18,8 +18,8 @@ from nichescope.functions.sql import any_of, is_one_of, literal, matches_whole
 from nichescope.operators.dedup import find_repeats
 from nichescope.operators.frames import aggregate, stack
 from nichescope.operators.joins import lookup_join
+from nichescope.schemas import COMPETITOR_FIELDS, CONTENT_FIELDS, DAILY_FIELDS, FEED_FIELDS
 from nichescope.session import checkpointed
-from nichescope.sources.schemas import COMPETITOR_FIELDS, CONTENT_FIELDS, DAILY_FIELDS, FEED_FIELDS
 
 # The layouts that each kind of file may have. The first is that of its raw table.
 LAYOUTS = {"daily": [DAILY_FIELDS], "content": [CONTENT_FIELDS], "competitor": [COMPETITOR_FIELDS, FEED_FIELDS]}
@@ -30,6 +30,7 @@ _FIELD = rf'(?>{_QUOTED}|[^",\r\n]*+(?:\r(?!\n)[^",\r\n]*+)*+)'
 _RECORD_END = r"(?:\r?\n|\z)"
 _NEXT_RECORD = rf'\G((?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++){_RECORD_END}'
 _NEXT_FIELD = rf"\G({_FIELD}),"
+_ALL_BUT_SEPARATORS = f"{_QUOTED}|[^,]++"
 
 
 def _well_quoted(text: str) -> str:
@@ -91,9 +92,10 @@ def _split_fields(records: DataFrame, file_columns: Sequence[str]) -> DataFrame:
 def number_lines(lines: DataFrame) -> DataFrame:
     """Assign the lines of files that are too large for one task to their records.
 
-    Lines come with `path`, `block` and `line_no`. A line break ends a record only after an even number of quotes,
-    so each block counts its own quotes and record starts, and learns the rest from the totals of earlier blocks.
-    Adds `record_no`, from 0 for the header, and whether a line `starts_quoted` or `ends_quoted`.
+    Lines are cut at LF and come with `path`, `file_size`, `block` and `line_no`. A line break ends a record only
+    after an even number of quotes, so each block counts its own quotes and record starts, and learns the rest from
+    the totals of earlier blocks. Adds `record_no`, from 0 for the header, and whether a line `starts_quoted` or
+    `ends_quoted`, and takes the CR off a line that ended its record with CRLF.
     """
     in_block = "OVER (PARTITION BY path, block ORDER BY line_no)"
     in_file = "OVER (PARTITION BY path ORDER BY block)"
@@ -102,22 +104,31 @@ def number_lines(lines: DataFrame) -> DataFrame:
         .selectExpr("*", f"(sum(quotes) {in_block} - quotes) % 2 = 1 AS odd")
         .selectExpr("*", f"count_if(odd) {in_block} AS odd_lines", f"count_if(NOT odd) {in_block} AS even_lines")
     )
+    totals = aggregate(
+        counted,
+        ["path", "file_size", "block"],
+        quotes="sum(quotes)",
+        odd="count_if(odd)",
+        even="count_if(NOT odd)",
+        bytes="sum(octet_length(line) + 1)",
+        last_line="max(line_no)",
+    )
+    # A file without a final LF counts one byte too many, less three if the reader dropped a byte order mark.
+    lacks_break = f"lead(block) {in_file} IS NULL AND sum(bytes) {in_file} - file_size IN (1, -2)"
     blocks = (
-        aggregate(counted, ["path", "block"], quotes="sum(quotes)", odd="count_if(odd)", even="count_if(NOT odd)")
-        .selectExpr("*", f"(sum(quotes) {in_file} - quotes) % 2 = 1 AS flipped")
-        .selectExpr("*", "if(flipped, odd, even) AS starts")
-        .selectExpr("path", "block", "flipped", f"sum(starts) {in_file} - starts AS earlier_starts")
+        totals.selectExpr("*", f"(sum(quotes) {in_file} - quotes) % 2 = 1 AS flipped")
+        .selectExpr("*", "if(flipped, odd, even) AS starts", f"if({lacks_break}, last_line, -1) AS unended_line")
+        .selectExpr("path", "block", "flipped", "unended_line", f"sum(starts) {in_file} - starts AS earlier_starts")
     )
-    return counted.join(blocks, ["path", "block"]).selectExpr(
-        *lines.columns,
+    placed = counted.join(blocks, ["path", "block"]).selectExpr(
+        "*",
         "earlier_starts + if(flipped, odd_lines, even_lines) - 1 AS record_no",
         "odd <> flipped AS starts_quoted",
         "(odd <> flipped) <> (quotes % 2 = 1) AS ends_quoted",
     )
-
-
-def _without_return(line: str) -> str:
-    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+    ended_by_crlf = r"endswith(line, '\r') AND NOT ends_quoted AND line_no <> unended_line"
+    line = f"if({ended_by_crlf}, left(line, length(line) - 1), line) AS line"
+    return placed.selectExpr(*lines.drop("line").columns, line, "record_no", "starts_quoted", "ends_quoted")
 
 
 def check_lines(numbered: DataFrame, file_columns: Sequence[str]) -> DataFrame:
@@ -125,13 +136,13 @@ def check_lines(numbered: DataFrame, file_columns: Sequence[str]) -> DataFrame:
 
     Each line is checked alone, with its open quotes closed, so a stray quote never glues a file into one record.
     """
-    closed = _without_return("""concat(if(starts_quoted, '"', ''), line, if(ends_quoted, '"', ''))""")
+    closed = """concat(if(starts_quoted, '"', ''), line, if(ends_quoted, '"', ''))"""
     records = aggregate(
         numbered.selectExpr("*", f"{closed} AS closed"),
         [*file_columns, "record_no"],
         encoded="bool_and(is_valid_utf8(line))",
         quoted=f"bool_and({_well_quoted('closed')}) AND bool_or(NOT ends_quoted)",
-        width=f"1 + sum(length(regexp_replace(closed, {literal(f'{_QUOTED}|[^,]')}, '')))",
+        width=f"1 + sum(length(regexp_replace(closed, {literal(_ALL_BUT_SEPARATORS)}, '')))",
     )
     header_fits = _for_some_layout(lambda width: f"min_by(width, record_no) = {width}")
     verdict = f"""CASE WHEN {is_one_of("kind", LAYOUTS)} IS NOT TRUE THEN 'unknown_kind'
@@ -154,7 +165,7 @@ def records_of_lines(numbered: DataFrame, verdicts: DataFrame, file_columns: Seq
             aggregate(loaded.where("starts_quoted OR ends_quoted"), key, record=joined),
         ]
     )
-    return _split_fields(records.selectExpr(*key, f"{_without_return('record')} AS record"), file_columns)
+    return _split_fields(records, file_columns)
 
 
 def csv_load_audit(files: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from nichescope.functions.text import contains_any_element, keyword_list
 from nichescope.operators.dedup import first_per_key
 from nichescope.operators.frames import aggregate, stack
 from nichescope.operators.joins import lookup_join
-from nichescope.sources.schemas import FEED_FIELDS
+from nichescope.schemas import FEED_FIELDS
 
 TASK = ("plan_id", "task_key")
 ATTEMPT = (*TASK, "run_at")
@@ -82,13 +82,12 @@ def unreadable_responses(responses: DataFrame) -> DataFrame:
 
 
 def _items(responses: DataFrame, endpoint: str) -> DataFrame:
-    return responses.where(f"endpoint = '{endpoint}'").selectExpr(
-        "response_id", *ATTEMPT, "strategy_segment", f"posexplode({endpoint}_items) AS (position, item)"
-    )
+    of_endpoint = responses.where(f"endpoint = '{endpoint}'")
+    return of_endpoint.selectExpr("*", f"posexplode({endpoint}_items) AS (position, item)")
 
 
-def search_hits(responses: DataFrame) -> DataFrame:
-    """One row per item of each search response, tagged with its task and segment."""
+def search_hits(responses: DataFrame, *carried: str) -> DataFrame:
+    """One row per item of each search response, tagged with its task, its segment and any `carried` columns."""
     return _items(responses, "search").selectExpr(
         "response_id",
         "position + 1 AS item_no",
@@ -99,6 +98,7 @@ def search_hits(responses: DataFrame) -> DataFrame:
         f"{publish_date_prefix('item.snippet.publishedAt')} AS published_at",
         "item.snippet.channelId AS channel_id",
         "item.snippet.channelTitle AS channel_title",
+        *carried,
     )
 
 
@@ -109,10 +109,11 @@ def _counter(member: str) -> str:
 
 
 def _last_listed(responses: DataFrame, endpoint: str, **values: str) -> DataFrame:
-    key = [*ATTEMPT, f"{endpoint}_id"]
+    item_id = f"{endpoint}_id"
     listed = _items(responses, endpoint).where("item.id IS NOT NULL")
-    listed = listed.selectExpr("*", f"item.id AS {endpoint}_id", *(f"{sql} AS {name}" for name, sql in values.items()))
-    return first_per_key(listed, key, "response_id DESC, position DESC").selectExpr(*key, *values)
+    listed = listed.selectExpr("*", f"item.id AS {item_id}", *(f"{sql} AS {name}" for name, sql in values.items()))
+    last = first_per_key(listed, [item_id, *ATTEMPT], "response_id DESC, position DESC")
+    return last.selectExpr(*ATTEMPT, item_id, *values)
 
 
 def video_stats(responses: DataFrame) -> DataFrame:
@@ -146,18 +147,16 @@ def sound_attempts(responses: DataFrame) -> DataFrame:
     return attempts.where("sound").drop("sound")
 
 
-def on_topic_hits(hits: DataFrame, attempts: DataFrame, plans: DataFrame) -> DataFrame:
+def on_topic_hits(responses: DataFrame, attempts: DataFrame, plans: DataFrame) -> DataFrame:
     """The hits of the given attempts whose title spells out their plan's topic, case-sensitively.
 
     The search ranks by relevance, and so also returns videos about other things.
     """
     spellings = plans.selectExpr("plan_id", f"{keyword_list('title_keywords')} AS spellings")
     wanted = lookup_join(attempts, spellings, ["plan_id"], "inner")
-    return (
-        lookup_join(hits.where("video_id IS NOT NULL"), wanted, ATTEMPT, "inner")
-        .where(contains_any_element("title", "spellings"))
-        .selectExpr(*hits.columns)
-    )
+    pages = lookup_join(responses, wanted, ATTEMPT, "inner")
+    on_topic = f"video_id IS NOT NULL AND {contains_any_element('title', 'spellings')}"
+    return search_hits(pages, "spellings").where(on_topic).drop("spellings")
 
 
 def enrich_video_stats(hits: DataFrame, videos: DataFrame) -> DataFrame:
@@ -179,7 +178,7 @@ def enriched_hits(responses: DataFrame, plans: DataFrame, attempts: DataFrame |
     """The on-topic hits of `attempts`, by default of all sound ones, with their task and the feed's columns."""
     attempts = sound_attempts(responses) if attempts is None else attempts
     return (
-        on_topic_hits(search_hits(responses), attempts, plans)
+        on_topic_hits(responses, attempts, plans)
         .transform(enrich_video_stats, video_stats(responses))
         .transform(enrich_channel_size, channel_stats(responses))
         .selectExpr("*", f"{iso_seconds('run_at')} AS collected_at")

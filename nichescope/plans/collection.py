@@ -12,8 +12,8 @@ from nichescope.jobs.collection import Collection
 from nichescope.operators import responses as api
 from nichescope.operators import tasks
 from nichescope.plans.inputs import Inputs
+from nichescope.schemas import ENDPOINTS, FEED_FIELDS
 from nichescope.session import checkpointed, scratch_folder
-from nichescope.sources.schemas import ENDPOINTS, FEED_FIELDS
 
 # The day on which progress is reported unless another is given. It is fixed so that results repeat.
 PROGRESS_AS_OF = date(2026, 4, 30)

@@ -12,8 +12,8 @@ from nichescope.operators import marts
 from nichescope.operators import responses as api
 from nichescope.operators.cleaning import COMPETITOR, SELF_CONTENT, SELF_DAILY, SOURCES, Source, clean_rows, valid_rows
 from nichescope.operators.eligibility import eligible_from_raw
+from nichescope.schemas import ENDPOINTS, INPUT_TABLES
 from nichescope.session import staged
-from nichescope.sources.schemas import ENDPOINTS, INPUT_TABLES
 
 
 class Inputs:
@@ -85,7 +85,7 @@ class Inputs:
     def topic_hits(self) -> DataFrame:
         """The on-topic hits of all sound attempts."""
         attempts = api.sound_attempts(self.responses)
-        return api.on_topic_hits(api.search_hits(self.responses), attempts, self.table("collection_plans"))
+        return api.on_topic_hits(self.responses, attempts, self.table("collection_plans"))
 
     def enriched_hits(self) -> DataFrame:
         """`topic_hits` with their counters."""

@@ -59,11 +59,16 @@ def channel_peer_groups(spark: SparkSession, data_dir: str, target: str | None =
 
 def weekly_views_forecast(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each subject's last four full weeks, beside what the earlier weeks forecast for them."""
-    backtest = forecast.backtest_weekly_views(Inputs(spark, data_dir).clean(SELF_DAILY))
+    backtest = forecast.backtest(forecast.smooth_weekly_views(Inputs(spark, data_dir).clean(SELF_DAILY)))
     StoredTable(spark, f"{target or scratch_folder(spark)}/quality").replace(forecast.forecast_errors(backtest))
     return backtest.drop("last_week_views")
 
 
+def weekly_views_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views to expect in the four weeks after each subject's last full week."""
+    return forecast.outlook(forecast.smooth_weekly_views(Inputs(spark, data_dir).clean(SELF_DAILY)))
+
+
 def title_genre_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of alternative words by which titles tell their genre, found without any word list."""
     return genres.discover_genres(Inputs(spark, data_dir).clean(COMPETITOR))

@@ -1 +1 @@
-"""Reading and writing: declared schemas, landed CSV files, the CSV feed and stored tables."""
+"""Reading and writing: landed CSV files, the CSV feed and stored tables."""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nichescope.sources.schemas import FEED_FIELDS
+from nichescope.schemas import FEED_FIELDS
 from nichescope.sources.tables import FileFormat, StoredTable
 
 # UTF-8 with a header in every file and RFC 4180 quoting. A null is an empty field and empty text is `""`; to read

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nichescope.operators import csv_records
 from nichescope.operators.dedup import first_per_key
 from nichescope.operators.frames import stack
-from nichescope.session import checkpointed
+from nichescope.session import staged
 from nichescope.sources.folders import Folder
 
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -47,11 +47,17 @@ def read_landing(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WH
     checked = csv_records.check_files(_of_size(files, f"<= {max_whole_bytes}", "value AS body"))
     verdicts, records = [checked], [csv_records.records_of_files(checked, _FILE)]
 
-    positions = ["_metadata.file_block_start AS block", "monotonically_increasing_id() AS line_no"]
-    lines = _of_size(spark.read.text(folder, lineSep="\n"), f"> {max_whole_bytes}", *positions, "value AS line")
+    lines = _of_size(
+        spark.read.text(folder, lineSep="\n"),
+        f"> {max_whole_bytes}",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line_no",
+        "value AS line",
+    )
     if not lines.isEmpty():
         numbered = csv_records.number_lines(lines)
-        verdicts.append(checkpointed(csv_records.check_lines(numbered, _FILE)))
+        verdicts.append(staged(csv_records.check_lines(numbered, _FILE)))
         records.append(csv_records.records_of_lines(numbered, verdicts[-1], _FILE))
 
     # Spark lists files of zero bytes but never scans them, so a file without any other verdict is an empty one.

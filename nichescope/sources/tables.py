@@ -22,6 +22,7 @@ from nichescope.operators.quality import enforce_primary_key
 from nichescope.sources.folders import Folder
 
 _WHOLE_TABLE = "all"
+_GATHERED = "gathered-"
 
 
 @dataclass(frozen=True)
@@ -123,6 +124,19 @@ class StoredTable:
             aligned = self._scan([], commit.schema).unionByName(rows) if commit.number else rows
             self._publish(commit, aligned, commit.parts, None, label)
 
+    def gather_appends(self, at_most: int) -> None:
+        """Once there are more single appends than that, rewrite all but the latest as one folder.
+
+        This keeps a table that is appended to for years quick to list. Each row is rewritten only once, and the
+        labels and order of the gathered appends are forgotten.
+        """
+        commit = self._latest()
+        singles = [label for label in commit.parts if not label.startswith(_GATHERED)]
+        if len(singles) > at_most and not commit.partition_by:
+            rows = self._scan((commit.parts[label] for label in singles[:-1]), commit.schema)
+            kept = {label: folder for label, folder in commit.parts.items() if label not in singles[:-1]}
+            self._publish(commit, rows, kept, None, f"{_GATHERED}{commit.number}")
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Fold changes in: `combine` gets the stored and the new rows together, and returns those to keep."""
         return self._rewrite(changes, changes.schema, lambda stored: combine(stored.unionByName(changes)))

@@ -10,6 +10,8 @@ from nichescope.functions.sql import literal
 from nichescope.operators.frames import aggregate, no_rows, stack
 from nichescope.sources.tables import StoredTable
 
+_MAX_BATCH_FOLDERS = 100
+
 
 def landing_stream(spark: SparkSession, folder: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """The files of a landing folder as a stream. Each run takes all new files as one batch."""
@@ -59,6 +61,7 @@ def append_unseen(table: StoredTable, rows: DataFrame, key: Sequence[str], label
         known = table.read().where(near).selectExpr(*keys).join(rows.selectExpr(*keys), names, "left_semi")
         rows = rows.selectExpr("*", *keys).join(known, names, "left_anti").drop(*names)
     table.append(rows, label)
+    table.gather_appends(_MAX_BATCH_FOLDERS)
     return table.read_part(label)
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from nichescope.operators.dedup import FEED_VIDEO, first_sightings
+from nichescope.schemas import FEED_FIELDS
 from nichescope.session import cached
-from nichescope.sources.schemas import FEED_FIELDS
 from nichescope.sources.tables import StoredTable
 from nichescope.streaming.batches import append_unseen, run_batches, run_into_files
 

@@ -32,13 +32,12 @@ def update_enriched_hits(pages: Mapping[str, DataFrame], plans: DataFrame, targe
             same_runs = spanned_by(responses, "run_at")
             new = append_unseen(landed, responses, api.RESPONSE, label, near=same_runs)
         touched = new.selectExpr(*api.ATTEMPT).distinct()
-        nearby = landed.read().where(same_runs)
-        attempts = lookup_join(api.sound_attempts(nearby), touched, api.ATTEMPT, "left_semi")
-        run_together(
-            spark,
-            lambda: hits.replace_groups(touched, api.enriched_hits(nearby, plans, attempts)),
-            lambda: quarantine.append(api.unreadable_responses(new), label),
-        )
+        with cached(lookup_join(landed.read().where(same_runs), touched, api.ATTEMPT, "left_semi")) as attempts:
+            run_together(
+                spark,
+                lambda: hits.replace_groups(touched, api.enriched_hits(attempts, plans)),
+                lambda: quarantine.append(api.unreadable_responses(new), label),
+            )
 
     return run_batches(api.parse_responses(pages), update, hits)
 

@@ -9,7 +9,7 @@ import json
 from datetime import date, datetime, timedelta
 from random import Random
 
-from nichescope.sources.schemas import COMPETITOR_FIELDS, CONTENT_FIELDS, DAILY_FIELDS, FEED_FIELDS
+from nichescope.schemas import COMPETITOR_FIELDS, CONTENT_FIELDS, DAILY_FIELDS, FEED_FIELDS
 
 KEYWORDS = {
     "own_attribute": ["Red", "50%", "élan", None],

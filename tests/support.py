@@ -18,8 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nichescope.plans.definitions import definition
+from nichescope.schemas import INPUT_TABLES
 from nichescope.sources.folders import Folder
-from nichescope.sources.schemas import INPUT_TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 

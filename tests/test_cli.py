@@ -6,7 +6,7 @@ import pytest
 
 from nichescope import cli
 from nichescope.plans.catalog import all_queries
-from nichescope.sources.schemas import ENDPOINTS
+from nichescope.schemas import ENDPOINTS
 from tests.support import assert_matches_definition
 
 

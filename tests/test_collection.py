@@ -11,8 +11,8 @@ from nichescope import cli
 from nichescope.jobs.collection import Collection
 from nichescope.jobs.feed import feed_table
 from nichescope.operators import responses as api
+from nichescope.schemas import ENDPOINTS
 from nichescope.sources.feed import csv_table
-from nichescope.sources.schemas import ENDPOINTS
 from nichescope.sources.tables import StoredTable
 from tests.support import frame, rows_of, stopped_before_publishing
 

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import csv
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from nichescope.jobs import feed as feed_jobs
 from nichescope.plans.inputs import Inputs
+from nichescope.schemas import FEED_FIELDS
 from nichescope.sources.feed import read_feed
 from nichescope.sources.landing import MAX_WHOLE_FILE_BYTES, read_landing, restore_landing
-from nichescope.sources.schemas import FEED_FIELDS
 from tests.odd_tables import csv_text
-from tests.support import assert_rows, defined, frame, session_settings, stopped_before_publishing
+from tests.support import assert_rows, defined, frame, session_settings, stopped_before_publishing, write_tables
 
 ODD_TITLES = [
     *("a,b", 'say "hi"', '"', '""', "one\ntwo", "one\r\ntwo", "one\rtwo", "end\r", "\n\n", " padded ", "\t"),
@@ -41,6 +42,24 @@ def test_files_get_the_same_verdicts_and_records_however_they_are_read(spark, od
         assert_rows(landing.refused.select("file_id", "reason"), refused.fetchall())
 
 
+@whole_and_split
+def test_randomly_damaged_files_match_their_definition(spark, tmp_path, max_whole_bytes):
+    dice, files = Random(0), []
+    for file_id in range(300):
+        rows = [{name: dice.choice(["a", "", None, '"', "\r\n", ","]) for name in FEED_FIELDS[::5]} for _ in range(2)]
+        body = csv_text(FEED_FIELDS, rows, dice.choice(["\n", "\r\n"]))
+        for _ in range(dice.randrange(3)):
+            at = len(body) - dice.choice([0, 1, 2, dice.randrange(60)])
+            body = body[:at] + dice.choice(["", "a", '"', '""', ",", "\r", "\n"]) + body[at + dice.randrange(2) :]
+        files.append({"file_id": file_id, "kind": "competitor", "body": body})
+    folder = write_tables(tmp_path, {"landed_files": files})
+    restore_landing(frame("landed_files", files), f"{folder}/landing")
+    landing, records = read_landing(spark, f"{folder}/landing", max_whole_bytes), defined("raw_csv_load", folder)
+    refused = defined("csv_load_audit", folder).filter("verdict <> 'loaded'").select("file_id, verdict")
+    assert_rows(landing.refused.select("file_id", "reason"), refused.fetchall())
+    assert_rows(landing.records.select(*records.columns), records.fetchall())
+
+
 @whole_and_split
 def test_quoted_line_breaks_may_straddle_blocks(spark, tmp_path, max_whole_bytes):
     titles = [*ODD_TITLES, 'long ""\n' * 20_000, *ODD_TITLES]

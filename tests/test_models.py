@@ -196,14 +196,21 @@ def test_the_tested_weeks_inform_no_forecast(spark):
             for subject_id, day_count in [(1, 84), (2, 90), (3, 83)]
             for day in range(day_count)
         ]
-        backtest = forecast.backtest_weekly_views(frame("subject_id LONG, date DATE, views LONG", days))
-        return rows_of(backtest, "subject_id", "week_start", "forecast_views")
+        smoothed = forecast.smooth_weekly_views(frame("subject_id LONG, date DATE, views LONG", days))
+        return rows_of(forecast.backtest(smoothed), "subject_id", "week_start", "forecast_views")
 
     quiet = forecasts(0)
     assert [subject_id for subject_id, _, _ in quiet] == [1] * 4 + [2] * 4
     assert_rows(forecasts(10**9), quiet)
 
 
+def test_the_outlook_follows_the_latest_weeks(spark):
+    days = [(1, date(2024, 1, 1) + timedelta(day), 100 if day >= 56 else 10) for day in range(87)]
+    smoothed = forecast.smooth_weekly_views(frame("subject_id LONG, date DATE, views LONG", days))
+    expected = [(1, date(2024, 3, 25) + timedelta(weeks=week), 700.0) for week in range(4)]
+    assert_rows(forecast.outlook(smoothed), expected, tolerance=0.02)
+
+
 def test_peer_groups_are_tight_and_repeat(spark, sample, tmp_path):
     grouped = models.channel_peer_groups(spark, sample.folder, str(tmp_path))
     usable = "channel_id IS NOT NULL AND channel_subscriber_count > 0 AND view_count >= 0"

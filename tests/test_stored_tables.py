@@ -53,6 +53,16 @@ def test_an_append_counts_once_however_it_is_retried(spark, tmp_path):
     assert_rows(table.read_part("second"), [(2, 2)])
 
 
+def test_gathering_keeps_every_row_and_the_latest_label(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/t")
+    for number in [0, 1, 2, 3, 3, 4, 5, 6, 6]:
+        table.append(pairs((number, 0)), f"batch-{number}")
+        table.gather_appends(at_most=3)
+        assert_rows(table.read_part(f"batch-{number}"), [(number, 0)])
+    assert_rows(table.read(), [(number, 0) for number in range(7)])
+    assert len(table.folders()) == 3
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     StoredTable(spark, f"{tmp_path}/t", ["key"], "key % 3").replace(pairs((0, 1), (1, 1), (4, 1)))
     table = StoredTable(spark, f"{tmp_path}/t", ["key"], "key % 100")

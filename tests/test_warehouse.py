@@ -18,7 +18,7 @@ from nichescope.operators.csv_records import LAYOUTS
 from nichescope.plans.collection import competitor_feed
 from nichescope.plans.subjects import genre_comparison
 from nichescope.plans.warehouse import warehouse_refresh
-from nichescope.sources.schemas import CONTENT_FIELDS, DAILY_FIELDS, FEED_FIELDS
+from nichescope.schemas import CONTENT_FIELDS, DAILY_FIELDS, FEED_FIELDS
 from tests.odd_tables import csv_text, odd_tables
 from tests.support import (
     assert_matches_definition,
