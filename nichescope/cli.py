@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from nichescope.config import Bounds, KeywordRules
-from nichescope.jobs import feed, warehouse
+from nichescope.jobs import feed, merges, warehouse
 from nichescope.jobs.collection import Collection
 from nichescope.plans.catalog import all_queries
 from nichescope.schemas import COMPETITOR_RAW, DAILY_RAW, ENDPOINTS, INPUT_TABLES, PAGES
@@ -73,6 +73,8 @@ def _parser() -> argparse.ArgumentParser:
     ):
         reading.add_argument("--format", choices=("parquet", "json"), default="parquet", help="of the landed files")
 
+    command("merge", _merge, "delivery", "target").add_argument("kind", choices=("competitor", "daily"))
+
     query = command("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--target", metavar="PATH", help="where a query that stores tables keeps them")
@@ -81,9 +83,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A hand-maintained input table, from CSV with a header or from Parquet."""
+    """An input table, from CSV with a header or from Parquet."""
     reader = spark.read.schema(INPUT_TABLES[name])
-    return reader.csv(path, header=True, escape='"', mode="FAILFAST") if path.endswith(".csv") else reader.parquet(path)
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, escape='"', multiLine=True, mode="FAILFAST")
+    return reader.parquet(path)
 
 
 def _rules(spark: SparkSession, options: argparse.Namespace) -> KeywordRules:
@@ -185,6 +189,13 @@ def _stream_monitor(spark: SparkSession, options: argparse.Namespace) -> DataFra
     return response_stream.update_hourly_monitor(_page_streams(spark, options), options.target)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge a delivery of raw rows into the table in which fresher figures replace older ones."""
+    if options.kind == "daily":
+        return merges.merge_days(_table(spark, options.delivery, "self_daily_raw"), options.delivery, options.target)
+    return merges.merge_competitors(_table(spark, options.delivery, "competitor_raw"), options.delivery, options.target)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
     query = all_queries()[options.name]

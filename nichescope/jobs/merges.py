@@ -6,13 +6,14 @@ may therefore come in any order or twice, and a merge that was stopped is comple
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nichescope.operators.cleaning import COMPETITOR, SELF_DAILY, invalid_rows, valid_rows
+from nichescope.functions.forms import DATE
+from nichescope.operators.cleaning import COMPETITOR, SELF_DAILY, Source, invalid_rows, valid_rows
 from nichescope.operators.frames import aggregate
-from nichescope.session import cached, run_together
+from nichescope.session import run_together
 from nichescope.sources.tables import StoredTable, hash_buckets
 
 
@@ -30,25 +31,22 @@ def merge_competitors(delivery: DataFrame, name: str, target: str) -> DataFrame:
     """Merge a named delivery of the raw feed, and return the table. A late row never displaces a fresher one."""
     changes = valid_rows(delivery, COMPETITOR).selectExpr("*", "collected_at AS first_collected_at")
     table = current_competitors(delivery.sparkSession, target)
-    return _merge(table, changes, _freshest_snapshots, invalid_rows(delivery, COMPETITOR), name)
+    merge = partial(table.merge, changes, _freshest_snapshots, scope=delivery)
+    return run_together(table.spark, merge, partial(_quarantine, delivery, COMPETITOR, name, target))[0]
 
 
 def merge_days(delivery: DataFrame, name: str, target: str) -> DataFrame:
     """Merge a named delivery of daily exports, and return the table. `first_views` keeps the first statement."""
     changes = valid_rows(delivery, SELF_DAILY).selectExpr("*", "views AS first_views", "row_no AS first_row_no")
     table = current_days(delivery.sparkSession, target)
-    return _merge(table, changes, _latest_statements, invalid_rows(delivery, SELF_DAILY), name)
-
-
-def _merge(
-    table: StoredTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], invalid: DataFrame, name: str
-) -> DataFrame:
-    quarantine = StoredTable(table.spark, f"{table.path}_quarantine")
-    with cached(changes):
-        merged, _ = run_together(
-            table.spark, lambda: table.merge(changes, combine), lambda: quarantine.append(invalid, name)
-        )
-    return merged
+    days = delivery.selectExpr(f"{DATE.parse('date_raw')} AS date")
+    merge = partial(table.merge, changes, _latest_statements, scope=days)
+    return run_together(table.spark, merge, partial(_quarantine, delivery, SELF_DAILY, name, target))[0]
+
+
+def _quarantine(delivery: DataFrame, source: Source, name: str, target: str) -> None:
+    quarantine = StoredTable(delivery.sparkSession, f"{target}/{source.name}_quarantine")
+    quarantine.append(invalid_rows(delivery, source), name)
 
 
 def _freshest_snapshots(rows: DataFrame) -> DataFrame:

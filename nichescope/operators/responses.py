@@ -43,7 +43,7 @@ def parse_pages(pages: DataFrame, endpoint: str) -> DataFrame:
     A response is `readable` if it is one JSON object whose `items` is an array. Quota errors, cut-off text and
     error pages are not, and only they keep their `response`.
     """
-    shape = f"pages ARRAY<STRUCT<items ARRAY<STRUCT<{_ITEMS[endpoint]}>>>>, closed BOOLEAN"
+    shape = f"pages ARRAY<STRUCT<items ARRAY<STRUCT<{_ITEMS[endpoint]}>>, nextPageToken STRING>>, closed BOOLEAN"
     # Spark stops reading at the end of the first JSON value. Inside a wrapper, anything after it is an error.
     wrapped = """concat('{"pages":[', response, '],"closed":true}')"""
     # The typed parser is the faster one, but it also rejects valid JSON with a member of an unexpected type.
@@ -57,8 +57,10 @@ def parse_pages(pages: DataFrame, endpoint: str) -> DataFrame:
             "response_id",
             *ATTEMPT,
             "strategy_segment",
+            "page_no",
             "fetched_at",
             "items IS NOT NULL AS readable",
+            "get(parsed.pages, 0).nextPageToken IS NOT NULL AS has_next_page",
             "coalesce(array_size(items), 0) AS item_count",
             "if(items IS NULL, response, NULL) AS response",
             f"items AS {endpoint}_items",

@@ -117,6 +117,11 @@ def task_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.task_yield(data.responses, data.topic_hits())
 
 
+def attempt_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which attempts broke off, and which only look sound because some of their responses never landed."""
+    return searches.attempt_health(Inputs(spark, data_dir).responses_of(*ENDPOINTS))
+
+
 def quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quota that each plan spent per day, and how much of it went on broken attempts."""
     return searches.quota_usage(Inputs(spark, data_dir).responses_of(*ENDPOINTS))

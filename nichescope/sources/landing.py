@@ -94,7 +94,8 @@ def _identify(uri: str, kind: str) -> list[str]:
 def restore_landing(archive: DataFrame, folder: str) -> None:
     """Write an archive of `file_id`, `kind`, `subject_id` and `body` out as a landing folder, byte for byte.
 
-    Executors write each file under a hidden name first, so a task that is lost or repeated does no harm.
+    Executors write each file under a hidden name first, so a task that is lost or repeated does no harm. A file
+    that is already there is left alone.
     """
     landing = Folder(archive.sparkSession, folder)
     landing.make()
@@ -107,10 +108,11 @@ def restore_landing(archive: DataFrame, folder: str) -> None:
             for kind_folder in folders.values():
                 files.create_dir(kind_folder)
             for kind, name, body in zip(batch["kind"].to_pylist(), batch["name"].to_pylist(), batch["body"]):
-                draft = f"{folders[kind]}/_{uuid.uuid4().hex}"
-                with files.open_output_stream(draft) as stream:
-                    stream.write(body.as_buffer())
-                files.move(draft, f"{folders[kind]}/{name}")
+                draft, final = f"{folders[kind]}/_{uuid.uuid4().hex}", f"{folders[kind]}/{name}"
+                if not files.get_file_info(final).is_file:
+                    with files.open_output_stream(draft) as stream:
+                        stream.write(body.as_buffer())
+                    files.move(draft, final)
             yield batch.select(["name"])
 
     named = archive.selectExpr(

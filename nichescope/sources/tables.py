@@ -24,6 +24,9 @@ from nichescope.sources.folders import Folder
 _WHOLE_TABLE = "all"
 _GATHERED = "gathered-"
 
+# With few shuffle partitions, several of a table's partitions would hash to one writer. Empty slots cost no task.
+_MIN_WRITE_SLOTS = 1024
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -137,9 +140,16 @@ class StoredTable:
             kept = {label: folder for label, folder in commit.parts.items() if label not in singles[:-1]}
             self._publish(commit, rows, kept, None, f"{_GATHERED}{commit.number}")
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Fold changes in: `combine` gets the stored and the new rows together, and returns those to keep."""
-        return self._rewrite(changes, changes.schema, lambda stored: combine(stored.unionByName(changes)))
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], scope: DataFrame | None = None
+    ) -> DataFrame:
+        """Fold changes in: `combine` gets the stored and the new rows together, and returns those to keep.
+
+        The partitions to rewrite are those of `scope`, which may be any rows that cover the changes and are
+        cheaper to compute.
+        """
+        covering = changes if scope is None else scope
+        return self._rewrite(covering, changes.schema, lambda stored: combine(stored.unionByName(changes)))
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> DataFrame:
         """Put `rows` in place of the stored rows that match `groups`. A group without new rows is removed."""
@@ -186,7 +196,8 @@ class StoredTable:
             rows.write.save(path, self._format.name, **options)
             return {label or _WHOLE_TABLE: folder}
         # Rebalancing gives each partition few files, yet spreads a hot one over many tasks.
-        spread = rows.selectExpr("*", f"{partition_by} AS part").hint("rebalance", "part")
+        slots = max(_MIN_WRITE_SLOTS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        spread = rows.selectExpr("*", f"{partition_by} AS part").hint("rebalance", slots, "part")
         spread.write.save(path, self._format.name, partitionBy="part", **options)
         names = [name for name in self._folder.names(f"data/{folder}") if name.startswith("part=")]
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names}

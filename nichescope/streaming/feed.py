@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from nichescope.operators.dedup import FEED_VIDEO, first_sightings
 from nichescope.schemas import FEED_FIELDS
-from nichescope.session import cached
 from nichescope.sources.tables import StoredTable
 from nichescope.streaming.batches import append_unseen, run_batches, run_into_files
 
@@ -25,7 +24,6 @@ def emit_first_sightings(feed: DataFrame, target: str) -> DataFrame:
     sightings = StoredTable(feed.sparkSession, f"{target}/first_sightings")
 
     def emit(batch: DataFrame, label: str) -> None:
-        with cached(first_sightings(batch)) as firsts:
-            append_unseen(sightings, firsts, [FEED_VIDEO], label)
+        append_unseen(sightings, first_sightings(batch), [FEED_VIDEO], label)
 
     return run_batches(feed.selectExpr("row_no", *FEED_FIELDS), emit, sightings)

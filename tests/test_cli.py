@@ -7,6 +7,7 @@ import pytest
 from nichescope import cli
 from nichescope.plans.catalog import all_queries
 from nichescope.schemas import ENDPOINTS
+from nichescope.sources.tables import StoredTable
 from tests.support import assert_matches_definition
 
 
@@ -26,6 +27,15 @@ def test_a_result_is_written_but_never_over_an_earlier_one(spark, odd_folder, tm
         cli.main([*command, "--target", str(tmp_path)])
 
 
+@pytest.mark.parametrize(
+    ("kind", "table", "name"),
+    [("competitor", "competitor", "competitor_upsert"), ("daily", "self_daily", "daily_restatement_merge")],
+)
+def test_a_delivery_is_merged_into_its_table(spark, odd_folder, tmp_path, kind, table, name):
+    cli.main(["merge", kind, "--delivery", f"{odd_folder}/{table}_raw.parquet", "--target", str(tmp_path)])
+    assert_matches_definition(StoredTable(spark, f"{tmp_path}/{table}").read().drop("first_row_no"), name, odd_folder)
+
+
 @pytest.mark.parametrize("stream", ["ingest", "dedup", "weekly", "market", "hits", "monitor"])
 def test_a_stream_may_start_before_anything_has_landed(spark, odd_folder, tmp_path, capsys, stream):
     for endpoint in ENDPOINTS:

@@ -8,6 +8,7 @@ from datetime import date, datetime
 import pytest
 
 from nichescope import cli
+from nichescope.analysis.searches import attempt_health
 from nichescope.jobs.collection import Collection
 from nichescope.jobs.feed import feed_table
 from nichescope.operators import responses as api
@@ -79,6 +80,13 @@ def test_a_stopped_run_loses_and_doubles_nothing(collection, unpublished):
     assert feed_of(collection) == "xyyz"
 
 
+def test_attempts_with_parts_missing_are_told_from_whole_ones(spark):
+    cut_short = search_page(4, "a", "") | {"response": json.dumps({"items": [], "nextPageToken": "next"})}
+    landed = pages([search_page(1, "a", ""), search_page(2, "a", "x"), search_page(3, "a", None), cut_short])
+    verdicts = [row.verdict for row in attempt_health(api.parse_responses(landed)).orderBy("run_at").collect()]
+    assert verdicts == ["whole", "lookups_missing", "broken", "search_incomplete"]
+
+
 def test_an_unanswered_channel_can_be_left_unknown(spark):
     landed = api.parse_responses(pages([search_page(1, "a", "x")]))
     hits, channels = api.search_hits(landed), api.channel_stats(landed)

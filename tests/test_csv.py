@@ -79,6 +79,12 @@ def test_misnamed_and_misencoded_files_are_refused(spark, tmp_path, max_whole_by
     assert landing.records.isEmpty()
 
 
+def test_restoring_an_archive_replaces_no_file(spark, tmp_path):
+    land(tmp_path, "1.csv", b"earlier")
+    restore_landing(frame("landed_files", [(number, "competitor", None, "壁\r") for number in (1, 2)]), str(tmp_path))
+    assert [path.read_bytes() for path in sorted(tmp_path.glob("*/*"))] == [b"earlier", "壁\r".encode()]
+
+
 def feed_rows(*videos: tuple[str | None, str | None]):
     rows = [{"row_no": number, "video_id": video_id, "title": title} for number, (video_id, title) in enumerate(videos)]
     return frame("competitor_raw", rows).repartition(3)
