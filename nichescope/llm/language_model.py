@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from nichescope.llm import arrays
 from nichescope.llm.execution import Kernel, batch_function, in_small_batches, settled, unpacked, whole_text
-from nichescope.llm.maxent import FAN, UNITS, Network, Units, read_tokens
+from nichescope.llm.maxent import FAN, PRIOR_UPDATES, UNITS, Network, Units, read_tokens
 from nichescope.operators.frames import aggregate
 
 SMOOTHING = 0.1
@@ -151,19 +151,23 @@ def _train_phase(texts: DataFrame, units: Units, masses: np.ndarray, state: np.n
 
     changes = texts.mapInArrow(learn, "first long, moves binary, updates binary")
     for first, change in changes.groupBy("first").applyInArrow(_merge_shard, "first long, change binary").collect():
-        state[:, first : first + _SHARD_ROWS] += np.frombuffer(change, np.float32).reshape(2, -1, FAN)
+        weights, updates = state[:, first : first + _SHARD_ROWS]
+        moved, weighted, updated = np.frombuffer(change, np.float32).reshape(3, -1, FAN)
+        # Every task was held back by the earlier updates, which must hold their sum back only once.
+        inertia = updates + PRIOR_UPDATES
+        weights += (moved * inertia + weighted) / (inertia + updated)
+        updates += updated
     shared.destroy()
 
 
 def _merge_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Average the tasks' changes to one shard as they stream by, however many tasks there are."""
-    moved = updated = 0.0
+    """Sum the tasks' changes to one shard as they stream by, however many tasks there are."""
+    sums = 0.0
     for batch in batches:
         for change in batch.to_pylist():
-            updates = np.frombuffer(change["updates"], np.float32).astype(float)
-            moved, updated = moved + np.frombuffer(change["moves"], np.float16) * updates, updated + updates
-    merged = np.array([moved / np.maximum(updated, 1), updated], np.float32)
-    yield pa.record_batch({"first": [key[0]], "change": [merged.tobytes()]})
+            moves, updates = np.frombuffer(change["moves"], np.float16), np.frombuffer(change["updates"], np.float32)
+            sums = sums + np.array([moves, moves * updates, updates], np.float64)
+    yield pa.record_batch({"first": [key[0]], "change": [sums.astype(np.float32).tobytes()]})
 
 
 def _scorer(units: Units, masses: np.ndarray, common: pd.Series, weights: np.ndarray) -> Kernel:

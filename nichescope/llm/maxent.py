@@ -22,9 +22,9 @@ FAN = 32
 UNITS = FAN * FAN
 # How far back each feature looks: the bigram, the trigram and two skip-grams. Pairs see classes instead of units.
 FEATURES = ((1,), (1, 2), (2,), (3,))
-
 # A weight moves by the gain over its updates so far, real and prior, which approximates a Newton step.
-_GAIN, _PRIOR_UPDATES = 2.0, 24.0
+GAIN, PRIOR_UPDATES = 2.0, 12.0
+
 _END = np.uint64(0)
 _BATCH_TOKENS = 2048
 
@@ -101,7 +101,7 @@ class Network:
             drawn = (below >= below[:, -1:] * random.random((len(odds), 1), np.float32)).argmax(axis=1)
             touched = np.concatenate([rows * FAN + outputs, rows * FAN + drawn]).reshape(-1)
             np.add.at(updates, touched, np.float32(1))
-            steps = np.float32(_GAIN) / (updates[touched] + np.float32(_PRIOR_UPDATES))
+            steps = np.float32(GAIN) / (updates[touched] + np.float32(PRIOR_UPDATES))
             steps[len(steps) // 2 :] *= -1
             np.add.at(weights, touched, steps)
 
