@@ -1,8 +1,9 @@
 """Scoring texts for abuse with a lexicon that tolerates misspellings and looks at the words around each hit.
 
 Every hit has a chance of being abuse. Its log-odds are its term's, lowered if the term is misspelled and moved by the
-context window: down if the word is quoted or reported, up if someone is addressed. A text is toxic if any hit is
-abuse, so its score doesn't fade with its length. `toxicity_training` learns all of this from labels.
+context window: down if the word is quoted or reported, up if someone is addressed, and down for a doubtful term with no
+other hit near it. A text is toxic if any hit is abuse, so its score doesn't fade with its length. `toxicity_training`
+learns all of this from labels.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from nichescope.llm.execution import Kernel, batch_function, in_small_batches, p
 from nichescope.llm.levenshtein import LexiconAutomaton, Term
 
 THRESHOLD = 0.3
-WINDOW_WORDS = 8
+# How many words to each side are searched for cues, and for other hits.
+WINDOW_WORDS, COMPANY_WORDS = 8, 200
 # What each context adds to a hit's log-odds, unless labels say otherwise.
 CONTEXT_WEIGHTS = {"quoted": -4.5, "reported": -2.0, "addressed": 1.0}
 
@@ -50,12 +52,14 @@ _LETTER, _MASK = 1, 2
 class ToxicityModel:
     """A lexicon with log-odds of abuse for each term, spelled `exact` or `misspelled`.
 
-    `lookalikes` are harmless words within reach of a term. `background` is the log-odds of a text without hits.
+    A term's `doubt` is taken off where it stands alone. `lookalikes` are harmless words within reach of a term, and
+    `background` is the log-odds of a text without hits.
     """
 
     terms: Sequence[Term]
     exact: Sequence[float]
     misspelled: Sequence[float]
+    doubt: Sequence[float]
     lookalikes: frozenset[str] = frozenset()
     context: dict[str, float] = field(default_factory=CONTEXT_WEIGHTS.copy)
     background: float = -4.0
@@ -64,7 +68,8 @@ class ToxicityModel:
     def from_words(cls, words: Sequence[str], lookalikes: Sequence[str] = ()) -> ToxicityModel:
         """A model from a hand-written word list, for when there are no labels."""
         terms = [Term(word.lower(), False, allowed_edits(word, False)) for word in words if word]
-        return cls(terms, [2.0] * len(terms), [0.5] * len(terms), frozenset(map(str.lower, lookalikes)))
+        exact, misspelled, doubt = ([value] * len(terms) for value in (2.0, 0.5, 0.0))
+        return cls(terms, exact, misspelled, doubt, frozenset(map(str.lower, lookalikes)))
 
 
 def allowed_edits(text: str, is_stem: bool) -> int:
@@ -133,6 +138,7 @@ class Hit(NamedTuple):
     word: str
     term: int
     edits: int
+    alone: bool
     context: tuple[bool, ...]
 
 
@@ -153,13 +159,27 @@ class HitFinder:
             owners = np.searchsorted(offsets, words, "right") - 1 + done
             lefts = np.append(0, ends)[np.maximum(words - WINDOW_WORDS, 0)]
             rights = np.append(starts, len(text))[np.minimum(words + WINDOW_WORDS + 1, len(starts))]
-            found = np.column_stack([owners, terms, edits, lefts, starts[words], ends[words], rights])
-            for owner, term, distance, left, start, end, right in found.tolist():
-                if not distance or text[start:end] not in self._lookalikes:
-                    yield Hit(owner, text[start:end], term, distance, _context(text[left:start], text[end:right]))
+            windows = np.column_stack([lefts, starts[words], ends[words], rights]).tolist()
+            spellings = np.array([text[start:end] for _, start, end, _ in windows], object)
+            alone = _alone(words, owners, spellings, np.flatnonzero(edits == 0))
+            found = zip(owners.tolist(), spellings, terms.tolist(), edits.tolist(), alone.tolist())
+            for fields, (left, start, end, right) in zip(found, windows):
+                hit = Hit(*fields, ())
+                if not hit.edits or hit.word not in self._lookalikes:
+                    yield hit._replace(context=_context(text[left:start], text[end:right]))
             done += len(part)
 
 
+def _alone(places: np.ndarray, owners: np.ndarray, spellings: np.ndarray, exact: np.ndarray) -> np.ndarray:
+    """Which hits lack company. Two exact hits of different words, close together in one text, are company."""
+    one, other = exact[:-1], exact[1:]
+    close = (owners[one] == owners[other]) & (places[other] - places[one] <= COMPANY_WORDS)
+    together = close & (spellings[one] != spellings[other])
+    alone = np.ones(len(places), bool)
+    alone[one[together]] = alone[other[together]] = False
+    return alone
+
+
 def _context(before: str, after: str) -> tuple[bool, ...]:
     before, after = before.rpartition("\n")[2], after.partition("\n")[0]
     words = _WORD.findall(f"{before} {after}")
@@ -175,7 +195,8 @@ def _scorer(model: ToxicityModel) -> Kernel:
         """A digit or mask among the letters is a disguise rather than a slip, and counts as the term itself."""
         slipped = hit.edits and not any(letter.isdigit() or letter in _MASKS for letter in hit.word)
         spelling = model.misspelled if slipped else model.exact
-        return spelling[hit.term] + sum(weight for weight, present in zip(weights, hit.context) if present)
+        context = sum(weight for weight, present in zip(weights, hit.context) if present)
+        return spelling[hit.term] - hit.alone * model.doubt[hit.term] + context
 
     def score(texts: pa.Array) -> pa.Array:
         hits = np.fromiter(((hit.owner, log_odds(hit)) for hit in finder.hits(texts)), "i8, f8")

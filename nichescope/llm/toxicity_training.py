@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from nichescope.llm import arrays
-from nichescope.llm.execution import in_small_batches, settled, whole_text
+from nichescope.llm.execution import batch_function, in_small_batches, settled, whole_text
 from nichescope.llm.levenshtein import Term
 from nichescope.llm.toxicity import CONTEXT_WEIGHTS, HitFinder, ToxicityModel, WordReader, allowed_edits
+from nichescope.llm.words import word_ngrams
 from nichescope.operators.dedup import first_per_key, top_per_key
 from nichescope.operators.frames import aggregate
 
 _STEM_LENGTHS = range(3, 8)
-_MIN_LOG_LIKELIHOOD = 10.0
+# Evidence is a log-likelihood ratio: what an entry needs, and what a stem must add to the best entry under it.
+_MIN_EVIDENCE, _MIN_STEM_GAIN = 6.5, 3.0
 _MIN_PRECISION = 0.6
 _MIN_CREDIT = 0.04
 _MAX_LOOKALIKES = 64
 _MISSPELLING_TRUST = 0.6
-_PRIOR_LOG_ODDS, _MAX_LOG_ODDS, _PRIOR_BACKGROUND = 1.5, 3.0, -3.0
+_PRIOR_LOG_ODDS, _MAX_LOG_ODDS, _PRIOR_DOUBT, _PRIOR_BACKGROUND = 1.5, 3.0, 0.5, -3.0
 
 
 def fit_toxicity(
@@ -43,16 +45,16 @@ def fit_toxicity(
     only ride along with stronger ones are dropped, and the rest are weighted together with the contexts. A term's
     misspellings are trusted less the more rare, harmless words resemble it.
 
-    Null labels and ids are ignored, a document with conflicting labels counts as toxic, and copies of a text count
-    once. Without toxic examples the lexicon is empty, and every text gets the same low score.
+    Null labels and ids are ignored, a document with conflicting labels counts as toxic, and copies of a text, most
+    near ones too, count once. Without toxic examples the lexicon is empty, and every text gets the same low score.
     """
     examples = _examples(documents, labels, id_column, text_column, label_column, max_examples)
     counts = examples.mapInArrow(_count_entries, "text string, is_stem boolean, toxic long, clean long")
     counts = settled(aggregate(counts, ["text", "is_stem"], toxic="sum(toxic)", clean="sum(clean)"))
-    terms = _credited(examples, _candidates(counts, max_terms))
-    exact, context, background = _fit_weights(examples, terms)
+    evidence = _credited(examples, _candidates(counts, max_terms))
+    exact, doubt, context, background = _fit_weights(examples, evidence)
 
-    terms = [term._replace(max_edits=allowed_edits(term.text, term.is_stem)) for term in terms]
+    terms = [term._replace(max_edits=allowed_edits(term.text, term.is_stem)) for term in evidence]
     lookalikes = _lookalikes(counts, terms)
     # Lookalikes that were seen just once tell how many more are still unseen (Good-Turing).
     unseen = np.array([sum(seen == 1 for seen in lookalikes[number].values()) for number in range(len(terms))])
@@ -62,6 +64,7 @@ def fit_toxicity(
         terms=[term._replace(max_edits=0) if number in crowded else term for number, term in enumerate(terms)],
         exact=exact.tolist(),
         misspelled=np.log(trust / (1 - trust)).tolist(),
+        doubt=doubt.tolist(),
         lookalikes=frozenset(word for words in lookalikes.values() for word in words),
         context=dict(zip(CONTEXT_WEIGHTS, context.tolist())),
         background=background,
@@ -74,8 +77,17 @@ def _examples(
     labelled = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("boolean").alias("toxic")).dropna()
     chosen = aggregate(labelled, ["id"], toxic="max(toxic)").orderBy(F.xxhash64("id"), "id").limit(max_examples)
     texts = in_small_batches(documents).select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
-    examples = texts.join(F.broadcast(chosen), "id").selectExpr("xxhash64(text) AS example", "text", "toxic")
-    return settled(first_per_key(examples, ["example"], "toxic DESC"))
+    example = F.xxhash64(batch_function(lambda: _least_ngrams, "long")(F.col("text")), "toxic")
+    examples = texts.join(F.broadcast(chosen), "id").select(example.alias("example"), "text", "toxic")
+    return settled(first_per_key(examples, ["example"], "text"))
+
+
+def _least_ngrams(texts: pa.Array) -> pa.Array:
+    """One MinHash of each text, which near copies are likely to share."""
+    least = []
+    for ngrams, offsets in (word_ngrams(part, 5) for part in arrays.slices(texts)):
+        least += [own.min(initial=2**64 - 1) for own in np.split(ngrams, offsets[1:-1])]
+    return pa.array(np.array(least, np.uint64).view(np.int64))
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,38 +126,43 @@ def _candidates(counts: DataFrame, max_terms: int) -> dict[Term, float]:
     evidence = f"toxic * ln(precision / {share}) + IF(clean = 0, 0, clean * ln((1 - precision) / {1 - share}))"
     strongest = (
         counts.selectExpr("*", "toxic / (toxic + clean) AS precision", f"{evidence} AS evidence")
-        .where(f"precision >= greatest({_MIN_PRECISION}, {share}) AND evidence >= {_MIN_LOG_LIKELIHOOD}")
+        .where(f"precision >= greatest({_MIN_PRECISION}, {share}) AND evidence >= {_MIN_EVIDENCE}")
         .orderBy(F.desc("evidence"), "is_stem", F.length("text").desc(), "text")
         .limit(max_terms)
     )
-    return {Term(row.text, row.is_stem): row.evidence for row in strongest.collect()}
+    candidates = {Term(row.text, row.is_stem): row.evidence for row in strongest.collect()}
+    best_under = {}
+    for term, evidence in candidates.items():
+        for stem in {Term(term.text[:length], True) for length in _STEM_LENGTHS} - {term}:
+            best_under.setdefault(stem, evidence)
+    return {term: own for term, own in candidates.items() if own >= best_under.get(term, 0) + _MIN_STEM_GAIN}
 
 
 def _hits(examples: DataFrame, terms: list[Term]) -> DataFrame:
     """How often each example has each term in each context."""
     schema = pa.schema(
         {"example": pa.int64(), "toxic": pa.bool_(), "term": pa.int32(), "times": pa.int32()}
-        | dict.fromkeys(CONTEXT_WEIGHTS, pa.bool_())
+        | dict.fromkeys(["alone", *CONTEXT_WEIGHTS], pa.bool_())
     )
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = HitFinder(terms)
         for batch in batches:
             labels = list(zip(batch["example"].to_pylist(), batch["toxic"].to_pylist()))
-            found = Counter((hit.owner, hit.term, hit.context) for hit in finder.hits(batch["text"]))
-            rows = [(*labels[owner], term, times, *context) for (owner, term, context), times in found.items()]
+            found = Counter((hit.owner, hit.term, hit.alone, *hit.context) for hit in finder.hits(batch["text"]))
+            rows = [(*labels[owner], term, times, *flags) for (owner, term, *flags), times in found.items()]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
     return examples.mapInArrow(find, from_arrow_schema(schema))
 
 
-def _credited(examples: DataFrame, candidates: dict[Term, float]) -> list[Term]:
+def _credited(examples: DataFrame, candidates: dict[Term, float]) -> dict[Term, float]:
     """The candidates that get a fair share of the credit for their toxic examples, shared out by evidence.
 
     This drops the rare words of a toxic text with many near copies, which look as telling as real abuse.
     """
     if not candidates:
-        return []
+        return {}
     terms = list(candidates)
     strengths = pa.table({"term": np.arange(len(terms), dtype=np.int32), "evidence": list(candidates.values())})
     present = _hits(examples.where("toxic"), terms).select("example", "term").distinct()
@@ -153,22 +170,28 @@ def _credited(examples: DataFrame, candidates: dict[Term, float]) -> list[Term]:
         "term", "evidence / sum(evidence) OVER (PARTITION BY example) AS share"
     )
     credited = aggregate(shares, ["term"], credit="avg(share)").where(f"credit >= {_MIN_CREDIT}")
-    return [terms[number] for number in sorted(row.term for row in credited.collect())]
+    return {terms[row.term]: candidates[terms[row.term]] for row in sorted(credited.collect())}
 
 
-def _fit_weights(examples: DataFrame, terms: list[Term]) -> tuple[np.ndarray, np.ndarray, float]:
-    """The most probable log-odds of the terms, the contexts and the background, under unit Gaussian priors."""
+def _fit_weights(examples: DataFrame, evidence: dict[Term, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """The most probable log-odds and doubts of the terms, contexts and background, under unit Gaussian priors.
+
+    A term's doubt is in proportion to how far its evidence falls short of the best, on a logarithmic scale.
+    """
+    terms = list(evidence)
+    weakness = np.log(max(evidence.values(), default=1) / np.array(list(evidence.values())))
     hits = _hits(examples, terms).toArrow().sort_by([(name, "ascending") for name in ("example", "term")])
     opens = arrays.changes(hits["example"].to_numpy())
     owner, term, times = np.cumsum(opens) - 1, hits["term"].to_numpy(), hits["times"].to_numpy()
-    contexts = np.column_stack([hits[name].to_numpy() for name in CONTEXT_WEIGHTS]).astype(float)
+    cues = [hits[name].to_numpy() for name in CONTEXT_WEIGHTS]
+    contexts = np.column_stack([*cues, -weakness[term] * hits["alone"].to_numpy()])
     toxic = hits["toxic"].to_numpy()[opens]
     # The examples without hits are two more rows, weighted by their numbers.
     n_toxic, n_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     weight = np.append(np.ones(len(toxic)), [n_toxic - toxic.sum(), n_clean - (~toxic).sum()])
     toxic = np.append(toxic, [True, False])
 
-    prior = np.array([*[_PRIOR_LOG_ODDS] * len(terms), *CONTEXT_WEIGHTS.values(), _PRIOR_BACKGROUND])
+    prior = np.array([*[_PRIOR_LOG_ODDS] * len(terms), *CONTEXT_WEIGHTS.values(), _PRIOR_DOUBT, _PRIOR_BACKGROUND])
 
     def gradient(values: np.ndarray) -> np.ndarray:
         log_odds = values[term] + contexts @ values[len(terms) : -1]
@@ -178,9 +201,9 @@ def _fit_weights(examples: DataFrame, terms: list[Term]) -> tuple[np.ndarray, np
         data = [np.bincount(term, per_hit, len(terms)), per_hit @ contexts, [pull.sum() * _chance(values[-1])]]
         return np.concatenate(data) - (values - prior)
 
-    values = _climb(prior, gradient)
+    exact, context, (doubt, background) = np.split(_climb(prior, gradient), [len(terms), len(prior) - 2])
     # No term is so certain that a context which the examples lack could never excuse it.
-    return np.minimum(values[: len(terms)], _MAX_LOG_ODDS), values[len(terms) : -1], float(values[-1])
+    return np.minimum(exact, _MAX_LOG_ODDS), max(doubt, 0) * weakness, context, float(background)
 
 
 def _climb(start: np.ndarray, gradient: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

@@ -90,7 +90,8 @@ def test_held_out_sample_documents_are_told_apart(spark):
     assert len(scored) == 10_000 and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
     outcomes = [(labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels]
     caught, missed, wronged = (outcomes.count(outcome) for outcome in ((1, 1), (1, 0), (0, 1)))
-    assert caught / (caught + missed) > 0.95 and caught / (caught + wronged) > 0.9, (caught, missed, wronged)
+    # One in twenty toxic labels is on a junk text with no abusive word left in it.
+    assert caught / (caught + missed) > 0.93 and caught / (caught + wronged) > 0.97, (caught, missed, wronged)
 
 
 def test_without_labels_every_row_stays_as_it_is(spark):
