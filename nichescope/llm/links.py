@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from nichescope.llm.arrays import flat_values
 from nichescope.llm.execution import settled
-from nichescope.operators.components import component_leaders
 from nichescope.operators.frames import aggregate
 from nichescope.operators.joins import lookup_join
 
@@ -93,15 +93,44 @@ def summarize_links(cell: pa.Table, pairs: Iterable[tuple[np.ndarray, np.ndarray
 
 def count_links(members: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add `n_links` to members, which name their `node` and its number of `copies`. Copies link with each other."""
-    totals = aggregate(summaries, ["node"], outside="sum(n_links)")
-    return lookup_join(members, totals, ["node"]).selectExpr(
-        "* EXCEPT (outside)", "copies - 1 + coalesce(outside, 0) AS n_links"
-    )
+    return _with_links(members, aggregate(summaries, ["node"], outside="sum(n_links)"))
 
 
 def link_classes(members: DataFrame, summaries: DataFrame) -> DataFrame:
-    """`count_links`, and `class_id`: the least node that links lead to. The summaries are read more than once."""
-    leaders = component_leaders(summaries.selectExpr("node AS a", "root AS b"))
-    return lookup_join(count_links(members, summaries), leaders, ["node"]).selectExpr(
-        "* EXCEPT (leader)", "coalesce(leader, node) AS class_id"
-    )
+    """`count_links`, and `class_id`: the least node that links lead to."""
+    nodes = settled(aggregate(summaries, ["node"], outside="sum(n_links)", roots="collect_set(root)"))
+    return _with_links(members, _with_leaders(nodes)).selectExpr("* EXCEPT (leader)", "nvl(leader, node) AS class_id")
+
+
+def _with_links(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    n_links = "copies - 1 + coalesce(outside, 0) AS n_links"
+    return lookup_join(members, nodes, ["node"]).selectExpr("* EXCEPT (outside)", n_links)
+
+
+def _with_leaders(nodes: DataFrame) -> DataFrame:
+    """Replace `roots`, the least nodes of the sets that a node was found in, by the `leader` of its whole component.
+
+    A node in several sets joins them. Each batch of such nodes unites their roots, which gives the same problem over
+    the roots alone, and so on until no node is in two sets. Groups of near copies are done after a level or two. Long
+    chains are dealt out by a random one of each node's roots, which shortens them by a constant share per level.
+    """
+    levels = [nodes]
+    while not (joints := levels[-1].where("size(roots) > 1").select("roots")).isEmpty():
+        if len(levels) > 2:
+            drawn = joints.selectExpr("roots", f"array_min(transform(roots, r -> xxhash64({len(levels)}, r))) AS lot")
+            joints = drawn.hint("rebalance", "lot").sortWithinPartitions("lot")
+        united = joints.mapInArrow(lambda batches: map(_unite_roots, batches), "node long, root long")
+        levels.append(settled(aggregate(united, ["node"], roots="collect_set(root)")))
+    *lower, led = (level.selectExpr("* EXCEPT (roots)", "array_min(roots) AS leader") for level in levels)
+    for level in reversed(lower):
+        above = lookup_join(level, led.selectExpr("node AS leader", "leader AS above"), ["leader"])
+        led = above.selectExpr("* EXCEPT (leader, above)", "nvl(above, leader) AS leader")
+    return led
+
+
+def _unite_roots(joints: pa.RecordBatch) -> pa.RecordBatch:
+    listed, offsets = flat_values(joints["roots"])
+    nodes, numbers = np.unique(listed, return_inverse=True)
+    roots = np.arange(len(nodes))
+    unite(roots, numbers, np.repeat(numbers[offsets[:-1]], np.diff(offsets)))
+    return pa.record_batch({"node": nodes, "root": nodes[roots]})

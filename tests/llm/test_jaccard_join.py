@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, pairwise
+from random import Random
 
 import pyarrow as pa
 import pytest
 
 from nichescope.llm.jaccard_join import JaccardJoin, Similarity
-from nichescope.llm.links import meeting_cells
+from nichescope.llm.links import link_classes, meeting_cells
 from nichescope.llm.words import split_words
 from tests.llm.corpora import classes_of, documents, edited, prose, sample_rows
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, session_settings
 
 
 def similar_pairs(texts: list[str | None]) -> dict[tuple[int, int], float]:
@@ -65,6 +66,16 @@ def test_a_huge_bucket_is_tiled_into_small_cells(spark):
     assert max(size["count"] for size in sizes) < 300
 
 
+def test_chains_are_followed_across_many_small_batches(spark):
+    shuffled = Random(0).sample(range(100, 200), 100)
+    pairs = [*pairwise(range(60)), *pairwise(shuffled)]
+    summaries = frame("node long, n_links long, root long", [(node, 1, min(pair)) for pair in pairs for node in pair])
+    with session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        classes = link_classes(spark.range(200).selectExpr("id AS node", "1 AS copies"), summaries)
+    expected = [(node, *found) for node, found in classes_of(range(200), pairs).items()]
+    assert_rows(classes.select("node", "class_id", "n_links"), expected)
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     text, other = prose(0, 100), prose(1, 100)
     rows = [(2, text), (2, text), (3, edited(text, 0, 1)), (None, text), (None, text), (4, None), (5, None), (6, other)]
