@@ -1,67 +1,47 @@
 """Merging deliveries into stored tables in which fresher figures replace older ones.
 
-Both merges reduce the stored and the delivered rows with an aggregate that ignores order and repetition. Deliveries
-may therefore come in any order or twice, and a merge that was stopped is completed by running it again.
+A merge writes only its own delivery, reduced to one row per key. The same aggregate, which ignores order and
+repetition, settles between deliveries when the table is read. Deliveries may therefore come in any order or twice,
+and a merge that was stopped is completed by running it again.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from nichescope.functions.forms import DATE
 from nichescope.operators.cleaning import COMPETITOR, SELF_DAILY, Source, invalid_rows, valid_rows
-from nichescope.operators.frames import aggregate
 from nichescope.session import run_together
-from nichescope.sources.tables import StoredTable, hash_buckets
-
-
-def current_competitors(spark: SparkSession, target: str) -> StoredTable:
-    """The table of each competitor video's freshest snapshot."""
-    return StoredTable(spark, f"{target}/competitor", COMPETITOR.key, hash_buckets(spark, "video_id"))
-
-
-def current_days(spark: SparkSession, target: str) -> StoredTable:
-    """The table of each day's latest statement. Deliveries mostly restate recent days, so it is split by quarter."""
-    return StoredTable(spark, f"{target}/self_daily", SELF_DAILY.key, "trunc(date, 'quarter')")
-
-
-def merge_competitors(delivery: DataFrame, name: str, target: str) -> DataFrame:
-    """Merge a named delivery of the raw feed, and return the table. A late row never displaces a fresher one."""
+from nichescope.sources.tables import StoredTable
+
+_FRESHEST_SNAPSHOT = (
+    "max_by(struct(* EXCEPT (first_collected_at)), struct(collected_at, row_no))",
+    "struct(min(first_collected_at) AS first_collected_at)",
+)
+_LATEST_STATEMENT = (
+    "max_by(struct(* EXCEPT (first_views, first_row_no)), row_no)",
+    "min_by(struct(first_views, first_row_no), first_row_no)",
+)
+# For tables in which rows with the same key are copies.
+ANY_COPY = "min(struct(*))"
+
+
+def merge_competitors(delivery: DataFrame, target: str) -> DataFrame:
+    """Merge a delivery of the raw feed, and return the table. A late row never displaces a fresher one."""
     changes = valid_rows(delivery, COMPETITOR).selectExpr("*", "collected_at AS first_collected_at")
-    table = current_competitors(delivery.sparkSession, target)
-    merge = partial(table.merge, changes, _freshest_snapshots, scope=delivery)
-    return run_together(table.spark, merge, partial(_quarantine, delivery, COMPETITOR, name, target))[0]
+    return _merge(delivery, COMPETITOR, changes, _FRESHEST_SNAPSHOT, target)
 
 
-def merge_days(delivery: DataFrame, name: str, target: str) -> DataFrame:
-    """Merge a named delivery of daily exports, and return the table. `first_views` keeps the first statement."""
+def merge_days(delivery: DataFrame, target: str) -> DataFrame:
+    """Merge a delivery of daily exports, and return the table. `first_views` keeps the first statement."""
     changes = valid_rows(delivery, SELF_DAILY).selectExpr("*", "views AS first_views", "row_no AS first_row_no")
-    table = current_days(delivery.sparkSession, target)
-    days = delivery.selectExpr(f"{DATE.parse('date_raw')} AS date")
-    merge = partial(table.merge, changes, _latest_statements, scope=days)
-    return run_together(table.spark, merge, partial(_quarantine, delivery, SELF_DAILY, name, target))[0]
-
-
-def _quarantine(delivery: DataFrame, source: Source, name: str, target: str) -> None:
-    quarantine = StoredTable(delivery.sparkSession, f"{target}/{source.name}_quarantine")
-    quarantine.append(invalid_rows(delivery, source), name)
-
-
-def _freshest_snapshots(rows: DataFrame) -> DataFrame:
-    return aggregate(
-        rows,
-        COMPETITOR.key,
-        freshest="max_by(struct(* EXCEPT (first_collected_at)), struct(collected_at, row_no))",
-        first_collected_at="min(first_collected_at)",
-    ).selectExpr("freshest.*", "first_collected_at")
+    return _merge(delivery, SELF_DAILY, changes, _LATEST_STATEMENT, target)
 
 
-def _latest_statements(rows: DataFrame) -> DataFrame:
-    return aggregate(
-        rows,
-        SELF_DAILY.key,
-        latest="max_by(struct(* EXCEPT (first_views, first_row_no)), row_no)",
-        earliest="min_by(struct(first_views, first_row_no), first_row_no)",
-    ).selectExpr("latest.*", "earliest.*")
+def _merge(delivery: DataFrame, source: Source, changes: DataFrame, rule: tuple[str, ...], target: str) -> DataFrame:
+    spark = delivery.sparkSession
+    table = StoredTable(spark, f"{target}/{source.name}", source.key)
+    quarantine = StoredTable(spark, f"{target}/{source.name}_quarantine", ["row_no"])
+    steps = partial(table.merge, changes, *rule), partial(quarantine.merge, invalid_rows(delivery, source), ANY_COPY)
+    return run_together(spark, *steps)[0]

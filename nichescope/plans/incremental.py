@@ -27,10 +27,10 @@ def _backfill_pages(data: Inputs, job: Callable[[Mapping[str, DataFrame], str],
     return backfill(data.pages(), "response_id", f"{target}/landing", lambda streams: job(streams, target))
 
 
-def _merge_table(table: DataFrame, merge: Callable[[DataFrame, str, str], DataFrame]) -> DataFrame:
+def _merge_table(table: DataFrame, merge: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     target = scratch_folder(table.sparkSession)
-    for number, delivery in enumerate(cut_deliveries(table, "row_no", _MERGED_DELIVERIES)):
-        merged = merge(delivery, f"delivery-{number}", target)
+    for delivery in cut_deliveries(table, "row_no", _MERGED_DELIVERIES):
+        merged = merge(delivery, target)
     return merged
 
 

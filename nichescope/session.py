@@ -75,6 +75,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at once, wait for all of them, and return their results or raise the first error."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

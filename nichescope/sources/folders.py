@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,17 +19,24 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def _entries(self, name: str):
-        folder = self._at(name)
-        return self._files.listStatus(folder) if self._files.exists(folder) else []
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._files.exists(self._at(name))
 
-    def count(self, name: str) -> int:
-        """How many entries a subfolder has; 0 if it doesn't exist."""
-        return len(self._entries(name))
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
+    def greatest_name(self, name: str, pattern: str) -> str | None:
+        """The last entry of a subfolder that fits a glob pattern. Only that one name is fetched."""
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.path}/{name}")
+        entries = self._files.globStatus(self._hadoop_path(f"{folder}/{pattern}"))
+        return entries[-1].getPath().getName() if entries else None
 
     def names(self, name: str) -> list[str]:
         """The sorted entries of a subfolder."""
-        return sorted(entry.getPath().getName() for entry in self._entries(name))
+        entries = self._files.listStatus(self._at(name)) if self.has(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def make(self) -> None:
         """Create the folder unless it exists."""
@@ -38,6 +46,14 @@ class Folder:
         """The folder's full address, with the scheme of its file system."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
+    def address(self) -> str:
+        """The folder's full path, which means the same to every session."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def depth(self) -> int:
+        """How many folders deep this one lies in its file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).depth()
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._at(name))

@@ -1,31 +1,32 @@
-"""Tables that readers never see half written.
+"""Tables that readers never see half written, and whose changes cost what they change.
 
 Spark's `overwrite` mode deletes the old files before the new ones exist. Here every change is written to a new
 folder under `data/`, audited there, and only then published by a small numbered file under `_commits/` that lists
-the folders making up the table. A job that stops at any point leaves the last published table as it was. Nothing
-is ever deleted; `unused_folders` tells a retention job what may go. A table has one writer at a time.
+the folders making up the table. A job that stops at any point leaves the last published table as it was.
+
+Appends, merges and replaced groups write only their own rows, and are resolved when the table is read. Once there are
+many, the newest are gathered into one folder; a large old folder joins in only when they have grown to its size.
+Nothing is ever deleted; `unused_folders` tells a retention job what may go. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from nichescope.operators.frames import no_rows
+from nichescope.operators.frames import aggregate, no_rows
 from nichescope.operators.joins import lookup_join
 from nichescope.operators.quality import enforce_primary_key
+from nichescope.session import run_together
 from nichescope.sources.folders import Folder
 
-_WHOLE_TABLE = "all"
-_GATHERED = "gathered-"
-
-# With few shuffle partitions, several of a table's partitions would hash to one writer. Empty slots cost no task.
-_MIN_WRITE_SLOTS = 1024
+_COMMIT_NAME = "[0-9]" * 10 + ".json"
+_GROUPS = "-groups"
 
 
 @dataclass(frozen=True)
@@ -40,28 +41,32 @@ class FileFormat:
 PARQUET = FileFormat("parquet")
 
 
+@dataclass(frozen=True)
+class _Part:
+    """A folder of rows. If it `has_groups`, a folder beside it lists groups whose earlier rows no longer count."""
+
+    folder: str
+    label: str | None = None
+    has_groups: bool = False
+
+
 @dataclass(frozen=True)
 class _Commit:
-    """One published state of a table. `parts` maps a partition value or an append's label to its folder."""
+    """One published state of a table."""
 
     number: int = 0
     label: str | None = None
     schema: dict | None = None
-    partition_by: str | None = None
-    parts: dict[str, str] = field(default_factory=dict)
-
-
-def hash_buckets(spark: SparkSession, column: str) -> str:
-    """A `partition_by` expression with one bucket per core of the cluster that creates the table."""
-    return f"pmod(xxhash64({column}), {spark.sparkContext.defaultParallelism})"
+    parts: Sequence[_Part] = ()
+    group_columns: Sequence[str] = ()
+    merge_key: Sequence[str] = ()
+    merged_by: Sequence[str] = ()
 
 
 class StoredTable:
-    """A table in a folder.
+    """A table in a folder. Rows with a null or repeated `key` are refused.
 
-    Rows with a null or repeated `key` are refused. `partition_by` is an expression that gives each key one
-    day or bucket number; merges then rewrite only the partitions they touch. A table keeps the partitioning it
-    was written with until it is replaced.
+    A Parquet table has at most `max_parts` folders. Other formats keep one per append, to keep their order.
     """
 
     def __init__(
@@ -69,152 +74,173 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         key: Sequence[str] = (),
-        partition_by: str | None = None,
         file_format: FileFormat = PARQUET,
+        max_parts: int = 24,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = tuple(key)
-        self._partition_by = partition_by
         self._format = file_format
+        self._max_parts = max_parts
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self._folder.count("_commits") > 0
+        return self._folder.greatest_name("_commits", _COMMIT_NAME) is not None
 
     def last_label(self) -> str | None:
         """The label of the latest change, by which a restarted job can tell that it is already in."""
         return self._latest().label
 
     def folders(self) -> list[str]:
-        """The folders that hold the published rows, for other tools to read. Appends are in order."""
-        return [f"{self.path}/data/{folder}" for folder in self._latest().parts.values()]
+        """The folders that hold the rows, in order. After a merge or replaced groups, some rows are superseded."""
+        return self._paths([part.folder for part in self._latest().parts])
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced, refused and unfinished writes."""
-        used = {folder.partition("/")[0] for folder in self._latest().parts.values()}
-        return [f"{self.path}/data/{name}" for name in self._folder.names("data") if name not in used]
+        """The folders of replaced, gathered, refused and unfinished writes."""
+        used = {part.folder for part in self._latest().parts}
+        return self._paths([name for name in self._folder.names("data") if name.removesuffix(_GROUPS) not in used])
 
     def read(self, if_absent: str | None = None) -> DataFrame:
         """The published rows, unaffected by later changes. Given a schema, an absent table reads as an empty one."""
         if if_absent and not self.exists():
-            return self._scan([], StructType.fromDDL(if_absent).jsonValue())
-        commit = self._published()
-        return self._scan(commit.parts.values(), commit.schema)
+            return no_rows(self.spark, StructType.fromDDL(if_absent))
+        return self._read(self._published())
 
     def read_part(self, label: str) -> DataFrame:
-        """The rows that were appended under a label."""
+        """The rows that were appended under a label, until they are gathered. The latest append never is."""
         commit = self._published()
-        return self._scan([commit.parts[label]], commit.schema)
+        return self._scan([{part.label: part.folder for part in commit.parts}[label]], commit.schema)
 
-    def read_groups(self, groups: DataFrame) -> DataFrame:
-        """The rows that match a row of `groups` in all its columns, read from their partitions only."""
-        commit = self._published()
-        candidates = self._scan(self._touched(commit, groups).values(), commit.schema)
-        return lookup_join(candidates, groups, groups.columns, "left_semi").select(*candidates.columns)
+    def definition(self) -> str:
+        """SQL that gives the published rows of a Parquet table to any Spark session, without this library."""
+        data = f"{self._folder.address()}/data"
+        return _resolution(self._published(), lambda folders: f"parquet.`{data}/{{{','.join(folders)}}}`")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Publish rows in place of whatever the table held, and return them as stored."""
-        return self._publish(self._latest(), rows, {}, self._partition_by, label)
+        return self._read(self._add(_Commit(self._latest().number), rows, label))
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows, unless some were already added under this label. The key is checked among the new rows."""
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows, unless a recent append had the same label. The key is checked among the new rows."""
         commit = self._latest()
-        if commit.partition_by or self._partition_by:
-            raise ValueError(f"{self.path} is partitioned; use merge or replace_groups")
-        if label not in commit.parts:
-            aligned = self._scan([], commit.schema).unionByName(rows) if commit.number else rows
-            self._publish(commit, aligned, commit.parts, None, label)
+        if label is None or all(part.label != label for part in commit.parts):
+            self._add(commit, rows, label)
 
-    def gather_appends(self, at_most: int) -> None:
-        """Once there are more single appends than that, rewrite all but the latest as one folder.
+    def merge(self, changes: DataFrame, *merged_by: str) -> DataFrame:
+        """Fold changes in, and return the table: for each key, `reduce_by_key` of all rows that it was ever given.
 
-        This keeps a table that is appended to for years quick to list. Each row is rewritten only once, and the
-        labels and order of the gathered appends are forgotten.
+        The aggregates must not mind the order of rows, repeats, or being applied to their own results.
         """
-        commit = self._latest()
-        singles = [label for label in commit.parts if not label.startswith(_GATHERED)]
-        if len(singles) > at_most and not commit.partition_by:
-            rows = self._scan((commit.parts[label] for label in singles[:-1]), commit.schema)
-            kept = {label: folder for label, folder in commit.parts.items() if label not in singles[:-1]}
-            self._publish(commit, rows, kept, None, f"{_GATHERED}{commit.number}")
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], scope: DataFrame | None = None
-    ) -> DataFrame:
-        """Fold changes in: `combine` gets the stored and the new rows together, and returns those to keep.
-
-        The partitions to rewrite are those of `scope`, which may be any rows that cover the changes and are
-        cheaper to compute.
-        """
-        covering = changes if scope is None else scope
-        return self._rewrite(covering, changes.schema, lambda stored: combine(stored.unionByName(changes)))
+        commit = replace(self._latest(), merge_key=self.key, merged_by=merged_by)
+        return self._read(self._add(commit, reduce_by_key(changes, self.key, merged_by)))
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> DataFrame:
         """Put `rows` in place of the stored rows that match `groups`. A group without new rows is removed."""
+        commit = self._latest()
+        if commit.group_columns and set(commit.group_columns) != set(groups.columns):
+            raise ValueError(f"{self.path} is replaced in groups of {commit.group_columns}")
+        return self._read(self._add(replace(commit, group_columns=groups.columns), rows, groups=groups))
+
+    def _add(
+        self, commit: _Commit, rows: DataFrame, label: str | None = None, groups: DataFrame | None = None
+    ) -> _Commit:
+        if commit.schema:
+            rows = self._scan([], commit.schema).unionByName(rows)
+        commit = replace(commit, number=commit.number + 1, label=label, schema=rows.schema.jsonValue())
+        part = self._write(commit, rows, label, groups)
+        self._audit(commit, part)
+        commit = replace(commit, parts=[*self._with_room(commit), part])
+        self._folder.create_text(f"_commits/{commit.number:010d}.json", json.dumps(asdict(commit)))
+        return commit
 
-        def swap(stored: DataFrame) -> DataFrame:
-            others = lookup_join(stored, groups, groups.columns, "left_anti")
-            return others.unionByName(rows).select(*rows.columns)
+    def _write(self, commit: _Commit, rows: DataFrame, label: str | None, groups: DataFrame | None) -> _Part:
+        part = _Part(f"{commit.number:010d}-{uuid.uuid4().hex[:12]}", label, groups is not None)
+        [path] = self._paths([part.folder])
+        rows.write.save(path, self._format.name, **self._format.write_options)
+        if part.has_groups:
+            groups.to(rows.select(*commit.group_columns).schema.toNullable()).write.parquet(path + _GROUPS)
+        return part
 
-        return self._rewrite(groups, rows.schema, swap)
+    def _audit(self, commit: _Commit, part: _Part) -> None:
+        def check_key() -> None:
+            enforce_primary_key(self._scan([part.folder], commit.schema), self.key, self.path)
 
-    def _rewrite(self, scope: DataFrame, schema: StructType, update: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        commit = self._latest()
-        touched = self._touched(commit, scope)
-        untouched = {name: folder for name, folder in commit.parts.items() if name not in touched}
-        stored = self._scan(touched.values(), commit.schema or schema.jsonValue())
-        partition_by = commit.partition_by if commit.number else self._partition_by
-        return self._publish(commit, update(stored), untouched, partition_by, None)
-
-    @staticmethod
-    def _touched(commit: _Commit, scope: DataFrame) -> dict[str, str]:
-        """The stored parts that may hold rows of `scope`. At most one name per stored part is fetched."""
-        if not (commit.partition_by and commit.parts):
+        def check_groups() -> None:
+            rows, groups = (self._scan([folder], commit.schema) for folder in (part.folder, part.folder + _GROUPS))
+            if not lookup_join(rows, groups, commit.group_columns, "left_anti").isEmpty():
+                raise ValueError(f"new rows of {self.path} lie outside the groups that they replace")
+
+        run_together(self.spark, *[check_key] * bool(self.key), *[check_groups] * part.has_groups)
+
+    def _with_room(self, commit: _Commit) -> Sequence[_Part]:
+        """The parts, with the newest gathered if there is no room for another."""
+        if len(commit.parts) < self._max_parts or self._format is not PARQUET:
             return commit.parts
-        names = scope.selectExpr(f"CAST({commit.partition_by} AS STRING) AS name")
-        found = names.where(names["name"].isin(list(commit.parts))).distinct().collect()
-        return {row.name: commit.parts[row.name] for row in found}
-
-    def _publish(
-        self, previous: _Commit, rows: DataFrame, kept: dict[str, str], partition_by: str | None, label: str | None
-    ) -> DataFrame:
-        number, schema = previous.number + 1, rows.schema.jsonValue()
-        written = self._write(rows, f"{number:010d}-{uuid.uuid4().hex[:12]}", partition_by, label)
-        if written.keys() & kept.keys():
-            raise ValueError(f"new rows of {self.path} lie outside the groups that they replace")
-        if self.key:
-            enforce_primary_key(self._scan(written.values(), schema), self.key, self.path)
-        commit = _Commit(number, label, schema, partition_by, kept | written)
-        self._folder.create_text(f"_commits/{number:010d}.json", json.dumps(asdict(commit)))
-        return self._scan(commit.parts.values(), schema)
-
-    def _write(self, rows: DataFrame, folder: str, partition_by: str | None, label: str | None) -> dict[str, str]:
-        path, options = f"{self.path}/data/{folder}", self._format.write_options
-        if not partition_by:
-            rows.write.save(path, self._format.name, **options)
-            return {label or _WHOLE_TABLE: folder}
-        # Rebalancing gives each partition few files, yet spreads a hot one over many tasks.
-        slots = max(_MIN_WRITE_SLOTS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        spread = rows.selectExpr("*", f"{partition_by} AS part").hint("rebalance", slots, "part")
-        spread.write.save(path, self._format.name, partitionBy="part", **options)
-        names = [name for name in self._folder.names(f"data/{folder}") if name.startswith("part=")]
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
-
-    def _scan(self, folders: Iterable[str], schema: dict) -> DataFrame:
+        sizes = [self._folder.size(f"data/{part.folder}") for part in commit.parts]
+        first = (len(sizes) - 1) // 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        older, newest = commit.parts[:first], commit.parts[first:]
+        listings = [part.folder + _GROUPS for part in newest if part.has_groups and older]
+        groups = self._scan(listings, commit.schema).select(*commit.group_columns).distinct() if listings else None
+        return [*older, self._write(commit, self._read(replace(commit, parts=newest)), None, groups)]
+
+    def _read(self, commit: _Commit) -> DataFrame:
+        if len(commit.parts) == 1 or not (commit.group_columns or commit.merged_by):
+            return self._scan([part.folder for part in commit.parts], commit.schema)
+        scans = {}
+
+        def placeholder(folders: Sequence[str]) -> str:
+            scans[name := f"scan{len(scans)}"] = self._scan(folders, commit.schema)
+            return f"{{{name}}}"
+
+        return self.spark.sql(_resolution(commit, placeholder), **scans)
+
+    def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
         columns = StructType.fromJson(schema)
-        paths = [f"{self.path}/data/{folder}" for folder in folders]
-        if not paths:
+        if not folders:
             return no_rows(self.spark, columns)
-        return self.spark.read.load(paths, self._format.name, columns, **self._format.read_options)
+        return self.spark.read.load(self._paths(folders), self._format.name, columns, **self._format.read_options)
+
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [f"{self.path}/data/{folder}" for folder in folders]
 
     def _latest(self) -> _Commit:
-        number = self._folder.count("_commits")
-        return _Commit(**json.loads(self._folder.read_text(f"_commits/{number:010d}.json"))) if number else _Commit()
+        name = self._folder.greatest_name("_commits", _COMMIT_NAME)
+        stored = json.loads(self._folder.read_text(f"_commits/{name}")) if name else {"parts": []}
+        return _Commit(**stored | {"parts": [_Part(**part) for part in stored["parts"]]})
 
     def _published(self) -> _Commit:
         commit = self._latest()
         if not commit.number:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         return commit
+
+
+def reduce_by_key(rows: DataFrame, key: Sequence[str], merged_by: Sequence[str]) -> DataFrame:
+    """One row per key, made of the fields of the structs that the aggregates give."""
+    structs = {f"_merged{number}": sql for number, sql in enumerate(merged_by)}
+    return aggregate(rows, key, **structs).selectExpr(*(f"{name}.*" for name in structs))
+
+
+def _resolution(commit: _Commit, scan: Callable[[Sequence[str]], str]) -> str:
+    """The query that turns the rows of a commit's parts into the table. `scan` names the rows of some folders."""
+    layers = list(enumerate(commit.parts))
+    replaced = " UNION ALL ".join(
+        f"SELECT {', '.join(commit.group_columns)}, {layer} AS _layer FROM {scan([part.folder + _GROUPS])}"
+        for layer, part in layers[1:]
+        if part.has_groups
+    )
+    if replaced:
+        rows = " UNION ALL ".join(f"SELECT *, {layer} AS _layer FROM {scan([part.folder])}" for layer, part in layers)
+        same_group = " AND ".join(f"stored.{name} = replaced.{name}" for name in commit.group_columns)
+        query = f"""SELECT * EXCEPT (_layer) FROM ({rows}) AS stored
+                    LEFT ANTI JOIN ({replaced}) AS replaced ON {same_group} AND replaced._layer > stored._layer"""
+    else:
+        query = f"SELECT * FROM {scan([part.folder for part in commit.parts])}"
+    if len(layers) == 1 or not commit.merged_by:
+        return query
+    fields = ", ".join(f"_merged{number}.*" for number in range(len(commit.merged_by)))
+    structs = ", ".join(f"{sql} AS _merged{number}" for number, sql in enumerate(commit.merged_by))
+    return f"SELECT {fields} FROM (SELECT {structs} FROM ({query}) GROUP BY {', '.join(commit.merge_key)})"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -105,6 +107,33 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def assert_plan_scales(rows: DataFrame) -> None:
+    """The plan pairs no two tables in full, and runs no Python function row by row."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+
+
+@contextmanager
+def stored_plans_checked() -> Iterator[None]:
+    """Apply `assert_plan_scales` to whatever is written or checkpointed, which the plan of a result no longer shows."""
+    write, checkpoint = ClassicDataFrame.write.fget, ClassicDataFrame.checkpoint
+
+    def checked(rows: DataFrame) -> DataFrame:
+        assert_plan_scales(rows)
+        return rows
+
+    with (
+        patch.object(ClassicDataFrame, "write", property(lambda rows: write(checked(rows)))),
+        patch.object(ClassicDataFrame, "checkpoint", lambda rows: checkpoint(checked(rows))),
+    ):
+        yield
+
+
+def rows_in_files(folder: str | Path) -> int:
+    """How many rows have ever been written as Parquet under a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 @contextmanager
 def session_settings(settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the shared session for the length of a block."""

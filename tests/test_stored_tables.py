@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
-from nichescope.operators.frames import aggregate
 from nichescope.operators.quality import KeyViolation
 from nichescope.sources.folders import Folder
 from nichescope.sources.tables import StoredTable
-from tests.support import assert_rows, frame, stopped_before_publishing
+from tests.support import assert_rows, frame, rows_in_files, stopped_before_publishing
 
 
 def pairs(*rows: tuple):
@@ -54,33 +55,50 @@ def test_an_append_counts_once_however_it_is_retried(spark, tmp_path):
 
 
 def test_gathering_keeps_every_row_and_the_latest_label(spark, tmp_path):
-    table = StoredTable(spark, f"{tmp_path}/t")
+    table = StoredTable(spark, f"{tmp_path}/t", max_parts=3)
     for number in [0, 1, 2, 3, 3, 4, 5, 6, 6]:
         table.append(pairs((number, 0)), f"batch-{number}")
-        table.gather_appends(at_most=3)
         assert_rows(table.read_part(f"batch-{number}"), [(number, 0)])
+        assert len(table.folders()) <= 3
     assert_rows(table.read(), [(number, 0) for number in range(7)])
-    assert len(table.folders()) == 3
-
-
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    StoredTable(spark, f"{tmp_path}/t", ["key"], "key % 3").replace(pairs((0, 1), (1, 1), (4, 1)))
-    table = StoredTable(spark, f"{tmp_path}/t", ["key"], "key % 100")
-    before = set(table.folders())
-    merged = table.merge(pairs((4, 9), (2, 9)), lambda rows: aggregate(rows, ["key"], value="max(value)"))
-    assert_rows(merged, [(0, 1), (1, 1), (2, 9), (4, 9)])
-    assert [folder.rpartition("/")[2] for folder in before & set(table.folders())] == ["part=0"]
 
 
-def test_replacing_groups_can_empty_a_partition_but_not_spill_into_another(spark, tmp_path):
-    table = StoredTable(spark, f"{tmp_path}/t", partition_by="key % 3")
-    table.replace(pairs((0, 1), (1, 1), (1, 2), (4, 1)))
-    assert_rows(table.replace_groups(frame("key LONG", [(0,), (1,)]), pairs((1, 9))), [(1, 9), (4, 1)])
-    assert_rows(table.read_groups(frame("key LONG", [(4,)])), [(4, 1)])
+def test_merges_write_their_own_rows_and_leave_a_large_folder_alone(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/t", ["key"], max_parts=3)
+    table.replace(spark.range(50_000).selectExpr("id AS key", "1L AS value"))
+    [large] = table.folders()
+    for value in (5, 9, 7, 0):
+        table.merge(pairs((4, value), (4, 0), (-1, value)), "max(struct(*))")
+    assert table.folders()[0] == large and rows_in_files(tmp_path) <= 50_000 + 12
+    for rows in (StoredTable(spark, f"{tmp_path}/t").read(), spark.sql(table.definition())):
+        assert_rows(rows.where("key IN (-1, 3, 4)"), [(-1, 9), (3, 1), (4, 9)])
+
+
+def test_replaced_groups_stay_replaced_when_their_folders_are_gathered(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/t", max_parts=3)
+    table.replace(spark.range(50_000).selectExpr("id div 2 AS key", "id % 2 AS value"))
+    for keys, rows in [([0, 1], [(1, 9)]), ([2], [(2, 5)]), ([2, 2], [(2, 6), (2, 7)]), ([], [])]:
+        table.replace_groups(frame("key LONG", [(key,) for key in keys]), pairs(*rows))
+    assert rows_in_files(tmp_path) < 50_000 + 30
+    for stored in (table.read(), spark.sql(table.definition())):
+        assert_rows(stored.where("key < 4"), [(1, 9), (2, 6), (2, 7), (3, 0), (3, 1)])
     with pytest.raises(ValueError, match="outside the groups"):
         table.replace_groups(frame("key LONG", [(0,)]), pairs((7, 7)))
 
 
+def test_stray_files_and_expired_commits_change_nothing(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/t")
+    for value in (1, 2, 3):
+        table.replace(pairs((1, value)))
+    shutil.copytree(tmp_path / "t", tmp_path / "expired", ignore=shutil.ignore_patterns("*0000000001.json*"))
+    for stray in ("notes.txt", "9999999999.json.bak"):
+        (tmp_path / "t/_commits" / stray).write_text("")
+    for name in ("t", "expired"):
+        table = StoredTable(spark, f"{tmp_path}/{name}")
+        table.append(pairs((2, 4)))
+        assert_rows(table.read(), [(1, 3), (2, 4)])
+
+
 def test_a_commit_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("commits/1", "壁")
