@@ -6,16 +6,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nichescope.functions.sql import literal
 from nichescope.operators.frames import aggregate, no_rows, stack
+from nichescope.session import staged
+from nichescope.sources.appends import append_unseen
+from nichescope.sources.folders import Folder
 from nichescope.sources.tables import StoredTable
 
-_MAX_BATCH_FOLDERS = 100
+_ADOPTED = "adopted_table"
 
 
-def landing_stream(spark: SparkSession, folder: str, schema: str, file_format: str = "parquet") -> DataFrame:
-    """The files of a landing folder as a stream. Each run takes all new files as one batch."""
-    return spark.readStream.load(folder, file_format, schema, mode="FAILFAST")
+def landing_stream(
+    spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", batch_bytes: str | None = None
+) -> DataFrame:
+    """The files of a landing folder as a stream.
+
+    Each run takes all new files: as one batch, or in batches of `batch_bytes`, such as `10g`, in the order they landed.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.load(folder, file_format, schema, mode="FAILFAST", **limit)
 
 
 def run_batches(
@@ -31,7 +39,7 @@ def run_batches(
         update(batch, f"{table.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply)
-    writer.trigger(availableNow=True).start(checkpointLocation=f"{table.path}_checkpoint").awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=_checkpoint_of(table)).awaitTermination()
     if not table.exists():
         update(no_rows(table.spark, stream.schema), "start")
     return table.read()
@@ -43,26 +51,41 @@ def run_into_files(stream: DataFrame, folder: str) -> None:
     writer.start(folder, "parquet", checkpointLocation=f"{folder}_checkpoint").awaitTermination()
 
 
-def spanned_by(rows: DataFrame, column: str) -> str:
-    """The condition that a column lies in the range it has in `rows`. It lets a scan skip files of other times."""
-    low, high = rows.selectExpr(f"CAST(min({column}) AS STRING)", f"CAST(max({column}) AS STRING)").first()
-    return "false" if low is None else f"{column} BETWEEN {literal(low)} AND {literal(high)}"
-
-
-def append_unseen(table: StoredTable, rows: DataFrame, key: Sequence[str], label: str, near: str = "true") -> DataFrame:
-    """Append the rows, one per key, whose key the table doesn't hold yet, and return the batch's appended rows.
+def run_first_rows(
+    stream: DataFrame,
+    key: Sequence[str],
+    table: StoredTable,
+    on_new: Callable[[DataFrame, str], object] = lambda rows, label: None,
+) -> DataFrame:
+    """Append the row with the least `row_no` of each key that a batch is the first to show, and return the table.
 
-    Only the key columns of stored rows that meet `near` are read. They are first narrowed to the batch's keys, so
-    that a batch small enough to be broadcast never causes a shuffle of the table.
+    Spark's `dropDuplicates` would keep any row of the batch, and send all rows of a hot key to one task. Instead the
+    state store counts each key's rows, and a key is new if the batch holds all of them, so the table is never read.
+    Only a table that is older than its checkpoint, and so has keys that the store never saw, is checked as well.
+    `on_new` gets each batch's appended rows and label, also when the batch is replayed.
     """
-    if table.exists():
-        names = [f"_key_{position}" for position in range(len(key))]
-        keys = [f"{part} AS {name}" for part, name in zip(key, names)]
-        known = table.read().where(near).selectExpr(*keys).join(rows.selectExpr(*keys), names, "left_semi")
-        rows = rows.selectExpr("*", *keys).join(known, names, "left_anti").drop(*names)
-    table.append(rows, label)
-    table.gather_appends(_MAX_BATCH_FOLDERS)
-    return table.read_part(label)
+    checkpoint = Folder(table.spark, _checkpoint_of(table))
+    if table.exists() and not checkpoint.names(""):
+        checkpoint.create_text(_ADOPTED, "")
+    adopted = checkpoint.has(_ADOPTED)
+    names = [f"key_{position}" for position in range(len(key))]
+    keyed = stream.selectExpr(*(f"{part} AS {name}" for part, name in zip(key, names)), "struct(*) AS row")
+
+    def append(batch: DataFrame, label: str) -> None:
+        keys = aggregate(batch, names, first="min_by(row, row.row_no)", is_new="count(row) = max(ever_seen)")
+        # The batch is computed exactly once, even if its rows are already in, since that is what saves the counts.
+        firsts = staged(keys.where("is_new").select("first.*"))
+        if adopted:
+            append_unseen(table, firsts, key, label)
+        else:
+            table.append(firsts, label)
+        on_new(table.read_part(label), label)
+
+    return run_batches(stack([keyed, aggregate(keyed, names, ever_seen="count(*)")]), append, table, "update")
+
+
+def _checkpoint_of(table: StoredTable) -> str:
+    return f"{table.path}_checkpoint"
 
 
 def add_totals(table: StoredTable, totals: DataFrame, label: str) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from nichescope.operators.dedup import FEED_VIDEO, first_sightings
+from nichescope.operators.dedup import FEED_VIDEO
 from nichescope.schemas import FEED_FIELDS
 from nichescope.sources.tables import StoredTable
-from nichescope.streaming.batches import append_unseen, run_batches, run_into_files
+from nichescope.streaming.batches import run_first_rows, run_into_files
 
 
 def ingest(feed: DataFrame, target: str) -> DataFrame:
@@ -17,13 +17,6 @@ def ingest(feed: DataFrame, target: str) -> DataFrame:
 
 
 def emit_first_sightings(feed: DataFrame, target: str) -> DataFrame:
-    """Append each video of a raw feed stream the first time it is seen, never to be revised, and return the table.
-
-    Spark's stateful `dropDuplicates` would keep an arbitrary one of a video's rows within a batch.
-    """
+    """Append each video of a raw feed stream the first time it is seen, never to be revised, and return the table."""
     sightings = StoredTable(feed.sparkSession, f"{target}/first_sightings")
-
-    def emit(batch: DataFrame, label: str) -> None:
-        append_unseen(sightings, first_sightings(batch), [FEED_VIDEO], label)
-
-    return run_batches(feed.selectExpr("row_no", *FEED_FIELDS), emit, sightings)
+    return run_first_rows(feed.selectExpr("row_no", *FEED_FIELDS), [FEED_VIDEO], sightings)

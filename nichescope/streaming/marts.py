@@ -8,11 +8,11 @@ from nichescope.config import MARKET_GROUP, Bounds, KeywordRules
 from nichescope.functions.dates import week_start
 from nichescope.operators import marts
 from nichescope.operators.cleaning import COMPETITOR, SELF_DAILY, invalid_rows, valid_rows
-from nichescope.operators.eligibility import IN_STRATEGY_SEGMENT, flagged_competitors, is_eligible, video_type
+from nichescope.operators.eligibility import IN_STRATEGY_SEGMENT, flag_titles, is_eligible, video_type
 from nichescope.operators.frames import aggregate
 from nichescope.session import cached, run_together
 from nichescope.sources.tables import StoredTable
-from nichescope.streaming.batches import add_totals, append_unseen, run_batches, run_into_files
+from nichescope.streaming.batches import add_totals, run_batches, run_first_rows, run_into_files
 
 
 def update_weekly_mart(daily_raw: DataFrame, target: str) -> DataFrame:
@@ -22,7 +22,7 @@ def update_weekly_mart(daily_raw: DataFrame, target: str) -> DataFrame:
     figures instead of adding to them. Only the weeks that a batch touches are emitted and rewritten.
     """
     spark = daily_raw.sparkSession
-    mart = StoredTable(spark, f"{target}/self_weekly", marts.WEEKLY_KEY, "trunc(week_start, 'quarter')")
+    mart = StoredTable(spark, f"{target}/self_weekly", marts.WEEKLY_KEY)
     figures = f"struct(date, {', '.join(marts.WEEKLY_TOTALS.values())})"
     slots = {f"day_{day}": f"max_by({figures}, if(weekday(date) = {day}, row_no, NULL))" for day in range(7)}
     weeks = aggregate(valid_rows(daily_raw, SELF_DAILY), ["subject_id", f"{week_start('date')} AS week_start"], **slots)
@@ -52,18 +52,15 @@ def update_market_mart(feed: DataFrame, rules: KeywordRules, target: str, bounds
     mart = StoredTable(spark, f"{target}/competitor_segment")
     quarantine = StoredTable(spark, f"{target}/quarantine")
 
-    def count_new_videos(batch: DataFrame, label: str) -> None:
-        flagged = flagged_competitors(batch.where(IN_STRATEGY_SEGMENT), eligible=is_eligible(rules, bounds))
-        with cached(flagged.selectExpr(*COMPETITOR.key, "eligible", *marts.MARKET_MEASURES)) as videos:
-            new = append_unseen(seen, videos, COMPETITOR.key, label)
+    def count_new_videos(new: DataFrame, label: str) -> None:
         added = marts.market_totals(new.where("eligible").selectExpr("*", video_type(bounds)), bounds)
         mart.replace(marts.summarize_totals(add_totals(totals, added, label)))
 
-    def update(batch: DataFrame, label: str) -> None:
-        run_together(
-            spark,
-            lambda: count_new_videos(batch, label),
-            lambda: quarantine.append(invalid_rows(batch, COMPETITOR), label),
-        )
-
-    return run_batches(feed, update, mart)
+    flagged = flag_titles(valid_rows(feed.where(IN_STRATEGY_SEGMENT), COMPETITOR), eligible=is_eligible(rules, bounds))
+    videos = flagged.selectExpr("row_no", *COMPETITOR.key, "eligible", *marts.MARKET_MEASURES)
+    run_together(
+        spark,
+        lambda: run_first_rows(videos, COMPETITOR.key, seen, count_new_videos),
+        lambda: run_batches(invalid_rows(feed, COMPETITOR), quarantine.append, quarantine),
+    )
+    return mart.read()

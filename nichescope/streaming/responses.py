@@ -11,8 +11,9 @@ from nichescope.operators import responses as api
 from nichescope.operators.frames import aggregate
 from nichescope.operators.joins import lookup_join
 from nichescope.session import cached, run_together
+from nichescope.sources.appends import append_unseen, spanned_by
 from nichescope.sources.tables import StoredTable
-from nichescope.streaming.batches import add_totals, append_unseen, run_batches, spanned_by
+from nichescope.streaming.batches import add_totals, run_batches
 
 
 def update_enriched_hits(pages: Mapping[str, DataFrame], plans: DataFrame, target: str) -> DataFrame:
@@ -24,13 +25,14 @@ def update_enriched_hits(pages: Mapping[str, DataFrame], plans: DataFrame, targe
     """
     spark = plans.sparkSession
     landed = StoredTable(spark, f"{target}/responses")
-    hits = StoredTable(spark, f"{target}/enriched_hits", api.HIT, "to_date(run_at)")
+    hits = StoredTable(spark, f"{target}/enriched_hits", api.HIT)
     quarantine = StoredTable(spark, f"{target}/quarantine")
 
     def update(batch: DataFrame, label: str) -> None:
         with cached(api.distinct_responses(batch)) as responses:
             same_runs = spanned_by(responses, "run_at")
-            new = append_unseen(landed, responses, api.RESPONSE, label, near=same_runs)
+            append_unseen(landed, responses, api.RESPONSE, label, near=same_runs)
+        new = landed.read_part(label)
         touched = new.selectExpr(*api.ATTEMPT).distinct()
         with cached(lookup_join(landed.read().where(same_runs), touched, api.ATTEMPT, "left_semi")) as attempts:
             run_together(
@@ -50,9 +52,9 @@ def update_hourly_monitor(pages: Mapping[str, DataFrame], target: str) -> DataFr
 
     def update(batch: DataFrame, label: str) -> None:
         with cached(api.distinct_responses(batch)) as responses:
-            new = append_unseen(seen, responses, api.RESPONSE, label, near=spanned_by(responses, "fetched_at"))
+            append_unseen(seen, responses, api.RESPONSE, label, near=spanned_by(responses, "fetched_at"))
         counts = aggregate(
-            new,
+            seen.read_part(label),
             ["endpoint", f"{hour_start('fetched_at')} AS hour_start"],
             response_count="count(*)",
             unreadable_count="count_if(NOT readable)",

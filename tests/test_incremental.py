@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from unittest.mock import patch
 
 import pytest
 
@@ -14,7 +15,14 @@ from nichescope.sources.tables import StoredTable
 from nichescope.streaming import feed, marts, responses
 from nichescope.streaming.backfill import cut_deliveries
 from nichescope.streaming.batches import landing_stream
-from tests.support import assert_matches_definition, assert_rows, defined, rows_of, stopped_before_publishing
+from tests.support import (
+    assert_matches_definition,
+    assert_rows,
+    defined,
+    rows_in_files,
+    rows_of,
+    stopped_before_publishing,
+)
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +60,25 @@ def test_first_sightings_are_never_revised(data, tmp_path):
     assert_matches_definition(sightings, "incremental_dedup", data.folder)
 
 
+def test_a_backlog_is_taken_in_small_batches_without_reading_stored_keys(spark, data, tmp_path):
+    raw, read = data.raw(COMPETITOR), StoredTable.read
+    for delivery in cut_deliveries(raw, "row_no", 2):
+        delivery.coalesce(1).write.parquet(f"{tmp_path}/landing", mode="append")
+    stream = landing_stream(spark, f"{tmp_path}/landing", raw.schema, batch_bytes="1")
+
+    def read_outside_batches(table: StoredTable):
+        in_batch = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        assert not (in_batch and table.path.endswith(("first_sightings", "seen_videos")))
+        return read(table)
+
+    with patch.object(StoredTable, "read", read_outside_batches):
+        sightings = feed.emit_first_sightings(stream, str(tmp_path))
+        market = marts.update_market_mart(stream, data.rules, str(tmp_path))
+    assert len(StoredTable(spark, f"{tmp_path}/first_sightings").folders()) == 2
+    assert_matches_definition(sightings, "incremental_dedup", data.folder)
+    assert_matches_definition(market, "stream_competitor_segment", data.folder)
+
+
 def test_a_table_that_was_moved_without_its_checkpoint_loses_no_batch(data, tmp_path):
     earlier, later = cut_deliveries(data.raw(COMPETITOR), "row_no", 2)
     feed.emit_first_sightings(land(earlier, f"{tmp_path}/landing"), f"{tmp_path}/old")
@@ -120,13 +147,20 @@ def test_the_monitor_counts_a_response_once(data, tmp_path):
 )
 def test_deliveries_merge_in_any_order_and_twice(spark, data, tmp_path, source, merge, name):
     first, second, third = scattered(data.raw(source))
-    earlier = rows_of(merge(first, "first", str(tmp_path)))
+    earlier = rows_of(merge(first, str(tmp_path)))
     with stopped_before_publishing(source.name):
-        merge(second, "second", str(tmp_path))
+        merge(second, str(tmp_path))
     assert_rows(StoredTable(spark, f"{tmp_path}/{source.name}").read(), earlier)
 
-    for label, delivery in [("second", second), ("third", third), ("first", first)]:
-        merged = merge(delivery, label, str(tmp_path))
+    for delivery in (second, third, first):
+        merged = merge(delivery, str(tmp_path))
     assert_matches_definition(merged.drop("first_row_no"), name, data.folder)
     quarantined = StoredTable(spark, f"{tmp_path}/{source.name}_quarantine").read()
     assert_rows(quarantined, rows_of(invalid_rows(data.raw(source), source)))
+
+
+def test_a_small_delivery_writes_only_its_own_rows(data, tmp_path):
+    merges.merge_competitors(data.raw(COMPETITOR), str(tmp_path))
+    written = rows_in_files(tmp_path)
+    merges.merge_competitors(data.raw(COMPETITOR).orderBy("row_no").limit(20), str(tmp_path))
+    assert written > 400 and 0 < rows_in_files(tmp_path) - written <= 20
