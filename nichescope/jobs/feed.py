@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from nichescope.operators import responses as api
 from nichescope.operators.dedup import first_sightings
 from nichescope.schemas import PAGES
-from nichescope.session import checkpointed, run_together
+from nichescope.session import checkpointed, run_together, staged
+from nichescope.sources.appends import spanned_by, unseen
 from nichescope.sources.feed import csv_table, in_feed_layout, read_feed
 from nichescope.sources.tables import StoredTable
 
@@ -51,28 +52,62 @@ def feed_table(spark: SparkSession, target: str) -> StoredTable:
 
 
 def build_feed(
-    spark: SparkSession, landing: Mapping[str, str], plans: DataFrame, target: str, file_format: str = "parquet"
+    spark: SparkSession,
+    landing: Mapping[str, str],
+    plans: DataFrame,
+    target: str,
+    file_format: str = "parquet",
+    key: str = "video",
 ) -> Compaction:
-    """Replace the feed with the first enriched hit of each video among the landed responses."""
-    hits = api.enriched_hits(load_responses(spark, landing, target, file_format), plans)
-    return replace_with_first_sightings(feed_table(spark, target), checkpointed(hits), api.HIT)
+    """Replace the feed with the first enriched hit for each `key` among the landed responses.
+
+    Lookups never change which hit comes first, so only the hits that stay are enriched.
+    """
+    responses = load_responses(spark, landing, target, file_format)
+    hits = api.on_topic_hits(responses, api.sound_attempts(responses), plans)
+    kept = api.enrich(first_sightings(hits, api.HIT_ORDER, key), responses)
+    return _replace(feed_table(spark, target), hits, kept, api.HIT)
+
+
+def append_to_feed(feed: StoredTable, rows: DataFrame, arrival: Sequence[str] = api.HIT) -> None:
+    """Add those rows that the feed has never been given, after its earlier ones.
+
+    Rows are told by their `arrival` columns. The CSV files have no place for those, so a table beside the feed records
+    them, and outlasts compactions. It is written first, under the number that the feed's append will bear, and an
+    entry counts only once the feed has reached its number. So a stop between the two writes loses nothing.
+    """
+    record = StoredTable(feed.spark, f"{feed.path}_record")
+    number = int(feed.last_label() or 0) + 1
+    rows = rows.selectExpr("*", f"{arrival[0]} AS _arrival", f"to_json(struct({', '.join(arrival)})) AS _row")
+    if number > 1:
+        given = record.read().where(f"append_no < {number} AND {spanned_by(rows, '_arrival')}")
+        rows = staged(unseen(rows, given, ["_arrival", "_row"]))
+        if rows.isEmpty():
+            return
+    append_no = f"{number} AS append_no"
+    record.replace_groups(feed.spark.sql(f"SELECT {append_no}"), rows.selectExpr(append_no, "_arrival", "_row"))
+    feed.append(in_feed_layout(rows, arrival), str(number))
 
 
-def append_to_feed(feed: StoredTable, hits: DataFrame, run_name: str, arrival: Sequence[str] = api.HIT) -> None:
-    """Add a run's hits after the feed's earlier rows. A run that is already in is not added again."""
-    feed.append(in_feed_layout(hits, arrival), run_name)
+def compact_feed(feed: StoredTable, key: str = "video") -> Compaction:
+    """Rewrite a stored feed with only the first sighting of each `key`. The old feed stays whole until the end."""
+    rows = read_feed(feed)
+    return _replace(feed, rows, first_sightings(rows, key=key), ["row_no"], feed.last_label())
 
 
-def compact_feed(feed: StoredTable) -> Compaction:
-    """Rewrite a stored feed with only the first sighting of each video. The old feed stays whole until the end."""
-    return replace_with_first_sightings(feed, read_feed(feed), ["row_no"])
+def replace_with_first_sightings(feed: StoredTable, rows: DataFrame, key: str = "video") -> Compaction:
+    """Start a feed afresh with the first of `rows` for each `key`, in order of `row_no`."""
+    return _replace(feed, rows, first_sightings(rows, key=key), ["row_no"])
 
 
-def replace_with_first_sightings(feed: StoredTable, rows: DataFrame, arrival: Sequence[str]) -> Compaction:
-    """Replace a feed with the first of `rows` for each video, in order of `arrival`."""
-    kept = checkpointed(first_sightings(rows, ", ".join(arrival)))
-    before, after, _ = run_together(
-        feed.spark, rows.count, kept.count, lambda: feed.replace(in_feed_layout(kept, arrival))
-    )
+def _replace(
+    feed: StoredTable, rows: DataFrame, kept: DataFrame, arrival: Sequence[str], label: str | None = None
+) -> Compaction:
+    def write() -> tuple[DataFrame, int]:
+        stored = checkpointed(kept)
+        count, _ = run_together(feed.spark, stored.count, lambda: feed.replace(in_feed_layout(stored, arrival), label))
+        return stored, count
+
+    before, (stored, after) = run_together(feed.spark, rows.count, write)
     log.info("feed deduplicated from %d to %d rows", before, after)
-    return Compaction(kept, before, after)
+    return Compaction(stored, before, after)

@@ -64,11 +64,15 @@ def _records(text: str) -> str:
     return f"regexp_extract_all({text}, {literal(_NEXT_RECORD)})"
 
 
-def records_of_files(checked: DataFrame, file_columns: Sequence[str]) -> DataFrame:
-    """The data records of the loaded files among `check_files`, with `record_no` and `fields`."""
-    loaded = checked.where("verdict = 'loaded'")
-    records = loaded.selectExpr(*file_columns, f"posexplode({_records('text')}) AS (record_no, record)")
-    return _split_fields(records, file_columns)
+def read_files(files: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+    """Check and split files that are held whole in `body`, in one pass.
+
+    Each file gives one row with `record_no` 0, its `verdict` and the `digest` of its body. A loaded file also gives
+    its data records, with `record_no` from 1 and `fields`.
+    """
+    records = f"posexplode(if(verdict = 'loaded', {_records('text')}, array(''))) AS (record_no, record)"
+    checked = check_files(files).selectExpr("*", "sha2(body, 256) AS digest")
+    return _split_fields(checked.selectExpr("*", records), [*file_columns, "verdict", "digest"])
 
 
 def _split_fields(records: DataFrame, file_columns: Sequence[str]) -> DataFrame:
@@ -78,14 +82,10 @@ def _split_fields(records: DataFrame, file_columns: Sequence[str]) -> DataFrame:
     value = """CASE WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
                     WHEN field <> '' THEN field END"""
     with_flag = f"array_insert(fields, {COMPETITOR_FIELDS.index('has_footage') + 1}, CAST(NULL AS STRING))"
-    return (
-        records.where("record_no > 0")
-        .selectExpr("*", f"transform({written}, field -> {value}) AS fields")
-        .selectExpr(
-            *file_columns,
-            "CAST(record_no AS BIGINT) AS record_no",
-            f"if(size(fields) = {len(FEED_FIELDS)}, {with_flag}, fields) AS fields",
-        )
+    return records.selectExpr("*", f"transform({written}, field -> {value}) AS fields").selectExpr(
+        *file_columns,
+        "CAST(record_no AS BIGINT) AS record_no",
+        f"if(size(fields) = {len(FEED_FIELDS)}, {with_flag}, fields) AS fields",
     )
 
 
@@ -132,7 +132,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def check_lines(numbered: DataFrame, file_columns: Sequence[str]) -> DataFrame:
-    """The `verdict` of each file among `number_lines`.
+    """The `verdict` and a `digest` of each file among `number_lines`.
 
     Each line is checked alone, with its open quotes closed, so a stray quote never glues a file into one record.
     """
@@ -143,6 +143,7 @@ def check_lines(numbered: DataFrame, file_columns: Sequence[str]) -> DataFrame:
         encoded="bool_and(is_valid_utf8(line))",
         quoted=f"bool_and({_well_quoted('closed')}) AND bool_or(NOT ends_quoted)",
         width=f"1 + sum(length(regexp_replace(closed, {literal(_ALL_BUT_SEPARATORS)}, '')))",
+        digest="sum(CAST(xxhash64(record_no, line) AS DECIMAL(20, 0)))",
     )
     header_fits = _for_some_layout(lambda width: f"min_by(width, record_no) = {width}")
     verdict = f"""CASE WHEN {is_one_of("kind", LAYOUTS)} IS NOT TRUE THEN 'unknown_kind'
@@ -151,11 +152,11 @@ def check_lines(numbered: DataFrame, file_columns: Sequence[str]) -> DataFrame:
                        WHEN NOT {header_fits} THEN 'bad_header'
                        WHEN min(width) < max(width) THEN 'bad_width'
                        ELSE 'loaded' END"""
-    return aggregate(records, file_columns, verdict=verdict)
+    return aggregate(records, file_columns, verdict=verdict, digest="string(sum(digest))")
 
 
 def records_of_lines(numbered: DataFrame, verdicts: DataFrame, file_columns: Sequence[str]) -> DataFrame:
-    """`records_of_files` for `number_lines`. Only the records that span several lines need to be regrouped."""
+    """The data records of the loaded files among `number_lines`. Only those that span lines are regrouped."""
     loaded = lookup_join(numbered, verdicts.where("verdict = 'loaded'").select("path"), ["path"], "left_semi")
     key = [*file_columns, "record_no"]
     joined = r"array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n')"
@@ -165,7 +166,7 @@ def records_of_lines(numbered: DataFrame, verdicts: DataFrame, file_columns: Seq
             aggregate(loaded.where("starts_quoted OR ends_quoted"), key, record=joined),
         ]
     )
-    return _split_fields(records, file_columns)
+    return _split_fields(records.where("record_no > 0"), file_columns)
 
 
 def csv_load_audit(files: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ _SALTS = 4096
 
 # In a CSV feed a null id and an empty id look alike, so they count as one video.
 FEED_VIDEO = "coalesce(video_id, '')"
+# What a deduplicated feed has one row for. With the segment, a video may stay in each segment that found it.
+FEED_KEYS = {"video": (FEED_VIDEO,), "video-and-segment": (FEED_VIDEO, "strategy_segment")}
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int, place: str = "place") -> DataFrame:
@@ -29,9 +31,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
-def first_sightings(feed: DataFrame, arrival: str = "row_no") -> DataFrame:
-    """The first row of each video in a feed, whatever its segment or validity."""
-    return first_per_key(feed, [FEED_VIDEO], arrival)
+def first_sightings(feed: DataFrame, arrival: str = "row_no", key: str = "video") -> DataFrame:
+    """The first row of a feed for each value of one of the `FEED_KEYS`, valid or not."""
+    return first_per_key(feed, FEED_KEYS[key], arrival)
 
 
 def find_repeats(rows: DataFrame, keys: Sequence[str], arrival: str, first: str) -> DataFrame:

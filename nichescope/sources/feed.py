@@ -43,5 +43,11 @@ def in_feed_layout(rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
 
 def read_feed(feed: StoredTable) -> DataFrame:
     """The rows of a feed, with a `row_no` that sorts them in the order they were appended."""
-    row_no = "struct(_metadata.file_path AS file, monotonically_increasing_id() AS position) AS row_no"
+    places = {
+        "append": "bigint(left(substring_index(_metadata.file_path, '/', -2), 10))",
+        "part": "int(split_part(_metadata.file_name, '-', 2))",
+        "file": "int(substring_index(substring_index(_metadata.file_name, '-c', -1), '.', 1))",
+        "position": "monotonically_increasing_id()",
+    }
+    row_no = f"struct({', '.join(f'{sql} AS {name}' for name, sql in places.items())}) AS row_no"
     return feed.read().selectExpr(row_no, "*")

@@ -1,7 +1,8 @@
 """The landing folder of CSV files.
 
-Files lie at `kind=<daily|content|competitor>/<file_id>[_<subject_id>].csv`, where `file_id` numbers them in order
-of landing.
+Files may lie under any names if a *manifest* gives each `path` within the folder a `file_id`, which numbers files in
+order of landing, a `kind` and a `subject_id`. Without one, they lie at `kind=<kind>/<file_id>[_<subject_id>].csv`.
+The kinds are `daily`, `content` and `competitor`.
 """
 
 from __future__ import annotations
@@ -9,113 +10,134 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from nichescope.operators import csv_records
-from nichescope.operators.dedup import first_per_key
 from nichescope.operators.frames import stack
-from nichescope.session import staged
+from nichescope.operators.joins import lookup_join
+from nichescope.session import run_together, staged
 from nichescope.sources.folders import Folder
 
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
+MANIFEST = "path STRING, file_id BIGINT, kind STRING, subject_id BIGINT"
 
 _FILE = ("path", "file_id", "kind", "subject_id")
-_FILE_NAME = "/(-?[0-9]+)(?:_(-?[0-9]+))?[.]csv$"
+_FILE_NAME = "(?:^|/)(-?[0-9]+)(?:_(-?[0-9]+))?[.]csv$"
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The `records` of the sound files, and the `refused` files with their `reason`."""
+    """All `files` with their `verdict` and the `digest` of their content, and the `records` of the loaded ones."""
 
+    files: DataFrame
     records: DataFrame
-    refused: DataFrame
+
+    @property
+    def refused(self) -> DataFrame:
+        """The files that give no records, with their `reason`."""
+        return self.files.where("verdict <> 'loaded'").selectExpr(*_FILE, "verdict AS reason")
 
     def raw_table(self, kind: str) -> DataFrame:
         """The records of one kind as an all-text table, whose `row_no` sorts by file and then by record."""
-        columns = (f"fields[{position}] AS {name}" for position, name in enumerate(csv_records.LAYOUTS[kind][0]))
+        columns = (f"get(fields, {position}) AS {name}" for position, name in enumerate(csv_records.LAYOUTS[kind][0]))
         of_kind = self.records.where(f"kind = '{kind}'")
         return of_kind.selectExpr("struct(file_id, record_no) AS row_no", "subject_id", *columns)
 
 
-def read_landing(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> Landing:
-    """Read a landing folder. Small files are parsed whole, with no shuffle; larger ones are split between tasks."""
-    files = spark.read.text(folder, wholetext=True)
-    checked = csv_records.check_files(_of_size(files, f"<= {max_whole_bytes}", "value AS body"))
-    verdicts, records = [checked], [csv_records.records_of_files(checked, _FILE)]
+def read_landing(
+    spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES, manifest: DataFrame | None = None
+) -> Landing:
+    """Read and check each file once. Small files are parsed whole, with no shuffle; larger ones are split up."""
+    location = Folder(spark, folder)
+
+    def identified(files: DataFrame) -> DataFrame:
+        return _named_by_path(files) if manifest is None else lookup_join(files, manifest.select(*_FILE), ["path"])
+
+    def scan(size: str, *columns: str, **options) -> DataFrame:
+        text = spark.read.text(folder, recursiveFileLookup=True, **options).where(f"_metadata.file_size {size}")
+        inner = f"regexp_replace(_metadata.file_path, '^[^/]*(?://[^/]*)?(?:/[^/]+){{{location.depth()}}}/', '')"
+        return identified(text.selectExpr(f"url_decode(replace({inner}, '+', '%2B')) AS path", *columns))
 
-    lines = _of_size(
-        spark.read.text(folder, lineSep="\n"),
-        f"> {max_whole_bytes}",
-        "_metadata.file_size",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
+    whole, others = run_together(
+        spark,
+        lambda: staged(csv_records.read_files(scan(f"<= {max_whole_bytes}", "value AS body", wholetext=True), _FILE)),
+        lambda: staged(_empty_or_large(spark, location, max_whole_bytes)),
     )
-    if not lines.isEmpty():
-        numbered = csv_records.number_lines(lines)
-        verdicts.append(staged(csv_records.check_lines(numbered, _FILE)))
-        records.append(csv_records.records_of_lines(numbered, verdicts[-1], _FILE))
-
-    # Spark lists files of zero bytes but never scans them, so a file without any other verdict is an empty one.
-    as_if_empty = csv_records.check_files(_listed(files).selectExpr("*", "'' AS body", "true AS unread"))
-    reasons = stack([*verdicts, as_if_empty]).selectExpr(
-        *_FILE, "unread", "if(file_id IS NULL, 'bad_name', verdict) AS reason"
+    empty = csv_records.read_files(identified(others.where("size = 0")).selectExpr("*", "'' AS body"), _FILE)
+    files, records = [whole.where("record_no = 0"), empty], [whole.where("record_no > 0")]
+    if not others.where("size > 0").isEmpty():
+        block = ("_metadata.file_size", "_metadata.file_block_start AS block")
+        line = ("monotonically_increasing_id() AS line_no", "value AS line")
+        numbered = csv_records.number_lines(scan(f"> {max_whole_bytes}", *block, *line, lineSep="\n"))
+        files.append(staged(csv_records.check_lines(numbered, _FILE)))
+        records.append(csv_records.records_of_lines(numbered, files[-1], _FILE))
+    return Landing(
+        stack(files).selectExpr(*_FILE, "if(file_id IS NULL, 'bad_name', verdict) AS verdict", "digest"),
+        stack(records).where("file_id IS NOT NULL").select(*_FILE, "record_no", "fields"),
+    )
+
+
+def _named_by_path(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "*",
+        f"try_cast(nullif(regexp_extract(path, '{_FILE_NAME}', 1), '') AS BIGINT) AS file_id",
+        "try_url_decode(regexp_extract(path, '(?:^|/)kind=([^/]*)/[^/]*$')) AS kind",
+        f"try_cast(nullif(regexp_extract(path, '{_FILE_NAME}', 2), '') AS BIGINT) AS subject_id",
     )
-    refused = first_per_key(reasons, ["path"], "unread NULLS FIRST").drop("unread").where("reason <> 'loaded'")
-    return Landing(stack(records).where("file_id IS NOT NULL"), refused)
 
 
-def _of_size(text: DataFrame, size: str, *columns: str) -> DataFrame:
-    kind = f"CAST({'kind' if 'kind' in text.columns else 'NULL'} AS STRING)"
-    return text.where(f"_metadata.file_size {size}").selectExpr(*_identify("_metadata.file_path", kind), *columns)
+def _empty_or_large(spark: SparkSession, folder: Folder, max_whole_bytes: int) -> DataFrame:
+    """The files that a scan of whole texts passes over, with their `size`. An executor lists the folder for them."""
+    uri = _arrow_uri(folder)
 
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(uri)
+        waiting = [root]
+        while waiting:
+            listed = files.get_file_info(FileSelector(waiting.pop()))
+            entries = [entry for entry in listed if not entry.base_name.startswith((".", "_"))]
+            waiting += [entry.path for entry in entries if not entry.is_file]
+            sizes = {entry.path[len(root) + 1 :]: entry.size for entry in entries if entry.is_file}
+            if odd := [{"path": path, "size": size} for path, size in sizes.items() if not 0 < size <= max_whole_bytes]:
+                yield pa.RecordBatch.from_pylist(odd)
 
-def _listed(text: DataFrame) -> DataFrame:
-    """The files that Spark has listed for a scan. Their names are joined in the JVM to come over in one call."""
-    spark = text.sparkSession
-    names = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", text._jdf.inputFiles()).split()
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(names, pa.string())}))
-    return uris.selectExpr(*_identify("uri", "regexp_extract(uri, '/kind=([^/]*)/[^/]*$')"))
+    return spark.range(1, numPartitions=1).mapInArrow(list_files, "path STRING, size BIGINT")
 
 
-def _identify(uri: str, kind: str) -> list[str]:
-    return [
-        f"substring_index({uri}, '/', -2) AS path",
-        f"try_cast(nullif(regexp_extract({uri}, '{_FILE_NAME}', 1), '') AS BIGINT) AS file_id",
-        f"{kind} AS kind",
-        f"try_cast(nullif(regexp_extract({uri}, '{_FILE_NAME}', 2), '') AS BIGINT) AS subject_id",
-    ]
+def _arrow_uri(folder: Folder) -> str:
+    return folder.uri().replace("s3a://", "s3://", 1)
 
 
 def restore_landing(archive: DataFrame, folder: str) -> None:
-    """Write an archive of `file_id`, `kind`, `subject_id` and `body` out as a landing folder, byte for byte.
+    """Write an archive of `file_id`, `kind`, `subject_id` and `body` out as a landing folder that needs no manifest."""
+    path = "concat('kind=', url_encode(kind), '/', concat_ws('_', file_id, subject_id), '.csv') AS path"
+    restore_files(archive.selectExpr(path, "body"), folder)
+
+
+def restore_files(archive: DataFrame, folder: str) -> None:
+    """Write each archived `body` to its `path` within a folder, byte for byte.
 
     Executors write each file under a hidden name first, so a task that is lost or repeated does no harm. A file
     that is already there is left alone.
     """
     landing = Folder(archive.sparkSession, folder)
     landing.make()
-    uri = landing.uri().replace("s3a://", "s3://", 1)
+    uri = _arrow_uri(landing)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
         for batch in batches:
-            folders = {kind: f"{root}/kind={quote(kind, safe='')}" for kind in batch["kind"].unique().to_pylist()}
-            for kind_folder in folders.values():
-                files.create_dir(kind_folder)
-            for kind, name, body in zip(batch["kind"].to_pylist(), batch["name"].to_pylist(), batch["body"]):
-                draft, final = f"{folders[kind]}/_{uuid.uuid4().hex}", f"{folders[kind]}/{name}"
-                if not files.get_file_info(final).is_file:
-                    with files.open_output_stream(draft) as stream:
+            paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
+            for parent in {path.rpartition("/")[0] for path in paths}:
+                files.create_dir(parent)
+            for path, body in zip(paths, batch["body"]):
+                if not files.get_file_info(path).is_file:
+                    with files.open_output_stream(draft := f"{root}/_{uuid.uuid4().hex}") as stream:
                         stream.write(body.as_buffer())
-                    files.move(draft, final)
-            yield batch.select(["name"])
+                    files.move(draft, path)
+            yield batch.select(["path"])
 
-    named = archive.selectExpr(
-        "if(kind = '', 'unknown', kind) AS kind", "concat_ws('_', file_id, subject_id) || '.csv' AS name", "body"
-    )
-    named.mapInArrow(write_files, "name STRING").write.save(format="noop", mode="append")
+    archive.select("path", "body").mapInArrow(write_files, "path STRING").write.save(format="noop", mode="append")

@@ -9,11 +9,12 @@ from random import Random
 import pytest
 
 from nichescope.jobs import feed as feed_jobs
+from nichescope.plans.collection import feed_csv_append
 from nichescope.plans.inputs import Inputs
 from nichescope.schemas import FEED_FIELDS
 from nichescope.sources.feed import read_feed
-from nichescope.sources.landing import MAX_WHOLE_FILE_BYTES, read_landing, restore_landing
-from tests.odd_tables import csv_text
+from nichescope.sources.landing import MANIFEST, MAX_WHOLE_FILE_BYTES, read_landing, restore_landing
+from tests.odd_tables import csv_text, odd_tables
 from tests.support import assert_rows, defined, frame, session_settings, stopped_before_publishing, write_tables
 
 ODD_TITLES = [
@@ -79,22 +80,36 @@ def test_misnamed_and_misencoded_files_are_refused(spark, tmp_path, max_whole_by
     assert landing.records.isEmpty()
 
 
+@whole_and_split
+def test_a_manifest_lets_files_keep_their_own_names(spark, tmp_path, max_whole_bytes):
+    (tmp_path / "week 1").mkdir()
+    for name in ("totals.csv", "week 1/合計 (a+b) 100%.csv", "unlisted.csv"):
+        (tmp_path / name).write_text(csv_text(FEED_FIELDS, [{"title": name}]), encoding="utf-8")
+    (tmp_path / "week 1/totals.csv").write_text("")
+    listed = ["totals.csv", "week 1/合計 (a+b) 100%.csv", "week 1/totals.csv"]
+    manifest = frame(MANIFEST, [(name, number, "competitor", 7) for number, name in enumerate(listed)])
+    landing = read_landing(spark, str(tmp_path), max_whole_bytes, manifest)
+    loaded = landing.raw_table("competitor").select("row_no.file_id", "subject_id", "title")
+    assert_rows(loaded, [(0, 7, listed[0]), (1, 7, listed[1])])
+    assert_rows(landing.refused.select("path", "reason"), [(listed[2], "empty"), ("unlisted.csv", "bad_name")])
+
+
 def test_restoring_an_archive_replaces_no_file(spark, tmp_path):
     land(tmp_path, "1.csv", b"earlier")
     restore_landing(frame("landed_files", [(number, "competitor", None, "壁\r") for number in (1, 2)]), str(tmp_path))
     assert [path.read_bytes() for path in sorted(tmp_path.glob("*/*"))] == [b"earlier", "壁\r".encode()]
 
 
-def feed_rows(*videos: tuple[str | None, str | None]):
-    rows = [{"row_no": number, "video_id": video_id, "title": title} for number, (video_id, title) in enumerate(videos)]
+def feed_rows(*videos: tuple[str | None, str | None], first: int = 0):
+    rows = [{"row_no": n, "video_id": video_id, "title": title} for n, (video_id, title) in enumerate(videos, first)]
     return frame("competitor_raw", rows).repartition(3)
 
 
 def test_the_feed_keeps_any_text_and_the_order_of_appends(spark, tmp_path):
     feed = feed_jobs.feed_table(spark, str(tmp_path))
     videos = [(title, title) for title in ODD_TITLES]
-    for run_name, rows in [("z", videos), ("a", videos[::-1]), ("z", videos)]:
-        feed_jobs.append_to_feed(feed, feed_rows(*rows), run_name, ["row_no"])
+    for first, rows in [(100, videos), (0, videos[::-1]), (100, videos)]:
+        feed_jobs.append_to_feed(feed, feed_rows(*rows, first=first), ["row_no"])
     assert [(row.video_id, row.title) for row in read_feed(feed).orderBy("row_no").collect()] == videos + videos[::-1]
 
     titles = []
@@ -108,8 +123,8 @@ def test_the_feed_keeps_any_text_and_the_order_of_appends(spark, tmp_path):
 
 def test_compaction_keeps_first_sightings_and_survives_a_stop(spark, tmp_path):
     feed = feed_jobs.feed_table(spark, str(tmp_path))
-    feed_jobs.append_to_feed(feed, feed_rows(("b", "1"), ("", "2"), ("b", "3")), "one", ["row_no"])
-    feed_jobs.append_to_feed(feed, feed_rows((None, "4"), ("B", "5"), ("b", "6")), "two", ["row_no"])
+    feed_jobs.append_to_feed(feed, feed_rows(("b", "1"), ("", "2"), ("b", "3")), ["row_no"])
+    feed_jobs.append_to_feed(feed, feed_rows((None, "4"), ("B", "5"), ("b", "6"), first=3), ["row_no"])
     with stopped_before_publishing("feed"):
         feed_jobs.compact_feed(feed)
     assert feed.read().count() == 6
@@ -117,3 +132,27 @@ def test_compaction_keeps_first_sightings_and_survives_a_stop(spark, tmp_path):
     first, second = feed_jobs.compact_feed(feed), feed_jobs.compact_feed(feed)
     assert (first.rows_before, first.rows_after, second.rows_before, second.rows_after) == (6, 3, 3, 3)
     assert [row.title for row in read_feed(feed).orderBy("row_no").collect()] == ["1", "2", "5"]
+
+
+def test_a_growing_folder_is_appended_once_across_stops_and_compactions(spark, tmp_path):
+    tables, feed = odd_tables(), feed_jobs.feed_table(spark, str(tmp_path))
+    first_run = min(page["run_at"] for page in tables["search_pages"])
+    early = tables | {"search_pages": [page for page in tables["search_pages"] if page["run_at"] == first_run]}
+    assert 0 < feed_csv_append(spark, write_tables(tmp_path, early), str(tmp_path)).count() == feed.read().count()
+
+    with stopped_before_publishing("feed"):
+        feed_csv_append(spark, write_tables(tmp_path, tables), str(tmp_path))
+    hits = feed_csv_append(spark, str(tmp_path), str(tmp_path))
+    assert_rows(feed.read(), hits.selectExpr(*(f"string({name})" for name in FEED_FIELDS)).collect())
+
+    compacted = feed_jobs.compact_feed(feed).rows_after
+    feed_jobs.append_to_feed(feed, hits)
+    assert feed.read().count() == compacted < hits.count()
+
+
+def test_parts_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    feed = feed_jobs.feed_table(spark, str(tmp_path))
+    feed_jobs.append_to_feed(feed, feed_rows(("a", "0")), ["row_no"])
+    for part in ("100000", "99999", "10001"):
+        Path(feed.folders()[0], f"part-{part}-c1de-c000.csv").write_text(csv_text(FEED_FIELDS, [{"title": part}]))
+    assert [row.title for row in read_feed(feed).orderBy("row_no").collect()] == ["0", "10001", "99999", "100000"]
