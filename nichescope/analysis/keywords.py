@@ -29,7 +29,7 @@ from nichescope.session import checkpointed
 
 def keyword_coverage(competitor_raw: DataFrame, rules: KeywordRules) -> DataFrame:
     """How many clean videos name the footage element in their title, per segment and overall."""
-    videos = flagged_competitors(competitor_raw, names_footage=title_matches(rules.footage))
+    videos = flagged_competitors(competitor_raw, names_footage=title_matches(rules.footage, rules.wildcards))
     return aggregate(
         with_total_group(videos),
         SEGMENT_OR_TOTAL,
@@ -42,7 +42,8 @@ def eligibility_funnel(competitor_raw: DataFrame, rules: KeywordRules, bounds: B
     """How many rows of each strategy are left after every step from the raw feed to the similar-scale cohort."""
     raw = competitor_raw.where(IN_STRATEGY_SEGMENT)
     loaded = {"raw_rows": "count(*)", "valid_rows": f"count_if({COMPETITOR.is_valid})"}
-    clean = flagged_competitors(raw, blocked=title_matches(rules.exclude), on_rule=meets_segment_rule(rules))
+    blocked = title_matches(rules.exclude, rules.wildcards)
+    clean = flagged_competitors(raw, blocked=blocked, on_rule=meets_segment_rule(rules))
     steps = {
         "clean_rows": "true",
         "not_excluded": "NOT blocked",
@@ -104,9 +105,9 @@ def segment_label_audit(competitor_raw: DataFrame, rules: KeywordRules) -> DataF
     """The segment that found each clean video, against the strategy that its title names."""
     videos = flagged_competitors(
         competitor_raw,
-        names_own=title_matches(rules.own_attribute),
-        names_mainstream=title_matches(rules.mainstream_attribute),
-        names_skill=title_matches(rules.skill),
+        names_own=title_matches(rules.own_attribute, rules.wildcards),
+        names_mainstream=title_matches(rules.mainstream_attribute, rules.wildcards),
+        names_skill=title_matches(rules.skill, rules.wildcards),
     )
     named = f"""CASE WHEN names_own AND names_mainstream THEN 'both' WHEN names_own THEN '{OWN_STRATEGY}'
                      WHEN names_mainstream THEN '{MAINSTREAM}' ELSE 'neither' END AS title_strategy"""

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from nichescope.config import MAINSTREAM, MARKET_GROUP, OWN_STRATEGY, VIDEO_TYPES, Bounds, KeywordRules
 from nichescope.functions.decimals import rounded_mean, rounded_ratio
 from nichescope.operators.dedup import top_per_key
-from nichescope.operators.eligibility import flag_titles, keyword_include, similar_scale, title_matches
+from nichescope.operators.eligibility import flag_genre, flag_titles, keyword_include, similar_scale, title_matches
 from nichescope.operators.frames import aggregate
 from nichescope.operators.joins import publish_period_join
-from nichescope.operators.marts import competitor_segment
+from nichescope.operators.marts import GENRE_FIGURES, competitor_segment, market_summary
 
 
 def genre_mart(eligible: DataFrame, rules: KeywordRules) -> DataFrame:
@@ -20,14 +20,8 @@ def genre_mart(eligible: DataFrame, rules: KeywordRules) -> DataFrame:
 
 def genre_subset_metrics(eligible: DataFrame, rules: KeywordRules) -> DataFrame:
     """The count and mean views of same-genre videos, beside those of the whole group."""
-    return aggregate(
-        flag_titles(eligible, in_genre=title_matches(rules.genre)),
-        MARKET_GROUP,
-        video_count="count(*)",
-        avg_view_count=rounded_mean("view_count"),
-        genre_video_count="count_if(in_genre)",
-        genre_avg_view_count=rounded_mean("view_count", where="in_genre"),
-    )
+    market = market_summary(flag_genre(eligible, rules), **GENRE_FIGURES)
+    return market.select(*MARKET_GROUP, "video_count", "avg_view_count", "genre_video_count", "genre_avg_view_count")
 
 
 def segment_type_crosstab(eligible: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,36 @@ from pyspark.sql import functions as F
 from nichescope.config import MARKET_GROUP, Bounds, KeywordRules
 from nichescope.functions.decimals import exact_sum, rounded_mean, rounded_ratio
 from nichescope.operators.cleaning import COMPETITOR, valid_rows
-from nichescope.operators.eligibility import eligible_from_raw, flag_titles, is_eligible, similar_scale, video_type
+from nichescope.operators.eligibility import (
+    IN_STRATEGY_SEGMENT,
+    eligible_from_raw,
+    flag_titles,
+    flagged_competitors,
+    is_eligible,
+    similar_scale,
+    video_type,
+)
 from nichescope.operators.frames import aggregate
+from nichescope.operators.marts import MARKET_MEASURES, SEGMENT_FIGURES
 from nichescope.operators.ranks import median, ranked_values, running_totals
 from nichescope.session import checkpointed
 
 
+def pattern_rule_impact(competitor_raw: DataFrame, rules: KeywordRules, bounds: Bounds = Bounds()) -> DataFrame:
+    """The market mart with keywords read as wildcard patterns, and the videos that this lets in and shuts out."""
+    readings = {"as_pattern": replace(rules, wildcards=True), "as_text": replace(rules, wildcards=False)}
+    flags = {name: is_eligible(reading, bounds) for name, reading in readings.items()}
+    videos = flagged_competitors(competitor_raw.where(IN_STRATEGY_SEGMENT), **flags).where("as_pattern OR as_text")
+    return aggregate(
+        videos.selectExpr("*", video_type(bounds)),
+        MARKET_GROUP,
+        **{f"avg_{name}": rounded_mean(name, where="as_pattern") for name in MARKET_MEASURES},
+        video_count="count_if(as_pattern)",
+        entered_count="count_if(NOT as_text)",
+        left_count="count_if(NOT as_pattern)",
+    ).select(*MARKET_GROUP, *SEGMENT_FIGURES, "entered_count", "left_count")
+
+
 def dedup_policy_impact(competitor_raw: DataFrame, rules: KeywordRules, bounds: Bounds = Bounds()) -> DataFrame:
     """The market under three ways of choosing a video's surviving row, from one pass over the feed."""
     sightings = flag_titles(valid_rows(competitor_raw, COMPETITOR), eligible=is_eligible(rules, bounds))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,15 +20,7 @@ MARKET_GROUP = ("strategy_segment", "video_type")
 # The first day of the active publish period. Earlier videos form the baseline.
 ACTIVE_SINCE = date(2024, 7, 1)
 
-MAX_SETTING_ROWS = 10_000
-
-
-def read_settings(table: DataFrame) -> list:
-    """Fetch a hand-maintained settings table, refusing one that is too large to be built into a query plan."""
-    rows = table.limit(MAX_SETTING_ROWS + 1).collect()
-    if len(rows) > MAX_SETTING_ROWS:
-        raise ValueError(f"a settings table may have at most {MAX_SETTING_ROWS} rows: {table.columns}")
-    return rows
+_LISTS = ("own_attribute", "mainstream_attribute", "skill", "exclude", "genre", "footage", "other")
 
 
 @dataclass(frozen=True)
@@ -45,7 +37,8 @@ class KeywordRules:
     """Title keyword lists, each kept in lower case, sorted, and without empty or repeated words.
 
     A competitor video is comparable if its title names a skill and an attribute of its own segment, and no
-    excluded word. `other` holds the words of lists that no rule uses, such as drafts.
+    excluded word. `other` holds the words of lists that no rule uses, such as drafts. Keywords are literal, unless
+    `wildcards` lets `%` stand for any text and `_` for any one character, and a backslash take the next as it is.
     """
 
     own_attribute: Sequence[str] = ()
@@ -55,19 +48,19 @@ class KeywordRules:
     genre: Sequence[str] = ()
     footage: Sequence[str] = ()
     other: Sequence[str] = ()
+    wildcards: bool = False
 
     def __post_init__(self) -> None:
-        for field in fields(self):
-            object.__setattr__(self, field.name, _normalized(getattr(self, field.name)))
+        for name in _LISTS:
+            object.__setattr__(self, name, _normalized(getattr(self, name)))
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> KeywordRules:
-        """Load the rules from rows of `list_name` and `keyword`."""
-        known = {field.name for field in fields(cls)}
+    def from_table(cls, table: DataFrame, wildcards: bool = False) -> KeywordRules:
+        """Load the rules from a hand-kept table of `list_name` and `keyword`."""
         lists = defaultdict(list)
-        for list_name, keyword in read_settings(table.select("list_name", "keyword")):
-            lists[list_name if list_name in known else "other"].append(keyword)
-        return cls(**lists)
+        for list_name, keyword in table.select("list_name", "keyword").collect():
+            lists[list_name if list_name in _LISTS else "other"].append(keyword)
+        return cls(**lists, wildcards=wildcards)
 
     @property
     def attributes(self) -> dict[str, Sequence[str]]:
@@ -77,7 +70,7 @@ class KeywordRules:
     @property
     def all_keywords(self) -> tuple[str, ...]:
         """The words of every list, used or not."""
-        return _normalized(word for field in fields(self) for word in getattr(self, field.name))
+        return _normalized(word for name in _LISTS for word in getattr(self, name))
 
 
 def _normalized(words: Iterable[str | None]) -> tuple[str, ...]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from nichescope.functions.sql import any_of, literal, text_array
@@ -20,6 +21,29 @@ def contains_any(text: str, words: Sequence[str]) -> str:
     return any_of(f"contains({text}, {literal(word)})" for word in words)
 
 
+def fits_any(text: str, patterns: Sequence[str]) -> str:
+    """Whether the text fits any wildcard pattern with `%` added at both ends.
+
+    `%` stands for any text and `_` for one code point, line breaks included. A backslash takes the next as it is.
+    """
+    wild = [pattern for pattern in patterns if re.search(r"[%_\\]", pattern)]
+    plain = contains_any(text, sorted(set(patterns) - set(wild)))
+    either = literal(rf"(?s)\A(?:{'|'.join(map(_wildcard_regex, wild))})")
+    return any_of([plain, f"{text} RLIKE {either}"]) if wild else plain
+
+
+def _wildcard_regex(pattern: str) -> str:
+    """Each stretch between two `%` takes its first place for good, so that no title can make the search backtrack."""
+    stretches = [""]
+    for symbol in re.findall(r"\\.|.", f"%{pattern}%", re.DOTALL):
+        if symbol == "%":
+            stretches.append("")
+        else:
+            stretches[-1] += "." if symbol == "_" else rf"\x{{{ord(symbol[-1]):x}}}"
+    *inner, last = stretches[1:]
+    return "".join(f"(?>.*?{stretch})" for stretch in inner) + (rf".*{last}\z" if last else "")
+
+
 def contains_any_element(text: str, words: str) -> str:
     """`contains_any` for words that come from an array column."""
     return f"exists({words}, word -> contains({text}, word))"

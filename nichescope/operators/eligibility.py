@@ -1,7 +1,7 @@
 """Which videos are fit for comparison, by title keywords and length.
 
-Keywords match literally, anywhere in the title and in any case. The conditions here read `folded_title`, which
-`fold_titles` adds.
+Keywords match anywhere in the title and in any case. The conditions here read `folded_title`, which `fold_titles`
+adds.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from nichescope.config import STRATEGIES, Bounds, KeywordRules
 from nichescope.functions.sql import all_of, any_of, is_one_of, literal
-from nichescope.functions.text import contains_any
+from nichescope.functions.text import contains_any, fits_any
 from nichescope.operators.cleaning import COMPETITOR, keep_first, valid_rows
 
 IN_STRATEGY_SEGMENT = is_one_of("strategy_segment", STRATEGIES)
@@ -27,18 +27,18 @@ def fold_titles(videos: DataFrame) -> DataFrame:
     return videos.selectExpr("*", "explode(array(lower(title))) AS folded_title")
 
 
-def title_matches(words: Sequence[str]) -> str:
+def title_matches(words: Sequence[str], wildcards: bool = False) -> str:
     """Whether the title holds any of the words. An empty list matches nothing."""
-    return contains_any("folded_title", [word.lower() for word in words if word])
+    return (fits_any if wildcards else contains_any)("folded_title", [word.lower() for word in words if word])
 
 
 def meets_segment_rule(rules: KeywordRules) -> str:
     """Whether the title names a skill and an attribute of the segment that found it. Other segments fail."""
     own_attribute = any_of(
-        f"strategy_segment = {literal(segment)} AND {title_matches(words)}"
+        f"strategy_segment = {literal(segment)} AND {title_matches(words, rules.wildcards)}"
         for segment, words in rules.attributes.items()
     )
-    return all_of([own_attribute, title_matches(rules.skill)])
+    return all_of([own_attribute, title_matches(rules.skill, rules.wildcards)])
 
 
 def within_duration(bounds: Bounds) -> str:
@@ -53,7 +53,8 @@ def similar_scale(bounds: Bounds) -> str:
 
 def is_eligible(rules: KeywordRules, bounds: Bounds) -> str:
     """Whether a competitor video belongs in the marts; never null."""
-    tests = all_of([within_duration(bounds), meets_segment_rule(rules), f"NOT {title_matches(rules.exclude)}"])
+    blocked = title_matches(rules.exclude, rules.wildcards)
+    tests = all_of([within_duration(bounds), meets_segment_rule(rules), f"NOT {blocked}"])
     return f"({tests} IS TRUE)"
 
 
@@ -92,6 +93,11 @@ def flag_titles(videos: DataFrame, **flags: str) -> DataFrame:
     return fold_titles(videos).selectExpr(*videos.columns, *(f"{sql} AS {name}" for name, sql in flags.items()))
 
 
+def flag_genre(videos: DataFrame, rules: KeywordRules) -> DataFrame:
+    """Add `in_genre`: whether the title names the subjects' own genre."""
+    return flag_titles(videos, in_genre=title_matches(rules.genre, rules.wildcards))
+
+
 def flagged_competitors(raw: DataFrame, **flags: str) -> DataFrame:
     """The clean competitor table with `flag_titles` applied, straight from the raw feed.
 

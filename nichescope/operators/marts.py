@@ -35,6 +35,11 @@ MARKET_MEASURES = (*_VIDEO_MEASURES, "channel_subscriber_count")
 SEGMENT_FIGURES = (*(f"avg_{name}" for name in _VIDEO_MEASURES), "video_count", "avg_channel_subscriber_count")
 COHORT_FIGURES = ("similar_scale_avg_view_count", "similar_scale_video_count")
 COMPARISON_FIGURES = (*SEGMENT_FIGURES, "normalized_avg_view_count", *COHORT_FIGURES)
+# Further figures for the marts, of videos that `flag_genre` has flagged.
+GENRE_FIGURES = {
+    "genre_avg_view_count": rounded_mean("view_count", where="in_genre"),
+    "genre_video_count": "count_if(in_genre)",
+}
 
 
 def weekly_totals(daily: DataFrame) -> DataFrame:
@@ -49,21 +54,24 @@ def self_weekly(daily: DataFrame) -> DataFrame:
     return weekly_totals(daily).drop("day_count")
 
 
-def market_totals(eligible: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
-    """The sums and counts behind `market_summary`. The totals of separate sets of videos can be added up."""
+def additive_measures(bounds: Bounds = Bounds()) -> dict[str, str]:
+    """The sums and counts behind `market_summary`, as aggregates. Those of separate sets of videos add up."""
     measures = {name: name for name in MARKET_MEASURES}
     measures["cohort_views"] = f"if({similar_scale(bounds)}, view_count, NULL)"
-    return aggregate(
-        eligible,
-        MARKET_GROUP,
-        video_count="count(*)",
-        cohort_count=f"count_if({similar_scale(bounds)})",
+    return {
+        "video_count": "count(*)",
+        "cohort_count": f"count_if({similar_scale(bounds)})",
         **{f"{name}_sum": exact_sum(value) for name, value in measures.items()},
         **{f"{name}_known": f"count({value})" for name, value in measures.items()},
-    )
+    }
+
+
+def market_totals(eligible: DataFrame, bounds: Bounds = Bounds(), **further: str) -> DataFrame:
+    """The `additive_measures` of each segment and video type."""
+    return aggregate(eligible, MARKET_GROUP, **additive_measures(bounds), **further)
 
 
-def summarize_totals(totals: DataFrame) -> DataFrame:
+def summarize_totals(totals: DataFrame, *further: str) -> DataFrame:
     """Turn `market_totals` into the figures of `market_summary`."""
     return totals.selectExpr(
         *MARKET_GROUP,
@@ -71,16 +79,17 @@ def summarize_totals(totals: DataFrame) -> DataFrame:
         *(f"{rounded_ratio(f'{name}_sum', f'{name}_known')} AS avg_{name}" for name in MARKET_MEASURES),
         f"{rounded_ratio('cohort_views_sum', 'cohort_views_known')} AS similar_scale_avg_view_count",
         "nullif(cohort_count, 0) AS similar_scale_video_count",
-    ).selectExpr(*MARKET_GROUP, *SEGMENT_FIGURES, *COHORT_FIGURES)
+        *further,
+    ).selectExpr(*MARKET_GROUP, *SEGMENT_FIGURES, *COHORT_FIGURES, *further)
 
 
-def market_summary(eligible: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
+def market_summary(eligible: DataFrame, bounds: Bounds = Bounds(), **further: str) -> DataFrame:
     """Mean performance per segment and video type, beside that of its similar-scale cohort, in one pass.
 
     Subscribers are averaged over videos, so a channel counts once per video. Without a cohort, both of its
-    figures are null.
+    figures are null. `further` names more aggregates, such as `GENRE_FIGURES`.
     """
-    return summarize_totals(market_totals(eligible, bounds))
+    return summarize_totals(market_totals(eligible, bounds, **further), *further)
 
 
 def competitor_segment(eligible: DataFrame) -> DataFrame:
@@ -117,10 +126,10 @@ def subjects_without_subscribers(daily_raw: DataFrame, content: DataFrame) -> Da
     return subjects.where("reports = 0 AND subject_id IS NOT NULL").select("subject_id")
 
 
-def self_segment(content: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
+def self_segment(content: DataFrame, bounds: Bounds = Bounds(), **further: str) -> DataFrame:
     """Mean performance of each subject's own videos by video type. No keyword rule applies to them."""
-    means = {f"avg_{name}": rounded_mean(name) for name in _VIDEO_MEASURES}
-    return aggregate(typed_videos(content, bounds), ["subject_id", "video_type"], **means, video_count="count(*)")
+    figures = {f"avg_{name}": rounded_mean(name) for name in _VIDEO_MEASURES} | {"video_count": "count(*)"}
+    return aggregate(typed_videos(content, bounds), ["subject_id", "video_type"], **figures, **further)
 
 
 def market_at_subject_size(market: DataFrame, baselines: DataFrame, views: str = "avg_view_count") -> DataFrame:
@@ -133,16 +142,16 @@ def market_at_subject_size(market: DataFrame, baselines: DataFrame, views: str =
 
 
 def strategy_comparison(
-    market: DataFrame, content: DataFrame, baselines: DataFrame, bounds: Bounds = Bounds()
+    market: DataFrame, content: DataFrame, baselines: DataFrame, bounds: Bounds = Bounds(), **further: str
 ) -> DataFrame:
     """The final mart: each subject's own videos, as segment `self`, beside both competitor segments.
 
-    `market` is a `market_summary`. `baselines` has each subject's `subscribers`, from `latest_subscribers` or
-    from anywhere else; a subject that isn't in it gets no rows. A subject is its own similar-scale cohort.
+    `market` is a `market_summary` with the same `further` figures. `baselines` has each subject's `subscribers`, from
+    `latest_subscribers` or elsewhere; a subject not in it gets no rows. A subject is its own similar-scale cohort.
     """
     competitors = market_at_subject_size(market, baselines).withColumnRenamed("strategy_segment", "segment")
     own = (
-        self_segment(content, bounds)
+        self_segment(content, bounds, **further)
         .join(baselines, "subject_id")
         .selectExpr(
             "*",
@@ -152,7 +161,7 @@ def strategy_comparison(
             "video_count AS similar_scale_video_count",
         )
     )
-    return stack([competitors, own]).selectExpr(*COMPARISON_KEY, *COMPARISON_FIGURES)
+    return stack([competitors, own]).selectExpr(*COMPARISON_KEY, *COMPARISON_FIGURES, *further)
 
 
 def comparison_report(comparison: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nichescope.config import MAX_SETTING_ROWS, KeywordRules
+from nichescope.config import KeywordRules
 from nichescope.functions import dates, decimals, forms, text
 from nichescope.functions.sql import text_array
 from tests.support import frame, session_settings
@@ -127,13 +127,28 @@ def test_keyword_lists_are_trimmed_and_lose_empty_words(spark):
     assert evaluate(text.keyword_list("t"), "t STRING", lists) == [["a b", "壁", "a"], [], []]
 
 
-def test_rules_are_normalized_and_bounded(spark):
+def test_rules_are_normalized_and_may_be_long(spark):
     table = frame("keyword_rules", [("skill", "Ring"), ("skill", "ring"), ("skill", ""), ("skill", None), ("x", "Y")])
     assert KeywordRules.from_table(table) == KeywordRules(skill=["ring"], other=["y"])
     with pytest.raises(TypeError):
         KeywordRules(skill="ring")
-    with pytest.raises(ValueError, match="at most"):
-        KeywordRules.from_table(spark.range(MAX_SETTING_ROWS + 1).selectExpr("'skill' list_name", "string(id) keyword"))
+    rules = KeywordRules.from_table(spark.range(10_001).selectExpr("'skill' list_name", "'<' || id || '>' keyword"))
+    assert evaluate(text.contains_any("t", rules.skill), "t STRING", [("a<10000>",), ("<10001>",)]) == [True, False]
+
+
+@pytest.mark.parametrize(
+    ("pattern", "fitting", "others"),
+    [
+        ("a_b", ["xa😀by", "a\nb"], ["ab", "a..b"]),
+        ("a%b%😀", ["ab😀", "a\nbb.😀!"], ["b a 😀"]),
+        (r"5\%\_\d.", ["5%_d."], ["5x_d.", "5%_1.", "5%_dx"]),
+        ("5\\", ["5% of 5%"], ["5% off", "5\\", "5%\n"]),
+        ("a%" * 30 + "b", ["a" * 30 + "b"], ["a" * 3000]),
+    ],
+)
+def test_wildcard_patterns(spark, pattern, fitting, others):
+    results = evaluate(text.fits_any("t", [pattern, "plain"]), "t STRING", [(t,) for t in ["plain", *fitting, *others]])
+    assert results == [True] * (1 + len(fitting)) + [False] * len(others)
 
 
 def test_timestamps_ignore_the_clock_change_of_the_session_zone(spark):
