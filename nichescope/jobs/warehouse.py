@@ -13,14 +13,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from nichescope.config import MARKET_GROUP, Bounds, KeywordRules
+from nichescope.functions.sql import literal
 from nichescope.operators import cleaning, marts, quality
 from nichescope.operators.cleaning import COMPETITOR, SELF_CONTENT, SELF_DAILY, SOURCES, Source
-from nichescope.operators.eligibility import eligible_competitors
+from nichescope.operators.eligibility import eligible_competitors, flag_genre
 from nichescope.operators.joins import lookup_join
 from nichescope.session import checkpointed, run_together, scratch_folder, staged
-from nichescope.sources.feed import csv_table, read_feed
+from nichescope.sources.feed import csv_table
+from nichescope.sources.folders import Folder
 from nichescope.sources.landing import read_landing
-from nichescope.sources.tables import StoredTable, hash_buckets
+from nichescope.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -41,8 +43,9 @@ KEYS = {
     "mart.strategy_comparison": marts.COMPARISON_KEY,
 }
 
-# The strict load replaces these subject by subject.
-_BUCKETED_BY_SUBJECT = ("clean.self_daily", "clean.self_content")
+TABLES = (*(f"raw.{source.name}" for source in SOURCES), *KEYS)
+
+_CATALOG_NOTE = "_catalog"
 
 # The raw tables by the name of their source.
 RawLayer = Mapping[str, DataFrame]
@@ -57,14 +60,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = (root or scratch_folder(spark)).rstrip("/")
+        self._folder = Folder(spark, self.root)
 
     def table(self, name: str) -> StoredTable:
         """The stored table of that name, whether or not it has been published."""
         path = f"{self.root}/{name.replace('.', '/')}"
         if name == "report.comparison":
             return csv_table(self.spark, path)
-        buckets = hash_buckets(self.spark, "subject_id") if name in _BUCKETED_BY_SUBJECT else None
-        return StoredTable(self.spark, path, KEYS.get(name, ()), buckets)
+        return StoredTable(self.spark, path, KEYS.get(name, ()))
 
     def read(self, name: str) -> DataFrame:
         """The rows of a published table."""
@@ -73,6 +76,7 @@ class Warehouse:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return it as stored."""
         stored = self.table(name).replace(rows)
+        self.update_catalog(name)
         log.info("published %s", name)
         return stored
 
@@ -86,25 +90,53 @@ class Warehouse:
 
     def create_views(self) -> None:
         """Let `spark.sql` query the published tables of the three layers, as views like `mart_self_weekly`."""
-        for name in [*(f"raw.{source.name}" for source in SOURCES), *KEYS]:
+        for name in TABLES:
             if self.table(name).exists():
                 self.read(name).createOrReplaceTempView(name.replace(".", "_"))
 
+    def register(self) -> None:
+        """Name the tables in the schemas `raw`, `clean` and `mart` of the session's catalog, for plain SQL to read.
+
+        The warehouse remembers this, and from then on every job that changes a table points its name at the new rows.
+        """
+        if not self._folder.has(_CATALOG_NOTE):
+            self._folder.create_text(_CATALOG_NOTE, "")
+        self.update_catalog(*(name for name in TABLES if self.table(name).exists()))
+
+    def update_catalog(self, *names: str) -> None:
+        """Point the names of some tables at their published rows, if the warehouse is registered.
+
+        They are stored views, because replacing a view is one step and dropping one can't delete any data.
+        """
+        for name in names:
+            if name in TABLES and self._folder.has(_CATALOG_NOTE):
+                schema = name.partition(".")[0]
+                location = literal(f"{self._folder.address()}/schemas/{schema}")
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self.table(name).definition()}")
+
 
 def refresh(
     warehouse: Warehouse,
     landing_folder: str,
     rules: KeywordRules,
     bounds: Bounds = Bounds(),
-    feed: StoredTable | None = None,
+    feed: DataFrame | None = None,
+    manifest: DataFrame | None = None,
+    genre_columns: bool = False,
 ) -> None:
     """Replace all nine tables from the files in a landing folder, and write the quality reports."""
-    load_raw(warehouse, landing_folder, feed)
-    rebuild(warehouse, warehouse.raw_layer(), rules, bounds)
+    load_raw(warehouse, landing_folder, feed, manifest)
+    rebuild(warehouse, warehouse.raw_layer(), rules, bounds, genre_columns=genre_columns)
 
 
 def rebuild(
-    warehouse: Warehouse, raw: RawLayer, rules: KeywordRules, bounds: Bounds = Bounds(), stages: Sequence[str] = STAGES
+    warehouse: Warehouse,
+    raw: RawLayer,
+    rules: KeywordRules,
+    bounds: Bounds = Bounds(),
+    stages: Sequence[str] = STAGES,
+    genre_columns: bool = False,
 ) -> None:
     """Rebuild what lies above the raw layer, or only some `stages`; new keywords need only marts and checks."""
     if unknown := set(stages) - set(STAGES):
@@ -114,21 +146,32 @@ def rebuild(
         sources.append(COMPETITOR)
     run_together(warehouse.spark, *(partial(publish_clean, warehouse, raw[each.name], each) for each in sources))
     if "marts" in stages:
-        publish_marts(warehouse, raw, rules, bounds)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.publish("mart.self_weekly", marts.self_weekly(warehouse.read("clean.self_daily"))),
+            lambda: publish_market(warehouse, raw, rules, bounds, genre_columns),
+        )
     if "checks" in stages:
         publish_checks(warehouse, raw)
 
 
-def load_raw(warehouse: Warehouse, landing_folder: str, feed: StoredTable | None = None) -> None:
+def load_raw(
+    warehouse: Warehouse, landing_folder: str, feed: DataFrame | None = None, manifest: DataFrame | None = None
+) -> None:
     """Replace the three raw tables with the records of the sound files, and quarantine the other files.
 
-    A `feed` that was built from landed responses takes the place of the competitor files.
+    The rows of a `feed` that was built from landed responses take the place of the competitor files.
     """
-    landing = read_landing(warehouse.spark, landing_folder)
+    landing = read_landing(warehouse.spark, landing_folder, manifest=manifest)
     tables = {f"raw.{source.name}": landing.raw_table(kind) for kind, source in SOURCE_OF_KIND.items()}
-    if feed:
-        tables["raw.competitor"] = read_feed(feed)
-    warehouse.publish_all({**tables, "quarantine.files": landing.refused})
+    if feed is not None:
+        tables["raw.competitor"] = feed
+    warehouse.publish_all({**tables, "raw.files": landing.files, "quarantine.files": landing.refused})
+
+
+def publish_raw(warehouse: Warehouse, raw: RawLayer) -> RawLayer:
+    """Replace raw tables with rows that are already in tables, and return them as stored."""
+    return dict(zip(raw, warehouse.publish_all({f"raw.{name}": rows for name, rows in raw.items()})))
 
 
 def publish_clean(warehouse: Warehouse, raw: DataFrame, source: Source) -> DataFrame:
@@ -142,33 +185,35 @@ def publish_clean(warehouse: Warehouse, raw: DataFrame, source: Source) -> DataF
     return clean
 
 
-def publish_marts(warehouse: Warehouse, raw: RawLayer, rules: KeywordRules, bounds: Bounds = Bounds()) -> None:
-    """Replace the three marts from the stored clean layer. Both competitor marts share one pass over the market."""
-
-    def publish_weekly() -> None:
-        warehouse.publish("mart.self_weekly", marts.self_weekly(warehouse.read("clean.self_daily")))
-
-    def publish_market() -> None:
-        eligible = eligible_competitors(warehouse.read("clean.competitor"), rules, bounds)
-        market = checkpointed(marts.market_summary(eligible, bounds))
-        content = warehouse.read("clean.self_content")
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.publish("mart.competitor_segment", market.drop(*marts.COHORT_FIGURES)),
-            lambda: publish_comparison(warehouse, market, content, raw, bounds),
-        )
-
-    run_together(warehouse.spark, publish_weekly, publish_market)
+def publish_market(
+    warehouse: Warehouse, raw: RawLayer, rules: KeywordRules, bounds: Bounds = Bounds(), genre_columns: bool = False
+) -> None:
+    """Replace the market and comparison marts from the stored clean layer, with one pass over the market."""
+    eligible = eligible_competitors(warehouse.read("clean.competitor"), rules, bounds)
+    content, further = warehouse.read("clean.self_content"), {}
+    if genre_columns:
+        eligible, content, further = flag_genre(eligible, rules), flag_genre(content, rules), marts.GENRE_FIGURES
+    market = checkpointed(marts.market_summary(eligible, bounds, **further))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.publish("mart.competitor_segment", market.drop(*marts.COHORT_FIGURES)),
+        lambda: publish_comparison(warehouse, market, content, raw, bounds, **further),
+    )
 
 
 def publish_comparison(
-    warehouse: Warehouse, market: DataFrame, content: DataFrame, raw: RawLayer, bounds: Bounds = Bounds()
+    warehouse: Warehouse,
+    market: DataFrame,
+    content: DataFrame,
+    raw: RawLayer,
+    bounds: Bounds = Bounds(),
+    **further: str,
 ) -> DataFrame:
     """Replace the comparison mart, and warn of the subjects that it has to leave out."""
     daily_raw = raw[SELF_DAILY.name]
 
     def publish() -> DataFrame:
-        comparison = marts.strategy_comparison(market, content, marts.latest_subscribers(daily_raw), bounds)
+        comparison = marts.strategy_comparison(market, content, marts.latest_subscribers(daily_raw), bounds, **further)
         return warehouse.publish("mart.strategy_comparison", comparison)
 
     def warn() -> None:
@@ -180,9 +225,14 @@ def publish_comparison(
     return run_together(warehouse.spark, publish, warn)[0]
 
 
+def all_tables(warehouse: Warehouse, raw: RawLayer) -> dict[str, DataFrame]:
+    """A raw layer and the six stored tables above it, by name."""
+    return {f"raw.{name}": rows for name, rows in raw.items()} | {name: warehouse.read(name) for name in KEYS}
+
+
 def publish_checks(warehouse: Warehouse, raw: RawLayer) -> None:
     """Write the quality report, the repeated competitor keys and the readable comparison. No table is changed."""
-    tables = {f"raw.{name}": rows for name, rows in raw.items()} | {name: warehouse.read(name) for name in KEYS}
+    tables = all_tables(warehouse, raw)
     warehouse.publish_all(
         {
             "report.quality": quality.quality_report(tables),

@@ -59,6 +59,26 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def column_profile(name: str, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A table's lines of the data dictionary, with exact counts from one scan and one shuffle of distinct values."""
+    values = ", ".join(f"CAST({column} AS STRING)" for column in table.columns)
+    cells = table.selectExpr(f"posexplode(array({values})) AS (place, value)")
+    counts = aggregate(
+        aggregate(cells, ["place", "value"], copies="count(*)"),
+        ["place + 1 AS position"],
+        row_count="sum(copies)",
+        null_count="sum(if(value IS NULL, copies, 0))",
+        distinct_count="count(value)",
+    )
+    declared = ", ".join(
+        f"({literal(name)}, {literal(column)}, {position}, {literal(data_type)}, {column in key})"
+        for position, (column, data_type) in enumerate(table.dtypes, start=1)
+    )
+    columns = table.sparkSession.sql(f"VALUES {declared} AS t (table_name, column_name, position, data_type, is_key)")
+    figures = (f"coalesce({figure}, 0) AS {figure}" for figure in counts.columns[1:])
+    return columns.join(counts, "position", "left").selectExpr(*columns.columns, *figures)
+
+
 def duplicate_keys(raw: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that a raw table repeats. A `variant_count` above 1 means that the repeats disagree."""
     variants = aggregate(

@@ -15,11 +15,23 @@ from nichescope.plans.inputs import Inputs
 from nichescope.session import run_together
 
 
+def _standing_warehouse(data: Inputs, target: str | None) -> tuple[jobs.Warehouse, jobs.RawLayer]:
+    """A warehouse and its raw layer, which is the input tables unless it stores its own. Only an empty one is built."""
+    warehouse = jobs.Warehouse(data.spark, target)
+    stored = [name for name in jobs.TABLES if warehouse.table(name).exists()]
+    raw = {
+        name: warehouse.read(f"raw.{name}") if f"raw.{name}" in stored else rows
+        for name, rows in data.raw_layer().items()
+    }
+    if not stored:
+        jobs.rebuild(warehouse, raw, data.rules, stages=[stage for stage in jobs.STAGES if stage != "checks"])
+    return warehouse, raw
+
+
 def quality_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Check table sizes, daily nulls and repeated keys. A warehouse that doesn't exist yet is built first."""
-    data, warehouse = Inputs(spark, data_dir), jobs.Warehouse(spark, target)
-    built = all(warehouse.table(name).exists() for name in jobs.KEYS)
-    jobs.rebuild(warehouse, data.raw_layer(), data.rules, stages=["checks"] if built else jobs.STAGES)
+    """Check the stored tables' sizes, daily nulls and repeated keys. A target that holds none is built first."""
+    warehouse, raw = _standing_warehouse(Inputs(spark, data_dir), target)
+    jobs.publish_checks(warehouse, raw)
     return warehouse.read("report.quality")
 
 
@@ -73,9 +85,9 @@ def export_total_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(quality.export_total_gaps(data.raw(source), source, views) for source, views in exports)
 
 
-def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of the raw tables, without building anything on them."""
-    return quality.table_row_counts({f"raw.{name}": raw for name, raw in Inputs(spark, data_dir).raw_layer().items()})
+def table_row_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The sizes of all nine stored tables, without writing a report. A target that holds none is built first."""
+    return quality.table_row_counts(jobs.all_tables(*_standing_warehouse(Inputs(spark, data_dir), target)))
 
 
 def null_row_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,2 @@
--- uses: table_row_counts self_weekly strategy_comparison
+-- uses: table_row_counts
 SELECT * FROM table_row_counts
-UNION ALL SELECT 'clean.self_daily', count(*) FROM clean_self_daily
-UNION ALL SELECT 'clean.self_content', count(*) FROM clean_self_content
-UNION ALL SELECT 'clean.competitor', count(*) FROM clean_competitor
-UNION ALL SELECT 'mart.self_weekly', count(*) FROM self_weekly
-UNION ALL SELECT 'mart.competitor_segment', count(*) FROM competitor_segment
-UNION ALL SELECT 'mart.strategy_comparison', count(*) FROM strategy_comparison

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nichescope.jobs import deliveries
 from nichescope.jobs import warehouse as jobs
-from nichescope.operators import joins, marts
+from nichescope.operators import joins, marts, quality
 from nichescope.operators.cleaning import COMPETITOR, SELF_CONTENT, SELF_DAILY
 from nichescope.operators.frames import stack
 from nichescope.plans.inputs import Inputs
 from nichescope.session import scratch_folder
-from nichescope.sources.landing import restore_landing
+from nichescope.sources.landing import restore_files, restore_landing
+from nichescope.streaming.backfill import cut_deliveries
 
 
 def _landing_folder(data: Inputs) -> str:
@@ -34,6 +36,27 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str, target: str | None = N
     return sizes.selectExpr("table_name", "result AS row_count")
 
 
+def warehouse_incremental_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Add the archived CSV files to a standing warehouse in two deliveries, and return the stored comparison."""
+    data, warehouse = Inputs(spark, data_dir), jobs.Warehouse(spark, target)
+    if not all(warehouse.table(f"raw.{name}").exists() for name in data.raw_layer()):
+        deliveries.start_from_tables(warehouse, data.raw_layer())
+    archive = data.table("landed_files").selectExpr("*", "concat('totals (', file_id, ').csv') AS path")
+    for delivery in cut_deliveries(archive, "file_id", 2):
+        restore_files(delivery, folder := scratch_folder(spark))
+        deliveries.load_delivery(warehouse, folder, data.rules, manifest=delivery)
+    return warehouse.read("mart.strategy_comparison")
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the nine tables in the catalog's raw, clean and mart schemas, and write their data dictionary."""
+    data, warehouse = Inputs(spark, data_dir), jobs.Warehouse(spark, target)
+    jobs.rebuild(warehouse, jobs.publish_raw(warehouse, data.raw_layer()), data.rules)
+    warehouse.register()
+    profiles = (quality.column_profile(name, spark.table(name), jobs.KEYS.get(name, ())) for name in jobs.TABLES)
+    return warehouse.publish("report.dictionary", stack(profiles))
+
+
 def raw_csv_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the archived CSV files into the raw tables, and return every stored record with its fields."""
     warehouse = jobs.Warehouse(spark, target)

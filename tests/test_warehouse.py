@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import logging
+import shutil
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -13,12 +14,15 @@ import pytest
 from nichescope import cli
 from nichescope.config import KeywordRules
 from nichescope.jobs import warehouse as jobs
+from nichescope.jobs.deliveries import load_delivery
 from nichescope.operators.cleaning import SELF_DAILY
 from nichescope.operators.csv_records import LAYOUTS
 from nichescope.plans.collection import competitor_feed
+from nichescope.plans.quality import quality_report
 from nichescope.plans.subjects import genre_comparison
-from nichescope.plans.warehouse import warehouse_refresh
+from nichescope.plans.warehouse import warehouse_catalog, warehouse_incremental_load, warehouse_refresh
 from nichescope.schemas import CONTENT_FIELDS, DAILY_FIELDS, FEED_FIELDS
+from nichescope.sources.landing import MANIFEST
 from tests.odd_tables import csv_text, odd_tables
 from tests.support import (
     assert_matches_definition,
@@ -146,6 +150,67 @@ def test_checks_alone_change_no_table(warehouse):
         jobs.rebuild(warehouse, warehouse.raw_layer(), RULES, stages=["mart"])
 
 
+def test_the_quality_report_counts_the_stored_raw_layer_and_replaces_nothing(spark, warehouse, odd_folder, tmp_path):
+    before = {name: warehouse.table(name).folders() for name in jobs.TABLES}
+    report = quality_report(spark, odd_folder, warehouse.root)
+    assert rows_of(report.where("table_name = 'raw.competitor'"), "result") == [(12,)]
+    assert {name: warehouse.table(name).folders() for name in jobs.TABLES} == before
+
+    shutil.copytree(f"{warehouse.root}/clean", tmp_path / "clean")
+    with pytest.raises(FileNotFoundError, match="mart"):
+        quality_report(spark, odd_folder, str(tmp_path))
+
+
+def test_deliveries_under_one_name_update_a_refreshed_warehouse_and_its_catalog(spark, warehouse, tmp_path):
+    stored = jobs.Warehouse(spark, str(shutil.copytree(warehouse.root, tmp_path / "warehouse")))
+    stored.register()
+
+    def deliver(file_id: int, views: str) -> None:
+        (folder := tmp_path / f"delivery-{file_id}").mkdir(exist_ok=True)
+        days = [{"date_raw": "2024-12-28", "views": views}, {"date_raw": "2024-12-29", "views": "many"}]
+        (folder / "totals.csv").write_text(csv_text(DAILY_FIELDS, days))
+        load_delivery(stored, str(folder), RULES, manifest=frame(MANIFEST, [("totals.csv", file_id, "daily", 1)]))
+
+    deliver(5, "100")
+    with stopped_before_publishing("mart/self_weekly"):
+        deliver(6, "200")
+    deliver(6, "200")
+    deliver(7, "100")
+    assert rows_of(spark.sql("SELECT total_views FROM mart.self_weekly")) == [(220,), (30,)]
+    assert rows_of(spark.sql("SELECT count(*), max(views) FROM clean.self_daily")) == [(4, 200)]
+    assert spark.table("raw.self_daily").count() == 9
+    assert rows_of(stored.read("quarantine.self_daily"), "row_no.file_id") == [(1,), (5,), (6,)]
+
+
+def test_the_scheduled_load_equals_the_comparison_over_the_freshest_rows(spark, odd_folder, tmp_path):
+    tables = odd_tables()
+    copies = {row[0] for row in defined("csv_load_audit", odd_folder).filter("copy_of IS NOT NULL").fetchall()}
+    records = defined("raw_csv_load", odd_folder).order("file_id, record_no").fetchall()
+    for row_no, (file_id, _, kind, subject_id, fields) in enumerate(records, start=10_000):
+        if file_id not in copies and (subject_id is not None or kind == "competitor"):
+            row = dict(zip(LAYOUTS[kind][0], fields), row_no=row_no, subject_id=subject_id)
+            tables[jobs.SOURCE_OF_KIND[kind].raw_name].append(row)
+    # Numbered from the freshest down, the rows that a refresh keeps are the freshest ones.
+    tables["competitor_raw"].sort(key=lambda row: ((row["collected_at"] or "").replace("T", " "), row["row_no"]))
+    tables["self_content_raw"].sort(key=lambda row: row["row_no"])
+    for name in ("competitor_raw", "self_content_raw"):
+        tables[name] = [row | {"row_no": -number} for number, row in enumerate(tables[name])]
+    comparison = warehouse_incremental_load(spark, odd_folder)
+    assert_matches_definition(comparison, "strategy_comparison", write_tables(tmp_path, tables))
+
+
+def test_the_dictionary_describes_the_tables_that_sql_reads_by_name(spark, odd_folder):
+    dictionary, expected = warehouse_catalog(spark, odd_folder), []
+    assert_matches_definition(spark.table("mart.strategy_comparison"), "strategy_comparison", odd_folder)
+    for name in jobs.TABLES:
+        rows, key = spark.table(name).collect(), jobs.KEYS.get(name, ())
+        for position, (column, data_type) in enumerate(spark.table(name).dtypes, start=1):
+            values = [row[column] for row in rows]
+            counts = len(values), values.count(None), len(set(values) - {None})
+            expected.append((name, column, position, data_type, column in key, *counts))
+    assert_rows(dictionary, expected)
+
+
 def test_the_command_line_refreshes_and_then_rebuilds_with_other_bounds(spark, landing, tmp_path, caplog):
     (tmp_path / "rules.csv").write_text("list_name,keyword\nown_attribute,RED\nskill,ring\n")
     options = ["--rules", f"{tmp_path}/rules.csv", "--target", f"{tmp_path}/warehouse"]
@@ -191,8 +256,8 @@ def test_an_export_replaces_its_subject_only_if_it_is_faultless(spark, tmp_path)
         return rows_of(jobs.load_exports_strictly(stored, raw, SELF_DAILY), "subject_id", "accepted")
 
     load(*((subject_id, "2025-01-01", "1") for subject_id in range(1, 6)))
-    day = "2025-01-02"
-    verdicts = load((1, day, "2"), (2, day, "2"), (2, "2025-01-03", "x"), (3, day, "2"), (3, day, "2"), (4, "合計", "x"))
+    day, later = "2025-01-02", "2025-01-03"
+    verdicts = load((1, day, "2"), (2, day, "2"), (2, later, "x"), (3, day, "2"), (3, day, "2"), (4, "合計", "x"))
     assert verdicts == [(1, True), (2, False), (3, False), (4, True)]
     assert rows_of(stored.read("clean.self_daily"), "subject_id", "views") == [(1, 2), (2, 1), (3, 1), (5, 1)]
 
