@@ -67,15 +67,3 @@ def quota_usage(responses: DataFrame) -> DataFrame:
         spent_units="sum(units)",
         wasted_units="sum(if(broken, units, 0))",
     )
-
-
-def attempt_health(responses: DataFrame) -> DataFrame:
-    """A `verdict` on each attempt. One that is not broken reaches the feed even if parts of it never landed."""
-    last_page_has_next = "max_by(has_next_page, struct(page_no, response_id)) FILTER (WHERE endpoint = 'search')"
-    hit_count = "sum(if(endpoint = 'search', item_count, 0))"
-    looked_up = "bool_or(endpoint = 'video') AND bool_or(endpoint = 'channel')"
-    verdict = f"""CASE WHEN NOT bool_and(readable) THEN 'broken'
-                       WHEN {last_page_has_next} IS NOT FALSE THEN 'search_incomplete'
-                       WHEN {hit_count} > 0 AND NOT ({looked_up}) THEN 'lookups_missing'
-                       ELSE 'whole' END"""
-    return aggregate(responses, ATTEMPT, hit_count=hit_count, verdict=verdict)

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nichescope.config import Bounds, KeywordRules
 from nichescope.jobs import feed, merges, warehouse
-from nichescope.jobs.collection import Collection
+from nichescope.jobs.collection import Collection, plan_feeds, raw_feed
+from nichescope.jobs.deliveries import load_delivery
+from nichescope.operators.dedup import FEED_KEYS
 from nichescope.plans.catalog import all_queries
 from nichescope.schemas import COMPETITOR_RAW, DAILY_RAW, ENDPOINTS, INPUT_TABLES, PAGES
 from nichescope.session import build_session
+from nichescope.sources.feed import read_feed
+from nichescope.sources.landing import MANIFEST
 from nichescope.streaming import feed as feed_stream
 from nichescope.streaming import marts as mart_stream
 from nichescope.streaming import responses as response_stream
@@ -50,27 +54,40 @@ def _parser() -> argparse.ArgumentParser:
         if "rules" in paths:
             for bound, default in vars(Bounds()).items():
                 added.add_argument(f"--{bound.replace('_', '-')}", type=int, default=default)
+            added.add_argument("--wildcards", action="store_true", help="read %% and _ in keywords as wildcards")
         return added
 
     refresh = command("refresh", _refresh, "landing", "rules", "target")
-    refresh.add_argument("--feed", metavar="PATH", help="the target of the feed command, as the competitor input")
+    competitors = refresh.add_mutually_exclusive_group()
+    competitors.add_argument("--feed", metavar="PATH", help="the target of the feed command, as the competitor input")
+    competitors.add_argument("--collection", metavar="PATH", help="the target of the resume command, likewise")
+    for loading in (refresh, command("load", _load, "landing", "rules", "target")):
+        loading.add_argument("--manifest", metavar="PATH", help="path, file_id, kind and subject_id of each file")
+    command("register", _register, "target")
     command("sql", _sql, "target").add_argument("statement")
     rebuild = command("rebuild", _rebuild, "rules", "target")
     rebuild.add_argument("--stages", nargs="+", choices=warehouse.STAGES, default=warehouse.STAGES)
+    for building in (refresh, rebuild):
+        building.add_argument("--genre-columns", action="store_true", help="add same-genre figures to the marts")
     resume = command("resume", _resume, "landing", "plans", "periods", "target")
     resume.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day of the progress report")
+    resume.add_argument("--cycles", action="store_true", help="start a finished plan over, on top of its feed")
+    build_feed = command("feed", _feed, "landing", "plans", "target")
+    for collecting in (resume, build_feed):
+        collecting.add_argument("--key", choices=FEED_KEYS, default="video", help="what the feed has one row for")
     for planning in (resume, command("plan", _plan, "plans", "periods", "target")):
         planning.add_argument("--ledger", metavar="PATH", help="finished tasks that were recorded elsewhere")
-    for reading in (
-        resume,
-        command("feed", _feed, "landing", "plans", "target"),
+    streams = [
         command("stream-ingest", _stream_ingest, "landing", "target"),
         command("stream-dedup", _stream_dedup, "landing", "target"),
         command("stream-weekly", _stream_weekly, "landing", "target"),
         command("stream-market", _stream_market, "landing", "rules", "target"),
         command("stream-hits", _stream_hits, "landing", "plans", "target"),
         command("stream-monitor", _stream_monitor, "landing", "target"),
-    ):
+    ]
+    for stream in streams:
+        stream.add_argument("--batch-bytes", metavar="SIZE", help="take a backlog in batches of this size, such as 10g")
+    for reading in (resume, build_feed, *streams):
         reading.add_argument("--format", choices=("parquet", "json"), default="parquet", help="of the landed files")
 
     command("merge", _merge, "delivery", "target").add_argument("kind", choices=("competitor", "daily"))
@@ -84,14 +101,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """An input table, from CSV with a header or from Parquet."""
-    reader = spark.read.schema(INPUT_TABLES[name])
+    reader = spark.read.schema((INPUT_TABLES | {"manifest": MANIFEST})[name])
     if path.endswith(".csv"):
         return reader.csv(path, header=True, escape='"', multiLine=True, mode="FAILFAST")
     return reader.parquet(path)
 
 
 def _rules(spark: SparkSession, options: argparse.Namespace) -> KeywordRules:
-    return KeywordRules.from_table(_table(spark, options.rules, "keyword_rules"))
+    return KeywordRules.from_table(_table(spark, options.rules, "keyword_rules"), options.wildcards)
 
 
 def _bounds(options: argparse.Namespace) -> Bounds:
@@ -104,33 +121,59 @@ def _plans(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _collection(spark: SparkSession, options: argparse.Namespace) -> Collection:
     ledger = _table(spark, options.ledger, "task_ledger") if options.ledger else None
-    return Collection(options.target, _plans(spark, options), _table(spark, options.periods, "publish_periods"), ledger)
+    periods = _table(spark, options.periods, "publish_periods")
+    return Collection(options.target, _plans(spark, options), periods, ledger, getattr(options, "key", "video"))
+
+
+def _manifest(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    return _table(spark, options.manifest, "manifest") if options.manifest else None
 
 
 def _page_folders(options: argparse.Namespace) -> dict[str, str]:
     return {endpoint: f"{options.landing}/{endpoint}" for endpoint in ENDPOINTS}
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace, folder: str, schema: str) -> DataFrame:
+    return landing_stream(spark, folder, schema, options.format, options.batch_bytes)
+
+
 def _page_streams(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
-    return {name: landing_stream(spark, path, PAGES, options.format) for name, path in _page_folders(options).items()}
+    return {name: _stream(spark, options, path, PAGES) for name, path in _page_folders(options).items()}
 
 
 def _feed_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return landing_stream(spark, options.landing, COMPETITOR_RAW, options.format)
+    return _stream(spark, options, options.landing, COMPETITOR_RAW)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Replace the whole warehouse from a landing folder of CSV files."""
     stored = warehouse.Warehouse(spark, options.target)
-    collected = feed.feed_table(spark, options.feed) if options.feed else None
-    warehouse.refresh(stored, options.landing, _rules(spark, options), _bounds(options), collected)
+    collected = read_feed(feed.feed_table(spark, options.feed)) if options.feed else None
+    if options.collection:
+        collected = raw_feed(plan_feeds(spark, options.collection))
+    rules, manifest = _rules(spark, options), _manifest(spark, options)
+    warehouse.refresh(stored, options.landing, rules, _bounds(options), collected, manifest, options.genre_columns)
     return stored.read("report.quality")
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add a folder of newly landed CSV files to the warehouse, letting fresher figures replace older ones."""
+    stored = warehouse.Warehouse(spark, options.target)
+    load_delivery(stored, options.landing, _rules(spark, options), _bounds(options), _manifest(spark, options))
+    return stored.read("report.quality")
+
+
+def _register(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Name the warehouse's tables in the catalog's raw, clean and mart schemas, and keep those names current."""
+    warehouse.Warehouse(spark, options.target).register()
+    return spark.sql("SHOW VIEWS IN mart")
+
+
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild the warehouse, or some stages of it, from its stored raw layer."""
     stored = warehouse.Warehouse(spark, options.target)
-    warehouse.rebuild(stored, stored.raw_layer(), _rules(spark, options), _bounds(options), options.stages)
+    rules = _rules(spark, options)
+    warehouse.rebuild(stored, stored.raw_layer(), rules, _bounds(options), options.stages, options.genre_columns)
     return stored.read(warehouse.RESULT_OF_STAGE[max(options.stages, key=warehouse.STAGES.index)])
 
 
@@ -148,13 +191,15 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _resume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Save and record newly landed tasks, and show each plan's progress."""
     collection = _collection(spark, options)
-    collection.resume(feed.read_pages(spark, _page_folders(options), options.format), options.as_of)
+    run = collection.collect_cycles if options.cycles else collection.resume
+    run(feed.read_pages(spark, _page_folders(options), options.format), options.as_of)
     return collection.progress.read()
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build the competitor feed from the responses under search/, video/ and channel/ of a landing folder."""
-    return feed.build_feed(spark, _page_folders(options), _plans(spark, options), options.target, options.format).kept
+    plans = _plans(spark, options)
+    return feed.build_feed(spark, _page_folders(options), plans, options.target, options.format, options.key).kept
 
 
 def _stream_ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -169,7 +214,7 @@ def _stream_dedup(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 def _stream_weekly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Update the weekly mart with newly landed daily rows."""
-    daily = landing_stream(spark, options.landing, DAILY_RAW, options.format)
+    daily = _stream(spark, options, options.landing, DAILY_RAW)
     return mart_stream.update_weekly_mart(daily, options.target)
 
 
@@ -192,8 +237,8 @@ def _stream_monitor(spark: SparkSession, options: argparse.Namespace) -> DataFra
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge a delivery of raw rows into the table in which fresher figures replace older ones."""
     if options.kind == "daily":
-        return merges.merge_days(_table(spark, options.delivery, "self_daily_raw"), options.delivery, options.target)
-    return merges.merge_competitors(_table(spark, options.delivery, "competitor_raw"), options.delivery, options.target)
+        return merges.merge_days(_table(spark, options.delivery, "self_daily_raw"), options.target)
+    return merges.merge_competitors(_table(spark, options.delivery, "competitor_raw"), options.target)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

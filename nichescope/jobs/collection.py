@@ -1,6 +1,7 @@
-"""A collection that takes many days: handing out work, and resuming where the last run stopped.
+"""A collection that takes many days: handing out work, resuming where the last run stopped, and starting over.
 
 Fetching is left to an outside tool. It takes its work from `work_list` and lands the responses that `resume` reads.
+One pass over all of a plan's tasks is a *cycle*. A finished plan stays finished until `close_cycles` opens its next.
 """
 
 from __future__ import annotations
@@ -8,42 +9,63 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from nichescope.config import Bounds, KeywordRules
+from nichescope.jobs.merges import ANY_COPY
+from nichescope.jobs.warehouse import RawLayer, Warehouse, publish_raw, rebuild
 from nichescope.operators import responses as api
 from nichescope.operators import tasks
-from nichescope.operators.dedup import first_per_key
+from nichescope.operators.dedup import FEED_KEYS, first_per_key
 from nichescope.operators.frames import aggregate, stack
 from nichescope.operators.joins import lookup_join
 from nichescope.operators.responses import ATTEMPT, HIT, HIT_ORDER, TASK
-from nichescope.schemas import INPUT_TABLES
-from nichescope.session import checkpointed, run_together, staged
+from nichescope.schemas import FEED_FIELDS, INPUT_TABLES
+from nichescope.session import run_together, staged
 from nichescope.sources.feed import csv_table
-from nichescope.sources.tables import StoredTable, hash_buckets
+from nichescope.sources.tables import StoredTable
+
+CYCLE = ("plan_id", "cycle_no")
+_TASK_IN_CYCLE = (*TASK, "cycle_no")
+_LEDGER = f"{INPUT_TABLES['task_ledger']}, cycle_no INT, run_at TIMESTAMP_NTZ, rows_appended BIGINT"
+_CYCLES = """plan_id BIGINT, cycle_no INT, started_at TIMESTAMP_NTZ, finished_at TIMESTAMP_NTZ, tasks_done BIGINT,
+    rows_appended BIGINT, feed_rows BIGINT"""
 
 
 class Collection:
     """The stored state of a collection: each plan's `feeds` of hits, the `ledger` of finished tasks, and reports.
 
-    `recorded_elsewhere` is a ledger that was kept outside, such as by the fetcher. Its tasks count as finished too.
+    `recorded_elsewhere` is a ledger that was kept outside, such as by the fetcher. Its tasks count as finished in the
+    first cycle. A finished plan's feed keeps one row per `feed_key`, which is one of `FEED_KEYS`.
     """
 
     def __init__(
-        self, root: str, plans: DataFrame, periods: DataFrame, recorded_elsewhere: DataFrame | None = None
+        self,
+        root: str,
+        plans: DataFrame,
+        periods: DataFrame,
+        recorded_elsewhere: DataFrame | None = None,
+        feed_key: str = "video",
     ) -> None:
         self.spark = spark = plans.sparkSession
         self.plans = plans
         self._recorded_elsewhere = recorded_elsewhere
+        self._feed_key = FEED_KEYS[feed_key]
         self.tasks = tasks.search_task_grid(plans, periods)
-        self.feeds = StoredTable(spark, f"{root}/plan_feeds", HIT, hash_buckets(spark, "plan_id"))
+        self.feeds = plan_feeds(spark, root)
         self.ledger = StoredTable(spark, f"{root}/ledger")
         self.progress = StoredTable(spark, f"{root}/progress")
+        self.deduplications = StoredTable(spark, f"{root}/deduplications", CYCLE)
+        self.closed_cycles = StoredTable(spark, f"{root}/closed_cycles")
+        self.quarantine = StoredTable(spark, f"{root}/unreadable_responses", api.RESPONSE)
         self.work_list = csv_table(spark, f"{root}/work_list")
 
     def finished_tasks(self) -> DataFrame:
-        """The entries of the stored ledger and of the outside one."""
-        stored = self.ledger.read(if_absent=INPUT_TABLES["task_ledger"])
-        return stored if self._recorded_elsewhere is None else stack([stored, self._recorded_elsewhere])
+        """The entries of the stored ledger and of the outside one that belong to their plan's current cycle."""
+        entries = self.ledger.read(if_absent=_LEDGER)
+        if self._recorded_elsewhere is not None:
+            entries = stack([entries, self._recorded_elsewhere.selectExpr("*", "1 AS cycle_no")])
+        return entries.join(self.closed_cycles.read(if_absent=_CYCLES), list(CYCLE), "left_anti")
 
     def publish_work_list(self) -> DataFrame:
         """Write the tasks that are still to be fetched as CSV, in running order."""
@@ -51,44 +73,124 @@ class Collection:
         return self.work_list.replace(pending.sortWithinPartitions("plan_id", "queue_no"))
 
     def resume(self, pages: Mapping[str, DataFrame], as_of: date) -> DataFrame:
-        """Save the hits of newly landed tasks, then record those tasks, and return what became of every task.
+        """Save the hits of tasks whose attempt has landed whole, then record them, and say what became of every task.
 
-        A task's hits take the place of any it already has in the feed. A run that stops between the two writes is
-        therefore simply repeated, and nothing is lost or doubled. The pages of finished tasks are not even parsed.
+        A task's hits take the place of any it already has in the feed for this cycle. A run that stops between two
+        writes is therefore simply repeated, and nothing is lost or doubled. Pages of finished tasks are not parsed.
         """
-        ledger = self.finished_tasks()
-        unfinished = {name: landed.join(ledger, list(TASK), "left_anti") for name, landed in pages.items()}
-        responses = staged(api.distinct_responses(api.parse_responses(unfinished)))
-        statuses = checkpointed(tasks.task_statuses(self.tasks, ledger, api.sound_attempts(responses)))
-        collected = statuses.where("status = 'collected'").selectExpr(*ATTEMPT)
-        entries = stack([ledger, collected.selectExpr(*TASK, "localtimestamp() AS saved_at")])
-        hits, progress = run_together(
+        grid = staged(tasks.mark_done(self.tasks.select(*TASK), self.finished_tasks()).join(self._cycles(), "plan_id"))
+        pending = grid.where("NOT done").select(*TASK, "since")
+        wanted = {
+            name: landed.join(pending, list(TASK)).where("since IS NULL OR run_at > since")
+            for name, landed in pages.items()
+        }
+        responses = staged(api.distinct_responses(api.parse_responses(wanted)))
+        statuses, _ = run_together(
             self.spark,
-            lambda: checkpointed(api.enriched_hits(responses, self.plans, collected)),
-            lambda: checkpointed(tasks.collection_progress(self.plans, self.tasks, entries, as_of)),
+            lambda: staged(tasks.task_statuses(grid, api.attempt_health(responses).where("verdict = 'whole'"))),
+            lambda: self.quarantine.merge(api.unreadable_responses(responses), ANY_COPY),
+        )
+
+        collected = statuses.where("status = 'collected'")
+        groups = collected.select(*_TASK_IN_CYCLE)
+        hits = staged(lookup_join(api.enriched_hits(responses, self.plans, collected.select(*ATTEMPT)), groups, TASK))
+        self.feeds.replace_groups(groups, hits)
+        outcome = statuses.join(aggregate(hits, TASK, appended="count(*)"), list(TASK), "left").selectExpr(
+            *_TASK_IN_CYCLE, "status", "run_at", "coalesce(appended, 0) AS rows_appended"
         )
+        entries = outcome.where("status = 'collected'").drop("status")
+        self.ledger.append(entries.selectExpr("*", "localtimestamp() AS saved_at"))
 
-        self._save_hits(hits, collected, progress)
-        self.ledger.replace(aggregate(entries, TASK, saved_at="min(saved_at)"))
+        progress = staged(self._progress(as_of))
+        self._deduplicate(self._newly_complete(progress))
         self.progress.replace(progress)
+        return outcome.drop("cycle_no")
+
+    def close_cycles(self, as_of: date) -> bool:
+        """Clear the ledger of every finished plan, so that all its tasks are pending again. Returns whether any was.
 
-        appended = aggregate(hits, TASK, appended="count(*)")
-        return statuses.join(appended, list(TASK), "left").selectExpr(
-            *statuses.columns, "coalesce(appended, 0) AS rows_appended"
+        The progress report calls a plan complete only once its deduplicated feed has been saved.
+        """
+        complete = self.progress.read().where("complete")
+        closing = staged(self._open_cycles().join(complete, list(CYCLE), "left_semi"))
+        if closing.isEmpty():
+            return False
+        self.closed_cycles.append(closing)
+        self.ledger.replace_groups(closing.select(*CYCLE), self.ledger.read().limit(0))
+        self.progress.replace(self._progress(as_of))
+        return True
+
+    def collect_cycles(self, pages: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+        """Resume, and go on into the next cycles for as long as the landed runs finish any. Returns `cycles`."""
+        self.resume(pages, as_of)
+        while self.close_cycles(as_of):
+            self.resume(pages, as_of)
+        return self.cycles()
+
+    def cycles(self) -> DataFrame:
+        """Each cycle that has finished a task: its first and finishing run, its tasks and hits, and the feed's size."""
+        return stack([self.closed_cycles.read(if_absent=_CYCLES), self._open_cycles().drop("finished_at")])
+
+    def _cycles(self) -> DataFrame:
+        """Each plan's current `cycle_no`, and the run `since` which it has been open."""
+        closed = self.closed_cycles.read(if_absent=_CYCLES)
+        latest = aggregate(closed, ["plan_id"], closed="max(cycle_no)", since="max(finished_at)")
+        plans = self.plans.join(latest, "plan_id", "left")
+        return plans.selectExpr("plan_id", "coalesce(closed, 0) + 1 AS cycle_no", "since")
+
+    def _open_cycles(self) -> DataFrame:
+        cycles = aggregate(
+            self.finished_tasks(),
+            CYCLE,
+            started_at="min(coalesce(run_at, saved_at))",
+            finished_at="max(coalesce(run_at, saved_at))",
+            tasks_done="count(DISTINCT task_key)",
+            rows_appended="coalesce(sum(rows_appended), 0)",
         )
+        sizes = aggregate(self.feeds.read(if_absent="plan_id BIGINT"), ["plan_id"], size="count(*)")
+        return cycles.join(sizes, "plan_id", "left").selectExpr(*cycles.columns, "coalesce(size, 0) AS feed_rows")
+
+    def _progress(self, as_of: date) -> DataFrame:
+        progress = tasks.collection_progress(self.plans, self.tasks, self.finished_tasks(), as_of)
+        return progress.join(self._cycles().drop("since"), "plan_id")
 
-    def _save_hits(self, hits: DataFrame, collected: DataFrame, progress: DataFrame) -> None:
-        """Rewrite the feeds of the plans that moved. A plan with no open task keeps one row per video."""
-        complete = progress.where("complete").select("plan_id")
-        newly_complete = complete
+    def _newly_complete(self, progress: DataFrame) -> DataFrame:
+        complete = progress.where("complete AND total_tasks > 0")
         if self.progress.exists():
-            newly_complete = complete.join(self.progress.read().where("complete"), "plan_id", "left_anti")
-        moved = collected.select("plan_id").union(newly_complete).distinct()
-
-        rows = hits
-        if self.feeds.exists():
-            earlier = lookup_join(self.feeds.read_groups(moved), collected.drop("run_at"), TASK, "left_anti")
-            rows = stack([hits, earlier])
-        growing = lookup_join(rows, complete, ["plan_id"], "left_anti")
-        finished = lookup_join(rows, complete, ["plan_id"], "left_semi")
-        self.feeds.replace_groups(moved, stack([growing, first_per_key(finished, ["plan_id", "video_id"], HIT_ORDER)]))
+            complete = complete.join(self.progress.read().where("complete"), [*CYCLE, "total_tasks"], "left_anti")
+        return complete.select(*CYCLE)
+
+    def _deduplicate(self, cycles: DataFrame) -> None:
+        """Leave the feeds of some plans with their first row per key, and report their sizes before and after."""
+        if cycles.isEmpty():
+            return
+        rows = lookup_join(self.feeds.read(), cycles.select("plan_id"), ["plan_id"], "left_semi")
+        kept = staged(first_per_key(rows, ["plan_id", *self._feed_key], f"cycle_no, {HIT_ORDER}"))
+        groups = staged(aggregate(rows, _TASK_IN_CYCLE, before="count(*)"))
+        sizes = aggregate(
+            stack([groups.select("plan_id", "before"), kept.selectExpr("plan_id", "true AS kept")]),
+            ["plan_id"],
+            rows_before="sum(before)",
+            rows_after="count(kept)",
+        )
+        self.deduplications.merge(cycles.join(sizes, "plan_id"), "max(struct(*))")
+        self.feeds.replace_groups(groups.drop("before"), kept)
+
+
+def plan_feeds(spark: SparkSession, root: str) -> StoredTable:
+    """The feeds of the collection under a folder."""
+    return StoredTable(spark, f"{root}/plan_feeds", HIT)
+
+
+def raw_feed(feeds: StoredTable) -> DataFrame:
+    """All plans' feeds, finished or not, as the warehouse's raw competitor table."""
+    fields = (f"nullif(CAST({name} AS STRING), '') AS {name}" for name in FEED_FIELDS)
+    return feeds.read().selectExpr(f"struct({HIT_ORDER}) AS row_no", *fields)
+
+
+def load_warehouse(
+    collection: Collection, warehouse: Warehouse, exports: RawLayer, rules: KeywordRules, bounds: Bounds = Bounds()
+) -> None:
+    """Replace all nine tables from a collection's stored feeds and the subjects' raw exports, with genre columns."""
+    raw = publish_raw(warehouse, {**exports, "competitor": raw_feed(collection.feeds)})
+    rebuild(warehouse, raw, rules, bounds, genre_columns=True)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from nichescope.functions.dates import iso_seconds, publish_date_prefix
 from nichescope.functions.forms import INTEGER
+from nichescope.functions.sql import all_of
 from nichescope.functions.text import contains_any_element, keyword_list
 from nichescope.operators.dedup import first_per_key
 from nichescope.operators.frames import aggregate, stack
@@ -24,6 +25,9 @@ RESPONSE = ("endpoint", "response_id")
 HIT = ("response_id", "item_no")
 HIT_ORDER = ", ".join(HIT)
 
+# The ids that one lookup request may ask for.
+_IDS_PER_LOOKUP = 50
+
 # The members that are read from the items of each endpoint. Any others are ignored.
 _ITEMS = {
     "search": "id STRUCT<videoId STRING>, "
@@ -43,15 +47,18 @@ def parse_pages(pages: DataFrame, endpoint: str) -> DataFrame:
     A response is `readable` if it is one JSON object whose `items` is an array. Quota errors, cut-off text and
     error pages are not, and only they keep their `response`.
     """
-    shape = f"pages ARRAY<STRUCT<items ARRAY<STRUCT<{_ITEMS[endpoint]}>>, nextPageToken STRING>>, closed BOOLEAN"
-    # Spark stops reading at the end of the first JSON value. Inside a wrapper, anything after it is an error.
-    wrapped = """concat('{"pages":[', response, '],"closed":true}')"""
+    shape = f"pages ARRAY<STRUCT<items ARRAY<STRUCT<{_ITEMS[endpoint]}>>, nextPageToken STRING, _seal BIGINT>>"
+    # Spark stops reading at the end of the first JSON value. Inside a wrapper, anything after it is an error. The
+    # response stands between two seals that hold its hash, so that no text can close the wrapper and forge the rest.
+    wrapped = """concat('{"pages":[{"_seal":', seal, '},', response, ',{"_seal":', seal, '}]}')"""
+    sealed = "size(parsed.pages) = 3 AND get(parsed.pages, 0)._seal = seal AND get(parsed.pages, 2)._seal = seal"
     # The typed parser is the faster one, but it also rejects valid JSON with a member of an unexpected type.
     lenient = f"try_variant_get(try_parse_json(typed.corrupt), '$', 'STRUCT<{shape}>')"
     return (
-        pages.selectExpr("*", f"from_json({wrapped}, '{shape}, corrupt STRING', {_STRICT_JSON}) AS typed")
-        .selectExpr("*", f"if(typed.corrupt IS NULL, struct(typed.pages, typed.closed), {lenient}) AS parsed")
-        .selectExpr("*", "if(parsed.closed AND size(parsed.pages) = 1, get(parsed.pages, 0).items, NULL) AS items")
+        pages.selectExpr("*", "xxhash64(response) AS seal")
+        .selectExpr("*", f"from_json({wrapped}, '{shape}, corrupt STRING', {_STRICT_JSON}) AS typed")
+        .selectExpr("*", f"if(typed.corrupt IS NULL, struct(typed.pages), {lenient}) AS parsed")
+        .selectExpr("*", f"if({sealed}, get(parsed.pages, 1).items, NULL) AS items")
         .selectExpr(
             f"'{endpoint}' AS endpoint",
             "response_id",
@@ -60,7 +67,7 @@ def parse_pages(pages: DataFrame, endpoint: str) -> DataFrame:
             "page_no",
             "fetched_at",
             "items IS NOT NULL AS readable",
-            "get(parsed.pages, 0).nextPageToken IS NOT NULL AS has_next_page",
+            "(get(parsed.pages, 1).nextPageToken <> '') IS TRUE AS has_next_page",
             "coalesce(array_size(items), 0) AS item_count",
             "if(items IS NULL, response, NULL) AS response",
             f"items AS {endpoint}_items",
@@ -149,6 +156,38 @@ def sound_attempts(responses: DataFrame) -> DataFrame:
     return attempts.where("sound").drop("sound")
 
 
+def attempt_health(responses: DataFrame) -> DataFrame:
+    """Each attempt's `hit_count`, and a `verdict`: `broken`, `search_incomplete`, `lookups_missing` or `whole`.
+
+    A whole attempt's search pages run from 1, without gaps, to one that has no successor. It has every lookup page
+    that it takes to ask for all of their videos, repeats included, and for each of their channels.
+    """
+    channels = "posexplode_outer(array_distinct(search_items.snippet.channelId)) AS (position, channel_id)"
+    videos = "array_size(array_compact(search_items.id.videoId)) AS video_count"
+    of_search = "FILTER (WHERE endpoint = 'search' AND coalesce(position, 0) = 0)"
+    attempts = aggregate(
+        responses.selectExpr("*", videos).selectExpr("*", channels),
+        ATTEMPT,
+        readable="bool_and(readable)",
+        hit_count=f"coalesce(sum(item_count) {of_search}, 0)",
+        video_ids=f"coalesce(sum(video_count) {of_search}, 0)",
+        channel_ids="count(DISTINCT channel_id)",
+        last_page=f"max(if(has_next_page, NULL, page_no)) {of_search}",
+        **{f"{name}_pages": f"collect_set(page_no) FILTER (WHERE endpoint = '{name}')" for name in _ITEMS},
+    )
+
+    def has_pages(endpoint: str, count: str) -> str:
+        return f"size(filter({endpoint}_pages, page -> page BETWEEN 1 AND {count})) = {count}"
+
+    searched = f"size(search_pages) = last_page AND {has_pages('search', 'last_page')}"
+    looked_up = all_of(has_pages(name, f"ceil({name}_ids / {_IDS_PER_LOOKUP})") for name in ("video", "channel"))
+    verdict = f"""CASE WHEN NOT readable THEN 'broken'
+                       WHEN ({searched}) IS NOT TRUE THEN 'search_incomplete'
+                       WHEN NOT {looked_up} THEN 'lookups_missing'
+                       ELSE 'whole' END"""
+    return attempts.selectExpr(*ATTEMPT, "hit_count", f"{verdict} AS verdict")
+
+
 def on_topic_hits(responses: DataFrame, attempts: DataFrame, plans: DataFrame) -> DataFrame:
     """The hits of the given attempts whose title spells out their plan's topic, case-sensitively.
 
@@ -176,13 +215,17 @@ def enrich_channel_size(hits: DataFrame, channels: DataFrame, unanswered: int |
     return lookup_join(hits, answers, [*ATTEMPT, "channel_id"]).selectExpr(*hits.columns, count)
 
 
-def enriched_hits(responses: DataFrame, plans: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
-    """The on-topic hits of `attempts`, by default of all sound ones, with their task and the feed's columns."""
-    attempts = sound_attempts(responses) if attempts is None else attempts
+def enrich(hits: DataFrame, responses: DataFrame) -> DataFrame:
+    """Hits with their task and all columns of the feed."""
     return (
-        on_topic_hits(responses, attempts, plans)
-        .transform(enrich_video_stats, video_stats(responses))
+        hits.transform(enrich_video_stats, video_stats(responses))
         .transform(enrich_channel_size, channel_stats(responses))
         .selectExpr("*", f"{iso_seconds('run_at')} AS collected_at")
         .selectExpr(*ATTEMPT, *HIT, *FEED_FIELDS)
     )
+
+
+def enriched_hits(responses: DataFrame, plans: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
+    """The on-topic hits of `attempts`, by default of all sound ones, enriched."""
+    attempts = sound_attempts(responses) if attempts is None else attempts
+    return enrich(on_topic_hits(responses, attempts, plans), responses)

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from nichescope.config import MAINSTREAM, OWN_STRATEGY, read_settings
+from nichescope.config import MAINSTREAM, OWN_STRATEGY
 from nichescope.functions.sql import literal
 from nichescope.functions.text import keyword_list, task_key
 from nichescope.operators.frames import aggregate
@@ -33,7 +33,7 @@ def search_task_grid(plans: DataFrame, periods: DataFrame) -> DataFrame:
 
     A search that the lists spell twice keeps its first place. Numbers come from list positions, with no shuffle.
     """
-    ordered = sorted(read_settings(periods), key=lambda period: (period.first_day, period.period_name))
+    ordered = sorted(periods.collect(), key=lambda period: (period.first_day, period.period_name))
     searches = (
         plans.where("topic IS NOT NULL")
         .selectExpr("*", f"{keyword_list('skill_keywords')} AS skills")
@@ -78,15 +78,15 @@ def pending_tasks(tasks: DataFrame, ledger: DataFrame) -> DataFrame:
     return pending.selectExpr(*TASK, queue_no, "search_query", "first_day", "last_day")
 
 
-def task_statuses(tasks: DataFrame, ledger: DataFrame, attempts: DataFrame) -> DataFrame:
-    """What a resumed run does with each task, given the sound attempts that have landed.
+def task_statuses(tasks: DataFrame, attempts: DataFrame) -> DataFrame:
+    """What a resumed run does with each task that `mark_done` has marked, given the whole attempts that have landed.
 
     A task is `skipped` if it is done, `collected` from its earliest attempt, named by `run_at`, or else `open`.
     """
     earliest = aggregate(attempts, TASK, run_at="min(run_at)")
     status = "CASE WHEN done THEN 'skipped' WHEN run_at IS NULL THEN 'open' ELSE 'collected' END AS status"
-    known = mark_done(tasks, ledger).join(earliest, list(TASK), "left")
-    return known.selectExpr(*TASK, status, "if(done, NULL, run_at) AS run_at")
+    known = tasks.join(earliest, list(TASK), "left")
+    return known.selectExpr(*tasks.columns, status, "if(done, NULL, run_at) AS run_at")
 
 
 def collection_progress(plans: DataFrame, tasks: DataFrame, ledger: DataFrame, as_of: date) -> DataFrame:

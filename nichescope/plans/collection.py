@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nichescope.analysis import searches, task_clusters, task_cover
 from nichescope.jobs import feed
-from nichescope.jobs.collection import Collection
+from nichescope.jobs.collection import Collection, load_warehouse
+from nichescope.jobs.warehouse import Warehouse
 from nichescope.operators import responses as api
 from nichescope.operators import tasks
+from nichescope.operators.cleaning import SELF_CONTENT, SELF_DAILY
 from nichescope.plans.inputs import Inputs
 from nichescope.schemas import ENDPOINTS, FEED_FIELDS
 from nichescope.session import checkpointed, scratch_folder
@@ -52,6 +54,32 @@ def collection_resume(
     return _collection(data, target or scratch_folder(spark)).resume(data.pages(), as_of)
 
 
+def collection_cycles(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = PROGRESS_AS_OF
+) -> DataFrame:
+    """Collect every plan again and again, for as many cycles as its landed runs hold, and sum up each cycle."""
+    data = Inputs(spark, data_dir)
+    plans, periods = data.table("collection_plans"), data.table("publish_periods")
+    return Collection(target or scratch_folder(spark), plans, periods).collect_cycles(data.pages(), as_of)
+
+
+def collection_to_warehouse(
+    spark: SparkSession, data_dir: str, target: str | None = None, feed_key: str = "video-and-segment"
+) -> DataFrame:
+    """Resume a collection halfway and at the end, and take its feed through the warehouse to the comparison."""
+    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
+    plans, periods, pages = data.table("collection_plans"), data.table("publish_periods"), data.pages()
+    collection = Collection(f"{warehouse.root}/collection", plans, periods, feed_key=feed_key)
+    halfway = pages["search"].selectExpr("string(percentile_approx(run_at, 0.5))").first()[0]
+    if halfway:
+        early = f"run_at <= TIMESTAMP_NTZ '{halfway}'"
+        collection.resume({name: landed.where(early) for name, landed in pages.items()}, PROGRESS_AS_OF)
+    collection.resume(pages, PROGRESS_AS_OF)
+    exports = {source.name: data.raw(source) for source in (SELF_DAILY, SELF_CONTENT)}
+    load_warehouse(collection, warehouse, exports, data.rules)
+    return warehouse.read("mart.strategy_comparison")
+
+
 def search_results_flatten(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One row per search hit. Unreadable responses are quarantined."""
     return api.search_hits(_load_endpoint(spark, data_dir, "search", target))
@@ -82,9 +110,9 @@ def competitor_feed(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def feed_csv_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Append the enriched hits of an input folder to the CSV feed, once, and return them."""
+    """Append those enriched hits of an input folder that the CSV feed hasn't had yet, and return all of them."""
     hits = checkpointed(Inputs(spark, data_dir).enriched_hits().drop(*api.ATTEMPT))
-    feed.append_to_feed(feed.feed_table(spark, target or scratch_folder(spark)), hits, run_name=str(data_dir))
+    feed.append_to_feed(feed.feed_table(spark, target or scratch_folder(spark)), hits)
     return hits
 
 
@@ -92,13 +120,13 @@ def feed_compaction(spark: SparkSession, data_dir: str, target: str | None = Non
     """Replace the CSV feed with the first sighting of each video in the raw feed, and return those rows."""
     rows = Inputs(spark, data_dir).table("competitor_raw").selectExpr("row_no", *FEED_FIELDS)
     stored = feed.feed_table(spark, target or scratch_folder(spark))
-    return feed.replace_with_first_sightings(stored, rows, ["row_no"]).kept
+    return feed.replace_with_first_sightings(stored, rows).kept
 
 
 def exported_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Append the raw feed of an input folder to the CSV feed, once, and return the whole feed as read back."""
+    """Append the new rows of the raw feed to the CSV feed, and return the whole feed as read back."""
     stored = feed.feed_table(spark, target or scratch_folder(spark))
-    feed.append_to_feed(stored, Inputs(spark, data_dir).table("competitor_raw"), str(data_dir), arrival=["row_no"])
+    feed.append_to_feed(stored, Inputs(spark, data_dir).table("competitor_raw"), arrival=["row_no"])
     return stored.read()
 
 
@@ -119,7 +147,7 @@ def task_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attempt_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attempts broke off, and which only look sound because some of their responses never landed."""
-    return searches.attempt_health(Inputs(spark, data_dir).responses_of(*ENDPOINTS))
+    return api.attempt_health(Inputs(spark, data_dir).responses_of(*ENDPOINTS))
 
 
 def quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
--- uses: pending_tasks on_topic_hits
+-- uses: pending_tasks on_topic_hits attempt_health
 WITH chosen AS (
     SELECT plan_id, task_key, min(run_at) AS run_at
-    FROM landed_responses
-    ANTI JOIN (FROM landed_responses WHERE items IS NULL) USING (plan_id, task_key, run_at)
+    FROM attempt_health
     SEMI JOIN pending_tasks USING (plan_id, task_key)
-    WHERE endpoint = 'search'
+    WHERE verdict = 'whole'
     GROUP BY ALL
 )
 SELECT plan_id, task_key,

@@ -155,6 +155,7 @@ def _pages(dice: _Dice, plans: list[dict]) -> dict[str, list[dict]]:
     odd_responses = [
         *(None, "", "<html>", '{"error":403}', '{"items":{}}', '{"items":null}', '{"items":[{"id":', "{'items':[]}"),
         *('[{"items":[]}]', '{"items":[]} x', '{"items":[]},{"items":[]}', '{"items":[]}]}'),
+        *('{"items":[]}],"x":[1', '{"items":[]}],"pages":[{},{"items":[]}'),
         *(' {"items":[]} ', '{"items":[1,null],"other":[{}]}'),
     ]
     pages = {endpoint: [] for endpoint in items}

@@ -8,14 +8,15 @@ from datetime import date, datetime
 import pytest
 
 from nichescope import cli
-from nichescope.analysis.searches import attempt_health
 from nichescope.jobs.collection import Collection
 from nichescope.jobs.feed import feed_table
+from nichescope.jobs.warehouse import Warehouse
 from nichescope.operators import responses as api
+from nichescope.plans.collection import collection_to_warehouse
 from nichescope.schemas import ENDPOINTS
 from nichescope.sources.feed import csv_table
 from nichescope.sources.tables import StoredTable
-from tests.support import frame, rows_of, stopped_before_publishing
+from tests.support import assert_rows, frame, rows_in_files, rows_of, stopped_before_publishing, write_tables
 
 AS_OF = date(2026, 3, 4)
 PLAN = (1, "Game", "a,b,c", None, "s", "Game", date(2026, 3, 1))
@@ -40,8 +41,16 @@ def search_page(response_id: int, attribute: str, video_ids: str | None) -> dict
 FIRST_DAYS = [search_page(1, "a", "xy"), search_page(2, "b", "yz"), search_page(3, "c", None), search_page(4, "a", "w")]
 
 
-def pages(search_pages: list[dict]) -> dict:
-    return {name: frame(f"{name}_pages", search_pages if name == "search" else []) for name in ENDPOINTS}
+def lookup_page(search: dict, page_no: int = 1) -> dict:
+    """A lookup for a search's hits that finds only video y, with as many views as the day's number."""
+    found = {"id": "y", "statistics": {"viewCount": str(search["run_at"].day)}, "contentDetails": {"duration": "PT5S"}}
+    numbers = {"response_id": 10 * search["response_id"] + page_no, "page_no": page_no}
+    return search | numbers | {"response": json.dumps({"items": [found]})}
+
+
+def pages(search_pages: list[dict], lookups: list[dict] | None = None) -> dict:
+    lookups = list(map(lookup_page, search_pages)) if lookups is None else lookups
+    return {name: frame(f"{name}_pages", search_pages if name == "search" else lookups) for name in ENDPOINTS}
 
 
 @pytest.fixture
@@ -49,8 +58,8 @@ def collection(spark, tmp_path) -> Collection:
     return Collection(str(tmp_path), frame("collection_plans", [PLAN]), frame("publish_periods", [PERIOD]))
 
 
-def resume(collection: Collection, search_pages: list[dict]) -> list[tuple]:
-    outcome = collection.resume(pages(search_pages), AS_OF)
+def resume(collection: Collection, search_pages: list[dict], lookups: list[dict] | None = None) -> list[tuple]:
+    outcome = collection.resume(pages(search_pages, lookups), AS_OF)
     return [(row.status, row.rows_appended) for row in outcome.orderBy("task_key").collect()]
 
 
@@ -60,7 +69,7 @@ def feed_of(collection: Collection) -> str:
 
 def test_a_collection_grows_until_it_is_complete_and_is_then_deduplicated(collection):
     assert resume(collection, FIRST_DAYS) == [("collected", 2), ("collected", 2), ("open", 0)]
-    assert rows_of(collection.progress.read()) == [(1, 3, 2, 4, 6, False)]
+    assert rows_of(collection.progress.read()) == [(1, 3, 2, 4, 6, False, 1)]
     assert rows_of(collection.publish_work_list(), "queue_no", "search_query") == [(1, "Game c s")]
 
     assert resume(collection, FIRST_DAYS) == [("skipped", 0), ("skipped", 0), ("open", 0)]
@@ -80,11 +89,68 @@ def test_a_stopped_run_loses_and_doubles_nothing(collection, unpublished):
     assert feed_of(collection) == "xyyz"
 
 
+def test_a_task_waits_for_its_lookups_and_the_ledger_is_only_added_to(collection):
+    assert resume(collection, FIRST_DAYS[:2], [lookup_page(FIRST_DAYS[0])])[:2] == [("collected", 2), ("open", 0)]
+    assert resume(collection, FIRST_DAYS[:2])[:2] == [("skipped", 0), ("collected", 2)]
+    assert rows_in_files(collection.ledger.path) == 2
+
+
+def test_finished_plans_start_over_on_the_feed_they_have(collection):
+    later = [search_page(5, "c", "zv"), search_page(6, "b", "yu"), search_page(7, "a", ""), search_page(8, "c", "u")]
+    landed = pages([*FIRST_DAYS, *later, search_page(9, "a", "xt")])
+    with stopped_before_publishing("closed_cycles"):
+        collection.collect_cycles(landed, AS_OF)
+    figures = ["cycle_no", "day(started_at)", "day(finished_at)", "tasks_done", "rows_appended", "feed_rows"]
+    for _ in range(2):
+        cycles = rows_of(collection.collect_cycles(landed, AS_OF), *figures)
+        assert cycles == [(1, 1, 5, 3, 6, 4), (2, 6, 8, 3, 3, 5), (3, 9, None, 1, 2, 7)]
+    assert feed_of(collection) == "xyzvuxt"
+    assert rows_of(collection.deduplications.read()) == [(1, 1, 6, 4), (1, 2, 7, 5)]
+    assert rows_of(collection.ledger.read(), "cycle_no") == [(3,)]
+    assert rows_of(collection.publish_work_list(), "search_query") == [("Game b s",), ("Game c s",)]
+
+
+def test_a_collection_reaches_the_comparison_with_a_video_in_both_segments(spark, tmp_path):
+    mainstream = {"task_key": "mainstream|Game m s|all", "strategy_segment": "mainstream"}
+    searches = [search_page(1, "a", "y"), search_page(2, "b", "y"), search_page(3, "m", "y") | mainstream]
+    own_video = {"subject_id": 7, "duration_seconds": "5"}
+    tables = {
+        "collection_plans": [(1, "Game", "a,b", "m", "s", "Game", None)],
+        "publish_periods": [PERIOD],
+        "search_pages": searches,
+        **dict.fromkeys(["video_pages", "channel_pages"], list(map(lookup_page, searches))),
+        "keyword_rules": [(name, "game") for name in ("own_attribute", "mainstream_attribute", "skill", "genre")],
+        "self_daily_raw": [{"row_no": 1, "subject_id": 7, "date_raw": "2026-01-01", "channel_subscribers": "9"}],
+        "self_content_raw": [
+            own_video | {"row_no": 1, "video_id": "p", "title": "My GAME", "view_count": "10"},
+            own_video | {"row_no": 2, "video_id": "q", "view_count": "30"},
+        ],
+    }
+    comparison = collection_to_warehouse(spark, write_tables(tmp_path, tables), f"{tmp_path}/out")
+    figures = ["video_count", "avg_view_count", "genre_video_count", "genre_avg_view_count"]
+    market = [("mainstream", 1, 3, 1, 3), ("own_strategy", 1, 1, 1, 1)]
+    assert rows_of(comparison, "segment", *figures) == [*market, ("self", 2, 20, 1, 10)]
+    warehouse = Warehouse(spark, f"{tmp_path}/out")
+    assert rows_of(warehouse.read("mart.competitor_segment"), "strategy_segment", *figures) == market
+    assert warehouse.read("raw.competitor").count() == 2
+
+
 def test_attempts_with_parts_missing_are_told_from_whole_ones(spark):
-    cut_short = search_page(4, "a", "") | {"response": json.dumps({"items": [], "nextPageToken": "next"})}
-    landed = pages([search_page(1, "a", ""), search_page(2, "a", "x"), search_page(3, "a", None), cut_short])
-    verdicts = [row.verdict for row in attempt_health(api.parse_responses(landed)).orderBy("run_at").collect()]
-    assert verdicts == ["whole", "lookups_missing", "broken", "search_incomplete"]
+    def followed(page: dict, token: str) -> dict:
+        return page | {"response": json.dumps({"items": [], "nextPageToken": token})}
+
+    half_looked_up, looked_up = search_page(7, "a", "x" * 100), search_page(8, "a", "x" * 100)
+    attempts = {
+        "whole": [search_page(1, "a", ""), followed(search_page(5, "a", ""), ""), looked_up],
+        "lookups_missing": [search_page(2, "a", "x"), half_looked_up],
+        "broken": [search_page(3, "a", None)],
+        "search_incomplete": [followed(search_page(4, "a", ""), "next"), followed(search_page(6, "a", ""), "next")],
+    }
+    after_a_gap = search_page(6, "a", "") | {"response_id": 60, "page_no": 3}
+    lookups = [lookup_page(half_looked_up), lookup_page(looked_up), lookup_page(looked_up, 2)]
+    landed = pages([after_a_gap, *(page for searches in attempts.values() for page in searches)], lookups)
+    expected = [(page["run_at"], verdict) for verdict, searches in attempts.items() for page in searches]
+    assert_rows(api.attempt_health(api.parse_responses(landed)).select("run_at", "verdict"), expected)
 
 
 def test_an_unanswered_channel_can_be_left_unknown(spark):
@@ -97,8 +163,9 @@ def test_an_unanswered_channel_can_be_left_unknown(spark):
 def test_the_command_line_collects_from_json_lines(spark, tmp_path):
     for endpoint in ENDPOINTS:
         (tmp_path / "landing" / endpoint).mkdir(parents=True)
-    lines = (json.dumps(page, default=datetime.isoformat) for page in FIRST_DAYS)
-    (tmp_path / "landing/search/pages.json").write_text("\n".join(lines))
+        landed = FIRST_DAYS if endpoint == "search" else map(lookup_page, FIRST_DAYS)
+        lines = (json.dumps(page, default=datetime.isoformat) for page in landed)
+        (tmp_path / "landing" / endpoint / "pages.json").write_text("\n".join(lines))
     (tmp_path / "plans.csv").write_text('id,topic,own,main,skills,titles,start\n1,Game,"a,b,c",,s,Game,2026-03-01\n')
     (tmp_path / "periods.csv").write_text("period_name,first_day,last_day\nall,2019-01-01,2026-01-01\n")
     common = ["--plans", f"{tmp_path}/plans.csv", "--target", f"{tmp_path}/out"]
