@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nichescope.analysis import bootstrap, inference, sensitivity
+from nichescope.analysis import bootstrap, history, inference, sensitivity
+from nichescope.config import MARKET_GROUP
 from nichescope.operators.cleaning import COMPETITOR, SELF_CONTENT
 from nichescope.plans.inputs import Inputs
+from nichescope.session import scratch_folder
+from nichescope.sources.tables import StoredTable
 
 
 def dedup_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +18,25 @@ def dedup_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensitivity.dedup_policy_impact(data.raw(COMPETITOR), data.rules)
 
 
+def pattern_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the market mart changes if the keywords are read as wildcard patterns."""
+    data = Inputs(spark, data_dir)
+    return sensitivity.pattern_rule_impact(data.raw(COMPETITOR), data.rules)
+
+
+def market_history_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the market's figures as of every collection day, which show whether the findings have settled."""
+    data = Inputs(spark, data_dir)
+    table = StoredTable(spark, f"{target or scratch_folder(spark)}/market_history", ["as_of", *MARKET_GROUP])
+    return table.replace(history.market_history(data.sightings(), data.rules))
+
+
+def market_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the niche is really small or only under-sampled."""
+    data = Inputs(spark, data_dir)
+    return history.market_size_estimate(data.sightings(), data.rules)
+
+
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohorts over a grid of duration caps and channel sizes."""
     data = Inputs(spark, data_dir)
