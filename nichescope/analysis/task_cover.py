@@ -1,7 +1,9 @@
 """A short list of searches that still finds all of a plan's videos: the greedy set cover.
 
-Plans are independent, and one whose finds have been counted to fit in a task is solved there. A larger plan is
-whittled down by joins and aggregates until what is left of it fits. Both ways give the same picks.
+Plans are independent, and a problem whose finds have been counted to fit in a task is solved there. A larger one is
+made smaller in ways that change no pick. First the videos that have the same finders become one weighted video, after
+which the size depends on how the searches overlap and no longer on how much they find. Then searches that share
+nothing are parted. Only what is still too large is whittled down by picking with joins and aggregates.
 """
 
 from __future__ import annotations
@@ -12,29 +14,36 @@ from collections import defaultdict
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from nichescope.analysis.searches import MAX_FINDS_PER_TASK, PLAN_VIDEO, split_off_plans
+from nichescope.analysis.searches import MAX_FINDS_PER_TASK, PLAN_VIDEO
+from nichescope.operators.components import component_leaders, relabel
 from nichescope.operators.frames import aggregate, stack
 from nichescope.operators.joins import lookup_join
 from nichescope.operators.responses import TASK
-from nichescope.session import checkpointed
+from nichescope.session import checkpointed, staged
+
+_PROBLEM = ("plan_id", "part")
 
 
 def task_cover(finds: DataFrame, max_finds_per_task: int = MAX_FINDS_PER_TASK) -> DataFrame:
     """Pick the task with the most uncovered videos, ties going to the smallest key, until none is uncovered."""
-    picks = []
+    finds, picks = finds.selectExpr("*", "0L AS part", "1L AS weight"), []
+    reductions = [_collapse_videos, _part_unconnected]
     while True:
         finds = checkpointed(finds)
-        oversized = aggregate(finds, ["plan_id"], size="count(*)").where(f"size > {max_finds_per_task}")
-        ordinary, large = split_off_plans(finds, oversized)
-        picks.append(_cover_each_plan(ordinary))
-        if large is None:
+        oversized = staged(aggregate(finds, _PROBLEM, size="count(*)").where(f"size > {max_finds_per_task}"))
+        if oversized.isEmpty():
             break
-        unrivalled, finds = _pick_unrivalled(large)
-        picks.append(unrivalled)
+        picks.append(_cover_each_problem(lookup_join(finds, oversized, _PROBLEM, "left_anti")))
+        finds = lookup_join(finds, oversized, _PROBLEM, "left_semi")
+        if reductions:
+            finds = reductions.pop(0)(finds)
+        else:
+            unrivalled, finds = _pick_unrivalled(finds)
+            picks = [checkpointed(stack([*picks, unrivalled]).hint("rebalance"))]
 
     # A pick never gains more than the one before it, so the order of picking follows from the gains.
     in_order = "OVER (PARTITION BY plan_id ORDER BY new_videos DESC, task_key)"
-    return stack(picks).selectExpr(
+    return stack([*picks, _cover_each_problem(finds)]).selectExpr(
         "plan_id",
         f"row_number() {in_order} AS pick_no",
         "task_key",
@@ -43,39 +52,54 @@ def task_cover(finds: DataFrame, max_finds_per_task: int = MAX_FINDS_PER_TASK) -
     )
 
 
+def _collapse_videos(finds: DataFrame) -> DataFrame:
+    """Let one video stand for all that have the same finders. A video has no more finders than its plan has tasks."""
+    videos = aggregate(finds, PLAN_VIDEO, finders="sort_array(collect_list(task_key))")
+    alike = aggregate(videos, ["plan_id", "finders"], video_id="min(video_id)", weight="count(*)")
+    return alike.selectExpr(*PLAN_VIDEO, "0L AS part", "weight", "explode(finders) AS task_key")
+
+
+def _part_unconnected(finds: DataFrame) -> DataFrame:
+    """Give the tasks that shared videos connect one `part`. If two hashes collide, two parts are solved as one."""
+    numbered = finds.selectExpr("* EXCEPT (part)", f"xxhash64({', '.join(TASK)}) AS part")
+    edges = lookup_join(numbered, aggregate(numbered, PLAN_VIDEO, b="min(part)"), PLAN_VIDEO, "inner")
+    return relabel(numbered, "part", component_leaders(edges.selectExpr("part AS a", "b")))
+
+
 def _pick_unrivalled(finds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pick at once every task that outranks all tasks it shares a video with, and return the finds left over.
 
     Its rivals can only lose ground, so the one-at-a-time rule would reach such a task with its gain unchanged.
     """
-    gains = aggregate(finds, TASK, gain="count(*)")
+    rated = lookup_join(finds, aggregate(finds, TASK, gain="sum(weight)"), TASK)
     claimed = checkpointed(
-        aggregate(lookup_join(finds, gains, TASK), PLAN_VIDEO, best="min(struct(-gain AS loss, task_key))").selectExpr(
-            *PLAN_VIDEO, "best.task_key", "-best.loss AS new_videos"
+        aggregate(rated, [*PLAN_VIDEO, "weight"], best="min(struct(-gain AS loss, task_key))").selectExpr(
+            *PLAN_VIDEO, "weight", "best.task_key", "-best.loss AS new_videos"
         )
     )
-    claims = aggregate(claimed, [*TASK, "new_videos"], claims="count(*)")
+    claims = aggregate(claimed, [*TASK, "new_videos"], claims="sum(weight)")
     picks = checkpointed(claims.where("claims = new_videos").drop("claims"))
     covered = lookup_join(claimed, picks, TASK, "left_semi")
     return picks, lookup_join(finds, covered, PLAN_VIDEO, "left_anti")
 
 
-def _cover_each_plan(finds: DataFrame) -> DataFrame:
-    def cover(plan: pd.DataFrame) -> pd.DataFrame:
-        uncovered = defaultdict(set)
-        for task_key, video_id in zip(plan.task_key, plan.video_id):
+def _cover_each_problem(finds: DataFrame) -> DataFrame:
+    def cover(problem: pd.DataFrame) -> pd.DataFrame:
+        uncovered, weights = defaultdict(set), dict(zip(problem.video_id, problem.weight))
+        for task_key, video_id in zip(problem.task_key, problem.video_id):
             uncovered[task_key].add(video_id)
         # Gains only shrink, so a task needs recounting only when it comes to the top of the heap.
-        heap = sorted((-len(videos), task_key) for task_key, videos in uncovered.items())
-        plan_id, covered, picks = plan.plan_id.iloc[0], set(), []
+        heap = sorted((-sum(map(weights.get, videos)), task_key) for task_key, videos in uncovered.items())
+        plan_id, covered, picks = problem.plan_id.iloc[0], set(), []
         while heap:
             loss, task_key = heapq.heappop(heap)
             videos = uncovered[task_key] = uncovered[task_key] - covered
-            if len(videos) == -loss:
-                picks.append((plan_id, task_key, len(videos)))
+            gain = sum(map(weights.get, videos))
+            if gain == -loss:
+                picks.append((plan_id, task_key, gain))
                 covered |= videos
             elif videos:
-                heapq.heappush(heap, (-len(videos), task_key))
+                heapq.heappush(heap, (-gain, task_key))
         return pd.DataFrame(picks, columns=["plan_id", "task_key", "new_videos"])
 
-    return finds.groupBy("plan_id").applyInPandas(cover, "plan_id BIGINT, task_key STRING, new_videos BIGINT")
+    return finds.groupBy(*_PROBLEM).applyInPandas(cover, "plan_id BIGINT, task_key STRING, new_videos BIGINT")

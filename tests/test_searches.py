@@ -9,6 +9,7 @@ from unittest.mock import patch
 import pytest
 
 from nichescope.analysis import task_clusters as clustering
+from nichescope.analysis import task_cover as covering
 from nichescope.analysis.searches import MAX_FINDS_PER_TASK
 from nichescope.analysis.task_clusters import task_clusters
 from nichescope.analysis.task_cover import task_cover
@@ -67,6 +68,18 @@ def test_cover_is_the_greedy_one(spark, limit):
     assert_rows(task_cover(frame(FINDS, tricky_finds()), limit), greedy_cover(tricky_finds()))
 
 
+@pytest.mark.parametrize(("chain_length", "limit"), [(1000, 5000), (10, 50)])
+def test_oversized_chains_need_no_picking_by_joins(spark, chain_length, limit):
+    finds = [
+        (1, f"t{task:04d}", f"{task // chain_length}-{video}")
+        for task in range(1000)
+        for video in range(10 * task, 10 * task + 20)
+    ]
+    with patch.object(covering, "_pick_unrivalled", wraps=covering._pick_unrivalled) as passes:
+        assert_rows(task_cover(frame(FINDS, finds), limit), greedy_cover(finds))
+    assert passes.call_count == 0
+
+
 @in_one_task_or_many
 def test_clusters_are_the_linked_ones(spark, limit):
     assert_rows(task_clusters(frame(FINDS, tricky_finds()), limit), linked_clusters(tricky_finds()))
