@@ -2,11 +2,13 @@
 
 A resample of n videos is a multinomial draw over the distinct view counts. The draw is made in two stages, first
 between shards of those values and then within each shard, which is exact and lets every shard work on its own.
+A value's shard follows from the value alone, so no cohort's interval depends on another cohort.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -15,9 +17,10 @@ from pyspark.sql import DataFrame
 from nichescope.config import MARKET_GROUP, Bounds
 from nichescope.operators.eligibility import similar_scale
 from nichescope.operators.frames import aggregate
+from nichescope.schemas import text_columns
 from nichescope.session import checkpointed
 
-_RESAMPLES_AT_ONCE = 100
+_DRAWS_AT_ONCE = 2_000_000
 
 
 def bootstrap_mean_interval(
@@ -26,41 +29,35 @@ def bootstrap_mean_interval(
     confidence: float = 0.95,
     resamples: int = 2000,
     seed: int = 0,
-    values_per_shard: int = 20_000,
+    shards: int = 16,
 ) -> DataFrame:
     """A percentile interval around each cohort's mean views. The same rows and seed give the same interval."""
     cohort = eligible.where(f"{similar_scale(bounds)} AND view_count IS NOT NULL")
     histogram = checkpointed(aggregate(cohort, [*MARKET_GROUP, "view_count"], n="count(*)"))
-    shard_count = max(math.ceil(histogram.count() / values_per_shard), 1)
-    values = histogram.selectExpr("*", f"pmod(xxhash64(view_count), {shard_count}) AS shard")
+    values = histogram.selectExpr("*", f"pmod(xxhash64(view_count), {shards}) AS shard")
     shard = [*MARKET_GROUP, "shard"]
-    group = ", ".join(MARKET_GROUP)
-    layouts = aggregate(values, shard, videos="sum(n)").selectExpr(
-        *shard,
-        f"row_number() OVER (PARTITION BY {group} ORDER BY shard) - 1 AS position",
-        f"sort_array(collect_list(struct(shard, videos)) OVER (PARTITION BY {group})).videos AS shard_sizes",
-        f"crc32(concat_ws('|', {group})) AS group_seed",
-    )
 
-    def resample(held: pd.DataFrame, layout: pd.DataFrame) -> pd.DataFrame:
-        own = layout.iloc[0]
-        held = held.sort_values("view_count")
-        # All shards of a group make this first draw from the same seed, so they agree on it.
-        between = np.random.default_rng([seed, own.group_seed])
-        total = own.shard_sizes.sum()
-        draws = between.multinomial(total, own.shard_sizes / total, resamples)[:, own.position]
-        within = np.random.default_rng([seed, own.group_seed, own.position + 1])
-        shares, views = (held.n / held.n.sum()).to_numpy(), held.view_count.to_numpy(float)
-        batches = np.array_split(draws, math.ceil(resamples / _RESAMPLES_AT_ONCE))
-        sums = np.concatenate([(within.multinomial(batch, shares) * views).sum(axis=1) for batch in batches])
-        keys = {name: own[name] for name in MARKET_GROUP}
-        return pd.DataFrame({**keys, "resample": range(resamples), "videos": draws, "views": sums})
+    def generator(key: tuple) -> np.random.Generator:
+        return np.random.default_rng([seed, *(zlib.crc32(str(part).encode()) for part in key)])
 
-    drawn = (
-        values.groupBy(*shard)
-        .cogroup(layouts.toDF(*layouts.columns).groupBy(*shard))
-        .applyInPandas(resample, "strategy_segment STRING, video_type STRING, resample INT, videos LONG, views DOUBLE")
-    )
+    def draw_between(group: tuple, sizes: pd.DataFrame) -> pd.DataFrame:
+        sizes = sizes.sort_values("shard")
+        draws = generator(group).multinomial(sizes.videos.sum(), sizes.videos / sizes.videos.sum(), resamples)
+        return sizes[shard].assign(draws=list(draws.T))
+
+    def draw_within(key: tuple, held: pd.DataFrame, share: pd.DataFrame) -> pd.DataFrame:
+        held, draws, within = held.sort_values("view_count"), share.draws.iloc[0], generator(key)
+        chances, views = (held.n / held.n.sum()).to_numpy(), held.view_count.to_numpy(float)
+        batches = np.array_split(draws, min(math.ceil(resamples * len(held) / _DRAWS_AT_ONCE), resamples))
+        sums = np.concatenate([(within.multinomial(batch, chances) * views).sum(axis=1) for batch in batches])
+        group = dict(zip(MARKET_GROUP, key))
+        return pd.DataFrame({**group, "resample": range(resamples), "videos": draws, "views": sums})
+
+    group_columns = text_columns(MARKET_GROUP)
+    sizes = aggregate(values, shard, videos="sum(n)").groupBy(*MARKET_GROUP)
+    shares = sizes.applyInPandas(draw_between, f"{group_columns}, shard LONG, draws ARRAY<LONG>")
+    both = values.groupBy(*shard).cogroup(shares.groupBy(*shard))
+    drawn = both.applyInPandas(draw_within, f"{group_columns}, resample INT, videos LONG, views DOUBLE")
     means = aggregate(drawn, [*MARKET_GROUP, "resample"], mean="sum(views) / sum(videos)")
     tail = (1 - confidence) / 2
     intervals = aggregate(

@@ -40,6 +40,10 @@ class Form:
         """Whether the text is neither missing nor well formed; never null."""
         return f"(NOT ({missing(text)} OR {self.well_formed(text)}))"
 
+    def empty_or_malformed(self, text: str) -> str:
+        """Whether the text is neither null nor well formed; never null."""
+        return f"({text} IS NOT NULL AND NOT {self.well_formed(text)})"
+
     def parse(self, text: str) -> str:
         """The typed value, or null for missing and malformed text."""
         return f"CASE WHEN {self.well_formed(text)} THEN {self.convert(text)} END"
@@ -57,7 +61,7 @@ def blank_safe_cast(text: str, form: Form) -> str:
 
 def strict_cast(text: str, form: Form) -> str:
     """The typed value: null stays null, and empty or malformed text fails the query."""
-    return _convert_unless(f"{text} IS NOT NULL AND NOT {form.well_formed(text)}", text, form)
+    return _convert_unless(form.empty_or_malformed(text), text, form)
 
 
 def _convert_unless(faulty: str, text: str, form: Form) -> str:

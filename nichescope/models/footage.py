@@ -41,7 +41,7 @@ def learn_and_score(thumbnails: DataFrame, target: str) -> DataFrame:
         if not (yes and no):
             return {linear.INTERCEPT: math.log((yes + 1) / (no + 1))}
         others = examples.where(f"fold <> {fold}")
-        return linear.fit_weights(LogisticRegression(regParam=_RIDGE_PENALTY), others, FEATURES)
+        return linear.fit_weights(LogisticRegression(regParam=_RIDGE_PENALTY, maxIter=1000), others, FEATURES)
 
     fitted = run_together(spark, *(partial(fit_without, fold) for fold in range(_FOLDS)))
     models = {str(fold): weights for fold, weights in enumerate(fitted)}

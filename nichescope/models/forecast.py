@@ -17,9 +17,10 @@ _DECAYS = (0.3, 0.5, 0.6, 0.7, 0.8, 0.9)
 
 
 def smooth_weekly_views(daily: DataFrame, horizon: int = 4) -> DataFrame:
-    """One row per subject with at least three times `horizon` full weeks, for `backtest` and `outlook` to read.
+    """One row per subject that has a full week, for `backtest` and `outlook` to read.
 
-    A subject's window holds one row per calendar week.
+    Only subjects with three times `horizon` full weeks are `testable`, and have a say in how fast weeks fade. A
+    subject's window holds one row per calendar week.
     """
     weeks = aggregate(
         daily.where("views >= 0"),
@@ -39,7 +40,7 @@ def smooth_weekly_views(daily: DataFrame, horizon: int = 4) -> DataFrame:
         aggregate(
             full_weeks,
             ["subject_id"],
-            week_count="count(*)",
+            testable=f"count(*) >= {3 * horizon}",
             tested=f"collect_list(if(age <= {horizon}, struct(week_start, actual_views), NULL))",
             last_week_views=f"max(if(age = {horizon + 1}, actual_views, NULL))",
             coming=f"sequence(max(week_start) + 7, max(week_start) + {7 * horizon}, INTERVAL 7 DAY)",
@@ -47,14 +48,15 @@ def smooth_weekly_views(daily: DataFrame, horizon: int = 4) -> DataFrame:
             tested_levels=levels(horizon),
             trial_weeks=f"collect_list(if(age > {horizon} AND age <= {2 * horizon}, y, NULL))",
             trial_levels=levels(2 * horizon),
-        ).where(f"week_count >= {3 * horizon}")
+        )
     )
-    trials = subjects.selectExpr("trial_levels", "explode(trial_weeks) AS y")
+    trials = subjects.where("testable").selectExpr("trial_levels", "explode(trial_weeks) AS y")
     misses = (f"round(coalesce(avg(abs(y - trial_levels[{option}])), 0), 8)" for option in range(len(_DECAYS)))
     errors = list(trials.selectExpr(*misses).first())
     best = errors.index(min(errors))
     return subjects.selectExpr(
         "subject_id",
+        "testable",
         "tested",
         "last_week_views",
         "coming",
@@ -65,7 +67,8 @@ def smooth_weekly_views(daily: DataFrame, horizon: int = 4) -> DataFrame:
 
 def backtest(smoothed: DataFrame) -> DataFrame:
     """Each subject's last full weeks, with what the earlier ones forecast and the naive `last_week_views` to beat."""
-    return smoothed.selectExpr("subject_id", "inline(tested)", "tested_forecast AS forecast_views", "last_week_views")
+    testable = smoothed.where("testable")
+    return testable.selectExpr("subject_id", "inline(tested)", "tested_forecast AS forecast_views", "last_week_views")
 
 
 def outlook(smoothed: DataFrame) -> DataFrame:

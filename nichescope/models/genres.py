@@ -2,24 +2,30 @@
 
 Genre words are alternatives: a video is called a montage or a review, hardly ever both. So the frequent words and
 fixed phrases of titles are sorted into families whose members meet in a title far less often than chance would have
-it. Each family is one way in which the market divides its content, and a ready-made list for the genre filter.
+it. Each family is one way in which the market divides its content. The genres are the family that matters most for a
+fair comparison: naming one of its words goes with more or fewer views than the same channel usually gets, and yet it
+is not what the searches asked for.
 
-Spark counts over all titles. Only the frequent terms, and the matrix of their correlations, are fetched.
+Spark counts over all titles. Only the frequent terms are fetched, and their meetings stream by one term at a time.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Correlation
+from collections import Counter
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 
+from nichescope.config import KeywordRules
 from nichescope.functions.decimals import rounded_mean
-from nichescope.functions.sql import is_one_of, literal, text_array
+from nichescope.functions.sql import double_array, is_one_of, literal, text_array
 from nichescope.functions.text import word_terms
 from nichescope.operators.frames import aggregate
+from nichescope.operators.joins import lookup_join
 from nichescope.session import checkpointed
 
+NO_GENRE = "none"
+
 # Two words are a fixed phrase if one of them stands in it this often, and this many times as often as by chance.
 _PHRASE_SHARE = 0.8
 _PHRASE_LIFT = 2
@@ -30,35 +36,87 @@ _MAX_MEETING_SHARE = 0.3
 _LETTER = literal(r"\p{L}")
 
 
-def discover_genres(competitors: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """One row per `genre` word or phrase, with its `family_no` and the reach and mean views of its videos.
+@dataclass(frozen=True)
+class Genres:
+    """Families of alternative words, the likeliest genres first, with their `scores` and the `videos` behind them."""
+
+    families: list[list[str]]
+    scores: list[float]
+    videos: DataFrame
+
+    def words(self, family_no: int = 1) -> list[str]:
+        """The words of a family, the commonest first; none if so many families weren't found."""
+        return self.families[family_no - 1] if 0 < family_no <= len(self.families) else []
+
+    def as_rules(self, rules: KeywordRules, family_no: int = 1) -> KeywordRules:
+        """Keyword rules with a family in place of the hand-written genre list."""
+        return replace(rules, genre=self.words(family_no))
+
+    def of_videos(self, family_no: int = 1) -> DataFrame:
+        """Every video's `genre`: the family's commonest word in its title, or `none`."""
+        return self.videos.selectExpr("video_id", f"{_label(self.words(family_no))} AS genre")
+
+    def summary(self) -> DataFrame:
+        """The reach and mean views of each family's genres. Every video counts once per family, perhaps as `none`."""
+        families, scores = self.families or [[]], self.scores or [0.0]
+        return aggregate(
+            _labelled(self.videos, families),
+            ["family + 1 AS family_no", f"{double_array(scores)}[family] AS family_score", "genre"],
+            video_count="count(*)",
+            video_share=f"try_divide(count(*), {self.videos.count()})",
+            channel_count="count(DISTINCT channel_id)",
+            avg_view_count=rounded_mean("view_count"),
+        )
+
 
-    A genre is a term of at least `min_share` of all videos. However many videos there are, such terms number at
-    most the terms of an average title divided by that share.
+def discover_genres(competitors: DataFrame, min_share: float = 0.005) -> Genres:
+    """Find and score the families among the terms of at least `min_share` of all videos.
+
+    However many videos there are, such terms number at most the terms of an average title divided by that share. A
+    video that has only rarer terms is reported as having no genre.
     """
     phrases = "zip_with(words, slice(words, 2, size(words)), (word, following) -> word || ' ' || following)"
     videos = checkpointed(
-        aggregate(competitors, ["video_id"], video="min(struct(title, channel_id, view_count))")
-        .selectExpr("video.*", f"{word_terms('lower(video.title)')} AS words")
-        .selectExpr("channel_id", "view_count", f"array_union(words, array_compact({phrases})) AS terms")
+        aggregate(competitors, ["video_id"], video="min(struct(title, channel_id, view_count, strategy_segment))")
+        .selectExpr("video_id", "video.*", f"{word_terms('lower(video.title)')} AS words")
+        .selectExpr("* EXCEPT (title, words)", f"array_union(words, array_compact({phrases})) AS terms")
     )
     total = videos.count()
-    uses = videos.selectExpr("channel_id", "view_count", "explode(terms) AS genre")
     often_enough = max(min_share * total, _MIN_EXPECTED_MEETINGS)
-    frequent = aggregate(uses, ["genre"], n="count(*)").where(f"n >= {often_enough} AND genre RLIKE {_LETTER}")
-    counts = _words_and_fixed_phrases(dict(sorted(frequent.collect(), key=lambda row: (-row.n, row.genre))), total)
+    uses = aggregate(videos.selectExpr("explode(terms) AS term"), ["term"], n="count(*)")
+    frequent = uses.where(f"n >= {often_enough} AND term RLIKE {_LETTER} AND term <> '{NO_GENRE}'")
+    counts = _words_and_fixed_phrases(dict(sorted(frequent.collect(), key=lambda row: (-row.n, row.term))), total)
     families = _families(videos, counts, total) if len(counts) > 1 else []
+    ranked = sorted(zip(_scores(videos, families), families), reverse=True) if families else []
+    return Genres([family for _, family in ranked], [score for score, _ in ranked], videos)
+
+
+def _label(family: list[str]) -> str:
+    return f"coalesce(get(array_intersect({text_array(family)}, terms), 0), '{NO_GENRE}')"
+
 
-    genres = [genre for family in families for genre in family]
-    numbers = [str(number) for number, family in enumerate(families, start=1) for _ in family]
-    return aggregate(
-        uses.where(is_one_of("genre", genres)),
-        [f"int(map_from_arrays({text_array(genres)}, {text_array(numbers)})[genre]) AS family_no", "genre"],
-        video_count="count(*)",
-        video_share=f"try_divide(count(*), {total})",
-        channel_count="count(DISTINCT channel_id)",
-        avg_view_count=rounded_mean("view_count"),
+def _labelled(videos: DataFrame, families: list[list[str]]) -> DataFrame:
+    return videos.selectExpr("*", f"posexplode(array({', '.join(map(_label, families))})) AS (family, genre)")
+
+
+def _scores(videos: DataFrame, families: list[list[str]]) -> list[float]:
+    """How strongly naming each family correlates with views within a channel, less its tie to the search segment."""
+    logged = videos.selectExpr("*", "log1p(if(view_count >= 0, view_count, NULL)) AS log_views")
+    usual = aggregate(logged, ["channel_id"], usual="avg(log_views)")
+    lifts = lookup_join(logged, usual, ["channel_id"]).selectExpr("*", "coalesce(log_views - usual, 0) AS lift")
+    segments = aggregate(
+        _labelled(lifts, families),
+        ["family", "strategy_segment"],
+        n="double(count(*))",
+        named=f"double(count_if(genre <> '{NO_GENRE}'))",
+        named_lift=f"sum(if(genre <> '{NO_GENRE}', lift, 0))",
+        squares="sum(lift * lift)",
     )
+    spread = "(sum(named) - pow(sum(named), 2) / sum(n))"
+    pull = f"try_divide(abs(sum(named_lift)), sqrt({spread} * round(sum(squares), 9)))"
+    tie = f"sqrt(try_divide(abs(sum(named * named / n) - pow(sum(named), 2) / sum(n)), {spread}))"
+    scores = aggregate(segments, ["family"], score=f"round(coalesce({pull} * (1 - {tie}), 0), 6)")
+    return [score for _, score in sorted(scores.collect())]
 
 
 def _words_and_fixed_phrases(counts: dict[str, int], total: int) -> dict[str, int]:
@@ -79,22 +137,31 @@ def _words_and_fixed_phrases(counts: dict[str, int], total: int) -> dict[str, in
 def _families(videos: DataFrame, counts: dict[str, int], total: int) -> list[list[str]]:
     """Let each term, the most frequent first, join the family that it avoids most clearly, or found a new one."""
     terms = list(counts)
-    vectors = CountVectorizerModel.from_vocabulary(terms, "terms", "vector").transform(videos)
-    correlations = np.nan_to_num(Correlation.corr(vectors, "vector").first()[0].toArray())
-    shares = np.array(list(counts.values())) / total
-    deviations = np.sqrt(shares * (1 - shares))
-    expected = total * np.outer(shares, shares)
-    met = np.rint(expected + total * correlations * np.outer(deviations, deviations))
-
-    families: list[list[int]] = []
-    for term in range(len(terms)):
-        avoided = [
-            family
-            for family in families
-            if max(_MIN_EXPECTED_MEETINGS, met[term, family].sum() / _MAX_MEETING_SHARE) <= expected[term, family].sum()
-        ]
-        if avoided:
-            max(avoided, key=lambda family: (expected - met)[term, family].sum()).append(term)
-        else:
-            families.append([term])
-    return [[terms[term] for term in family] for family in families if len(family) > 1]
+    ranks = f"""sort_array(transform(filter(terms, term -> {is_one_of("term", terms)}),
+                                     term -> array_position({text_array(terms)}, term) - 1))"""
+    meetings = (
+        videos.selectExpr(f"{ranks} AS ranks")
+        .selectExpr("ranks", "posexplode(ranks) AS (place, rank)")
+        .selectExpr("rank", "explode_outer(slice(ranks, 1, place)) AS commoner")
+    )
+    pairs = aggregate(meetings, ["rank", "commoner"], titles="count(*)")
+    by_term = aggregate(pairs, ["rank"], met="collect_list(struct(commoner, titles))").orderBy("rank")
+
+    families, sizes, family_of = [], [], {}
+    for rank, met in by_term.toLocalIterator():
+        titles = Counter()
+        for commoner, count in met:
+            titles[family_of.get(commoner)] += count
+        expected = [counts[terms[rank]] * size / total for size in sizes]
+        shortfalls = {
+            number: chance - titles[number]
+            for number, chance in enumerate(expected)
+            if max(_MIN_EXPECTED_MEETINGS, titles[number] / _MAX_MEETING_SHARE) <= chance
+        }
+        family_of[rank] = number = max(shortfalls, key=shortfalls.get, default=len(families))
+        if number == len(families):
+            families.append([])
+            sizes.append(0)
+        families[number].append(terms[rank])
+        sizes[number] += counts[terms[rank]]
+    return [family for family in families if len(family) > 1]

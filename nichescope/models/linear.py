@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nichescope.config import read_settings
 from nichescope.functions.sql import double, literal
 from nichescope.operators.frames import aggregate
 from nichescope.sources.tables import StoredTable
@@ -26,12 +25,21 @@ def feature_vectors(rows: DataFrame, features: Iterable[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
 
+def fit_to_convergence(estimator: Estimator, rows: DataFrame) -> Model:
+    """Fit an iterative MLlib estimator, and raise rather than return a fit that only ran out of iterations."""
+    model = estimator.fit(rows)
+    counter = next(name for name in ("totalIterations", "numIterations", "numIter") if hasattr(model.summary, name))
+    if getattr(model.summary, counter) >= estimator.getMaxIter():
+        raise ArithmeticError(f"{type(estimator).__name__} did not converge in {estimator.getMaxIter()} iterations")
+    return model
+
+
 def fit_weights(estimator: Estimator, rows: DataFrame, features: Mapping[str, str]) -> Weights:
     """Fit a linear MLlib estimator to the column `label`, and return the weight of each named feature.
 
     Weights are rounded, so that the order in which tasks happen to finish doesn't show in the scores.
     """
-    model = estimator.fit(feature_vectors(rows, features.values()))
+    model = fit_to_convergence(estimator, feature_vectors(rows, features.values()))
     fitted = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients))}
     return {name: round(float(weight), 10) for name, weight in fitted.items()}
 
@@ -60,7 +68,7 @@ def save_weights(table: StoredTable, models: Mapping[str, Weights]) -> None:
 def load_weights(table: StoredTable) -> dict[str, Weights]:
     """Read back what `save_weights` stored."""
     models = defaultdict(dict)
-    for model, feature, weight in read_settings(table.read()):
+    for model, feature, weight in table.read().collect():
         models[model][feature] = weight
     return dict(models)
 

@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
 from nichescope.functions.sql import double
-from nichescope.models.linear import feature_vectors
+from nichescope.models.linear import feature_vectors, fit_to_convergence
 from nichescope.operators.frames import aggregate
 from nichescope.session import checkpointed
 
@@ -39,7 +39,7 @@ def channel_peer_groups(eligible: DataFrame, group_count: int = 8, seed: int = 0
     # The random start depends on how rows lie in partitions, so they are laid out by their content alone.
     laid_out = channels.repartition(math.ceil(count / _CHANNELS_PER_PARTITION), "channel_id")
     points = feature_vectors(laid_out.sortWithinPartitions("channel_id"), scaled)
-    model = KMeans(k=group_count, seed=seed, maxIter=40, tol=0.01).fit(points)
+    model = fit_to_convergence(KMeans(k=group_count, seed=seed, maxIter=1000, tol=0.01), points)
     distances = ", ".join(
         " + ".join(f"pow({value} - {double(at)}, 2)" for value, at in zip(scaled, centre))
         for centre in sorted(tuple(centre.round(8)) for centre in model.clusterCenters())

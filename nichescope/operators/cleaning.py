@@ -70,7 +70,10 @@ class Source:
         return f"{self.is_data_row} AND {has_values(*self.raw_key)} AND NOT {self.is_malformed}"
 
 
-_NET_SUBSCRIBERS = "subscribers_gained - subscribers_lost AS subscribers_net"
+def net_subscribers(gained: str = "subscribers_gained", lost: str = "subscribers_lost") -> str:
+    """The column `subscribers_net`, which is null if either count is."""
+    return f"{gained} - {lost} AS subscribers_net"
+
 
 SELF_DAILY = Source(
     name="self_daily",
@@ -95,7 +98,7 @@ SELF_DAILY = Source(
         "date_raw AS date",
         "views",
         f"{hours_to_minutes('watch_time_hours')} AS watch_time_minutes",
-        _NET_SUBSCRIBERS,
+        net_subscribers(),
         "engaged_views",
         "impressions",
         "impression_ctr",
@@ -134,7 +137,7 @@ SELF_CONTENT = Source(
         "comment_count",
         "shares",
         "engaged_views",
-        _NET_SUBSCRIBERS,
+        net_subscribers(),
         "impressions",
         "impression_ctr",
     ),

@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nichescope.functions import dates, decimals, forms
 from nichescope.functions.forms import DATE, DECIMAL, DURATION, EXPORT_DATE, INTEGER
-from nichescope.operators.cleaning import COMPETITOR, SELF_CONTENT, SELF_DAILY
+from nichescope.operators.cleaning import COMPETITOR, SELF_CONTENT, SELF_DAILY, net_subscribers
 from nichescope.plans.inputs import Inputs
 
 
 def typed_feed_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view count of every valid feed row, as text and as a number. Blank text is null."""
-    valid = Inputs(spark, data_dir).raw(COMPETITOR).where(COMPETITOR.is_valid)
-    return valid.selectExpr("row_no", "view_count", f"{forms.blank_safe_cast('view_count', INTEGER)} AS views")
+    """The view count of every raw feed row, as text and as a number, and whether the cast refuses it."""
+    raw = Inputs(spark, data_dir).raw(COMPETITOR).selectExpr("*", f"{INTEGER.malformed('view_count')} AS refused")
+    views = f"if(refused, NULL, {forms.blank_safe_cast('view_count', INTEGER)}) AS views"
+    return raw.selectExpr("row_no", "view_count", views, "refused")
 
 
 def typed_export_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day of every valid daily row, as text and as a date."""
-    valid = Inputs(spark, data_dir).raw(SELF_DAILY).where(SELF_DAILY.is_valid)
-    return valid.selectExpr("row_no", "date_raw", f"{forms.strict_cast('date_raw', DATE)} AS date")
+    """The day of every raw daily row, as text and as a date, and whether the cast refuses it, as it does blanks."""
+    raw = Inputs(spark, data_dir).raw(SELF_DAILY).selectExpr("*", f"{DATE.empty_or_malformed('date_raw')} AS refused")
+    day = f"if(refused, NULL, {forms.strict_cast('date_raw', DATE)}) AS date"
+    return raw.selectExpr("row_no", "date_raw", day, "refused")
 
 
 def export_publish_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def daily_watch_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_net_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscribers gained and lost on every raw daily row, and their difference."""
-    net = f"{INTEGER.parse('subscribers_gained')} - {INTEGER.parse('subscribers_lost')} AS subscribers_net"
+    net = net_subscribers(INTEGER.parse("subscribers_gained"), INTEGER.parse("subscribers_lost"))
     return Inputs(spark, data_dir).raw(SELF_DAILY).selectExpr("row_no", "subscribers_gained", "subscribers_lost", net)
 
 

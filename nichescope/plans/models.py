@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nichescope.analysis.market import genre_mart
 from nichescope.models import (
     channel_effects,
     expected_views,
@@ -69,9 +70,17 @@ def weekly_views_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.outlook(forecast.smooth_weekly_views(Inputs(spark, data_dir).clean(SELF_DAILY)))
 
 
-def title_genre_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The families of alternative words by which titles tell their genre, found without any word list."""
-    return genres.discover_genres(Inputs(spark, data_dir).clean(COMPETITOR))
+def title_genre_discovery(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The scored families of words by which titles tell their genre. Each video's genre is stored."""
+    found = genres.discover_genres(Inputs(spark, data_dir).clean(COMPETITOR))
+    StoredTable(spark, f"{target or scratch_folder(spark)}/video_genres").replace(found.of_videos())
+    return found.summary()
+
+
+def discovered_genre_filter(spark: SparkSession, data_dir: str, family_no: int = 1) -> DataFrame:
+    """The market mart narrowed to a discovered family of genres, in place of the hand-written list."""
+    data = Inputs(spark, data_dir)
+    return genre_mart(data.eligible(), genres.discover_genres(data.clean(COMPETITOR)).as_rules(data.rules, family_no))
 
 
 def promotion_effect_correction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,4 @@
--- uses: valid_self_daily
-SELECT row_no, date_raw, date FROM self_daily_raw JOIN valid_self_daily USING (row_no)
+SELECT row_no, date_raw,
+    CASE WHEN regexp_full_match(date_raw, ' *\d{4}-\d\d-\d\d *') THEN try_cast(date_raw AS DATE) END AS date,
+    date_raw IS NOT NULL AND date IS NULL AS refused
+FROM self_daily_raw

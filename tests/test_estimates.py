@@ -68,10 +68,10 @@ def test_robust_mean_of_tiny_and_lopsided_groups(spark):
     assert_rows(sensitivity.robust_mean_views(videos), expected)
 
 
-@pytest.mark.parametrize("values_per_shard", [20_000, 15])
-def test_bootstrap_agrees_with_plain_resampling_and_repeats(spark, folder, values_per_shard):
+@pytest.mark.parametrize("shards", [1, 16])
+def test_bootstrap_agrees_with_plain_resampling_and_repeats(spark, folder, shards):
     eligible = Inputs(spark, folder).eligible()
-    rows = rows_of(bootstrap.bootstrap_mean_interval(eligible, values_per_shard=values_per_shard))
+    rows = rows_of(bootstrap.bootstrap_mean_interval(eligible, shards=shards))
     cohorts = views_by_group(folder, "channel_subscriber_count <= 400")
     assert len(rows) == len(cohorts) == 4
     for *key, count, mean, low, high in rows:
@@ -80,7 +80,17 @@ def test_bootstrap_agrees_with_plain_resampling_and_repeats(spark, folder, value
         assert (count, mean) == (len(views), pytest.approx(views.mean()))
         assert np.percentile(means, 1) <= low <= np.percentile(means, 4)
         assert np.percentile(means, 96) <= high <= np.percentile(means, 99)
-    assert_rows(bootstrap.bootstrap_mean_interval(eligible.repartition(3), values_per_shard=values_per_shard), rows)
+    assert_rows(bootstrap.bootstrap_mean_interval(eligible.repartition(3), shards=shards), rows)
+
+
+def test_a_cohort_keeps_its_interval_when_another_grows(spark):
+    cohort = [{"view_count": views * views} for views in range(30)]
+    large = [{"video_type": "shorts", "view_count": views} for views in range(20_001)]
+    alone, beside = (
+        rows_of(bootstrap.bootstrap_mean_interval(eligible_videos(videos), resamples=50))
+        for videos in (cohort, cohort + large)
+    )
+    assert beside[:1] == alone
 
 
 def test_constant_columns_give_nulls_rather_than_noise(spark, odd_folder):

@@ -8,12 +8,15 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.regression import GeneralizedLinearRegression
 
 from nichescope.models import (
     expected_views,
     footage,
     forecast,
     genres,
+    linear,
     peer_groups,
     promotion,
     strategy_effect,
@@ -204,10 +207,12 @@ def test_the_tested_weeks_inform_no_forecast(spark):
     assert_rows(forecasts(10**9), quiet)
 
 
-def test_the_outlook_follows_the_latest_weeks(spark):
+def test_the_outlook_follows_the_latest_weeks_however_few(spark):
     days = [(1, date(2024, 1, 1) + timedelta(day), 100 if day >= 56 else 10) for day in range(87)]
+    days += [(2, date(2024, 1, 1) + timedelta(day), 5) for day in range(7)]
     smoothed = forecast.smooth_weekly_views(frame("subject_id LONG, date DATE, views LONG", days))
     expected = [(1, date(2024, 3, 25) + timedelta(weeks=week), 700.0) for week in range(4)]
+    expected += [(2, date(2024, 1, 8) + timedelta(weeks=week), 35.0) for week in range(4)]
     assert_rows(forecast.outlook(smoothed), expected, tolerance=0.02)
 
 
@@ -234,21 +239,34 @@ def test_few_channels_make_few_peer_groups(spark, sizes, groups):
     assert [row[-1] for row in rows_of(peer_groups.channel_peer_groups(videos))] == groups
 
 
-def families_in(discovered) -> list[set[str]]:
-    """The families in alphabetical order; equally frequent ones may be numbered either way."""
-    return sorted((set(family) for _, family in discovered.toPandas().groupby("family_no").genre), key=min)
+@pytest.mark.parametrize("estimator", [KMeans, GeneralizedLinearRegression])
+def test_a_fit_that_runs_out_of_iterations_raises(spark, estimator):
+    rows = linear.feature_vectors(spark.range(200).selectExpr("id", "double(id * id % 7) AS label"), ["id"])
+    settings = {"k": 9, "tol": 0.0} if estimator is KMeans else {"family": "poisson"}
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        linear.fit_to_convergence(estimator(maxIter=1, **settings), rows)
 
 
-def test_planted_genres_are_discovered(spark):
+def test_planted_genres_are_discovered_scored_and_given_to_every_video(spark):
     dice = Random(0)
     formats, modes = ["Montage", "review", "best of", "名場面"], ["solo", "duo"]
-    titles = [f"Game {dice.choice(formats)} x{n}, {dice.choice([*modes, '', ''])} #{n % 3}" for n in range(800)]
-    videos = eligible_videos({"title": title + dice.choice([" wow", "", ""])} for title in [*titles, ""])
-    assert families_in(genres.discover_genres(videos)) == [{name.lower() for name in formats}, set(modes)]
+    genre_of = [dice.choice([*formats, ""]) for _ in range(800)]
+    titles = [f"Game {genre} x{n}, {dice.choice([*modes, '', ''])} #{n % 3}" for n, genre in enumerate(genre_of)]
+    found = genres.discover_genres(
+        eligible_videos(
+            {"title": title + dice.choice([" wow", "", ""]), "view_count": dice.randrange(300 if genre else 100)}
+            for title, genre in zip([*titles, ""], [*genre_of, ""])
+        )
+    )
+    assert list(map(set, found.families)) == [{name.lower() for name in formats}, set(modes)]
+    assert_rows(found.of_videos(), [(f"v{n}", genre.lower() or "none") for n, genre in enumerate([*genre_of, ""])])
+    assert rows_of(found.summary().groupBy("family_no").sum("video_count")) == [(1, 801), (2, 801)]
 
 
-def test_discovery_finds_the_hand_written_genre_list(spark, sample):
-    assert set(sample.rules.genre) in families_in(models.title_genre_discovery(spark, sample.folder))
+def test_the_best_family_is_the_hand_written_genre_list_and_can_drive_the_filter(spark, sample):
+    best = models.title_genre_discovery(spark, sample.folder).where("family_no = 1")
+    assert {row.genre for row in best.collect()} == {*sample.rules.genre, "none"}
+    assert_rows(models.discovered_genre_filter(spark, sample.folder), defined("genre_filter", sample.folder).fetchall())
 
 
 def test_planted_promotion_and_recommendation_are_taken_out(spark):
