@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from nichescope.plans.catalog import all_queries
 from nichescope.plans.definitions import has_definition
-from tests.support import assert_matches_definition, physical_plan, sample_folder
+from nichescope.session import checkpointed, staged
+from nichescope.sources.tables import StoredTable
+from tests.support import assert_matches_definition, assert_plan_scales, sample_folder, stored_plans_checked
 
 QUERIES = all_queries()
 
@@ -18,7 +19,8 @@ ROWS_WITHOUT_INPUT = {
     "warehouse_rebuild": 9,
     "quality_report": 11,
     "cast_violations": 29,
-    "table_row_counts": 3,
+    "table_row_counts": 9,
+    "warehouse_catalog": 137,
     "null_row_count": 1,
     "keyword_coverage": 1,
     "channel_size_profile": 1,
@@ -28,8 +30,7 @@ ROWS_WITHOUT_INPUT = {
 
 def check_result(spark, name: str, folder: str) -> None:
     result = QUERIES[name](spark, folder)
-    plan = physical_plan(result)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    assert_plan_scales(result)
     if has_definition(name):
         assert_matches_definition(result, name, folder)
     else:
@@ -49,16 +50,27 @@ def checks(request, spark, odd_folder, empty_folder):
         "empty": (check_without_input, empty_folder),
     }
     selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query"]
-    pool = ThreadPoolExecutor(max_workers=6)
+    pool, in_turn = ThreadPoolExecutor(max_workers=6), ThreadPoolExecutor(max_workers=1)
     running = {}
-    for params in selected:
-        check, folder = by_tables[params["tables"]]
-        running[params["name"], params["tables"]] = pool.submit(check, spark, params["name"], folder)
-    yield running
-    pool.shutdown(cancel_futures=True)
+    with stored_plans_checked():
+        for params in selected:
+            check, folder = by_tables[params["tables"]]
+            # The session has one catalog, which can name only one warehouse at a time.
+            runner = in_turn if params["name"] == "warehouse_catalog" else pool
+            running[params["name"], params["tables"]] = runner.submit(check, spark, params["name"], folder)
+        yield running
+        for runner in (pool, in_turn):
+            runner.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(checks, name, tables):
     checks[name, tables].result()
+
+
+def test_a_cross_join_is_caught_behind_any_write(spark, tmp_path):
+    pairs = spark.range(3).crossJoin(spark.range(3).toDF("other"))
+    for store in (checkpointed, staged, StoredTable(spark, f"{tmp_path}/pairs").replace):
+        with stored_plans_checked(), pytest.raises(AssertionError, match="NestedLoop|Cartesian"):
+            store(pairs)
