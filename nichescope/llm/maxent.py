@@ -94,7 +94,8 @@ class Network:
         The gradient's expectation over outputs is replaced by one output drawn from the model, so a step raises one
         weight per feature and lowers one.
         """
-        weights, updates = self._weights.reshape(-1), updates.reshape(-1)
+        # An unpickled array has its own copy of its type, with which `add.at` is ten times slower.
+        weights, updates = (values.reshape(-1).view(np.float32) for values in (self._weights, updates))
         running_sums = np.triu(np.ones((FAN, FAN), np.float32))
         for rows, odds, outputs in self._softmaxes(units, offsets, random.permutation(len(units))):
             below = odds @ running_sums
