@@ -3,7 +3,8 @@
 Two neighbouring bytes that stand side by side in no token of the vocabulary can never be merged, so every such place
 is a certain cut, as is the end of a word. The fragments between cuts are short and repeat often. A batch encodes each
 distinct fragment once, all of them in lockstep, and concatenates the results. The library only supplies the Unicode
-rules: its normaliser and word splitter are applied to each distinct stretch between spaces.
+rules: texts are cut into *stretches* where a word certainly ends, and its normaliser and word splitter see each
+distinct stretch that isn't just a Latin word.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ _LOCKSTEP_SYMBOLS = 64
 _LOCKSTEP_BYTES = 1 << 17
 # The ASCII white space, and the first bytes of all other white space in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
-# One word of small Latin letters after a space, which every supported normaliser and splitter leaves whole.
-_PLAIN_WORD = r"\A [a-zß-öø-ÿ]+\z"
+# One word of Latin letters, perhaps after a space, which every supported splitter leaves whole.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 # The word patterns and the replacement under which a space before a word never changes what precedes it.
 _WORD_PATTERNS = [
     {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -48,7 +49,8 @@ def encode(documents: DataFrame, tokenizer: str, text_column: str = "text", outp
     _require_supported(json.loads(tokenizer))
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
     ids = batch_function(lambda: Encoder(shared.value).encode, "array<int>")(whole_text(text_column))
-    return in_small_batches(documents).withColumn(output_column, ids)
+    # Catalyst would inline the encoding into every Python function that reads the ids, but not what a generator yields.
+    return in_small_batches(documents).withColumn(output_column, F.explode(F.array(ids)))
 
 
 def decode(rows: DataFrame, tokenizer: str, ids_column: str = "ids", output_column: str = "decoded") -> DataFrame:
@@ -73,9 +75,13 @@ class Encoder:
         self._normalize = rules.normalizer.normalize_str if settings["normalizer"] else str
         self._pre_tokenize = rules.pre_tokenizer.pre_tokenize_str
         self._drops_spaces = self._pre_tokenize(" a")[0][0] == "a"
+        self._lowers_case = self._normalize("A") == "a"
         longest_first = sorted(special, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._special_letters = {content: chr(512 + number) for number, content in enumerate(special)}
+        self._inside_special = np.zeros((256, 256), bool)
+        for content in map(str.encode, special):
+            self._inside_special[list(content[:-1]), list(content[1:])] = True
 
         letters = _byte_letters()
         self._symbol_of_letter = np.arange(512 + len(special), dtype=np.uint16)
@@ -99,12 +105,18 @@ class Encoder:
         cuts = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == 32)
         cuts[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
+        is_letter = (data | 32) - ord("a") < 26
+        parts = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128) & (data[1:] != 32)
+        if self._drops_spaces:
+            parts |= (data[:-1] == ord("\n")) & is_letter[1:]
+        lasts = np.flatnonzero(parts)
+        cuts[lasts[~self._inside_special[data[lasts], data[lasts + 1]]] + 1] = True
         return _by_distinct_parts(data, offsets, cuts, self._encode_stretches)
 
     def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
         stretches = stretches.view(pa.string())
         plain = pc.match_substring_regex(stretches, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        words = stretches.filter(plain)
+        words = pc.utf8_lower(stretches.filter(plain)) if self._lowers_case else stretches.filter(plain)
         data, offsets = arrays.flat_bytes(pc.ascii_ltrim(words, " ") if self._drops_spaces else words)
         ids = [
             self._encode_words(data.astype(np.uint16), offsets, offsets),
