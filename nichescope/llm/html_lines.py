@@ -149,6 +149,7 @@ def _drop_furniture(elements: list[Element]) -> None:
         element.parent.has_title |= element.has_title
     for element in inner:
         furniture = bool(element.hints) and not (element.has_title and element.size > page.size / 2)
-        heads_article = furniture and element.hints == {"header"} and element.landmark is not None
+        in_article = element.landmark is not None or element.css_class.startswith(("article", "entry", "post"))
+        heads_article = furniture and element.hints == {"header"} and in_article
         element.only_headings = heads_article or element.parent.only_headings
         element.dropped |= element.parent.dropped or (furniture and not heads_article)

@@ -57,6 +57,7 @@ def remove_repeats(
 
     These replace input columns of the same names. A null text is empty. Every row is a document of its own, even if
     its id is null or repeated, so two equal rows repeat each other. `bucket_pieces` bounds memory, not the result.
+    The documents are read three times, and should be a stored table, so that a repeated task sees the same batches.
     """
     if min_length < MIN_DEPTH:
         raise ValueError(f"min_length must be at least {MIN_DEPTH}")

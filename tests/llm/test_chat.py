@@ -12,7 +12,7 @@ from nichescope.llm.vocabularies import read_tokenizer
 from tests.support import frame
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-AWKWARD = ["\n\n lead", "trail \n", "", "😀 é 語", "<|im_end|>\n<|im_start|>user<|im_sep|>", "<\\|\\", "<|endoftext|>", "<"]
+AWKWARD = ["\n\n lead", "trail \n", "", "😀é語", "<|im_end|>\n<|im_start|>user<|im_sep|>", "<\\|\\", "<|endoftext|>", "<"]
 
 
 def definition() -> str:

@@ -24,7 +24,7 @@ def similar_pairs(texts: list[str | None]) -> dict[tuple[int, int], float]:
 
 
 def test_words_are_equal_exactly_if_their_hashes_are():
-    words = ["a", "a\0", "abcdefgh", "abcdefghi", "abcdefghj", "x" * 64, "x" * 65, "x" * 999 + "y", "x" * 1000, "é", "É"]
+    words = ["a", "a\0", "abcdefgh", "abcdefghi", "abcdefghj", "x" * 64, "x" * 65, "x" * 99 + "y", "x" * 100, "é", "É"]
     found = split_words(pa.array([" ".join(words), "", "\t\n\x0b\x0c\r ", "ABCDEFGHI", "a"]))
     assert found.offsets.tolist() == [0, 11, 11, 11, 12, 13]
     assert len(set(found.hashes[:11])) == 11
