@@ -24,7 +24,7 @@ _STEM_LENGTHS = range(3, 8)
 # Evidence is a log-likelihood ratio: what an entry needs, and what a stem must add to the best entry under it.
 _MIN_EVIDENCE, _MIN_STEM_GAIN = 6.5, 3.0
 _MIN_PRECISION = 0.6
-_MIN_CREDIT = 0.04
+_MIN_CREDIT = 0.08
 _MAX_LOOKALIKES = 64
 _MISSPELLING_TRUST = 0.6
 _PRIOR_LOG_ODDS, _MAX_LOG_ODDS, _PRIOR_DOUBT, _PRIOR_BACKGROUND = 1.5, 3.0, 0.5, -3.0
@@ -157,7 +157,7 @@ def _hits(examples: DataFrame, terms: list[Term]) -> DataFrame:
 
 
 def _credited(examples: DataFrame, candidates: dict[Term, float]) -> dict[Term, float]:
-    """The candidates that get a fair share of the credit for their toxic examples, shared out by evidence.
+    """The candidates that get a fair share of the credit for their toxic examples, which favours strong evidence.
 
     This drops the rare words of a toxic text with many near copies, which look as telling as real abuse.
     """
@@ -167,7 +167,7 @@ def _credited(examples: DataFrame, candidates: dict[Term, float]) -> dict[Term,
     strengths = pa.table({"term": np.arange(len(terms), dtype=np.int32), "evidence": list(candidates.values())})
     present = _hits(examples.where("toxic"), terms).select("example", "term").distinct()
     shares = present.join(F.broadcast(examples.sparkSession.createDataFrame(strengths)), "term").selectExpr(
-        "term", "evidence / sum(evidence) OVER (PARTITION BY example) AS share"
+        "term", "pow(evidence, 1.5) / sum(pow(evidence, 1.5)) OVER (PARTITION BY example) AS share"
     )
     credited = aggregate(shares, ["term"], credit="avg(share)").where(f"credit >= {_MIN_CREDIT}")
     return {terms[row.term]: candidates[terms[row.term]] for row in sorted(credited.collect())}

@@ -81,7 +81,7 @@ def test_the_lexicon_its_stems_and_lookalikes_are_learned(spark):
     labels = frame("doc_id long, toxic int", [(None, 1), (400, 0), *enumerate(label for _, label in examples)])
     model = fit_toxicity(documents(text for text, _ in examples), labels)
     expected = {"a grumple": 1, "a gruumple": 1, "wrzqxyz": 1, "a grumble": 0, much_copied: 0}
-    assert predictions(model, list(expected)) == expected
+    assert predictions(model, list(expected)) == expected, [term.text for term in model.terms]
 
 
 def test_held_out_sample_documents_are_told_apart(spark):
