@@ -54,6 +54,11 @@ def batch_function(make_kernel: Callable[[], Kernel], returns: str) -> Callable[
     return F.arrow_udf(apply, returns)
 
 
+def computed_once(result: Column) -> Column:
+    """Keep Catalyst from running a kernel again for each filter or kernel that reads its result, as a new column."""
+    return F.explode(F.array(result))
+
+
 def with_fields(rows: DataFrame, result: Column, *names: str) -> DataFrame:
     """Add fields of a kernel's struct as columns. They replace columns of the same names."""
     return in_small_batches(rows).withColumns({name: result[name] for name in names})

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichescope.llm import arrays
-from nichescope.llm.execution import batch_function, in_small_batches, packed, settled, unpacked
+from nichescope.llm.execution import batch_function, computed_once, in_small_batches, packed, settled, unpacked
 from nichescope.llm.suffix_sort import MIN_DEPTH, sort_suffixes
 from nichescope.operators.frames import aggregate
 from nichescope.operators.joins import lookup_join
@@ -66,13 +66,13 @@ def remove_repeats(
     rows = packed(in_small_batches(documents)).withColumns({"doc": number, "version": F.hash(content)})
     repeats = _repeats(rows.select(*_DOCUMENT, content.alias("text")), min_length, bucket_pieces)
 
-    affected = F.col("repeats").isNotNull()
-    cut = batch_function(lambda: _cut, f"spans {_SPANS}, kept binary, text string")(
+    affected, cut = F.col("repeats").isNotNull(), F.col("cut")
+    cutting = batch_function(lambda: _cut, f"spans {_SPANS}, kept binary, text string")(
         F.struct(F.when(affected, content).alias("text"), "repeats")
     )
     kept = F.when(affected, cut["kept"]).otherwise(content)
     return unpacked(
-        rows.join(repeats, _DOCUMENT, "left"),
+        rows.join(repeats, _DOCUMENT, "left").withColumn("cut", computed_once(cutting)),
         n_bytes=F.length(content).cast("long"),
         n_removed=(F.length(content) - F.length(kept)).cast("long"),
         removed_spans=cut["spans"],
