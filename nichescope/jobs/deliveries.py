@@ -40,7 +40,8 @@ def load_delivery(
 ) -> None:
     """Add the files of one delivery's folder, and bring the clean tables, marts and reports up to date.
 
-    A file is skipped if an earlier one had the same kind, subject and content, whatever their names.
+    A file is skipped if an earlier one had the same kind, subject and content, whatever their names. The raw layer must
+    be absent, or have come from files or from `start_from_tables`, since rows from a feed have no file to sort by.
     """
     spark, loaded = warehouse.spark, warehouse.table("raw.files")
     landed = read_landing(spark, folder, manifest=manifest)

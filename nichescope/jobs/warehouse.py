@@ -258,4 +258,5 @@ def load_exports_strictly(warehouse: Warehouse, raw: DataFrame, source: Source)
     valid = cleaning.valid_rows(raw, source).drop("row_no")
     rows = lookup_join(valid, accepted, ["subject_id"], "left_semi")
     warehouse.table(f"clean.{source.name}").replace_groups(accepted, rows)
+    warehouse.update_catalog(f"clean.{source.name}")
     return verdicts
