@@ -25,7 +25,8 @@ from nichescope.operators.frames import aggregate
 
 SMOOTHING = 0.1
 
-_TOKENS_PER_TASK = 8_000_000
+# A task sends back a change to all weights, so it is given at least as many tokens as there are weights.
+_TOKENS_PER_TASK = 1 << 22
 _SHARD_ROWS = 512
 _PARTIAL_SCORES = "n_tokens long, n_common long, log_counts double, log_context double, rare array<long>"
 
@@ -67,7 +68,7 @@ def train_language_model(
     masses = _unit_masses(vocabulary, units)
 
     n_tokens, n_distinct = sum(band.tokens for band in bands), sum(band.size for band in bands)
-    tasks = max(n_tokens // (phases * _TOKENS_PER_TASK), documents.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(n_tokens // (phases * _TOKENS_PER_TASK), 1)
     state = np.zeros((2, 1 << row_bits, FAN), np.float32)
     for phase in range(phases):
         share = texts.where(f"pmod(xxhash64(text), {phases}) = {phase}").coalesce(tasks)

@@ -83,7 +83,7 @@ class Network:
     def log10_chances(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log probability of each unit of some texts, given those before it."""
         chances = []
-        for _, odds, outputs in self._softmaxes(units, offsets, slice(None)):
+        for _, odds, outputs in self._softmaxes(units, offsets, np.arange(len(units))):
             factors = odds[np.arange(len(odds)), outputs] / (odds @ np.ones(FAN, np.float32))
             chances.append(np.log10(factors, dtype=np.float64).reshape(2, -1).sum(axis=0))
         return np.concatenate(chances)
@@ -100,24 +100,25 @@ class Network:
         for rows, odds, outputs in self._softmaxes(units, offsets, random.permutation(len(units))):
             below = odds @ running_sums
             drawn = (below >= below[:, -1:] * random.random((len(odds), 1), np.float32)).argmax(axis=1)
-            touched = np.concatenate([rows * FAN + outputs, rows * FAN + drawn]).reshape(-1)
+            touched = (rows * FAN + np.array([[outputs], [drawn]])).reshape(-1)
             np.add.at(updates, touched, np.float32(1))
             steps = np.float32(GAIN) / (updates[touched] + np.float32(PRIOR_UPDATES))
             steps[len(steps) // 2 :] *= -1
             np.add.at(weights, touched, steps)
 
-    def _softmaxes(self, units: np.ndarray, offsets: np.ndarray, order: np.ndarray | slice) -> Iterator[tuple]:
+    def _softmaxes(self, units: np.ndarray, offsets: np.ndarray, order: np.ndarray) -> Iterator[tuple]:
         """Per batch, first for the classes and then within them: weight rows, unnormalised odds and true outputs."""
-        contexts, units = _contexts(units, offsets)[:, order], units[order]
+        keys = _contexts(units, offsets).take(order, axis=1).view(np.uint64) * (FAN + 1) * arrays.GOLDEN
+        classes, members = np.divmod(units[order], FAN)
+        within = keys + (classes + 1).view(np.uint64) * arrays.GOLDEN
         for start in range(0, len(units), _BATCH_TOKENS):
-            classes, members = np.divmod(units[start : start + _BATCH_TOKENS], FAN)
-            softmaxes = np.append(np.zeros_like(classes), classes + 1)
-            keys = np.tile(contexts[:, start : start + _BATCH_TOKENS], 2) * (FAN + 1) + softmaxes
-            rows = (keys.view(np.uint64) * arrays.GOLDEN >> self._shift).view(np.int64)
-            logits = self._priors.take(softmaxes, axis=0)
-            for feature_rows in rows:
-                logits += self._weights.take(feature_rows, axis=0)
-            yield rows, np.exp(logits.clip(-60, 20, out=logits), out=logits), np.append(classes, members)
+            batch = slice(start, start + _BATCH_TOKENS)
+            rows = (np.concatenate([keys[:, batch], within[:, batch]], axis=1) >> self._shift).view(np.int64)
+            logits = self._weights.take(rows, axis=0).sum(axis=0)
+            logits[: len(logits) // 2] += self._priors[0]
+            logits[len(logits) // 2 :] += self._priors.take(classes[batch] + 1, axis=0)
+            odds = np.exp(logits.clip(-60, 20, out=logits), out=logits)
+            yield rows, odds, np.concatenate([classes[batch], members[batch]])
 
 
 def _contexts(units: np.ndarray, offsets: np.ndarray) -> np.ndarray:

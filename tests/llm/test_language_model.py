@@ -48,7 +48,7 @@ def test_counts_and_base_scores_are_exact_however_few_are_broadcast(spark, max_c
 
 def test_word_order_and_skipped_words_are_learned(spark):
     random = np.random.default_rng(0)
-    training = [" ".join(f"open{a} any{b} close{a}" for a, b in random.integers(20, size=(30, 2))) for _ in range(150)]
+    training = [" ".join(f"open{a} any{b} close{a}" for a, b in random.integers(20, size=(30, 2))) for _ in range(900)]
     model = train_language_model(documents(training))
     texts = ["open3 any7 close3", "open3 any7 close4", "close3 any7 open3"]
     matched, mismatched, backwards = sorted(score_texts(documents(texts), model).collect())
