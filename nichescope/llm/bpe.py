@@ -12,22 +12,23 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nichescope.llm import arrays
-from nichescope.llm.execution import batch_function, in_small_batches, whole_text
+from nichescope.llm.execution import Kernel, batch_function, computed_once, in_small_batches, whole_text, with_fields
 
 _NO_MERGE = np.iinfo(np.int32).max
 _LOCKSTEP_SYMBOLS = 64
 _LOCKSTEP_BYTES = 1 << 17
+_DECODED_AT_ONCE = 256
 # The ASCII white space, and the first bytes of all other white space in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
 # One word of Latin letters, perhaps after a space, which every supported splitter leaves whole.
@@ -46,11 +47,9 @@ def encode(documents: DataFrame, tokenizer: str, text_column: str = "text", outp
     No special tokens are added, but their strings in a text become their ids. Nothing is truncated or padded, and a
     null or empty text has no ids. Raises `ValueError` for a tokenizer whose results this method can't promise.
     """
-    _require_supported(json.loads(tokenizer))
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = _share(documents, tokenizer)
     ids = batch_function(lambda: Encoder(shared.value).encode, "array<int>")(whole_text(text_column))
-    # Catalyst would inline the encoding into every Python function that reads the ids, but not what a generator yields.
-    return in_small_batches(documents).withColumn(output_column, F.explode(F.array(ids)))
+    return in_small_batches(documents).withColumn(output_column, computed_once(ids))
 
 
 def decode(rows: DataFrame, tokenizer: str, ids_column: str = "ids", output_column: str = "decoded") -> DataFrame:
@@ -58,12 +57,38 @@ def decode(rows: DataFrame, tokenizer: str, ids_column: str = "ids", output_colu
 
     A null list is empty, and null or unknown ids are skipped.
     """
-    _require_supported(json.loads(tokenizer))
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = _share(rows, tokenizer)
     text = batch_function(lambda: Decoder(shared.value).decode, "string")(F.col(ids_column))
     return in_small_batches(rows).withColumn(output_column, text)
 
 
+def round_trip(documents: DataFrame, tokenizer: str, text_column: str = "text") -> DataFrame:
+    """`encode` and `decode` in one Python worker, which takes half the memory of two.
+
+    Adds or replaces `ids`, `decoded`, and `id_bytes`: the ids as in a token file, little-endian in 32 bits each.
+    """
+    shared = _share(documents, tokenizer)
+
+    def make_kernel() -> Kernel:
+        encoder, decoder = Encoder(shared.value), Decoder(shared.value)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.encode(texts)
+            values, offsets = arrays.flat_values(ids)
+            id_bytes = arrays.binary_array(values.astype("<i4", copy=False).view(np.uint8), 4 * offsets)
+            return arrays.struct_array(ids=ids, id_bytes=id_bytes, decoded=decoder.decode(ids))
+
+        return there_and_back
+
+    result = batch_function(make_kernel, "ids array<int>, id_bytes binary, decoded string")(whole_text(text_column))
+    return with_fields(documents, result, "ids", "id_bytes", "decoded")
+
+
+def _share(rows: DataFrame, tokenizer: str) -> Broadcast:
+    _require_supported(json.loads(tokenizer))
+    return rows.sparkSession.sparkContext.broadcast(tokenizer)
+
+
 class Encoder:
     """Encodes batches of texts. A *symbol* is a byte, plus 256 if it ends a word, or a special token from 512 up."""
 
@@ -231,6 +256,10 @@ class Decoder:
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The texts of lists of ids."""
+        starts = range(0, max(len(lists), 1), _DECODED_AT_ONCE)
+        return pa.concat_arrays([self._decode(lists.slice(start, _DECODED_AT_ONCE)) for start in starts])
+
+    def _decode(self, lists: pa.Array) -> pa.Array:
         ids = pc.list_flatten(lists).fill_null(-1).to_numpy().clip(-1, len(self._known) - 1)
         offsets = arrays.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         unknown = np.flatnonzero(~self._known[ids])
@@ -239,9 +268,7 @@ class Decoder:
         return pa.array((text.as_py().decode(errors="replace") for text in joined), pa.string())
 
 
-def _by_distinct_parts(
-    values: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode_parts: Callable[[pa.Array], pa.Array]
-) -> pa.Array:
+def _by_distinct_parts(values: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode_parts: Kernel) -> pa.Array:
     """Cut rows where flagged, encode each distinct part once, and concatenate the ids of each row's parts."""
     if not len(values):
         return arrays.list_array(np.zeros(0, np.int32), offsets)

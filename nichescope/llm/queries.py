@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichescope.llm import bpe
-from nichescope.llm.arrays import flat_values
 from nichescope.llm.embedding_dedup import EmbeddingLinks
-from nichescope.llm.execution import batch_function
 from nichescope.llm.html_text import extract_main_text
 from nichescope.llm.jaccard_join import JaccardJoin
 from nichescope.llm.language_model import score_texts, train_language_model
@@ -88,16 +83,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     tokenizer = read_tokenizer(WORD_TOKENIZER, tokenizer_folder)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(read_table(spark, folder, "documents"), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        batch_function(lambda: _digest_ids, "string")(F.col("ids")).alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-
-
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    ids, offsets = flat_values(lists)
-    ids = ids.astype("<u4")
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])])
