@@ -48,9 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each drawn document's token `ids`, their number, and the `decoded` text that a model will see."""
-    tokenizer = read_tokenizer(WORD_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    return decoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
+    encoded = bpe.round_trip(docs, read_tokenizer(WORD_TOKENIZER))
+    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [
