@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from nichescope.llm import arrays
@@ -25,9 +25,10 @@ from nichescope.operators.frames import aggregate
 
 SMOOTHING = 0.1
 
-# A task sends back a change to all weights, so it is given at least as many tokens as there are weights.
+# A task sends back a change to all weights, so it is given about as many tokens as there are weights.
 _TOKENS_PER_TASK = 1 << 22
 _SHARD_ROWS = 512
+_CHANGE = "first long, moves binary, updates binary"
 _PARTIAL_SCORES = "n_tokens long, n_common long, log_counts double, log_context double, rare array<long>"
 
 
@@ -68,7 +69,7 @@ def train_language_model(
     masses = _unit_masses(vocabulary, units)
 
     n_tokens, n_distinct = sum(band.tokens for band in bands), sum(band.size for band in bands)
-    tasks = max(n_tokens // (phases * _TOKENS_PER_TASK), 1)
+    tasks = max(math.ceil(n_tokens / (phases * _TOKENS_PER_TASK)), 2)
     state = np.zeros((2, 1 << row_bits, FAN), np.float32)
     for phase in range(phases):
         share = texts.where(f"pmod(xxhash64(text), {phases}) = {phase}").coalesce(tasks)
@@ -147,28 +148,31 @@ def _train_phase(texts: DataFrame, units: Units, masses: np.ndarray, state: np.n
         for first in range(0, local.shape[1], _SHARD_ROWS):
             moves, updates = local[:, first : first + _SHARD_ROWS]
             if updates.any():
-                change = {"moves": [moves.astype(np.float16).tobytes()], "updates": [updates.tobytes()]}
-                yield pa.record_batch({"first": [first], **change})
-
-    changes = texts.mapInArrow(learn, "first long, moves binary, updates binary")
-    for first, change in changes.groupBy("first").applyInArrow(_merge_shard, "first long, change binary").collect():
-        weights, updates = state[:, first : first + _SHARD_ROWS]
-        moved, weighted, updated = np.frombuffer(change, np.float32).reshape(3, -1, FAN)
-        # Every task was held back by the earlier updates, which must hold their sum back only once.
-        inertia = updates + PRIOR_UPDATES
-        weights += (moved * inertia + weighted) / (inertia + updated)
-        updates += updated
+                yield _pack_change(first, moves, updates)
+
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every task was held back by the earlier updates, which must hold their sum back only once."""
+        first = key[0].as_py()
+        inertia = shared.value[1, first : first + _SHARD_ROWS].astype(float) + PRIOR_UPDATES
+        pull = updated = np.zeros_like(inertia)
+        for batch in batches:
+            for moves, updates in map(_unpack_change, batch.to_pylist()):
+                pull, updated = pull + moves * (inertia + updates), updated + updates
+        yield _pack_change(first, pull / (inertia + updated), updated)
+
+    for change in texts.mapInArrow(learn, _CHANGE).groupBy("first").applyInArrow(merge, _CHANGE).collect():
+        state[:, change["first"] : change["first"] + _SHARD_ROWS] += _unpack_change(change)
     shared.destroy()
 
 
-def _merge_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the tasks' changes to one shard as they stream by, however many tasks there are."""
-    sums = 0.0
-    for batch in batches:
-        for change in batch.to_pylist():
-            moves, updates = np.frombuffer(change["moves"], np.float16), np.frombuffer(change["updates"], np.float32)
-            sums = sums + np.array([moves, moves * updates, updates], np.float64)
-    yield pa.record_batch({"first": [key[0]], "change": [sums.astype(np.float32).tobytes()]})
+def _pack_change(first: int, moves: np.ndarray, updates: np.ndarray) -> pa.RecordBatch:
+    moves, updates = moves.astype(np.float16).tobytes(), updates.astype(np.float32).tobytes()
+    return pa.record_batch({"first": [first], "moves": [moves], "updates": [updates]})
+
+
+def _unpack_change(change: Row | dict) -> np.ndarray:
+    both = np.frombuffer(change["moves"], np.float16), np.frombuffer(change["updates"], np.float32)
+    return np.reshape(both, (2, -1, FAN))
 
 
 def _scorer(units: Units, masses: np.ndarray, common: pd.Series, weights: np.ndarray) -> Kernel:
