@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from html import unescape
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -26,7 +27,7 @@ _PARAGRAPHS = set("address blockquote caption dd dt figcaption legend li p pre s
 _BLOCKS = _CONTAINERS | _PARAGRAPHS | set("body br details dl figure hgroup hr ol table tr ul".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio button canvas datalist iframe noscript object select svg template title video".split())
-_CLOSED_BY_NEXT = {"a": {"a"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "tr": {"tr"}}
+_CLOSED_BY_NEXT = {tag: kin for kin in ({"a"}, {"li"}, {"dd", "dt"}, {"td", "th"}, {"tr"}) for tag in kin}
 
 # Elements, roles and parts of class names or ids that announce something other than the article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
@@ -39,6 +40,18 @@ _FURNITURE_NAMES = set(
 )
 # Class names that start like this describe a layout or a topic, as in `has-sidebar`.
 _LAYOUT_PREFIXES = ("has-", "no-", "with-", "category-", "tag-")
+# So do names with a setting, on an element that also calls itself the content, as in `post comments-open`.
+_CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
+_SETTINGS = {"closed", "disabled", "enabled", "left", "open", "right"}
+
+# Headings of reader comments and of teasers, in English, German, French and Spanish.
+_APPENDIX_HEADING = re.compile(
+    r"""[\d\W]*(?:(?:reader\s|user\s)?comments|(?<=\d\s)(?:comment|replies|responses)|leave\sa\s(?:comment|reply)
+      | related\s(?:articles|posts|stories)|you\s(?:may|might)\salso\slike
+      | (?:leser)?kommentare|commentaires|comentarios)[\d\W]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_LABEL_CHARS = 60
 
 
 class Element:
@@ -56,6 +69,7 @@ class Element:
         self.depth = 0 if parent is None else parent.depth + (self.holder is self)
         self.landmark = self if tag in ("article", "main") else parent and parent.landmark
         self.has_title = tag in ("h1", "main")
+        self.has_paragraphs = tag in _PARAGRAPHS
         self.only_headings = False
         self.size = 0
         if attributes:
@@ -63,9 +77,12 @@ class Element:
 
     def _read(self, attributes: dict[str, str]) -> None:
         self.css_class, role = attributes.get("class", ""), attributes.get("role", "").lower()
-        for name in f"{self.css_class} {attributes.get('id', '')}".split():
-            if not name.startswith(_LAYOUT_PREFIXES):
-                self.hints |= _FURNITURE_NAMES.intersection(map(str.lower, _NAME_PART.findall(name)))
+        names = f"{self.css_class} {attributes.get('id', '')}".split()
+        is_content = not _CONTENT_NAMES.isdisjoint([self.tag, *names])
+        for name in names:
+            parts = set(map(str.lower, _NAME_PART.findall(name)))
+            if not name.startswith(_LAYOUT_PREFIXES) and not (is_content and parts & _SETTINGS):
+                self.hints |= parts & _FURNITURE_NAMES
         self.hints |= {role} & _FURNITURE_ROLES
         self.dropped |= "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
         self.in_link |= self.tag == "a" and "href" in attributes
@@ -82,7 +99,7 @@ class Line(NamedTuple):
 
 
 def text_lines(html: str) -> list[Line]:
-    """The page's blocks in order, without what is invisible or calls itself a menu, an advert and so on."""
+    """The page's blocks in order, without comments and what is invisible or calls itself a menu, advert and so on."""
     elements, fragments = _read(html)
     _drop_furniture(elements)
     shown = (
@@ -96,7 +113,7 @@ def text_lines(html: str) -> list[Line]:
         if text := " ".join("".join(text for _, text in parts).split()):
             unlinked = " ".join("".join(text for element, text in parts if not element.in_link).split())
             lines.append(Line(text, unlinked, parts[0][0].block))
-    return lines
+    return _without_comments(elements, lines)
 
 
 def _read(html: str) -> tuple[list[Element], list[tuple[int, Element, str]]]:
@@ -147,9 +164,76 @@ def _drop_furniture(elements: list[Element]) -> None:
     for element in reversed(inner):
         element.parent.size += element.size
         element.parent.has_title |= element.has_title
+        element.parent.has_paragraphs |= element.has_paragraphs
     for element in inner:
         furniture = bool(element.hints) and not (element.has_title and element.size > page.size / 2)
         in_article = element.landmark is not None or element.css_class.startswith(("article", "entry", "post"))
         heads_article = furniture and element.hints == {"header"} and in_article
         element.only_headings = heads_article or element.parent.only_headings
         element.dropped |= element.parent.dropped or (furniture and not heads_article)
+
+
+def _without_comments(elements: list[Element], lines: list[Line]) -> list[Line]:
+    """Leave out the reader comments that no name gives away, but their heading or their shape does."""
+    spans = _spans(elements, lines)
+    steps = [0] * (len(lines) + 1)
+    for span in (*_announced(lines, spans), *_threads(lines, spans)):
+        # Comments follow something, so whatever opens the page is its text.
+        if span.start:
+            steps[span.start] += 1
+            steps[span.stop] -= 1
+    return [line for line, covering in zip(lines, accumulate(steps)) if not covering]
+
+
+def _spans(elements: list[Element], lines: list[Line]) -> dict[Element, range]:
+    """The numbers of the lines inside each element that has any."""
+    spans: dict[Element, range] = {}
+
+    def widen(element: Element, inner: range) -> None:
+        known = spans.get(element, inner)
+        spans[element] = range(min(known.start, inner.start), max(known.stop, inner.stop))
+
+    for number, line in enumerate(lines):
+        widen(line.block, range(number, number + 1))
+    for element in reversed(elements[1:]):
+        if element in spans:
+            widen(element.parent, spans[element])
+    return spans
+
+
+def _announced(lines: list[Line], spans: dict[Element, range]) -> Iterator[range]:
+    """What a heading like "3 comments" heads: the rest of its container, up to a heading of the same rank."""
+    number = 0
+    while number < len(lines):
+        text, _, heading = lines[number]
+        end = number + 1
+        if heading.tag in HEADINGS and heading.tag != "h1" and _APPENDIX_HEADING.fullmatch(text):
+            around = heading
+            while len(spans[around]) == 1 and around.parent and spans[around.parent].start == number:
+                around = around.parent
+            last = spans[heading.parent if around is heading else around].stop
+            while end < last and not (lines[end].block.tag in HEADINGS and lines[end].block.tag <= heading.tag):
+                end += 1
+            yield range(number, end)
+        number = end
+
+
+def _threads(lines: list[Line], spans: dict[Element, range]) -> Iterator[range]:
+    """Containers of nothing but a label and several posts: elements of one kind that each open with a byline."""
+    posts = defaultdict(list)
+    for element, span in spans.items():
+        if element.tag in ("article", "div", "li") and len(span) > 1 and _is_byline(lines[span.start]):
+            posts[element.parent, element.tag, element.css_class.partition(" ")[0]].append(len(span))
+    for (thread, tag, _), lengths in posts.items():
+        # A list that stands right in the article's own container is part of it.
+        around = thread.holder if tag == "li" else thread
+        if len(lengths) > 1 and len(spans[around]) - sum(lengths) <= 1 and not around.has_title:
+            if lines[spans[around].start - 1].block.tag != "h1":
+                yield spans[around]
+
+
+def _is_byline(line: Line) -> bool:
+    """Whether a line is a short label, such as a name and a date, rather than a heading or a plain paragraph."""
+    text, _, block = line
+    is_plain = block.tag == "p" and not block.css_class and not text.endswith(":")
+    return len(text) <= _LABEL_CHARS and text[-1] not in ".!?" and not is_plain and block.tag not in HEADINGS

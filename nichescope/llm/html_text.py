@@ -21,6 +21,7 @@ from nichescope.llm.html_lines import HEADINGS, Element, Line, text_lines
 _BLANKS_PER_CONTAINER = 2
 _ARTICLE_WEIGHT = 8
 _TITLE_WEIGHT = 4
+_CELL_CHARS = 200
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", window: int = 3, surge: int = 80) -> DataFrame:
@@ -41,17 +42,24 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", window: int =
 
 
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
-    """The article of one page: its weightiest stretch of text, and the others that lie in the same container."""
-    stretches = _stretches([line for line in text_lines(html) if not _is_link_list(line)], window, surge)
+    """The article of one page: all from the first surge to the last dive in the container of its weightiest stretch."""
+    lines = [line for line in text_lines(html) if not _is_link_list(line)]
+    stretches = _stretches(lines, window, surge)
     if not stretches:
         return ""
-    main = max(stretches, key=_weight)
-    home = _home(main)
-    kept = (stretch for stretch in stretches if stretch is main or _continues(_home(stretch), home))
-    return "\n".join(line.text for stretch in kept for line in stretch)
+    main = max(stretches, key=lambda stretch: _weight(lines[stretch]))
+    home = _home(lines[main])
+    frame = _titled_frame(lines[main])
 
+    def belongs(stretch: list[Line]) -> bool:
+        holder = _home(stretch)
+        return _continues(holder, home) or bool(frame and holder.has_paragraphs and _lies_in(holder, frame))
 
-def _stretches(lines: list[Line], window: int, surge: int) -> list[list[Line]]:
+    kept = [stretch for stretch in stretches if stretch is main or belongs(lines[stretch])]
+    return "\n".join(line.text for line in lines[kept[0].start : kept[-1].stop])
+
+
+def _stretches(lines: list[Line], window: int, surge: int) -> list[slice]:
     """The lines from the foot of each surge to the dive that follows it."""
     if not lines:
         return []
@@ -61,7 +69,7 @@ def _stretches(lines: list[Line], window: int, surge: int) -> list[list[Line]]:
     blocks = np.convolve(lengths, np.ones(window, np.int64))
     threshold = min(surge, blocks.max())
     return [
-        lines[slice(*np.searchsorted(rows, [rise, dive]))]
+        slice(*np.searchsorted(rows, [rise, dive]))
         for rise, dive in zip(*true_runs(blocks > 0))
         if blocks[rise:dive].max() >= threshold
     ]
@@ -73,9 +81,23 @@ def _length(line: Line) -> int:
 
 
 def _weight(stretch: list[Line]) -> int:
+    """A stretch's length. The title adds to it, and a container shared with the title is as good as an article."""
+    if _titled_frame(stretch):
+        return sum(len(line.text) for line in stretch) * _ARTICLE_WEIGHT * _TITLE_WEIGHT
     return sum(map(_length, stretch)) * (_TITLE_WEIGHT if any(line.block.tag == "h1" for line in stretch) else 1)
 
 
+def _titled_frame(stretch: list[Line]) -> Element | None:
+    """The nearest container around both the title and the text of a stretch, unless that is the whole page."""
+    frame = next((line.block.holder for line in stretch[:-1] if line.block.tag == "h1"), None)
+    if frame is None:
+        return None
+    home = _home(stretch)
+    while frame is not home:
+        frame, home = (frame.parent.holder, home) if frame.depth > home.depth else (frame, home.parent.holder)
+    return frame if frame.depth else None
+
+
 def _blanks(above: Element, below: Element, window: int) -> int:
     """The blank lines that the containers closing and opening between two blocks leave, up to a whole window."""
     if above.landmark is not below.landmark:
@@ -90,9 +112,10 @@ def _blanks(above: Element, below: Element, window: int) -> int:
 
 
 def _holder(block: Element) -> Element:
-    """The container of a block. A nameless inner container with text directly in it is just a paragraph."""
+    """The container of a block. Cells of data, and nameless inner containers of bare text, are just paragraphs."""
     is_paragraph = block.tag == "div" and not block.css_class and block.depth > 1
-    return block.parent.holder if is_paragraph else block.holder
+    is_data = block.tag in ("td", "th") and not block.parent.has_paragraphs and block.size <= _CELL_CHARS
+    return block.parent.holder if is_paragraph or is_data else block.holder
 
 
 def _alike(one: Element, other: Element) -> bool:
@@ -109,6 +132,12 @@ def _continues(holder: Element, home: Element) -> bool:
     return _alike(holder, home)
 
 
+def _lies_in(holder: Element, frame: Element) -> bool:
+    while holder.depth > frame.depth:
+        holder = holder.parent.holder
+    return holder is frame
+
+
 def _home(stretch: list[Line]) -> Element:
     sizes = Counter()
     for line in stretch:
@@ -117,7 +146,9 @@ def _home(stretch: list[Line]) -> Element:
 
 
 def _is_link_list(line: Line) -> bool:
-    """Whether a line is mostly links. Headings never are, and a paragraph only if it has no words besides."""
+    """Whether a line is mostly links. Headings never are, and running text only if it has no words besides."""
     if line.block.tag in HEADINGS or 2 * len(line.unlinked) >= len(line.text):
         return False
-    return line.block.tag != "p" or not any(map(str.isalnum, line.unlinked))
+    in_article = line.block.landmark is not None and line.block.landmark.tag == "article"
+    is_running = line.block.tag == "p" or (in_article and line.block.tag != "div")
+    return not is_running or not any(map(str.isalnum, line.unlinked))

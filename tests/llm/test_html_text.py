@@ -18,6 +18,7 @@ ONE, TWO, OTHER = prose(1, 60), prose(2, 40), prose(3, 30)
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p><p>End.</p>"
 ARTICLE = f"Title\n{ONE}\nShort.\n{TWO}\nEnd."
 MENU = "<ul><li><a href='/a'>Home</a><li><a href='/b'>About us</a></ul>"
+POSTS = "".join(f"<div class=z><b>reader{number}</b><p>{OTHER}</p><a href=#>Reply</a></div>" for number in range(40))
 
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{MENU}</nav><main><article>{BODY}</article><div>{OTHER}</div></main>"
@@ -33,6 +34,16 @@ LAYOUTS = {
     "wrapped paragraphs": f"<div class=c>{BODY.replace('p>', 'div>')}</div><div class=d>{OTHER}</div>",
     "unclosed": f"<title>Page</title><div>{BODY.replace('</p>', '')}</div><div hidden>{OTHER * 9}</div><!-- open",
     "line breaks in the source": f"<div>\n{BODY.replace(' ', chr(10) * 5)}\n</div>",
+    "nameless thread": f"<div class=a>{BODY.replace('h1', 'h2')}</div><div class=b>{POSTS}</div>",
+    "thread inside": f"<article>{BODY}<section><h3>Have your say</h3>{POSTS}</section></article>",
+    "announced comments": f"<div class=a>{BODY}<h3>2 Comments</h3><p>{OTHER}</p><p>{OTHER}</p></div>",
+    "comments as articles": f"<main><div>{BODY}</div><section><article><p>{OTHER * 9}</p></article></section></main>",
+    "teaser as article": f"<div class=a>{BODY}</div><div><article><h3>Next</h3><p>{OTHER * 4}</p></article></div>",
+    "settings as names": f"<div class='post comments-open'>{BODY}</div><div class=comments>{OTHER * 9}</div>",
+    "split body": f"<div class=w><h1>Title</h1><div class=a><p>{ONE}</p></div><div class=ad>{OTHER}</div>"
+    f"<div class=b><div class=c>Short.</div></div><div class=d><p>{TWO}</p><p>End.</p></div></div><p>{OTHER}</p>",
+    "lead and body": f"<main><h1>Title</h1><div class=lead><p>{ONE}</p></div>"
+    f"<div class=text><p>Short.</p><p>{TWO}</p><p>End.</p></div><div class=x>{OTHER}</div></main>",
 }
 
 
@@ -47,6 +58,15 @@ def test_markup_references_and_spaces():
     assert main_text(page) == "1 < 2 &amp; bold! link a < b\nnext"
 
 
+def test_tables_lists_and_sections_of_the_article_stay():
+    table = f"<div class=a><h1>T</h1><p>{ONE}</p><table><tr><th>k<th>v</tr><tr><td>1<td>2</table><p>End.</p></div>"
+    assert main_text(table) == f"T\n{ONE}\nk\nv\n1\n2\nEnd."
+    steps = f"<article><p>{ONE}</p><ol><li>First<p>{TWO}</p></li><li>Then<p><a href=x>read this</a> too</ol></article>"
+    assert main_text(steps) == f"{ONE}\nFirst\n{TWO}\nThen\nread this too"
+    section = f"<article><p>{ONE}</p><h2>Comments in code</h2><ul><li><a href=x>a long link</a> here</ul></article>"
+    assert main_text(section) == f"{ONE}\nComments in code\na long link here"
+
+
 def test_a_short_article_beats_a_long_footer_and_a_stray_line():
     assert main_text(f"<div>Log in</div><article><p>Hi.</p></article><footer>{OTHER}</footer>") == "Hi."
 
