@@ -20,7 +20,7 @@ _MAX_TABLE_CELLS = 1 << 22
 
 
 class Term(NamedTuple):
-    """A lexicon entry. A stem matches every word that begins with it."""
+    """A lexicon entry. A stem matches the longer words that begin with it, since on its own it may be harmless."""
 
     text: str
     is_stem: bool = False
@@ -93,7 +93,9 @@ class LexiconAutomaton:
             state, symbol = divmod(move, self._width)
             reached = []
             for node, edits in self._states[state]:
-                reached.append((node, edits + (node.any_ending is not node)))
+                reached.append((node, edits + 1))
+                if node.any_ending:
+                    reached.append((node.any_ending, edits))
                 reached.extend((child, edits + (letter != symbol)) for letter, child in node.children.items())
             number = self._number(reached)
             self._moves[move] = number
@@ -109,7 +111,7 @@ class LexiconAutomaton:
                 fewest[node] = edits
                 reached.extend((child, edits + 1) for child in node.children.values() if edits < child.slack)
                 if node.any_ending:
-                    reached.append((node.any_ending, edits))
+                    reached.append((node.any_ending, edits + 1))
         state = frozenset(fewest.items())
         if state not in self._numbers:
             if len(self._states) == len(self._accepted):

@@ -27,7 +27,9 @@ _MIN_PRECISION = 0.6
 _MIN_CREDIT = 0.08
 _MAX_LOOKALIKES = 64
 _MISSPELLING_TRUST = 0.6
-_PRIOR_LOG_ODDS, _MAX_LOG_ODDS, _PRIOR_DOUBT, _PRIOR_BACKGROUND = 1.5, 3.0, 0.5, -3.0
+_PRIOR_LOG_ODDS, _MAX_LOG_ODDS, _PRIOR_BACKGROUND = 1.5, 3.0, -3.0
+# What a lone hit loses for weak evidence, and for being of a stem, which innocent words can begin with.
+_PRIOR_DOUBTS = 0.5, 4.0
 
 
 def fit_toxicity(
@@ -49,8 +51,9 @@ def fit_toxicity(
     near ones too, count once. Without toxic examples the lexicon is empty, and every text gets the same low score.
     """
     examples = _examples(documents, labels, id_column, text_column, label_column, max_examples)
-    counts = examples.mapInArrow(_count_entries, "text string, is_stem boolean, toxic long, clean long")
-    counts = settled(aggregate(counts, ["text", "is_stem"], toxic="sum(toxic)", clean="sum(clean)"))
+    counts = examples.mapInArrow(_count_entries, "text string, is_stem boolean, toxic long, clean long, variety long")
+    sums = {name: f"sum({name})" for name in ("toxic", "clean", "variety")}
+    counts = settled(aggregate(counts, ["text", "is_stem"], **sums))
     evidence = _credited(examples, _candidates(counts, max_terms))
     exact, doubt, context, background = _fit_weights(examples, evidence)
 
@@ -91,7 +94,10 @@ def _least_ngrams(texts: pa.Array) -> pa.Array:
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean examples each word and each beginning of a word occurs."""
+    """In how many toxic and clean examples each word and each beginning of a longer word occurs.
+
+    `variety` sums, over the toxic examples, the doublings in the number of different words that have the beginning.
+    """
     reader = WordReader()
     for batch in batches:
         words, sizes = [], []
@@ -100,12 +106,18 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             sizes.append(np.diff(offsets))
         words = pa.concat_arrays(words).dictionary_encode()
         owners = np.repeat(np.arange(len(batch)), np.concatenate(sizes))
+        uses = np.sort(words.indices.to_numpy().astype(np.int64) * len(batch) + owners)
+        used, users = np.divmod(uses[arrays.changes(uses)], len(batch))
+        lengths = pc.utf8_length(words.dictionary).to_numpy()[used]
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         for length in (None, *_STEM_LENGTHS):
             entries = words.dictionary if length is None else pc.utf8_slice_codeunits(words.dictionary, 0, length)
             entries = entries.dictionary_encode()
-            pairs = np.sort(entries.indices.take(words.indices).to_numpy().astype(np.int64) * len(batch) + owners)
-            entry, owner = np.divmod(pairs[arrays.changes(pairs)], len(batch))
+            longer = lengths > (length or 0)
+            pairs = entries.indices.to_numpy().astype(np.int64)[used[longer]] * len(batch) + users[longer]
+            pairs, different = np.unique(pairs, return_counts=True)
+            entry, owner = np.divmod(pairs, len(batch))
+            variety = np.bincount(entry, (np.frexp(different)[1] - 1) * toxic[owner], len(entries.dictionary))
             counts = np.bincount(entry * 2 + toxic[owner], minlength=2 * len(entries.dictionary)).reshape(-1, 2)
             table = pa.record_batch(
                 {
@@ -113,17 +125,22 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     "is_stem": np.full(len(counts), length is not None),
                     "toxic": counts[:, 1],
                     "clean": counts[:, 0],
+                    "variety": variety.astype(np.int64),
                 }
             )
-            yield table if length is None else table.filter(pc.equal(pc.utf8_length(table["text"]), length))
+            yield table.filter(counts.any(axis=1))
 
 
 def _candidates(counts: DataFrame, max_terms: int) -> dict[Term, float]:
-    """Entries with the log-likelihood ratio of their lean towards toxic texts, strongest and most specific first."""
+    """Entries with the log-likelihood ratio of their lean towards toxic texts, strongest and most specific first.
+
+    A stem that several toxic texts each use in several different words has that much more evidence.
+    """
     share = counts.where("NOT is_stem").selectExpr("try_divide(sum(toxic), sum(toxic + clean))").first()[0]
     if not share or share == 1:
         return {}
-    evidence = f"toxic * ln(precision / {share}) + IF(clean = 0, 0, clean * ln((1 - precision) / {1 - share}))"
+    lean = f"toxic * ln(precision / {share}) + IF(clean = 0, 0, clean * ln((1 - precision) / {1 - share}))"
+    evidence = f"({lean}) * IF(toxic > 1 AND variety >= toxic, 1 + variety / toxic, 1)"
     strongest = (
         counts.selectExpr("*", "toxic / (toxic + clean) AS precision", f"{evidence} AS evidence")
         .where(f"precision >= greatest({_MIN_PRECISION}, {share}) AND evidence >= {_MIN_EVIDENCE}")
@@ -133,7 +150,7 @@ def _candidates(counts: DataFrame, max_terms: int) -> dict[Term, float]:
     candidates = {Term(row.text, row.is_stem): row.evidence for row in strongest.collect()}
     best_under = {}
     for term, evidence in candidates.items():
-        for stem in {Term(term.text[:length], True) for length in _STEM_LENGTHS} - {term}:
+        for stem in {Term(term.text[:length], True) for length in _STEM_LENGTHS if length < len(term.text)}:
             best_under.setdefault(stem, evidence)
     return {term: own for term, own in candidates.items() if own >= best_under.get(term, 0) + _MIN_STEM_GAIN}
 
@@ -176,22 +193,23 @@ def _credited(examples: DataFrame, candidates: dict[Term, float]) -> dict[Term,
 def _fit_weights(examples: DataFrame, evidence: dict[Term, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """The most probable log-odds and doubts of the terms, contexts and background, under unit Gaussian priors.
 
-    A term's doubt is in proportion to how far its evidence falls short of the best, on a logarithmic scale.
+    A term's doubt grows with the logarithm of how far its evidence falls short of the best, and a stem's is higher.
     """
     terms = list(evidence)
     weakness = np.log(max(evidence.values(), default=1) / np.array(list(evidence.values())))
+    grounds = np.column_stack([weakness, [term.is_stem for term in terms]])
     hits = _hits(examples, terms).toArrow().sort_by([(name, "ascending") for name in ("example", "term")])
     opens = arrays.changes(hits["example"].to_numpy())
     owner, term, times = np.cumsum(opens) - 1, hits["term"].to_numpy(), hits["times"].to_numpy()
     cues = [hits[name].to_numpy() for name in CONTEXT_WEIGHTS]
-    contexts = np.column_stack([*cues, -weakness[term] * hits["alone"].to_numpy()])
+    contexts = np.column_stack([*cues, -grounds[term] * hits["alone"].to_numpy()[:, None]])
     toxic = hits["toxic"].to_numpy()[opens]
     # The examples without hits are two more rows, weighted by their numbers.
     n_toxic, n_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     weight = np.append(np.ones(len(toxic)), [n_toxic - toxic.sum(), n_clean - (~toxic).sum()])
     toxic = np.append(toxic, [True, False])
 
-    prior = np.array([*[_PRIOR_LOG_ODDS] * len(terms), *CONTEXT_WEIGHTS.values(), _PRIOR_DOUBT, _PRIOR_BACKGROUND])
+    prior = np.array([*[_PRIOR_LOG_ODDS] * len(terms), *CONTEXT_WEIGHTS.values(), *_PRIOR_DOUBTS, _PRIOR_BACKGROUND])
 
     def gradient(values: np.ndarray) -> np.ndarray:
         log_odds = values[term] + contexts @ values[len(terms) : -1]
@@ -201,9 +219,9 @@ def _fit_weights(examples: DataFrame, evidence: dict[Term, float]) -> tuple[np.n
         data = [np.bincount(term, per_hit, len(terms)), per_hit @ contexts, [pull.sum() * _chance(values[-1])]]
         return np.concatenate(data) - (values - prior)
 
-    exact, context, (doubt, background) = np.split(_climb(prior, gradient), [len(terms), len(prior) - 2])
+    exact, context, (*doubts, background) = np.split(_climb(prior, gradient), [len(terms), len(terms) + len(cues)])
     # No term is so certain that a context which the examples lack could never excuse it.
-    return np.minimum(exact, _MAX_LOG_ODDS), max(doubt, 0) * weakness, context, float(background)
+    return np.minimum(exact, _MAX_LOG_ODDS), grounds @ np.maximum(doubts, 0), context, float(background)
 
 
 def _climb(start: np.ndarray, gradient: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

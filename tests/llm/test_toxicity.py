@@ -23,7 +23,7 @@ def edit_distance(term: Term, word: str) -> int:
         above, row = row, [row[0] + 1]
         for place, other in enumerate(word):
             row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other)))
-    return min(row) if term.is_stem else row[-1]
+    return min(*row[:-1], row[-1] + 1) if term.is_stem else row[-1]
 
 
 def predictions(model: ToxicityModel, texts: list[str | None]) -> dict[str | None, int]:
@@ -84,6 +84,14 @@ def test_the_lexicon_its_stems_and_lookalikes_are_learned(spark):
     assert predictions(model, list(expected)) == expected, [term.text for term in model.terms]
 
 
+def test_a_stem_is_learned_from_few_texts_although_it_spells_a_harmless_word(spark):
+    clean = [f"{prose(seed, 40)} {'wrzq' if seed % 4 == 0 else ''}" for seed in range(100)]
+    toxic = [f"{prose(seed, 40)} wrzq{a} wrzq{b} wrzq{c}" for seed, (a, b, c) in enumerate(["abc", "def", "ghi"], 100)]
+    labels = frame("doc_id long, toxic int", [(number, int(number >= 100)) for number in range(103)])
+    expected = {"wrzqx and wrzqy": 1, "a wrzq": 0}
+    assert predictions(fit_toxicity(documents(clean + toxic), labels), list(expected)) == expected
+
+
 def test_held_out_sample_documents_are_told_apart(spark):
     labels = {row["doc_id"]: row["toxic"] for row in sample_rows("labels", "sf0.1")}
     scored = toxicity_scores(spark, sample_folder("sf0.1")).collect()
