@@ -22,9 +22,13 @@ from nichescope.llm.links import (
     CELL,
     LINK_SUMMARY,
     facing_pairs,
+    hub_blocks,
+    hub_followers,
     link_classes,
     meeting_cells,
     pair_table,
+    remaining_cells,
+    shared_seats,
     summarize_links,
 )
 from nichescope.llm.words import word_ngrams
@@ -93,9 +97,14 @@ class JaccardJoin:
         )
 
     def deduplicated(self) -> DataFrame:
-        """The input rows of the first document of each class, once each, and all rows with a null id."""
+        """The input rows of the first document of each class, once each, and all rows with a null id.
+
+        No links are counted here, so candidates that are already connected needn't be compared: a large group of near
+        copies is verified against its most typical member, in time proportional to its size. Whatever doesn't connect
+        that way is still compared with all its candidates.
+        """
         rows = packed(self._documents, **self._identity)
-        firsts = rows.join(self._classes.where("id = class_id"), ["id", "version"], "left_semi")
+        firsts = rows.join(self._firsts, ["id", "version"], "left_semi")
         return unpacked(first_per_key(firsts, ["id", "version"], "version").unionByName(rows.where("id IS NULL")))
 
     def membership(self) -> DataFrame:
@@ -131,31 +140,56 @@ class JaccardJoin:
 
     @cached_property
     def _cells(self) -> DataFrame:
-        def once(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-            return first_per_key(rows.join(chosen, ["id", "version"]), ["id", "version"], "version")
-
-        nodes = self._members.where("id = node")
-        buckets = once(self._signatures.where("size > 0"), nodes).selectExpr(
-            "node", f"{self._load} AS load", "explode(bands) AS bucket"
-        )
-        candidates = nodes.join(meeting_cells(buckets), "node")
-        return once(self._texts(), candidates).selectExpr("node", "copies", "text", "inline(cells)")
+        return self._seated(meeting_cells(self._buckets()))
 
     @cached_property
     def _classes(self) -> DataFrame:
+        return link_classes(self._members, self._summaries(self._cells))
+
+    @cached_property
+    def _firsts(self) -> DataFrame:
+        similarity = self._similarity
+
+        def follow(block: pa.Table) -> pa.Table:
+            return hub_followers(block, _jaccard(block["text"], similarity.n) >= similarity.threshold)
+
+        seats = shared_seats(self._buckets())
+        blocks = hub_blocks(seats)
+        blocks = lookup_join(blocks, self._with_text(blocks.select("node").distinct()), ["node"], "inner")
+        followers = settled(blocks.groupBy("hub", "block").applyInArrow(follow, "node long, hub long"))
+        known = followers.selectExpr("explode(array(node, hub)) AS node", "0L AS n_links", "hub")
+        known = lookup_join(known, aggregate(known, ["hub"], root="min(node)"), ["hub"], "inner").drop("hub")
+        found = self._summaries(self._seated(remaining_cells(seats, followers)))
+        return link_classes(self._members, found.unionByName(known)).where("id = class_id").select("id", "version")
+
+    def _buckets(self) -> DataFrame:
+        signed = _once(self._signatures.where("size > 0"), self._members.where("id = node"))
+        return signed.selectExpr("node", f"{self._load} AS load", "explode(bands) AS bucket")
+
+    def _seated(self, visits: DataFrame) -> DataFrame:
+        return self._with_text(visits).selectExpr("node", "copies", "text", "inline(cells)")
+
+    def _summaries(self, cells: DataFrame) -> DataFrame:
         similarity = self._similarity
 
         def summarize(cell: pa.Table) -> pa.Table:
             return summarize_links(cell, [_verify(cell, similarity)[:2]])
 
-        summaries = settled(self._cells.groupBy(CELL).applyInArrow(summarize, LINK_SUMMARY))
-        return link_classes(self._members, summaries)
+        return settled(cells.groupBy(CELL).applyInArrow(summarize, LINK_SUMMARY))
+
+    def _with_text(self, nodes: DataFrame) -> DataFrame:
+        return _once(self._texts(), self._members.where("id = node").join(nodes, "node"))
 
     def _texts(self) -> DataFrame:
         identity = (column.alias(name) for name, column in self._identity.items())
         return self._documents.select(*identity, self._text.alias("text")).where("id IS NOT NULL")
 
 
+def _once(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One of the rows of each chosen version of a document."""
+    return first_per_key(rows.join(chosen, ["id", "version"]), ["id", "version"], "version")
+
+
 def _sign(texts: pa.Array, n: int, bands: int, rows: int) -> pa.Array:
     """Each text's number of n-grams, a digest of them all, and one hash per band of its MinHash signature."""
     ngrams, offsets = word_ngrams(texts, n)
@@ -183,17 +217,22 @@ def _sign(texts: pa.Array, n: int, bands: int, rows: int) -> pa.Array:
 
 def _verify(cell: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs of a cell's rows that reach the threshold, with their similarity."""
-    ngrams, offsets = word_ngrams(cell["text"].combine_chunks(), similarity.n)
-    count = len(cell)
+    jaccard = _jaccard(cell["text"], similarity.n)
+    left, right = facing_pairs(cell, jaccard >= similarity.threshold)
+    return left, right, jaccard[left, right]
+
+
+def _jaccard(texts: pa.ChunkedArray, n: int) -> np.ndarray:
+    """The similarity of every two of some texts, which all have words."""
+    ngrams, offsets = word_ngrams(texts.combine_chunks(), n)
+    count = len(texts)
     entries = np.sort(np.unique(ngrams, return_inverse=True)[1] * count + arrays.owners_of(offsets))
     ngrams, owners = np.divmod(entries[arrays.changes(entries)], count)
     sizes = np.bincount(owners, minlength=count)
     common = np.zeros((count, count))
     for holders in _holder_matrices(ngrams, owners, count):
         common += holders @ holders.T
-    jaccard = common / (sizes[:, None] + sizes - common)
-    left, right = facing_pairs(cell, jaccard >= similarity.threshold)
-    return left, right, jaccard[left, right]
+    return common / (sizes[:, None] + sizes - common)
 
 
 def _holder_matrices(ngrams: np.ndarray, owners: np.ndarray, count: int) -> Iterator[np.ndarray]:

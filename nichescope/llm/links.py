@@ -20,6 +20,8 @@ from nichescope.operators.joins import lookup_join
 CELL = ["low_block", "high_block"]
 LINK_SUMMARY = "node long, n_links long, root long"
 
+_BLOCKS_FILLED = "ceil(sum(CAST(load AS decimal(20, 9))))"
+
 
 def meeting_cells(buckets: DataFrame) -> DataFrame:
     """Seat nodes in cells, so that any two that share a bucket face each other in exactly one.
@@ -29,23 +31,68 @@ def meeting_cells(buckets: DataFrame) -> DataFrame:
     one cell per block that it has candidates in: a small group needs one cell however many buckets it shares, and a
     huge one is tiled over many tasks. Returns each candidate `node` with its `cells` (`CELL` and `is_high`).
     """
-    shared = aggregate(buckets, ["bucket"], least="min(node)", size="count(*)").where("size > 1").drop("size")
-    seats = settled(lookup_join(buckets, shared, ["bucket"], "inner"))
+    seats = shared_seats(buckets)
+    seats = settled(seats.join(_blocks(_homes(seats)), "node").select("node", "block", "bucket"))
+    reach = aggregate(seats, ["bucket"], partners="collect_set(block)")
+    return _visits(lookup_join(seats, reach, ["bucket"], "inner"))
+
+
+def shared_seats(buckets: DataFrame) -> DataFrame:
+    """The rows of the buckets that hold several nodes, with each bucket's `size` and `least` node."""
+    shared = aggregate(buckets, ["bucket"], least="min(node)", size="count(*)").where("size > 1")
+    return settled(lookup_join(buckets, shared, ["bucket"], "inner"))
+
+
+def hub_blocks(seats: DataFrame) -> DataFrame:
+    """Deal the nodes of buckets larger than a block to blocks of a `hub`, which sits in every one of them too.
+
+    A node's hub is the one of its candidates with the fullest buckets. That is the most typical member of a group of
+    near copies, and so the likeliest to link with the others. Returns `node`, `hub` and `block`.
+    """
+    crowded = seats.where("size * load > 1")
+    pulls = aggregate(crowded, ["node"], pull="sum(size)")
+    tops = aggregate(crowded.join(pulls, "node"), ["bucket"], top="max(struct(pull, node))")
+    offers = lookup_join(crowded, tops, ["bucket"], "inner")
+    drawn = settled(aggregate(offers, ["node"], hub="max(top).node", load="max(load)").where("node <> hub"))
+    sizes = aggregate(drawn, ["hub"], n_blocks=_BLOCKS_FILLED)
+    dealt = lookup_join(drawn, sizes, ["hub"], "inner")
+    return dealt.selectExpr("node", "hub", "pmod(xxhash64(node), bigint(n_blocks)) AS block").unionByName(
+        sizes.selectExpr("hub AS node", "hub", "explode(sequence(0, bigint(n_blocks) - 1)) AS block")
+    )
+
 
+def remaining_cells(seats: DataFrame, followers: DataFrame) -> DataFrame:
+    """Like `meeting_cells`, where only classes matter and some nodes are known to be connected to their `hub`.
+
+    In each bucket, the followers of the commonest hub don't face each other. All other pairs still do.
+    """
+    homes = _homes(seats).join(followers, "node", "left")
+    blocks = _blocks(homes.selectExpr("node", "load", "xxhash64(nvl(hub, home), hub IS NULL) AS home"))
+    seats = seats.select("node", "bucket").join(followers, "node", "left")
+    commonest = aggregate(seats.where("hub IS NOT NULL"), ["bucket"], commonest="mode(hub, true)")
+    seats = lookup_join(seats.join(blocks, "node"), commonest, ["bucket"])
+    seats = settled(seats.selectExpr("node", "block", "bucket", "(hub = commonest) IS TRUE AS united"))
+    reach = aggregate(seats, ["bucket"], everyone="collect_set(block)", rest="collect_set(IF(united, NULL, block))")
+    reach = reach.selectExpr("bucket", "stack(2, false, everyone, true, rest) AS (united, partners)")
+    return _visits(lookup_join(seats, reach.where("size(partners) > 0"), ["bucket", "united"], "inner"))
+
+
+def _homes(seats: DataFrame) -> DataFrame:
+    """Each node's `home`, found by stepping twice to the least candidate, which close nodes tend to share."""
     nearest = aggregate(seats, ["node"], least="min(least)", load="max(load)")
-    homes = lookup_join(nearest, nearest.selectExpr("node AS least", "least AS home"), ["least"], "inner")
-    sizes = aggregate(homes, ["home"], n_blocks="ceil(sum(CAST(load AS decimal(20, 9))))")
-    blocks = lookup_join(homes, sizes, ["home"], "inner").selectExpr(
+    return lookup_join(nearest, nearest.selectExpr("node AS least", "least AS home"), ["least"], "inner")
+
+
+def _blocks(homes: DataFrame) -> DataFrame:
+    sizes = aggregate(homes, ["home"], n_blocks=_BLOCKS_FILLED)
+    return lookup_join(homes, sizes, ["home"], "inner").selectExpr(
         "node", "xxhash64(home, pmod(xxhash64(node), n_blocks)) AS block"
     )
 
-    seats = settled(seats.join(blocks, "node").select("node", "block", "bucket"))
-    reach = aggregate(seats, ["bucket"], partners="collect_set(block)")
-    visits = aggregate(
-        lookup_join(seats, reach, ["bucket"], "inner"),
-        ["node", "block"],
-        partners="array_distinct(flatten(collect_list(partners)))",
-    )
+
+def _visits(seats: DataFrame) -> DataFrame:
+    """Each node's `cells`, given the `partners`, the blocks that it must face for each of its buckets."""
+    visits = aggregate(seats, ["node", "block"], partners="array_distinct(flatten(collect_list(partners)))")
     cell = "struct(least(block, other) AS low_block, greatest(block, other) AS high_block, block > other AS is_high)"
     return settled(visits.selectExpr("node", f"transform(partners, other -> {cell}) AS cells"))
 
@@ -91,6 +138,14 @@ def summarize_links(cell: pa.Table, pairs: Iterable[tuple[np.ndarray, np.ndarray
     return pa.table({"node": nodes, "n_links": n_links, "root": least[roots]}).filter(n_links > 0)
 
 
+def hub_followers(block: pa.Table, close: np.ndarray) -> pa.Table:
+    """The `node` and `hub` of those rows of a hub's block that a symmetric matrix connects to the hub."""
+    roots = np.arange(len(block))
+    unite(roots, *np.nonzero(np.triu(close, 1)))
+    is_hub = block["node"].to_numpy() == block["hub"].to_numpy()
+    return block.select(["node", "hub"]).filter((roots == roots[is_hub]) & ~is_hub)
+
+
 def count_links(members: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add `n_links` to members, which name their `node` and its number of `copies`. Copies link with each other."""
     return _with_links(members, aggregate(summaries, ["node"], outside="sum(n_links)"))

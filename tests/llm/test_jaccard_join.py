@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from nichescope.llm.jaccard_join import JaccardJoin, Similarity
-from nichescope.llm.links import link_classes, meeting_cells
+from nichescope.llm.links import hub_blocks, link_classes, meeting_cells, remaining_cells, shared_seats
 from nichescope.llm.words import split_words
 from tests.llm.corpora import classes_of, documents, edited, prose, sample_rows
 from tests.support import assert_rows, frame, session_settings
@@ -66,6 +66,32 @@ def test_a_huge_bucket_is_tiled_into_small_cells(spark):
     assert max(size["count"] for size in sizes) < 300
 
 
+def test_deduplication_matches_brute_force_around_hubs(spark):
+    base, other = prose(0, 200), prose(1, 200)
+    tail = [base]
+    for step in range(8):
+        tail.append(edited(tail[-1], 500 + step, 3))
+    # Three edits link with the base but not with each other, and six share its buckets without linking at all.
+    texts = [edited(base, seed, 3 if seed % 9 else 6) for seed in range(90)] + tail[::-1]
+    texts += [edited(other, seed, 1 + seed % 3) for seed in range(60)]
+    classes = classes_of(range(len(texts)), similar_pairs(texts))
+    expected = [(own, texts[own]) for own, (least, _) in classes.items() if own == least]
+    assert 5 < len(expected) < 30
+    assert_rows(JaccardJoin(documents(texts), block_documents=8).deduplicated(), expected)
+
+
+def test_the_followers_of_a_hub_face_only_the_strays(spark):
+    buckets = spark.range(2000).selectExpr("id AS node", "0.01D AS load", "explode(array(7L, 8L)) AS bucket")
+    seats = shared_seats(buckets.where("node = 500 OR node % 2 = bucket % 2"))
+    blocks = hub_blocks(seats).groupBy("hub", "block").count().collect()
+    assert {block.hub for block in blocks} == {500} and sum(block["count"] for block in blocks) == 1999 + 20
+
+    followers = spark.range(3, 2000).selectExpr("id AS node", "500L AS hub")
+    visits = dict(remaining_cells(seats, followers).selectExpr("node", "size(cells)").collect())
+    # Each bucket has one block of strays, which faces itself and 20 of followers. Node 500 is in both buckets.
+    assert visits == dict.fromkeys(range(2000), 1) | {0: 21, 1: 21, 2: 21, 500: 2}
+
+
 def test_chains_are_followed_across_many_small_batches(spark):
     shuffled = Random(0).sample(range(100, 200), 100)
     pairs = [*pairwise(range(60)), *pairwise(shuffled)]
