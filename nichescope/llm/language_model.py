@@ -1,8 +1,8 @@
 """Training the maximum-entropy language model of `maxent` on a corpus, and scoring texts with it.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text. They are told apart
-by 64-bit hashes. The vocabulary stays a table and may be of any size: only its most frequent part and the fixed-size
-weights are broadcast, and rarer tokens are looked up by a join.
+by 64-bit hashes. The vocabulary stays a table and may be of any size: only its most frequent part, a histogram of its
+counts and the fixed-size weights are broadcast. Rarer tokens are looked up by a join, and modelled like the others.
 """
 
 from __future__ import annotations
@@ -14,34 +14,34 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from nichescope.llm import arrays
-from nichescope.llm.execution import Kernel, batch_function, in_small_batches, settled, unpacked, whole_text
-from nichescope.llm.maxent import FAN, PRIOR_UPDATES, UNITS, Network, Units, read_tokens
+from nichescope.llm.execution import Kernel, batch_function, computed_once, in_small_batches, settled, unpacked, whole_text
+from nichescope.llm.maxent import FAN, PRIOR_UPDATES, SMOOTHING, Forks, Leaves, Network, Tokens, Units, read_tokens
 from nichescope.operators.frames import aggregate
 
-SMOOTHING = 0.1
-
 # A task sends back a change to all weights, so it is given about as many tokens as there are weights.
 _TOKENS_PER_TASK = 1 << 22
 _SHARD_ROWS = 512
 _CHANGE = "first long, moves binary, updates binary"
-_PARTIAL_SCORES = "n_tokens long, n_common long, log_counts double, log_context double, rare array<long>"
+_SCORES = "n_tokens long, n_known long, log_counts double, score double"
+# `monotonically_increasing_id` keeps a row's place within its partition in so many low bits.
+_PLACE_BITS = 33
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: the `vocabulary` table of token counts, its `common` part, and the network over the units."""
+    """A trained model: the `vocabulary` table, the numbers of its `common` tokens, their layout, and the weights."""
 
     vocabulary: DataFrame
     common: pd.Series
     n_tokens: int
     n_distinct: int
     units: Units
-    masses: np.ndarray
+    leaves: Leaves
     weights: np.ndarray
 
 
@@ -52,9 +52,9 @@ def train_language_model(
 
     In a phase, every task starts from the same weights and takes gradient steps on its own texts. Their changes are
     merged shard by shard on the executors, each weighted by the number of steps behind it. The weights, `2^row_bits`
-    rows, thus depend a little on how the input is partitioned; the counts don't. At most `max_common` tokens' counts
-    are broadcast. Null texts are empty, repeated rows count each time, and no rows at all give a model that knows no
-    token.
+    rows and a quarter as many for the forks, thus depend a little on how the input is partitioned; the counts don't. At
+    most `max_common` tokens are broadcast. Null texts are empty, repeated rows count each time, and no rows at all give
+    a model that knows no token.
     """
     texts = in_small_batches(documents).select(whole_text(text_column).alias("text"))
     counts = texts.mapInArrow(lambda batches: map(_count_tokens, batches), "token long, stem int, count long")
@@ -63,18 +63,23 @@ def train_language_model(
     bands = aggregate(vocabulary, ["ceil(4 * log2(count))"], least="min(count)", size="count(*)", tokens="sum(count)")
     bands = sorted(bands.select("least", "size", "tokens").collect(), reverse=True)
     fitting = [band.least for band, size in zip(bands, np.cumsum([band.size for band in bands])) if size <= max_common]
-    common = vocabulary.where(f"count >= {fitting[-1]}" if fitting else "false").toArrow()
-    tokens, stems, counts = (common[name].to_numpy() for name in ("token", "stem", "count"))
-    units = Units(tokens, stems, counts)
-    masses = _unit_masses(vocabulary, units)
+    is_common = f"count >= {fitting[-1]}" if fitting else "false"
+    units = Units(*_columns(vocabulary.where(is_common), "token", "stem", "count"))
+    vocabulary = _numbered(vocabulary, units)
+    runs = aggregate(vocabulary, ["unit", "count"], size="count(*)")
+    leaves = Leaves(units.pools, *_columns(runs, "unit", "count", "size"))
+    common = pd.Series(*_columns(vocabulary.where(is_common), "number", "token"))
 
     n_tokens, n_distinct = sum(band.tokens for band in bands), sum(band.size for band in bands)
     tasks = max(math.ceil(n_tokens / (phases * _TOKENS_PER_TASK)), 2)
-    state = np.zeros((2, 1 << row_bits, FAN), np.float32)
+    state = np.zeros((2, (1 << row_bits) + (1 << max(row_bits - 2, 0)), FAN), np.float32)
+    layout = documents.sparkSession.sparkContext.broadcast((common, units, leaves))
+    rare = _rare_tokens(texts, vocabulary, layout)
     for phase in range(phases):
-        share = texts.where(f"pmod(xxhash64(text), {phases}) = {phase}").coalesce(tasks)
-        _train_phase(share, units, masses, state, phase)
-    return LanguageModel(vocabulary, pd.Series(counts, tokens), n_tokens, n_distinct, units, masses, state[0])
+        share = _with_rare_tokens(texts, rare).where(f"pmod(text_hash, {phases}) = {phase}")
+        _train_phase(share.select("entry").coalesce(tasks), layout, state, phase)
+    layout.destroy()
+    return LanguageModel(vocabulary, common, n_tokens, n_distinct, units, leaves, state[0])
 
 
 def score_texts(
@@ -88,25 +93,19 @@ def score_texts(
 
     A null or empty text is just its end token. The columns to keep may be null or repeated.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model.common, model.weights))
-    units, masses = model.units, model.masses
-    partial = batch_function(lambda: _scorer(units, masses, *shared.value), _PARTIAL_SCORES)(whole_text(text_column))
-    rows = in_small_batches(documents).select(F.struct(*keep).alias("row"), partial.alias("partial"))
-    rows = settled(rows.select("row", "partial.*", F.monotonically_increasing_id().alias("row_no")))
-
-    rare = rows.selectExpr("row_no", "explode(rare) AS token").join(model.vocabulary, "token")
-    # Decimals make the sum independent of the order of its terms.
-    logs = f"sum(CAST(log10(count + {SMOOTHING}D) AS decimal(18, 15)))"
-    rare = aggregate(rare, ["row_no"], n_rare="count(*)", log_rare=logs)
-    n_tokens, n_known = F.col("n_tokens"), F.expr("n_common + coalesce(n_rare, 0)")
-    log_counts = F.expr("log_counts + coalesce(double(log_rare), 0)") + (n_tokens - n_known) * math.log10(SMOOTHING)
+    context = documents.sparkSession.sparkContext
+    layout, weights = context.broadcast((model.common, model.units, model.leaves)), context.broadcast(model.weights)
+    texts = in_small_batches(documents).select(F.struct(*keep).alias("row"), whole_text(text_column).alias("text"))
+    entries = _with_rare_tokens(texts, _rare_tokens(texts, model.vocabulary, layout))
+    scores = batch_function(lambda: _scorer(*layout.value, weights.value), _SCORES)(F.col("entry"))
+    log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
     return unpacked(
-        rows.join(rare, "row_no", "left"),
-        n_tokens=n_tokens,
-        n_known=n_known,
+        entries.select("row", computed_once(scores).alias("scores")).select("row", "scores.*"),
+        n_tokens=F.col("n_tokens"),
+        n_known=F.col("n_known"),
         train_tokens=F.lit(model.n_tokens).cast("long"),
-        base_score=log_counts - n_tokens * math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1)),
-        score=log_counts + F.col("log_context"),
+        base_score=F.col("log_counts") - F.col("n_tokens") * log_total,
+        score=F.col("score"),
     )
 
 
@@ -118,32 +117,94 @@ def _count_tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"token": tokens, "stem": stems, "count": np.bincount(numbers)})
 
 
-def _unit_masses(vocabulary: DataFrame, units: Units) -> np.ndarray:
-    """The smoothed counts of each unit's tokens together. Each pool has room for an unknown token too."""
+def _columns(rows: DataFrame, *names: str) -> list[np.ndarray]:
+    return [column.to_numpy() for column in rows.select(*names).toArrow().columns]
+
+
+def _numbered(vocabulary: DataFrame, units: Units) -> DataFrame:
+    """Give each token its `unit`, and its `number` as `Leaves` lays them out."""
+
+    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = units.of(batch["token"].to_numpy(), batch["stem"].to_numpy())
+        return batch.select(["token", "count"]).append_column("unit", pa.array(found))
+
+    placed = vocabulary.mapInArrow(lambda batches: map(place, batches), "token long, count long, unit long")
+    ordered = placed.orderBy("unit", F.desc("count"), "token").withColumn("id", F.monotonically_increasing_id())
+    ordered = settled(ordered).selectExpr(
+        "*", f"int(shiftright(id, {_PLACE_BITS})) AS part", f"id % {1 << _PLACE_BITS} AS place"
+    )
+    sizes = dict(aggregate(ordered, ["part"], size="count(*)").collect())
+    starts = arrays.offsets_of([sizes.get(part, 0) for part in range(max(sizes, default=0))])
+    number = f"array({', '.join(f'{start}L' for start in starts)})[part] + place + unit"
+    return ordered.selectExpr("token", "count", "unit", f"{number} AS number")
+
+
+def _rare_tokens(texts: DataFrame, vocabulary: DataFrame, layout: Broadcast) -> DataFrame:
+    """Per `text_hash`, the known tokens that aren't broadcast, with their numbers. Texts may safely share a hash."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = layout.value[0].index
+        for batch in batches:
+            text_hashes, done = batch["text_hash"].to_numpy(), 0
+            for tokens in map(read_tokens, arrays.slices(batch["text"])):
+                rare = np.flatnonzero(common.get_indexer(tokens.hashes) < 0)
+                owners = np.searchsorted(tokens.offsets, rare, "right") - 1 + done
+                yield pa.record_batch({"text_hash": text_hashes[owners], "token": tokens.hashes[rare]})
+                done += len(tokens.offsets) - 1
 
-    def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
-        numbers = units.of(batch["token"].to_numpy(), batch["stem"].to_numpy())
-        counts = np.bincount(numbers, batch["count"].to_numpy(), UNITS).astype(np.int64)
-        return pa.record_batch({"unit": np.arange(UNITS), "count": counts, "size": np.bincount(numbers, None, UNITS)})
+    uses = texts.selectExpr("xxhash64(text) AS text_hash", "text").mapInArrow(find, "text_hash long, token long")
+    known = uses.join(vocabulary.select("token", "number"), "token")
+    return settled(aggregate(known, ["text_hash"], rare="collect_set(struct(token, number))"))
 
-    parts = vocabulary.mapInArrow(lambda batches: map(weigh, batches), "unit long, count long, size long")
-    masses = np.bincount(units.pools, minlength=UNITS) * SMOOTHING
-    for unit, count, size in aggregate(parts, ["unit"], count="sum(count)", size="sum(size)").collect():
-        masses[unit] += count + SMOOTHING * size
-    return masses
 
+def _with_rare_tokens(texts: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add each text's `entry`: a struct of the text and its rare tokens."""
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    return hashed.join(rare, "text_hash", "left").withColumn("entry", F.struct("text", "rare"))
 
-def _train_phase(texts: DataFrame, units: Units, masses: np.ndarray, state: np.ndarray, seed: int) -> None:
+
+def _read_entries(
+    entries: pa.Array, common: pd.Series, units: Units, leaves: Leaves
+) -> Iterator[tuple[Tokens, np.ndarray, np.ndarray]]:
+    """Per stretch of entries: the tokens, their units and their numbers."""
+    done = 0
+    for texts in arrays.slices(entries.field("text")):
+        tokens = read_tokens(texts)
+        found = units.of(tokens.hashes, tokens.stems)
+        rare = entries.field("rare").slice(done, len(texts)).flatten()
+        rare = pd.Series(rare.field("number").to_numpy(), rare.field("token").to_numpy()).drop_duplicates()
+        numbers, missing = leaves.unknown[found], np.arange(len(found))
+        for known in (common, rare):
+            places = known.index.get_indexer(tokens.hashes[missing])
+            numbers[missing[places >= 0]] = known.to_numpy()[places[places >= 0]]
+            missing = missing[places < 0]
+        yield tokens, found, numbers
+        done += len(texts)
+
+
+def _fork_rows(weights: np.ndarray) -> slice:
+    """The forks get the rows past the last power of two, where the softmaxes' large weights don't disturb them."""
+    return slice(1 << (len(weights) - 1).bit_length() - 1, None)
+
+
+def _factors(leaves: Leaves, weights: np.ndarray) -> tuple[Network, Forks]:
+    rows = _fork_rows(weights)
+    return Network(leaves.masses, weights[: rows.start]), Forks(leaves, weights[rows])
+
+
+def _train_phase(texts: DataFrame, layout: Broadcast, state: np.ndarray, seed: int) -> None:
     """Let some texts change the state, which holds the weights and how many updates each has had."""
     shared = texts.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
         local = shared.value.copy()
-        network = Network(masses, local[0])
+        common, units, leaves = layout.value
+        network, forks = _factors(leaves, local[0])
         for batch in batches:
-            for tokens in map(read_tokens, arrays.slices(batch["text"])):
-                network.learn(units.of(tokens.hashes, tokens.stems), tokens.offsets, local[1], random)
+            for tokens, found, numbers in _read_entries(batch["entry"], common, units, leaves):
+                network.learn(tokens, found, local[1], random)
+                forks.learn(tokens, found, numbers, local[1, _fork_rows(local[0])])
         local -= shared.value
         for first in range(0, local.shape[1], _SHARD_ROWS):
             moves, updates = local[:, first : first + _SHARD_ROWS]
@@ -160,7 +221,7 @@ def _train_phase(texts: DataFrame, units: Units, masses: np.ndarray, state: np.n
                 pull, updated = pull + moves * (inertia + updates), updated + updates
         yield _pack_change(first, pull / (inertia + updated), updated)
 
-    for change in texts.mapInArrow(learn, _CHANGE).groupBy("first").applyInArrow(merge, _CHANGE).collect():
+    for change in settled(texts.mapInArrow(learn, _CHANGE).groupBy("first").applyInArrow(merge, _CHANGE)).collect():
         state[:, change["first"] : change["first"] + _SHARD_ROWS] += _unpack_change(change)
     shared.destroy()
 
@@ -175,24 +236,17 @@ def _unpack_change(change: Row | dict) -> np.ndarray:
     return np.reshape(both, (2, -1, FAN))
 
 
-def _scorer(units: Units, masses: np.ndarray, common: pd.Series, weights: np.ndarray) -> Kernel:
-    """Scores all but the counts of the rare tokens, which it lists instead."""
-    network = Network(masses, weights)
-    log_masses = np.log10(np.maximum(masses, SMOOTHING))
-    log_counts = np.append(np.log10(common.to_numpy() + SMOOTHING), 0)
+def _scorer(common: pd.Series, units: Units, leaves: Leaves, weights: np.ndarray) -> Kernel:
+    network, forks = _factors(leaves, weights)
 
-    def score(texts: pa.Array) -> pa.Array:
-        tokens = read_tokens(texts)
-        firsts, lengths = tokens.offsets[:-1], np.diff(tokens.offsets)
-        numbers = units.of(tokens.hashes, tokens.stems)
-        places = common.index.get_indexer(tokens.hashes)
-        n_common = np.add.reduceat(places >= 0, firsts, dtype=np.int64)
+    def score(tokens: Tokens, found: np.ndarray, numbers: np.ndarray) -> pa.Array:
+        firsts, counts = tokens.offsets[:-1], leaves.counts(numbers)
+        chances = network.log10_chances(tokens, found) + forks.log10_chances(tokens, found, numbers)
         return arrays.struct_array(
-            n_tokens=lengths,
-            n_common=n_common,
-            log_counts=np.add.reduceat(log_counts[places], firsts),
-            log_context=np.add.reduceat(network.log10_chances(numbers, tokens.offsets) - log_masses[numbers], firsts),
-            rare=arrays.list_array(tokens.hashes[places < 0], arrays.offsets_of(lengths - n_common)),
+            n_tokens=np.diff(tokens.offsets),
+            n_known=np.add.reduceat(counts > 0, firsts, dtype=np.int64),
+            log_counts=np.add.reduceat(np.log10(counts + SMOOTHING), firsts),
+            score=np.add.reduceat(chances, firsts),
         )
 
-    return lambda texts: pa.concat_arrays([score(part) for part in arrays.slices(texts)])
+    return lambda entries: pa.concat_arrays([score(*part) for part in _read_entries(entries, common, units, leaves)])

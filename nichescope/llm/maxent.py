@@ -1,9 +1,10 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax.
 
-A token is predicted in three factors: its class, its *unit* within the class, and itself within the unit. Frequent
-tokens are units of their own, and the others are pooled by how they begin. Units are ordered by spelling and cut into
-classes, so a class tends to be of one language and word family. The first two factors are softmaxes of `FAN` outputs,
-whose logits are sums of weight rows that hashed features of the context select. The third follows the counts.
+A token is predicted in factors: its class, its *unit* within the class, and then its side of each *fork* that splits
+the unit in two, until it stands alone. Frequent tokens are units of their own, and the others are pooled by how they
+begin. Units are ordered by spelling and cut into classes, so a class tends to be of one language and word family. The
+first two factors are softmaxes of `FAN` outputs, and a fork is one of two. The logits of all of them are sums of
+weights that hashes of the preceding tokens select, so every token has features of its own, as context and as output.
 """
 
 from __future__ import annotations
@@ -20,12 +21,15 @@ from nichescope.llm.words import split_words
 
 FAN = 32
 UNITS = FAN * FAN
-# How far back each feature looks: the bigram, the trigram and two skip-grams. Pairs see classes instead of units.
+SMOOTHING = 0.1
+# How far back each feature looks: the bigram, the trigram and two skip-grams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 # A weight moves by the gain over its updates so far, real and prior, which approximates a Newton step.
 GAIN, PRIOR_UPDATES = 2.0, 12.0
+# Most features of tokens are seen once and share their weights with others, to which a full step would add noise.
+TOKEN_GAIN = 1.0
 
-_END = np.uint64(0)
+_END, _START = np.uint64(0), np.uint64(2**64 - 1)
 _BATCH_TOKENS = 2048
 
 
@@ -70,8 +74,54 @@ class Units:
         return self._numbers[places]
 
 
+class Leaves:
+    """The whole vocabulary, numbered by unit and then by falling count, with one spare number after each unit.
+
+    A pool's spare number stands for its `unknown` tokens. Only the runs of equal counts are held, not their tokens.
+    """
+
+    def __init__(self, pools: np.ndarray, units: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> None:
+        """Lay out runs of `sizes` tokens that share a unit and a count."""
+        runs = np.hstack([[units, counts, sizes], [np.arange(UNITS), np.zeros(UNITS, int), np.ones(UNITS, int)]])
+        _, self._counts, sizes = runs.take(np.lexsort((-runs[1], runs[0])), axis=1)
+        self._edges = arrays.offsets_of(sizes).astype(float)
+        self._masses_below = np.append(0, np.cumsum(sizes * (self._counts + SMOOTHING)))
+        self.unknown = self._edges[:-1][self._counts == 0].astype(np.int64)
+        self._firsts = np.append(0.0, self.unknown[:-1] + 1)
+        self._ends = self.unknown + np.isin(np.arange(UNITS), pools).astype(float)
+        self.masses = self._mass_below(self._ends) - self._mass_below(self._firsts)
+
+    def counts(self, numbers: np.ndarray) -> np.ndarray:
+        """How often training saw some tokens."""
+        return self._counts[np.searchsorted(self._edges, numbers, "right") - 1]
+
+    def forks(self, units: np.ndarray, numbers: np.ndarray) -> Iterator[tuple]:
+        """Per depth: the places of the tokens that aren't alone yet, their forks, sides (±1) and prior log-odds.
+
+        A range is split at the geometric mean of its ranks, which gives the commoner tokens the shorter paths.
+        """
+        places = np.flatnonzero((self._ends - self._firsts)[units] > 1)
+        places = places[np.argsort(numbers[places])]
+        low, high = self._firsts[units[places]], self._ends[units[places]]
+        origin = low - 1
+        while len(places):
+            middle = np.maximum(origin + np.floor(np.sqrt((low - origin) * (high - origin))), low + 1)
+            later, below = numbers[places] >= middle, self._mass_below(middle)
+            odds = (self._mass_below(high) - below) / (below - self._mass_below(low))
+            yield places, middle.astype(np.uint64), later * np.float32(2) - 1, np.log(odds, dtype=np.float32)
+            low, high = np.where(later, middle, low), np.where(later, high, middle)
+            going = np.flatnonzero(high - low > 1)
+            places, origin, low, high = places[going], origin[going], low[going], high[going]
+
+    def _mass_below(self, numbers: np.ndarray) -> np.ndarray:
+        return np.interp(numbers, self._edges, self._masses_below)
+
+
 class Network:
-    """Predicts units. Each softmax starts from the units' `masses`, so zero weights give the unigram model."""
+    """Predicts units. Each softmax starts from the units' `masses`, so zero weights give the unigram model.
+
+    Beside the preceding tokens it sees their units, and classes for a pair, which still tell something of new words.
+    """
 
     def __init__(self, masses: np.ndarray, weights: np.ndarray) -> None:
         within = masses.reshape(FAN, FAN) + 1e-9
@@ -80,15 +130,15 @@ class Network:
         self._weights = weights
         self._shift = np.uint64(64 - (len(weights).bit_length() - 1))
 
-    def log10_chances(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def log10_chances(self, tokens: Tokens, units: np.ndarray) -> np.ndarray:
         """The log probability of each unit of some texts, given those before it."""
         chances = []
-        for _, odds, outputs in self._softmaxes(units, offsets, np.arange(len(units))):
+        for _, odds, outputs in self._softmaxes(tokens, units, np.arange(len(units))):
             factors = odds[np.arange(len(odds)), outputs] / (odds @ np.ones(FAN, np.float32))
             chances.append(np.log10(factors, dtype=np.float64).reshape(2, -1).sum(axis=0))
         return np.concatenate(chances)
 
-    def learn(self, units: np.ndarray, offsets: np.ndarray, updates: np.ndarray, random: np.random.Generator) -> None:
+    def learn(self, tokens: Tokens, units: np.ndarray, updates: np.ndarray, random: np.random.Generator) -> None:
         """Take stochastic gradient steps on some texts, and count them per weight in `updates`.
 
         The gradient's expectation over outputs is replaced by one output drawn from the model, so a step raises one
@@ -97,18 +147,18 @@ class Network:
         # An unpickled array has its own copy of its type, with which `add.at` is ten times slower.
         weights, updates = (values.reshape(-1).view(np.float32) for values in (self._weights, updates))
         running_sums = np.triu(np.ones((FAN, FAN), np.float32))
-        for rows, odds, outputs in self._softmaxes(units, offsets, random.permutation(len(units))):
+        gains = np.float32([1, -1])[:, None, None] * np.float32([TOKEN_GAIN, GAIN]).repeat(len(FEATURES))[:, None]
+        for rows, odds, outputs in self._softmaxes(tokens, units, random.permutation(len(units))):
             below = odds @ running_sums
             drawn = (below >= below[:, -1:] * random.random((len(odds), 1), np.float32)).argmax(axis=1)
             touched = (rows * FAN + np.array([[outputs], [drawn]])).reshape(-1)
             np.add.at(updates, touched, np.float32(1))
-            steps = np.float32(GAIN) / (updates[touched] + np.float32(PRIOR_UPDATES))
-            steps[len(steps) // 2 :] *= -1
-            np.add.at(weights, touched, steps)
+            steps = gains / (updates.take(touched).reshape(2, *rows.shape) + np.float32(PRIOR_UPDATES))
+            np.add.at(weights, touched, steps.reshape(-1))
 
-    def _softmaxes(self, units: np.ndarray, offsets: np.ndarray, order: np.ndarray) -> Iterator[tuple]:
+    def _softmaxes(self, tokens: Tokens, units: np.ndarray, order: np.ndarray) -> Iterator[tuple]:
         """Per batch, first for the classes and then within them: weight rows, unnormalised odds and true outputs."""
-        keys = _contexts(units, offsets).take(order, axis=1).view(np.uint64) * (FAN + 1) * arrays.GOLDEN
+        keys = np.vstack([_token_contexts(tokens), _unit_contexts(units, tokens.offsets)]).take(order, axis=1)
         classes, members = np.divmod(units[order], FAN)
         within = keys + (classes + 1).view(np.uint64) * arrays.GOLDEN
         for start in range(0, len(units), _BATCH_TOKENS):
@@ -121,8 +171,58 @@ class Network:
             yield rows, odds, np.concatenate([classes[batch], members[batch]])
 
 
-def _contexts(units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One number per feature and token. What lies before the start of a text is a unit of its own."""
+class Forks:
+    """Predicts tokens within their units. Zero weights leave them in proportion to their smoothed counts."""
+
+    def __init__(self, leaves: Leaves, weights: np.ndarray) -> None:
+        self._leaves = leaves
+        self._weights = weights.reshape(-1).view(np.float32)
+        self._shift = np.uint64(64 - (weights.size.bit_length() - 1))
+
+    def log10_chances(self, tokens: Tokens, units: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """The log probability of each token of some texts, given its unit and the tokens before it."""
+        chances = np.zeros(len(units))
+        for places, _, _, odds_against in self._choices(tokens, units, numbers):
+            chances[places] -= np.log1p(odds_against)
+        return chances / np.log(10)
+
+    def learn(self, tokens: Tokens, units: np.ndarray, numbers: np.ndarray, updates: np.ndarray) -> None:
+        """Take gradient steps on some texts. Each counts in `updates` by the chance that it had gone the wrong way."""
+        updates = updates.reshape(-1).view(np.float32)
+        for _, slots, sides, odds_against in self._choices(tokens, units, numbers):
+            errors = odds_against / (1 + odds_against)
+            pulls = np.float32(TOKEN_GAIN) * sides * errors
+            for touched in slots:
+                np.add.at(updates, touched, errors)
+                np.add.at(self._weights, touched, pulls / (updates.take(touched) + np.float32(PRIOR_UPDATES)))
+
+    def _choices(self, tokens: Tokens, units: np.ndarray, numbers: np.ndarray) -> Iterator[tuple]:
+        """Per batch of forks: the tokens' places, the weights' slots, the true sides and the odds against them."""
+        keys = _token_contexts(tokens)
+        for level in self._leaves.forks(units, numbers):
+            n_batches = -(-len(level[0]) // _BATCH_TOKENS)
+            for batch in range(n_batches):
+                places, forks, sides, priors = (values[batch::n_batches] for values in level)
+                slots = ((keys.take(places, axis=1) + (forks + FAN) * arrays.GOLDEN) >> self._shift).view(np.int64)
+                logits = (self._weights.take(slots).sum(axis=0) + priors) * sides
+                yield places, slots, sides, np.exp(-logits.clip(-60, 60))
+
+
+def _token_contexts(tokens: Tokens) -> np.ndarray:
+    """One hash per feature and token. What lies before the start of a text is a token of its own."""
+    hashes, lengths = tokens.hashes.view(np.uint64), np.diff(tokens.offsets)
+    places = arrays.ranges(np.zeros_like(lengths), lengths)
+    behind = {back: np.where(places >= back, np.roll(hashes, back), _START) for back in set().union(*FEATURES)}
+    contexts = np.empty((len(FEATURES), len(hashes)), np.uint64)
+    for number, (context, distances) in enumerate(zip(contexts, FEATURES)):
+        context[:] = number + 1
+        for back in distances:
+            context[:] = arrays.mixed(context * arrays.GOLDEN + behind[back])
+    return contexts
+
+
+def _unit_contexts(units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The same features over units, and over classes for a pair."""
     places = arrays.ranges(np.zeros(len(offsets) - 1, np.int64), np.diff(offsets))
     behind = {back: np.where(places >= back, np.roll(units, back), UNITS) for back in set().union(*FEATURES)}
     contexts = np.zeros((len(FEATURES), len(units)), np.int64)
@@ -130,4 +230,4 @@ def _contexts(units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         for back in distances:
             context[:] = behind[back] if len(distances) == 1 else context * (FAN + 1) + behind[back] // FAN
         context[:] = context * len(FEATURES) + number
-    return contexts
+    return contexts.view(np.uint64) * (FAN + 1) * arrays.GOLDEN

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from nichescope.llm.language_model import score_texts, train_language_model
-from nichescope.llm.maxent import FAN, UNITS, Network
+from nichescope.llm.maxent import FAN, UNITS, Forks, Leaves, Network, Tokens
 from nichescope.llm.queries import language_model_scores
 from tests.llm.corpora import documents, prose
 from tests.support import assert_rows, sample_folder
@@ -23,10 +23,22 @@ def test_the_chances_of_all_units_add_up_to_one():
     random = np.random.default_rng(0)
     network = Network(random.random(UNITS), random.standard_normal((256, FAN), np.float32))
     texts = np.column_stack([np.full(UNITS, 5), np.full(UNITS, 700), np.arange(UNITS)])
-    chances = network.log10_chances(texts.ravel(), np.arange(UNITS + 1) * 3)
+    chances = network.log10_chances(Tokens(texts.ravel(), texts.ravel(), np.arange(UNITS + 1) * 3), texts.ravel())
     assert (10 ** chances[2::3]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_the_chances_within_a_pool_start_from_the_counts_and_always_add_up_to_one():
+    leaves = Leaves(np.array([0]), np.zeros(3, int), np.array([1, 40, 7]), np.array([3000, 2, 90]))
+    numbers = np.arange(leaves.unknown[0] + 1)
+    texts = np.column_stack([np.full_like(numbers, 5), numbers]).ravel()
+    read = Tokens(texts, texts, np.arange(len(numbers) + 1) * 2), np.zeros_like(texts), texts
+    weights = np.random.default_rng(0).standard_normal((256, FAN), np.float32)
+    untrained, trained = (10 ** Forks(leaves, own).log10_chances(*read)[1::2] for own in (weights * 0, weights))
+    smoothed = np.repeat([40.1, 7.1, 1.1, 0.1], [2, 90, 3000, 1])
+    assert untrained == pytest.approx(smoothed / smoothed.sum(), rel=1e-4)
+    assert trained.sum() == pytest.approx(1, abs=1e-4)
+
+
 @pytest.mark.parametrize("max_common", [0, 50])
 def test_counts_and_base_scores_are_exact_however_few_are_broadcast(spark, max_common):
     training = [prose(0, 30_000), "The cat\tTHE\x0bÉté été a b " * 40, "same", "same", "", None]
@@ -56,6 +68,26 @@ def test_word_order_and_skipped_words_are_learned(spark):
     assert matched.base_score == pytest.approx(backwards.base_score)
 
 
+@pytest.mark.parametrize("max_common", [0, 1 << 20])
+def test_collocations_of_uncommon_words_that_begin_alike_are_learned(spark, max_common):
+    commoner = [" ".join(f"often{number}" for number in range(UNITS))] * 130
+    swaps = {
+        "wordA wordB": "wordA wordD",
+        "wordC wordD": "wordC wordB",
+        "wordE often1 often2 wordF": "wordE often1 often2 wordH",
+        "wordG often1 often2 wordH": "wordG often1 often2 wordF",
+        # Neither word tells the third on its own.
+        "wordI wordK wordM": "wordI wordK wordN",
+        "wordI wordL wordN": "wordI wordL wordM",
+        "wordJ wordK wordN": "wordJ wordK wordM",
+        "wordJ wordL wordM": "wordJ wordL wordN",
+    }
+    model = train_language_model(documents(commoner + list(swaps) * 60), phases=1, max_common=max_common)
+    scored = score_texts(documents([*swaps, *swaps.values()]), model, keep=["text"])
+    scores = dict(scored.select("text", "score").collect())
+    assert min(scores[seen] - scores[swapped] for seen, swapped in swaps.items()) > 0.3
+
+
 def test_held_out_sample_documents_are_likelier_than_under_unigrams(spark):
     held_out = language_model_scores(spark, sample_folder("sf0.01")).where("held_out").collect()
     assert sum(row.score - row.base_score for row in held_out) / sum(row.n_tokens for row in held_out) > 0.15
