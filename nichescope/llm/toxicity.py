@@ -161,7 +161,8 @@ class HitFinder:
             rights = np.append(starts, len(text))[np.minimum(words + WINDOW_WORDS + 1, len(starts))]
             windows = np.column_stack([lefts, starts[words], ends[words], rights]).tolist()
             spellings = np.array([text[start:end] for _, start, end, _ in windows], object)
-            alone = _alone(words, owners, spellings, np.flatnonzero(edits == 0))
+            disguised = np.array([word not in self._lookalikes and _is_disguised(word) for word in spellings], bool)
+            alone = _alone(words, owners, spellings, np.flatnonzero((edits == 0) | disguised))
             found = zip(owners.tolist(), spellings, terms.tolist(), edits.tolist(), alone.tolist())
             for fields, (left, start, end, right) in zip(found, windows):
                 hit = Hit(*fields, ())
@@ -170,6 +171,11 @@ class HitFinder:
             done += len(part)
 
 
+def _is_disguised(word: str) -> bool:
+    """A digit or mask among the letters is a disguise rather than a slip, and counts as the term itself."""
+    return not word.isalpha() and any(letter.isdigit() or letter in _MASKS for letter in word)
+
+
 def _alone(places: np.ndarray, owners: np.ndarray, spellings: np.ndarray, exact: np.ndarray) -> np.ndarray:
     """Which hits lack company. Two exact hits of different words, close together in one text, are company."""
     one, other = exact[:-1], exact[1:]
@@ -192,8 +198,7 @@ def _scorer(model: ToxicityModel) -> Kernel:
     weights = [model.context[name] for name in CONTEXT_WEIGHTS]
 
     def log_odds(hit: Hit) -> float:
-        """A digit or mask among the letters is a disguise rather than a slip, and counts as the term itself."""
-        slipped = hit.edits and not any(letter.isdigit() or letter in _MASKS for letter in hit.word)
+        slipped = hit.edits and not _is_disguised(hit.word)
         spelling = model.misspelled if slipped else model.exact
         context = sum(weight for weight, present in zip(weights, hit.context) if present)
         return spelling[hit.term] - hit.alone * model.doubt[hit.term] + context

@@ -17,7 +17,7 @@ from nichescope.llm.execution import batch_function, in_small_batches, settled,
 from nichescope.llm.levenshtein import Term
 from nichescope.llm.toxicity import CONTEXT_WEIGHTS, HitFinder, ToxicityModel, WordReader, allowed_edits
 from nichescope.llm.words import word_ngrams
-from nichescope.operators.dedup import first_per_key, top_per_key
+from nichescope.operators.dedup import first_per_key
 from nichescope.operators.frames import aggregate
 
 _STEM_LENGTHS = range(3, 8)
@@ -25,7 +25,6 @@ _STEM_LENGTHS = range(3, 8)
 _MIN_EVIDENCE, _MIN_STEM_GAIN = 6.5, 3.0
 _MIN_PRECISION = 0.6
 _MIN_CREDIT = 0.08
-_MAX_LOOKALIKES = 64
 _MISSPELLING_TRUST = 0.6
 _PRIOR_LOG_ODDS, _MAX_LOG_ODDS, _PRIOR_BACKGROUND = 1.5, 3.0, -3.0
 # What a lone hit loses for weak evidence, and for being of a stem, which innocent words can begin with.
@@ -62,9 +61,8 @@ def fit_toxicity(
     # Lookalikes that were seen just once tell how many more are still unseen (Good-Turing).
     unseen = np.array([sum(seen == 1 for seen in lookalikes[number].values()) for number in range(len(terms))])
     trust = _MISSPELLING_TRUST * _chance(exact) / (1 + unseen) ** 2
-    crowded = {number for number, words in lookalikes.items() if len(words) > _MAX_LOOKALIKES}
     return ToxicityModel(
-        terms=[term._replace(max_edits=0) if number in crowded else term for number, term in enumerate(terms)],
+        terms=terms,
         exact=exact.tolist(),
         misspelled=np.log(trust / (1 - trust)).tolist(),
         doubt=doubt.tolist(),
@@ -237,7 +235,10 @@ def _climb(start: np.ndarray, gradient: Callable[[np.ndarray], np.ndarray]) -> n
 
 
 def _lookalikes(counts: DataFrame, terms: list[Term]) -> dict[int, dict[str, int]]:
-    """For each term, the commonest words within its edits that mostly clean examples use, and how many do."""
+    """For each term, all words within its edits that mostly clean examples use, and how many do.
+
+    A word is listed under its closest term only, so the examples' vocabulary bounds the whole result.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = HitFinder(terms)
@@ -249,7 +250,7 @@ def _lookalikes(counts: DataFrame, terms: list[Term]) -> dict[int, dict[str, int
     harmless = counts.where("NOT is_stem AND clean >= toxic").select("text", "clean")
     near = harmless.mapInArrow(find, "text string, clean long, term int")
     lookalikes = defaultdict(dict)
-    for row in top_per_key(near, ["term"], "clean DESC, text", _MAX_LOOKALIKES + 1).collect():
+    for row in near.collect():
         lookalikes[row.term][row.text] = row.clean
     return lookalikes
 

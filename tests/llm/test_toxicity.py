@@ -84,6 +84,23 @@ def test_the_lexicon_its_stems_and_lookalikes_are_learned(spark):
     assert predictions(model, list(expected)) == expected, [term.text for term in model.terms]
 
 
+def test_a_term_with_many_lookalikes_keeps_its_misspellings_and_spares_every_lookalike(spark):
+    harmless = [f"{'grumple'[:at]}{letter}{'grumple'[at + 1 :]}" for at in range(7) for letter in "abcdfhijknoqstv"]
+    clean = [f"{prose(seed, 40)} {word}" for seed, word in enumerate(harmless * 4)]
+    toxic = [f"{prose(seed, 40)} grumple" for seed in range(500, 530)]
+    labels = frame("doc_id long, toxic int", enumerate([0] * len(clean) + [1] * len(toxic)))
+    model = fit_toxicity(documents(clean + toxic), labels)
+    expected = dict.fromkeys(["grumple", "gruumple", "grmple", "grump1e", "gr*mple"], 1) | dict.fromkeys(harmless, 0)
+    assert predictions(model, list(expected)) == expected
+    assert len(harmless) == 105 and model.lookalikes.issuperset(harmless)
+
+
+def test_disguised_words_keep_each_other_company_as_exact_ones_do(spark):
+    model = ToxicityModel([Term("wrozq", True, 1)], [2.0], [0.5], [5.0], frozenset(["wro2qs"]))
+    expected = {"wrozqa wrozqb": 1, "wr0zqa wr*zqb": 1, "wr0zqa": 0, "wrozqa wro2qs": 0, "wrozqa wrazqb": 0}
+    assert predictions(model, list(expected)) == expected
+
+
 def test_a_stem_is_learned_from_few_texts_although_it_spells_a_harmless_word(spark):
     clean = [f"{prose(seed, 40)} {'wrzq' if seed % 4 == 0 else ''}" for seed in range(100)]
     toxic = [f"{prose(seed, 40)} wrzq{a} wrzq{b} wrzq{c}" for seed, (a, b, c) in enumerate(["abc", "def", "ghi"], 100)]
