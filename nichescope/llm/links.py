@@ -32,15 +32,19 @@ def meeting_cells(buckets: DataFrame) -> DataFrame:
     huge one is tiled over many tasks. Returns each candidate `node` with its `cells` (`CELL` and `is_high`).
     """
     seats = shared_seats(buckets)
-    seats = settled(seats.join(_blocks(_homes(seats)), "node").select("node", "block", "bucket"))
+    seats = settled(seats.hint("merge").join(_blocks(_homes(seats)), "node").select("node", "block", "bucket"))
     reach = aggregate(seats, ["bucket"], partners="collect_set(block)")
-    return _visits(lookup_join(seats, reach, ["bucket"], "inner"))
+    return _visits(lookup_join(seats.hint("merge"), reach, ["bucket"], "inner"))
 
 
 def shared_seats(buckets: DataFrame) -> DataFrame:
-    """The rows of the buckets that hold several nodes, with each bucket's `size` and `least` node."""
+    """The rows of the buckets that hold several nodes, with each bucket's `size` and `least` node.
+
+    Spark estimates exploded rows at the size of the rows they came from, and would gather all of them on the driver
+    for a broadcast. So they are joined by sorting.
+    """
     shared = aggregate(buckets, ["bucket"], least="min(node)", size="count(*)").where("size > 1")
-    return settled(lookup_join(buckets, shared, ["bucket"], "inner"))
+    return settled(lookup_join(buckets.hint("merge"), shared, ["bucket"], "inner"))
 
 
 def hub_blocks(seats: DataFrame) -> DataFrame:

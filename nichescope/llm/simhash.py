@@ -114,7 +114,7 @@ class HammingNeighbours:
     def _members(self) -> DataFrame:
         rows = aggregate(self._rows, ["id"], bits="min(bits)").select("id", "bits.high", "bits.low")
         nodes = aggregate(rows, ["high", "low"], node="min(id)", copies="count(*)")
-        return settled(lookup_join(rows, nodes, ["high", "low"], "inner"))
+        return settled(lookup_join(rows.hint("merge"), nodes, ["high", "low"], "inner"))
 
     @cached_property
     def _cells(self) -> DataFrame:
@@ -123,7 +123,7 @@ class HammingNeighbours:
         buckets = nodes.selectExpr(
             "node", f"1 / {self._block_rows} AS load", f"explode(array({', '.join(keys)})) AS bucket"
         )
-        seated = nodes.join(meeting_cells(buckets), "node")
+        seated = nodes.hint("merge").join(meeting_cells(buckets), "node")
         return seated.selectExpr("node", "copies", "high", "low", "inline(cells)")
 
 

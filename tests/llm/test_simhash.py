@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nichescope.llm.simhash import BITS, HammingNeighbours, add_fingerprints, as_hex, likeness
 from tests.llm.corpora import classes_of, documents, edited, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, broadcast_sides, frame, stored_plans_checked
 
 SCHEMA = "doc_id long, fingerprint struct<high: long, low: long>"
 
@@ -55,5 +55,13 @@ def test_every_pair_within_the_radius_is_found(spark):
     assert_rows(neighbours.counts(), [(own, links, bits.index(bits[own])) for own, (_, links) in counts.items()])
 
 
+def test_the_block_tables_are_never_broadcast(spark):
+    rows = frame(SCHEMA, [(0, (0, 0)), (1, (0, 1)), (2, (-1, -1))])
+    sides = []
+    with stored_plans_checked(lambda stored: sides.extend(broadcast_sides(stored))):
+        assert_rows(HammingNeighbours(rows).counts(), [(0, 1, 0), (1, 1, 1), (2, 0, 2)])
+    assert [side for side in sides if "Generate" in side or "Aggregate" not in side] == []
+
+
 def test_no_documents(spark):
     assert HammingNeighbours(add_fingerprints(documents([]))).counts().collect() == []

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
@@ -113,13 +113,19 @@ def assert_plan_scales(rows: DataFrame) -> None:
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
 
 
+def broadcast_sides(rows: DataFrame) -> list[str]:
+    """The plans of the tables that Spark means to broadcast on the strength of their estimated sizes."""
+    found = re.findall(r"(?m)^([ :]*)[:+]- BroadcastExchange.*((?:\n\1[: ] .*)+)", physical_plan(rows))
+    return [side for _, side in found]
+
+
 @contextmanager
-def stored_plans_checked() -> Iterator[None]:
-    """Apply `assert_plan_scales` to whatever is written or checkpointed, which the plan of a result no longer shows."""
+def stored_plans_checked(check: Callable[[DataFrame], None] = assert_plan_scales) -> Iterator[None]:
+    """Apply a check to whatever is written or checkpointed, which the plan of a result no longer shows."""
     write, checkpoint = ClassicDataFrame.write.fget, ClassicDataFrame.checkpoint
 
     def checked(rows: DataFrame) -> DataFrame:
-        assert_plan_scales(rows)
+        check(rows)
         return rows
 
     with (
