@@ -40,13 +40,14 @@ def find_repeats(rows: DataFrame, keys: Sequence[str], arrival: str, first: str)
     """The keys and `arrival` of every row that isn't its key's first, with that row's `arrival` as `first`.
 
     Keys are not null and `arrival` is unique. Each key is salted, so that the copies of a hot key stay spread over
-    the cluster, and only one small row per salt meets in one place.
+    the cluster, and only one small row per salt meets in one place. The join sorts, which can spill: Spark takes a
+    few columns of a wide, compressed table for far smaller than they are, and would broadcast them to every task.
     """
     salted = rows.selectExpr(*keys, arrival, f"pmod(xxhash64({arrival}), {_SALTS}) AS _salt")
     slots = aggregate(salted, [*keys, "_salt"], _earliest=f"min({arrival})", _latest=f"max({arrival})")
     of_key = slots.selectExpr("*", f"min(_earliest) OVER (PARTITION BY {', '.join(keys)}) AS {first}")
     return (
-        salted.join(of_key.where(f"_latest > {first}"), [*keys, "_salt"])
+        salted.join(of_key.where(f"_latest > {first}").hint("merge"), [*keys, "_salt"])
         .where(f"{arrival} > {first}")
         .selectExpr(*keys, arrival, first)
     )

@@ -15,9 +15,10 @@ from nichescope.operators.dedup import find_repeats, first_per_key
 from nichescope.operators.frames import aggregate
 from nichescope.operators.joins import lookup_join
 from nichescope.operators.ranks import median, ranked_values, totals_up_to
+from nichescope.plans import warehouse
 from nichescope.plans.inputs import Inputs
 from nichescope.session import shared_folder
-from tests.support import assert_rows, frame, physical_plan, session_settings
+from tests.support import assert_rows, broadcast_sides, frame, physical_plan, session_settings, stored_plans_checked
 
 
 @pytest.fixture
@@ -41,6 +42,25 @@ def test_repeats_of_a_hot_key_stay_spread_out(hot_rows):
     assert max(row.rows for row in shares) < 20_000 / 6
 
 
+def test_repeats_are_found_without_a_broadcast(hot_rows):
+    repeats = find_repeats(hot_rows, ["key"], "id", "first")
+    assert broadcast_sides(repeats) == []
+    assert_rows(repeats, [(0, number, 0) for number in range(3, 60_000, 3)])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        warehouse.clean_self_daily,
+    ],
+)
+def test_quarantining_broadcasts_no_keys_of_raw_rows(spark, odd_folder, query):
+    sides = []
+    with stored_plans_checked(lambda stored: sides.extend(broadcast_sides(stored))):
+        query(spark, odd_folder)
+    assert [side for side in sides if "_salt" in side] == []
+
+
 def test_lookup_join_lets_spark_split_a_hot_key(hot_rows):
     tiny_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
