@@ -15,7 +15,7 @@ from nichescope.operators.dedup import find_repeats, first_per_key
 from nichescope.operators.frames import aggregate
 from nichescope.operators.joins import lookup_join
 from nichescope.operators.ranks import median, ranked_values, totals_up_to
-from nichescope.plans import warehouse
+from nichescope.plans import quality, warehouse
 from nichescope.plans.inputs import Inputs
 from nichescope.session import shared_folder
 from tests.support import assert_rows, broadcast_sides, frame, physical_plan, session_settings, stored_plans_checked
@@ -52,6 +52,7 @@ def test_repeats_are_found_without_a_broadcast(hot_rows):
     "query",
     [
         warehouse.clean_self_daily,
+        quality.quality_report,
     ],
 )
 def test_quarantining_broadcasts_no_keys_of_raw_rows(spark, odd_folder, query):
