@@ -55,6 +55,7 @@ def test_repeats_are_found_without_a_broadcast(hot_rows):
         quality.quality_report,
         quality.rejected_rows,
         quality.table_row_counts,
+        warehouse.warehouse_rebuild,
     ],
 )
 def test_quarantining_broadcasts_no_keys_of_raw_rows(spark, odd_folder, query):
