@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nichescope.session import staged
 
 Kernel = Callable[[pa.Array], pa.Array]
+RowReader = Callable[[], Iterator[dict]]
 
 BATCH_BYTES = 8 << 20
 
+_READ_ROWS = 16
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -37,6 +41,34 @@ def settled(rows: DataFrame) -> DataFrame:
         settings.set(_CLEANUP_SETTING, before)
 
 
+def row_reader(stored: DataFrame) -> RowReader:
+    """A function with which any task can go through all rows of a `settled` table of bounded size.
+
+    Tasks read the files themselves, so the driver holds none of the rows. Only where PyArrow can't reach the shared
+    folder are they broadcast.
+    """
+    files = stored.inputFiles()
+    try:
+        for address in files[:1]:
+            _open(address).close()
+    except (OSError, pa.ArrowException):
+        shared = stored.sparkSession.sparkContext.broadcast([row.asDict() for row in stored.toLocalIterator()])
+        return lambda: iter(shared.value)
+
+    def read() -> Iterator[dict]:
+        for address in files:
+            with _open(address) as file:
+                for batch in pq.ParquetFile(file).iter_batches(_READ_ROWS, use_threads=False):
+                    yield from batch.to_pylist()
+
+    return read
+
+
+def _open(address: str) -> pa.NativeFile:
+    store, path = FileSystem.from_uri(address)
+    return store.open_input_file(path)
+
+
 def whole_text(column: str) -> Column:
     """A text as the kernels take it: null is empty, and bytes that aren't UTF-8 are replacement characters."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

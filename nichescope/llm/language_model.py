@@ -1,8 +1,9 @@
 """Training the maximum-entropy language model of `maxent` on a corpus, and scoring texts with it.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text. They are told apart
-by 64-bit hashes. The vocabulary stays a table and may be of any size: only its most frequent part, a histogram of its
-counts and the fixed-size weights are broadcast. Rarer tokens are looked up by a join, and modelled like the others.
+by 64-bit hashes. The vocabulary stays a table and may be of any size: only its most frequent part and a histogram of
+its counts are broadcast. Rarer tokens are looked up by a join, and modelled like the others. The fixed-size weights are
+a table of shards in the shared folder, from which the tasks load them.
 """
 
 from __future__ import annotations
@@ -15,17 +16,29 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nichescope.llm import arrays
-from nichescope.llm.execution import Kernel, batch_function, computed_once, in_small_batches, settled, unpacked, whole_text
+from nichescope.llm.execution import (
+    Kernel,
+    RowReader,
+    batch_function,
+    computed_once,
+    in_small_batches,
+    row_reader,
+    settled,
+    unpacked,
+    whole_text,
+)
 from nichescope.llm.maxent import FAN, PRIOR_UPDATES, SMOOTHING, Forks, Leaves, Network, Tokens, Units, read_tokens
-from nichescope.operators.frames import aggregate
+from nichescope.operators.frames import aggregate, no_rows, stack
 
 # A task sends back a change to all weights, so it is given about as many tokens as there are weights.
 _TOKENS_PER_TASK = 1 << 22
 _SHARD_ROWS = 512
+_SHARD = "first long, state binary"
 _CHANGE = "first long, moves binary, updates binary"
 _SCORES = "n_tokens long, n_known long, log_counts double, score double"
 # `monotonically_increasing_id` keeps a row's place within its partition in so many low bits.
@@ -34,7 +47,10 @@ _PLACE_BITS = 33
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: the `vocabulary` table, the numbers of its `common` tokens, their layout, and the weights."""
+    """A trained model: the `vocabulary` table, the numbers of its `common` tokens, their layout, and the weights.
+
+    The weights have `n_rows` rows, which are stored in `shards`.
+    """
 
     vocabulary: DataFrame
     common: pd.Series
@@ -42,7 +58,8 @@ class LanguageModel:
     n_distinct: int
     units: Units
     leaves: Leaves
-    weights: np.ndarray
+    shards: DataFrame
+    n_rows: int
 
 
 def train_language_model(
@@ -72,14 +89,15 @@ def train_language_model(
 
     n_tokens, n_distinct = sum(band.tokens for band in bands), sum(band.size for band in bands)
     tasks = max(math.ceil(n_tokens / (phases * _TOKENS_PER_TASK)), 2)
-    state = np.zeros((2, (1 << row_bits) + (1 << max(row_bits - 2, 0)), FAN), np.float32)
+    n_rows = (1 << row_bits) + (1 << max(row_bits - 2, 0))
+    shards = no_rows(documents.sparkSession, StructType.fromDDL(_SHARD))
     layout = documents.sparkSession.sparkContext.broadcast((common, units, leaves))
     rare = _rare_tokens(texts, vocabulary, layout)
     for phase in range(phases):
         share = _with_rare_tokens(texts, rare).where(f"pmod(text_hash, {phases}) = {phase}")
-        _train_phase(share.select("entry").coalesce(tasks), layout, state, phase)
+        shards = _train_phase(share.select("entry").coalesce(tasks), layout, shards, n_rows, phase)
     layout.destroy()
-    return LanguageModel(vocabulary, common, n_tokens, n_distinct, units, leaves, state[0])
+    return LanguageModel(vocabulary, common, n_tokens, n_distinct, units, leaves, shards, n_rows)
 
 
 def score_texts(
@@ -93,11 +111,11 @@ def score_texts(
 
     A null or empty text is just its end token. The columns to keep may be null or repeated.
     """
-    context = documents.sparkSession.sparkContext
-    layout, weights = context.broadcast((model.common, model.units, model.leaves)), context.broadcast(model.weights)
+    layout = documents.sparkSession.sparkContext.broadcast((model.common, model.units, model.leaves))
+    read, n_rows = row_reader(model.shards), model.n_rows
     texts = in_small_batches(documents).select(F.struct(*keep).alias("row"), whole_text(text_column).alias("text"))
     entries = _with_rare_tokens(texts, _rare_tokens(texts, model.vocabulary, layout))
-    scores = batch_function(lambda: _scorer(*layout.value, weights.value), _SCORES)(F.col("entry"))
+    scores = batch_function(lambda: _scorer(*layout.value, _load_state(read, n_rows, 1)[0]), _SCORES)(F.col("entry"))
     log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
     return unpacked(
         entries.select("row", computed_once(scores).alias("scores")).select("row", "scores.*"),
@@ -192,38 +210,55 @@ def _factors(leaves: Leaves, weights: np.ndarray) -> tuple[Network, Forks]:
     return Network(leaves.masses, weights[: rows.start]), Forks(leaves, weights[rows])
 
 
-def _train_phase(texts: DataFrame, layout: Broadcast, state: np.ndarray, seed: int) -> None:
-    """Let some texts change the state, which holds the weights and how many updates each has had."""
-    shared = texts.sparkSession.sparkContext.broadcast(state)
+def _train_phase(texts: DataFrame, layout: Broadcast, shards: DataFrame, n_rows: int, seed: int) -> DataFrame:
+    """Let some texts change the stored shards, which hold the weights and how many updates each has had."""
+    read = row_reader(shards)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        local = shared.value.copy()
+        start = _load_state(read, n_rows)
+        local = start.copy()
         common, units, leaves = layout.value
         network, forks = _factors(leaves, local[0])
         for batch in batches:
             for tokens, found, numbers in _read_entries(batch["entry"], common, units, leaves):
                 network.learn(tokens, found, local[1], random)
                 forks.learn(tokens, found, numbers, local[1, _fork_rows(local[0])])
-        local -= shared.value
-        for first in range(0, local.shape[1], _SHARD_ROWS):
+        local -= start
+        for first in range(0, n_rows, _SHARD_ROWS):
             moves, updates = local[:, first : first + _SHARD_ROWS]
             if updates.any():
                 yield _pack_change(first, moves, updates)
 
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every task was held back by the earlier updates, which must hold their sum back only once."""
-        first = key[0].as_py()
-        inertia = shared.value[1, first : first + _SHARD_ROWS].astype(float) + PRIOR_UPDATES
-        pull = updated = np.zeros_like(inertia)
-        for batch in batches:
-            for moves, updates in map(_unpack_change, batch.to_pylist()):
-                pull, updated = pull + moves * (inertia + updates), updated + updates
-        yield _pack_change(first, pull / (inertia + updated), updated)
+    return settled(stack([texts.mapInArrow(learn, _CHANGE), shards]).groupBy("first").applyInArrow(_merge, _SHARD))
+
+
+def _merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the tasks' changes to a shard. Its earlier updates held each back, but must hold their sum back only once."""
+    state = np.zeros((2, 1, FAN), np.float32)
+    moved = pull = updated = 0
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["state"] is None:
+                moves, updates = _unpack_change(row).astype(float)
+                moved, pull, updated = moved + moves, pull + moves * updates, updated + updates
+            else:
+                state = _unpack_state(row)
+    inertia = state[1].astype(float) + PRIOR_UPDATES
+    moves = ((moved * inertia + pull) / (inertia + updated)).astype(np.float16)
+    yield pa.record_batch({"first": [key[0].as_py()], "state": [(state + np.float32([moves, updated])).tobytes()]})
+
+
+def _load_state(read: RowReader, n_rows: int, layers: int = 2) -> np.ndarray:
+    """All weights and, as a second layer, their updates. Shards that nothing has changed aren't stored, and are 0."""
+    state = np.zeros((layers, n_rows, FAN), np.float32)
+    for shard in read():
+        state[:, shard["first"] : shard["first"] + _SHARD_ROWS] = _unpack_state(shard)[:layers]
+    return state
+
 
-    for change in settled(texts.mapInArrow(learn, _CHANGE).groupBy("first").applyInArrow(merge, _CHANGE)).collect():
-        state[:, change["first"] : change["first"] + _SHARD_ROWS] += _unpack_change(change)
-    shared.destroy()
+def _unpack_state(shard: dict) -> np.ndarray:
+    return np.frombuffer(shard["state"], np.float32).reshape(2, -1, FAN)
 
 
 def _pack_change(first: int, moves: np.ndarray, updates: np.ndarray) -> pa.RecordBatch:
@@ -231,7 +266,7 @@ def _pack_change(first: int, moves: np.ndarray, updates: np.ndarray) -> pa.Recor
     return pa.record_batch({"first": [first], "moves": [moves], "updates": [updates]})
 
 
-def _unpack_change(change: Row | dict) -> np.ndarray:
+def _unpack_change(change: dict) -> np.ndarray:
     both = np.frombuffer(change["moves"], np.float16), np.frombuffer(change["updates"], np.float32)
     return np.reshape(both, (2, -1, FAN))
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -94,6 +96,17 @@ def test_held_out_sample_documents_are_likelier_than_under_unigrams(spark):
     assert np.mean([row.score > row.base_score for row in held_out]) > 0.95
 
 
+def test_the_weights_pass_through_the_driver_only_where_tasks_cannot_read_them(spark):
+    texts = documents([prose(seed, 200) for seed in range(12)])
+    with patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as broadcast:
+        model = train_language_model(texts, phases=2, row_bits=14)
+        scores = score_texts(texts, model).collect()
+    assert max(len(pickle.dumps(call.args[0])) for call in broadcast.call_args_list) < 1 << 19
+    assert all(row.score > row.base_score for row in scores)
+    with patch("nichescope.llm.execution._open", side_effect=OSError):
+        assert_rows(score_texts(texts, model), scores)
+
+
 def test_no_documents(spark):
     model = train_language_model(documents([]), phases=1, row_bits=4)
     assert score_texts(documents([]), model).collect() == []
