@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 # 2^64 divided by the golden ratio, and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_LINE_PAIR = 128
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -20,6 +21,13 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def aligned_zeros(shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """Zeros that start on a pair of cache lines, so that reading a row of that size fetches no third line."""
+    size = int(np.prod(shape)) * np.dtype(dtype).itemsize
+    spacious = np.zeros(size + _LINE_PAIR, np.uint8)
+    return np.ndarray(shape, dtype, spacious, offset=-spacious.ctypes.data % _LINE_PAIR)
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where rows of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -49,7 +49,7 @@ _PLACE_BITS = 33
 class LanguageModel:
     """A trained model: the `vocabulary` table, the numbers of its `common` tokens, their layout, and the weights.
 
-    The weights have `n_rows` rows, which are stored in `shards`.
+    The weights have `n_rows` rows, which are stored in `shards`. `rare` has each training text's uncommon tokens.
     """
 
     vocabulary: DataFrame
@@ -60,6 +60,7 @@ class LanguageModel:
     leaves: Leaves
     shards: DataFrame
     n_rows: int
+    rare: DataFrame
 
 
 def train_language_model(
@@ -97,11 +98,15 @@ def train_language_model(
         share = _with_rare_tokens(texts, rare).where(f"pmod(text_hash, {phases}) = {phase}")
         shards = _train_phase(share.select("entry").coalesce(tasks), layout, shards, n_rows, phase)
     layout.destroy()
-    return LanguageModel(vocabulary, common, n_tokens, n_distinct, units, leaves, shards, n_rows)
+    return LanguageModel(vocabulary, common, n_tokens, n_distinct, units, leaves, shards, n_rows, rare)
 
 
 def score_texts(
-    documents: DataFrame, model: LanguageModel, text_column: str = "text", keep: Sequence[str] = ("doc_id",)
+    documents: DataFrame,
+    model: LanguageModel,
+    text_column: str = "text",
+    keep: Sequence[str] = ("doc_id",),
+    trained: str | None = None,
 ) -> DataFrame:
     """One row per input row: the columns to `keep`, and these, which replace any of the same names.
 
@@ -110,11 +115,20 @@ def score_texts(
     - `base_score`, the same under the unigram model that adds `SMOOTHING` to each count and to one unknown token.
 
     A null or empty text is just its end token. The columns to keep may be null or repeated.
+
+    `trained` is a SQL condition that may hold only for rows whose texts the model was trained on. Training has looked
+    up their rare tokens, so they get the same scores without another lookup.
     """
     layout = documents.sparkSession.sparkContext.broadcast((model.common, model.units, model.leaves))
     read, n_rows = row_reader(model.shards), model.n_rows
     texts = in_small_batches(documents).select(F.struct(*keep).alias("row"), whole_text(text_column).alias("text"))
-    entries = _with_rare_tokens(texts, _rare_tokens(texts, model.vocabulary, layout))
+    if trained is None:
+        rare = _rare_tokens(texts, model.vocabulary, layout)
+    else:
+        others = documents.where(f"({trained}) IS NOT TRUE").select(whole_text(text_column).alias("text"))
+        both = stack([model.rare, _rare_tokens(others, model.vocabulary, layout)])
+        rare = settled(aggregate(both, ["text_hash"], rare="flatten(collect_list(rare))"))
+    entries = _with_rare_tokens(texts, rare)
     scores = batch_function(lambda: _scorer(*layout.value, _load_state(read, n_rows, 1)[0]), _SCORES)(F.col("entry"))
     log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
     return unpacked(
@@ -129,10 +143,18 @@ def score_texts(
 
 def _count_tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
     parts = [read_tokens(part) for part in arrays.slices(batch["text"])]
-    numbers, tokens = pd.factorize(np.concatenate([part.hashes for part in parts]))
-    stems = np.empty(len(tokens), np.int32)
-    stems[numbers] = np.concatenate([part.stems for part in parts])
-    return pa.record_batch({"token": tokens, "stem": stems, "count": np.bincount(numbers)})
+    which, tokens, stems = _distinct(
+        np.concatenate([part.hashes for part in parts]), np.concatenate([part.stems for part in parts])
+    )
+    return pa.record_batch({"token": tokens, "stem": stems, "count": np.bincount(which)})
+
+
+def _distinct(hashes: np.ndarray, stems: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of the distinct tokens each token is, and their hashes and stems."""
+    which, distinct = pd.factorize(hashes)
+    distinct_stems = np.empty(len(distinct), np.int32)
+    distinct_stems[which] = stems
+    return which, distinct, distinct_stems
 
 
 def _columns(rows: DataFrame, *names: str) -> list[np.ndarray]:
@@ -188,15 +210,16 @@ def _read_entries(
     done = 0
     for texts in arrays.slices(entries.field("text")):
         tokens = read_tokens(texts)
-        found = units.of(tokens.hashes, tokens.stems)
+        which, hashes, stems = _distinct(tokens.hashes, tokens.stems)
+        found = units.of(hashes, stems)
         rare = entries.field("rare").slice(done, len(texts)).flatten()
         rare = pd.Series(rare.field("number").to_numpy(), rare.field("token").to_numpy()).drop_duplicates()
         numbers, missing = leaves.unknown[found], np.arange(len(found))
         for known in (common, rare):
-            places = known.index.get_indexer(tokens.hashes[missing])
+            places = known.index.get_indexer(hashes[missing])
             numbers[missing[places >= 0]] = known.to_numpy()[places[places >= 0]]
             missing = missing[places < 0]
-        yield tokens, found, numbers
+        yield tokens, found[which], numbers[which]
         done += len(texts)
 
 
@@ -205,9 +228,15 @@ def _fork_rows(weights: np.ndarray) -> slice:
     return slice(1 << (len(weights) - 1).bit_length() - 1, None)
 
 
-def _factors(leaves: Leaves, weights: np.ndarray) -> tuple[Network, Forks]:
-    rows = _fork_rows(weights)
-    return Network(leaves.masses, weights[: rows.start]), Forks(leaves, weights[rows])
+def _working_copies(state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The softmaxes' and the forks' part of a state, each laid out so that a step reads few cache lines.
+
+    A softmax reads whole rows of weights. A fork reads single weights, so each lies beside its count of updates.
+    """
+    rows = _fork_rows(state[0])
+    of_softmaxes = arrays.aligned_zeros((2, rows.start, FAN), np.float32)
+    of_softmaxes[:] = state[:, : rows.start]
+    return of_softmaxes, np.stack(state[:, rows], axis=-1)
 
 
 def _train_phase(texts: DataFrame, layout: Broadcast, shards: DataFrame, n_rows: int, seed: int) -> DataFrame:
@@ -216,17 +245,19 @@ def _train_phase(texts: DataFrame, layout: Broadcast, shards: DataFrame, n_rows:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        start = _load_state(read, n_rows)
-        local = start.copy()
+        state = _load_state(read, n_rows)
+        of_softmaxes, of_forks = _working_copies(state)
         common, units, leaves = layout.value
-        network, forks = _factors(leaves, local[0])
+        network, forks = Network(leaves.masses, of_softmaxes[0]), Forks(leaves, of_forks)
         for batch in batches:
             for tokens, found, numbers in _read_entries(batch["entry"], common, units, leaves):
-                network.learn(tokens, found, local[1], random)
-                forks.learn(tokens, found, numbers, local[1, _fork_rows(local[0])])
-        local -= start
+                network.learn(tokens, found, of_softmaxes[1], random)
+                forks.learn(tokens, found, numbers)
+        change, rows = np.negative(state, out=state), _fork_rows(state[0])
+        change[:, : rows.start] += of_softmaxes
+        change[:, rows] += np.moveaxis(of_forks, -1, 0)
         for first in range(0, n_rows, _SHARD_ROWS):
-            moves, updates = local[:, first : first + _SHARD_ROWS]
+            moves, updates = change[:, first : first + _SHARD_ROWS]
             if updates.any():
                 yield _pack_change(first, moves, updates)
 
@@ -251,7 +282,7 @@ def _merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Ite
 
 def _load_state(read: RowReader, n_rows: int, layers: int = 2) -> np.ndarray:
     """All weights and, as a second layer, their updates. Shards that nothing has changed aren't stored, and are 0."""
-    state = np.zeros((layers, n_rows, FAN), np.float32)
+    state = arrays.aligned_zeros((layers, n_rows, FAN), np.float32)
     for shard in read():
         state[:, shard["first"] : shard["first"] + _SHARD_ROWS] = _unpack_state(shard)[:layers]
     return state
@@ -272,7 +303,8 @@ def _unpack_change(change: dict) -> np.ndarray:
 
 
 def _scorer(common: pd.Series, units: Units, leaves: Leaves, weights: np.ndarray) -> Kernel:
-    network, forks = _factors(leaves, weights)
+    rows = _fork_rows(weights)
+    network, forks = Network(leaves.masses, weights[: rows.start]), Forks(leaves, weights[rows])
 
     def score(tokens: Tokens, found: np.ndarray, numbers: np.ndarray) -> pa.Array:
         firsts, counts = tokens.offsets[:-1], leaves.counts(numbers)

@@ -9,8 +9,7 @@ weights that hashes of the preceding tokens select, so every token has features
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,15 +29,26 @@ GAIN, PRIOR_UPDATES = 2.0, 12.0
 TOKEN_GAIN = 1.0
 
 _END, _START = np.uint64(0), np.uint64(2**64 - 1)
+_ODDS_RANGE = np.exp(np.float32([-60, 20]))
+# What the tokens on one side of a fork share. The gap leads from their places at that depth to those among the pooled.
+_RUN = {"names": ["salt", "gap", "prior", "side"], "formats": ["u8", "i8", "f4", "f4"], "itemsize": 32}
 _BATCH_TOKENS = 2048
+# So many softmaxes, or forks, are computed at a time that their arrays stay in the processor's cache.
+_CACHED_SOFTMAXES, _CACHED_FORKS = 2048, 4096
 
 
-class Tokens(NamedTuple):
+class Tokens:
     """The words of some texts, each followed by its end token. A stem is the first three bytes, as a number."""
 
-    hashes: np.ndarray
-    stems: np.ndarray
-    offsets: np.ndarray
+    def __init__(self, hashes: np.ndarray, stems: np.ndarray, offsets: np.ndarray) -> None:
+        self.hashes, self.stems, self.offsets = hashes, stems, offsets
+        self._contexts = None
+
+    @property
+    def contexts(self) -> list[np.ndarray]:
+        """One hash per feature and token, computed once for all factors."""
+        self._contexts = self._contexts or list(_token_contexts(self.hashes, self.offsets))
+        return self._contexts
 
 
 def read_tokens(texts: pa.Array) -> Tokens:
@@ -93,25 +103,38 @@ class Leaves:
 
     def counts(self, numbers: np.ndarray) -> np.ndarray:
         """How often training saw some tokens."""
-        return self._counts[np.searchsorted(self._edges, numbers, "right") - 1]
+        places, distinct = pd.factorize(numbers, sort=True)
+        return self._counts[np.searchsorted(self._edges, distinct, "right") - 1][places]
+
+    def pooled(self, units: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """The places of the tokens that aren't alone in their units, in order of their numbers."""
+        places = np.flatnonzero((self._ends - self._firsts > 1)[units])
+        return places[np.argsort(numbers[places])]
 
     def forks(self, units: np.ndarray, numbers: np.ndarray) -> Iterator[tuple]:
-        """Per depth: the places of the tokens that aren't alone yet, their forks, sides (±1) and prior log-odds.
+        """Per depth: the forks that some `pooled` tokens reach, their prior log-odds, and two runs of tokens each.
 
-        A range is split at the geometric mean of its ranks, which gives the commoner tokens the shorter paths.
+        The runs, given by starts and sizes, take the earlier and the later side. So a fork is worked out once, however
+        many tokens pass it. A range is split at the geometric mean of its ranks, which gives the commoner tokens the
+        shorter paths.
         """
-        places = np.flatnonzero((self._ends - self._firsts)[units] > 1)
-        places = places[np.argsort(numbers[places])]
-        low, high = self._firsts[units[places]], self._ends[units[places]]
-        origin = low - 1
-        while len(places):
+        edges = np.append(np.flatnonzero(arrays.changes(units)), len(units))
+        low, high = self._firsts[units[edges[:-1]]], self._ends[units[edges[:-1]]]
+        origin, numbers = low - 1, numbers.astype(float)
+        # Either bound of a range is a number, the mass below it, and its place among the tokens.
+        lower = np.array([low, self._mass_below(low), edges[:-1]])
+        upper = np.array([high, self._mass_below(high), edges[1:]])
+        while len(origin):
+            (low, below_low, start), (high, below_high, stop) = lower, upper
             middle = np.maximum(origin + np.floor(np.sqrt((low - origin) * (high - origin))), low + 1)
-            later, below = numbers[places] >= middle, self._mass_below(middle)
-            odds = (self._mass_below(high) - below) / (below - self._mass_below(low))
-            yield places, middle.astype(np.uint64), later * np.float32(2) - 1, np.log(odds, dtype=np.float32)
-            low, high = np.where(later, middle, low), np.where(later, high, middle)
-            going = np.flatnonzero(high - low > 1)
-            places, origin, low, high = places[going], origin[going], low[going], high[going]
+            below = self._mass_below(middle)
+            priors = np.log((below_high - below) / (below - below_low), dtype=np.float32)
+            cut = np.array([middle, below, np.searchsorted(numbers, middle).clip(start, stop)])
+            lower, upper = (np.stack(sides, axis=2).reshape(3, -1) for sides in ((lower, cut), (cut, upper)))
+            sizes = (upper[2] - lower[2]).astype(np.int64)
+            yield middle.astype(np.uint64), priors, lower[2].astype(np.int64), sizes
+            going = np.flatnonzero((sizes > 0) & (upper[0] - lower[0] > 1))
+            origin, lower, upper = origin[going >> 1], lower.take(going, axis=1), upper.take(going, axis=1)
 
     def _mass_below(self, numbers: np.ndarray) -> np.ndarray:
         return np.interp(numbers, self._edges, self._masses_below)
@@ -131,12 +154,16 @@ class Network:
         self._shift = np.uint64(64 - (len(weights).bit_length() - 1))
 
     def log10_chances(self, tokens: Tokens, units: np.ndarray) -> np.ndarray:
-        """The log probability of each unit of some texts, given those before it."""
-        chances = []
-        for _, odds, outputs in self._softmaxes(tokens, units, np.arange(len(units))):
-            factors = odds[np.arange(len(odds)), outputs] / (odds @ np.ones(FAN, np.float32))
-            chances.append(np.log10(factors, dtype=np.float64).reshape(2, -1).sum(axis=0))
-        return np.concatenate(chances)
+        """The log probability of each unit of some texts, given those before it.
+
+        Tokens of one class that follow the same unit share many rows of weights, so they are taken together.
+        """
+        order = np.argsort((units // FAN * UNITS + np.roll(units, 1)).astype(np.uint16), kind="stable")
+        batches = self._softmaxes(tokens, units, order)
+        factors = np.hstack([(_chosen(odds, outputs) / _totals(odds)).reshape(2, -1) for _, odds, outputs in batches])
+        chances = np.empty(len(units))
+        chances[order] = np.log10(factors, dtype=np.float64).sum(axis=0)
+        return chances
 
     def learn(self, tokens: Tokens, units: np.ndarray, updates: np.ndarray, random: np.random.Generator) -> None:
         """Take stochastic gradient steps on some texts, and count them per weight in `updates`.
@@ -147,87 +174,161 @@ class Network:
         # An unpickled array has its own copy of its type, with which `add.at` is ten times slower.
         weights, updates = (values.reshape(-1).view(np.float32) for values in (self._weights, updates))
         running_sums = np.triu(np.ones((FAN, FAN), np.float32))
-        gains = np.float32([1, -1])[:, None, None] * np.float32([TOKEN_GAIN, GAIN]).repeat(len(FEATURES))[:, None]
+        gains = np.float32([TOKEN_GAIN, GAIN]).repeat(len(FEATURES))[:, None, None] * np.float32([[1], [-1]])
         for rows, odds, outputs in self._softmaxes(tokens, units, random.permutation(len(units))):
-            below = odds @ running_sums
-            drawn = (below >= below[:, -1:] * random.random((len(odds), 1), np.float32)).argmax(axis=1)
-            touched = (rows * FAN + np.array([[outputs], [drawn]])).reshape(-1)
-            np.add.at(updates, touched, np.float32(1))
-            steps = gains / (updates.take(touched).reshape(2, *rows.shape) + np.float32(PRIOR_UPDATES))
-            np.add.at(weights, touched, steps.reshape(-1))
+            drawn = _first_to_reach(odds @ running_sums, random.random(len(odds), np.float32))
+            touched = np.multiply(rows, FAN, out=rows)[:, None] + np.array([outputs, drawn])
+            np.add.at(updates, touched.reshape(-1), np.float32(1))
+            steps = updates.take(touched, mode="wrap")
+            steps += np.float32(PRIOR_UPDATES)
+            np.divide(gains, steps, out=steps)
+            for side, feature in np.ndindex(2, len(rows)):
+                np.add.at(weights, touched[feature, side], steps[feature, side])
 
     def _softmaxes(self, tokens: Tokens, units: np.ndarray, order: np.ndarray) -> Iterator[tuple]:
         """Per batch, first for the classes and then within them: weight rows, unnormalised odds and true outputs."""
-        keys = np.vstack([_token_contexts(tokens), _unit_contexts(units, tokens.offsets)]).take(order, axis=1)
-        classes, members = np.divmod(units[order], FAN)
-        within = keys + (classes + 1).view(np.uint64) * arrays.GOLDEN
+        keys = np.empty((2 * len(FEATURES), len(units)), np.uint64)
+        for ordered, context in zip(keys, [*tokens.contexts, *_unit_contexts(units, tokens.offsets)]):
+            context.take(order, out=ordered, mode="wrap")
         for start in range(0, len(units), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            rows = (np.concatenate([keys[:, batch], within[:, batch]], axis=1) >> self._shift).view(np.int64)
-            logits = self._weights.take(rows, axis=0).sum(axis=0)
-            logits[: len(logits) // 2] += self._priors[0]
-            logits[len(logits) // 2 :] += self._priors.take(classes[batch] + 1, axis=0)
-            odds = np.exp(logits.clip(-60, 20, out=logits), out=logits)
-            yield rows, odds, np.concatenate([classes[batch], members[batch]])
+            classes, members = np.divmod(units[order[batch]], FAN)
+            softmaxes = np.array([np.zeros_like(classes), classes + 1])
+            rows = keys[:, None, batch] + softmaxes.view(np.uint64) * arrays.GOLDEN
+            rows >>= self._shift
+            rows = rows.view(np.int64).reshape(len(keys), -1)
+            outputs = np.concatenate([classes, members])
+            yield rows, self._odds(rows, softmaxes.reshape(-1), outputs), outputs
+
+    def _odds(self, rows: np.ndarray, softmaxes: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+        """Add up the weights feature by feature. Only with a `mode` does `take` write straight into `out`.
+
+        Clipping to `_ODDS_RANGE` is slow, and matters only if a total is huge or a true output's odds are tiny.
+        """
+        odds, (least, most) = np.empty((len(softmaxes), FAN), np.float32), _ODDS_RANGE
+        for part in _parts(len(odds), _CACHED_SOFTMAXES):
+            logits = self._weights.take(rows[0, part], axis=0, out=odds[part], mode="wrap")
+            for feature in rows[1:, part]:
+                logits += self._weights.take(feature, axis=0, mode="wrap")
+            logits += self._priors.take(softmaxes[part], axis=0, mode="wrap")
+            with np.errstate(over="ignore", invalid="ignore"):
+                own = np.exp(logits, out=logits)
+                if not (_totals(own).max() < most and _chosen(own, outputs[part]).min() > np.sqrt(least)):
+                    own.clip(least, most, out=own)
+        return odds
 
 
 class Forks:
-    """Predicts tokens within their units. Zero weights leave them in proportion to their smoothed counts."""
+    """Predicts tokens within their units. Zero weights leave them in proportion to their smoothed counts.
+
+    To learn, the weights need a third axis, which pairs each with its updates so far, in one cache line.
+    """
 
     def __init__(self, leaves: Leaves, weights: np.ndarray) -> None:
         self._leaves = leaves
         self._weights = weights.reshape(-1).view(np.float32)
+        self._paired = weights.ndim == 3
         self._shift = np.uint64(64 - (weights.size.bit_length() - 1))
 
     def log10_chances(self, tokens: Tokens, units: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """The log probability of each token of some texts, given its unit and the tokens before it."""
-        chances = np.zeros(len(units))
-        for places, _, _, odds_against in self._choices(tokens, units, numbers):
-            chances[places] -= np.log1p(odds_against)
+        pooled = self._leaves.pooled(units, numbers)
+        chances, surprise = np.zeros(len(units)), np.zeros(len(pooled))
+        for places, _, _, odds_against in self._choices(tokens, units, numbers, pooled, _parts):
+            np.add.at(surprise, places, np.log1p(odds_against).astype(float))
+        chances[pooled] = -surprise
         return chances / np.log(10)
 
-    def learn(self, tokens: Tokens, units: np.ndarray, numbers: np.ndarray, updates: np.ndarray) -> None:
-        """Take gradient steps on some texts. Each counts in `updates` by the chance that it had gone the wrong way."""
-        updates = updates.reshape(-1).view(np.float32)
-        for _, slots, sides, odds_against in self._choices(tokens, units, numbers):
+    def learn(self, tokens: Tokens, units: np.ndarray, numbers: np.ndarray) -> None:
+        """Take gradient steps on some texts. Each counts as an update by the chance that it had gone the wrong way."""
+        if not self._paired:
+            raise ValueError("only weights that are paired with their updates can learn")
+        weights, updates = self._weights, self._weights[1:]
+        pooled = self._leaves.pooled(units, numbers)
+        for _, slots, sides, odds_against in self._choices(tokens, units, numbers, pooled, _dealt):
             errors = odds_against / (1 + odds_against)
             pulls = np.float32(TOKEN_GAIN) * sides * errors
             for touched in slots:
                 np.add.at(updates, touched, errors)
-                np.add.at(self._weights, touched, pulls / (updates.take(touched) + np.float32(PRIOR_UPDATES)))
-
-    def _choices(self, tokens: Tokens, units: np.ndarray, numbers: np.ndarray) -> Iterator[tuple]:
-        """Per batch of forks: the tokens' places, the weights' slots, the true sides and the odds against them."""
-        keys = _token_contexts(tokens)
-        for level in self._leaves.forks(units, numbers):
-            n_batches = -(-len(level[0]) // _BATCH_TOKENS)
-            for batch in range(n_batches):
-                places, forks, sides, priors = (values[batch::n_batches] for values in level)
-                slots = ((keys.take(places, axis=1) + (forks + FAN) * arrays.GOLDEN) >> self._shift).view(np.int64)
-                logits = (self._weights.take(slots).sum(axis=0) + priors) * sides
-                yield places, slots, sides, np.exp(-logits.clip(-60, 60))
-
-
-def _token_contexts(tokens: Tokens) -> np.ndarray:
+                np.add.at(weights, touched, pulls / (updates.take(touched, mode="wrap") + np.float32(PRIOR_UPDATES)))
+
+    def _choices(
+        self, tokens: Tokens, units: np.ndarray, numbers: np.ndarray, pooled: np.ndarray, batches: Callable
+    ) -> Iterator[tuple]:
+        """Per batch of forks: places among the `pooled`, the weights' slots, the true sides and the odds against."""
+        keys = np.stack([context[pooled] for context in tokens.contexts], axis=1)
+        for forks, priors, starts, sizes in self._leaves.forks(units[pooled], numbers[pooled]):
+            taken = np.flatnonzero(sizes)
+            runs, offsets = np.empty(len(taken), _RUN), arrays.offsets_of(sizes[taken])
+            runs["salt"], runs["prior"] = (forks[taken >> 1] + FAN) * arrays.GOLDEN, priors[taken >> 1]
+            runs["side"], runs["gap"] = (taken & 1) * 2 - 1, starts[taken] - offsets[:-1]
+            owners = np.repeat(np.arange(len(runs), dtype=np.min_scalar_type(len(runs))), sizes[taken])
+            for batch in batches(len(owners)):
+                own = runs.take(owners[batch], mode="wrap")
+                places, sides = np.arange(*batch.indices(len(owners))) + own["gap"], own["side"].copy()
+                slots = keys.take(places, axis=0, mode="wrap").T.copy()
+                slots += own["salt"].copy()
+                slots >>= self._shift
+                slots = slots.view(np.int64)
+                if self._paired:
+                    slots &= -2
+                logits = (self._weights.take(slots, mode="wrap").sum(axis=0) + own["prior"]) * sides
+                yield places, slots, sides, np.exp(-np.minimum(np.maximum(logits, -60), 60))
+
+
+def _totals(odds: np.ndarray) -> np.ndarray:
+    return odds @ np.ones(FAN, np.float32)
+
+
+def _chosen(odds: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    return odds.take(np.arange(0, odds.size, FAN) + outputs, mode="wrap")
+
+
+def _first_to_reach(running_sums: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Per softmax, the first output whose running sum reaches a share of the total, by bisection."""
+    goals, places = running_sums[:, -1] * shares, np.arange(0, running_sums.size, FAN)
+    step = FAN // 2
+    while step:
+        places += (running_sums.reshape(-1)[step - 1 :].take(places, mode="wrap") < goals) * step
+        step //= 2
+    return places & (FAN - 1)
+
+
+def _parts(count: int, size: int = _CACHED_FORKS) -> Iterator[slice]:
+    """Batches of neighbouring places."""
+    return (slice(start, start + size) for start in range(0, count, size))
+
+
+def _dealt(count: int) -> Iterator[slice]:
+    """Batches to which places are dealt in turn, so that the steps of one fork are spread over all of them."""
+    n_batches = -(-count // _BATCH_TOKENS)
+    return (slice(batch, count, n_batches) for batch in range(n_batches))
+
+
+def _behind(values: np.ndarray, offsets: np.ndarray, before_start: int) -> dict[int, np.ndarray]:
+    """Per distance that a feature looks back: the value so far before each one in its text."""
+    behind = {}
+    for back in range(1, max(map(max, FEATURES)) + 1):
+        behind[back] = values = np.roll(values, 1)
+        values[offsets[:-1]] = before_start
+    return behind
+
+
+def _token_contexts(hashes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     """One hash per feature and token. What lies before the start of a text is a token of its own."""
-    hashes, lengths = tokens.hashes.view(np.uint64), np.diff(tokens.offsets)
-    places = arrays.ranges(np.zeros_like(lengths), lengths)
-    behind = {back: np.where(places >= back, np.roll(hashes, back), _START) for back in set().union(*FEATURES)}
-    contexts = np.empty((len(FEATURES), len(hashes)), np.uint64)
-    for number, (context, distances) in enumerate(zip(contexts, FEATURES)):
-        context[:] = number + 1
+    behind = _behind(hashes.view(np.uint64), offsets, _START)
+    for number, distances in enumerate(FEATURES):
+        context = np.uint64([number + 1])
         for back in distances:
-            context[:] = arrays.mixed(context * arrays.GOLDEN + behind[back])
-    return contexts
+            context = arrays.mixed(context * arrays.GOLDEN + behind[back])
+        yield context
 
 
-def _unit_contexts(units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _unit_contexts(units: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     """The same features over units, and over classes for a pair."""
-    places = arrays.ranges(np.zeros(len(offsets) - 1, np.int64), np.diff(offsets))
-    behind = {back: np.where(places >= back, np.roll(units, back), UNITS) for back in set().union(*FEATURES)}
-    contexts = np.zeros((len(FEATURES), len(units)), np.int64)
-    for number, (context, distances) in enumerate(zip(contexts, FEATURES)):
+    behind = _behind(units, offsets, UNITS)
+    for number, distances in enumerate(FEATURES):
+        context = 0
         for back in distances:
-            context[:] = behind[back] if len(distances) == 1 else context * (FAN + 1) + behind[back] // FAN
-        context[:] = context * len(FEATURES) + number
-    return contexts.view(np.uint64) * (FAN + 1) * arrays.GOLDEN
+            context = behind[back] if len(distances) == 1 else context * (FAN + 1) + behind[back] // FAN
+        yield (context * len(FEATURES) + number).view(np.uint64) * (FAN + 1) * arrays.GOLDEN

@@ -77,7 +77,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a model of nine tenths of the corpus, beside the unigram model's."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", in_fold(10, 0).alias("held_out"))
     model = train_language_model(documents.where("NOT held_out"))
-    return score_texts(documents, model, keep=["doc_id", "held_out"])
+    return score_texts(documents, model, keep=["doc_id", "held_out"], trained="NOT held_out")
 
 
 def token_round_trips(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

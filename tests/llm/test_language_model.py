@@ -10,6 +10,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
+from nichescope.llm import language_model
 from nichescope.llm.language_model import score_texts, train_language_model
 from nichescope.llm.maxent import FAN, UNITS, Forks, Leaves, Network, Tokens
 from nichescope.llm.queries import language_model_scores
@@ -41,6 +42,39 @@ def test_the_chances_within_a_pool_start_from_the_counts_and_always_add_up_to_on
     assert trained.sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_a_fork_is_worked_out_once_however_many_tokens_pass_it():
+    leaves = Leaves(np.array([0]), np.zeros(3, int), np.array([1, 40, 7]), np.array([3000, 2, 90]))
+    forks = Forks(leaves, np.random.default_rng(0).standard_normal((256, FAN), np.float32))
+
+    def scored(copies: int) -> tuple[np.ndarray, int]:
+        numbers = np.tile([2900, 0, 57], copies)
+        tokens = Tokens(numbers, numbers, np.arange(copies + 1) * 3)
+        with patch.object(leaves, "_mass_below", wraps=leaves._mass_below) as masses:
+            chances = forks.log10_chances(tokens, np.zeros_like(numbers), numbers)
+        return chances, sum(len(call.args[0]) for call in masses.call_args_list)
+
+    (alone, few), (together, many) = scored(1), scored(3000)
+    assert many == few
+    assert together == pytest.approx(np.tile(alone, 3000))
+
+
+def test_extreme_weights_are_clipped():
+    weights = np.zeros((16, FAN), np.float32)
+    weights[:, 0], weights[:, 1] = 50, -50
+    units = np.array([0, 1, FAN + 1, 2])
+    chances = Network(np.ones(UNITS), weights).log10_chances(Tokens(units, units, np.array([0, 4])), units)
+    assert chances * math.log(10) == pytest.approx([0, -80, -160, -20 - math.log(FAN)], abs=1e-4)
+
+
+def test_training_texts_get_the_same_scores_without_another_lookup(spark):
+    texts = documents([prose(seed, 200) for seed in (0, 1, 1, 1, 2, 0)] + [None], [0, 1, 2, 3, 4, None, 5])
+    model = train_language_model(texts.where("doc_id < 3"), phases=1, row_bits=10, max_common=5)
+    with patch.object(language_model, "_rare_tokens", wraps=language_model._rare_tokens) as lookup:
+        scores = score_texts(texts, model, trained="doc_id < 3")
+    assert [call.args[0].count() for call in lookup.call_args_list] == [4]
+    assert_rows(scores, score_texts(texts, model).collect())
+
+
 @pytest.mark.parametrize("max_common", [0, 50])
 def test_counts_and_base_scores_are_exact_however_few_are_broadcast(spark, max_common):
     training = [prose(0, 30_000), "The cat\tTHE\x0bÉté été a b " * 40, "same", "same", "", None]
