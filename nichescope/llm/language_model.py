@@ -11,10 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +34,24 @@ from nichescope.llm.execution import (
     unpacked,
     whole_text,
 )
-from nichescope.llm.maxent import FAN, PRIOR_UPDATES, SMOOTHING, Forks, Leaves, Network, Tokens, Units, read_tokens
+from nichescope.llm.maxent import (
+    FAN,
+    PRIOR_UPDATES,
+    SMOOTHING,
+    CommonTokens,
+    Forks,
+    Leaves,
+    Network,
+    Tokens,
+    Units,
+    read_tokens,
+)
 from nichescope.operators.frames import aggregate, no_rows, stack
 
 # A task sends back a change to all weights, so it is given about as many tokens as there are weights.
 _TOKENS_PER_TASK = 1 << 22
+# Scores don't depend on how texts are grouped, and the tokens of a longer stretch share more of their forks.
+_SCORED_STRETCH = {"max_bytes": 1 << 21, "max_rows": 4096}
 _SHARD_ROWS = 512
 _SHARD = "first long, state binary"
 _CHANGE = "first long, moves binary, updates binary"
@@ -53,7 +68,7 @@ class LanguageModel:
     """
 
     vocabulary: DataFrame
-    common: pd.Series
+    common: CommonTokens
     n_tokens: int
     n_distinct: int
     units: Units
@@ -86,7 +101,7 @@ def train_language_model(
     vocabulary = _numbered(vocabulary, units)
     runs = aggregate(vocabulary, ["unit", "count"], size="count(*)")
     leaves = Leaves(units.pools, *_columns(runs, "unit", "count", "size"))
-    common = pd.Series(*_columns(vocabulary.where(is_common), "number", "token"))
+    common = CommonTokens(*_columns(vocabulary.where(is_common), "token", "number"), leaves)
 
     n_tokens, n_distinct = sum(band.tokens for band in bands), sum(band.size for band in bands)
     tasks = max(math.ceil(n_tokens / (phases * _TOKENS_PER_TASK)), 2)
@@ -96,7 +111,7 @@ def train_language_model(
     rare = _rare_tokens(texts, vocabulary, layout)
     for phase in range(phases):
         share = _with_rare_tokens(texts, rare).where(f"pmod(text_hash, {phases}) = {phase}")
-        shards = _train_phase(share.select("entry").coalesce(tasks), layout, shards, n_rows, phase)
+        shards = _train_phase(share.select("entry"), tasks, layout, shards, n_rows, phase)
     layout.destroy()
     return LanguageModel(vocabulary, common, n_tokens, n_distinct, units, leaves, shards, n_rows, rare)
 
@@ -120,6 +135,7 @@ def score_texts(
     up their rare tokens, so they get the same scores without another lookup.
     """
     layout = documents.sparkSession.sparkContext.broadcast((model.common, model.units, model.leaves))
+    loaded = documents.sparkSession.sparkContext.broadcast(SimpleNamespace(scorer=None))
     read, n_rows = row_reader(model.shards), model.n_rows
     texts = in_small_batches(documents).select(F.struct(*keep).alias("row"), whole_text(text_column).alias("text"))
     if trained is None:
@@ -129,7 +145,7 @@ def score_texts(
         both = stack([model.rare, _rare_tokens(others, model.vocabulary, layout)])
         rare = settled(aggregate(both, ["text_hash"], rare="flatten(collect_list(rare))"))
     entries = _with_rare_tokens(texts, rare)
-    scores = batch_function(lambda: _scorer(*layout.value, _load_state(read, n_rows, 1)[0]), _SCORES)(F.col("entry"))
+    scores = batch_function(lambda: _loaded_scorer(loaded, layout, read, n_rows), _SCORES)(F.col("entry"))
     log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
     return unpacked(
         entries.select("row", computed_once(scores).alias("scores")).select("row", "scores.*"),
@@ -143,20 +159,13 @@ def score_texts(
 
 def _count_tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
     parts = [read_tokens(part) for part in arrays.slices(batch["text"])]
-    which, tokens, stems = _distinct(
-        np.concatenate([part.hashes for part in parts]), np.concatenate([part.stems for part in parts])
-    )
+    hashes = np.concatenate([part.hashes for part in parts])
+    which, tokens = pd.factorize(hashes, size_hint=len(hashes) // 4)
+    stems = np.empty(len(tokens), np.int32)
+    stems[which] = np.concatenate([part.stems for part in parts])
     return pa.record_batch({"token": tokens, "stem": stems, "count": np.bincount(which)})
 
 
-def _distinct(hashes: np.ndarray, stems: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which of the distinct tokens each token is, and their hashes and stems."""
-    which, distinct = pd.factorize(hashes)
-    distinct_stems = np.empty(len(distinct), np.int32)
-    distinct_stems[which] = stems
-    return which, distinct, distinct_stems
-
-
 def _columns(rows: DataFrame, *names: str) -> list[np.ndarray]:
     return [column.to_numpy() for column in rows.select(*names).toArrow().columns]
 
@@ -183,11 +192,11 @@ def _rare_tokens(texts: DataFrame, vocabulary: DataFrame, layout: Broadcast) ->
     """Per `text_hash`, the known tokens that aren't broadcast, with their numbers. Texts may safely share a hash."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = layout.value[0].index
+        common = layout.value[0]
         for batch in batches:
             text_hashes, done = batch["text_hash"].to_numpy(), 0
             for tokens in map(read_tokens, arrays.slices(batch["text"])):
-                rare = np.flatnonzero(common.get_indexer(tokens.hashes) < 0)
+                rare = common.missing(tokens.hashes)
                 owners = np.searchsorted(tokens.offsets, rare, "right") - 1 + done
                 yield pa.record_batch({"text_hash": text_hashes[owners], "token": tokens.hashes[rare]})
                 done += len(tokens.offsets) - 1
@@ -204,22 +213,19 @@ def _with_rare_tokens(texts: DataFrame, rare: DataFrame) -> DataFrame:
 
 
 def _read_entries(
-    entries: pa.Array, common: pd.Series, units: Units, leaves: Leaves
-) -> Iterator[tuple[Tokens, np.ndarray, np.ndarray]]:
-    """Per stretch of entries: the tokens, their units and their numbers."""
+    entries: pa.Array, common: CommonTokens, units: Units, leaves: Leaves, **stretch: int
+) -> Iterator[tuple[Tokens, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per stretch of entries: the tokens, their units, their numbers and their runs."""
     done = 0
-    for texts in arrays.slices(entries.field("text")):
+    for texts in arrays.slices(entries.field("text"), **stretch):
         tokens = read_tokens(texts)
-        which, hashes, stems = _distinct(tokens.hashes, tokens.stems)
-        found = units.of(hashes, stems)
+        numbers, runs, missing = common.find(tokens.hashes)
         rare = entries.field("rare").slice(done, len(texts)).flatten()
-        rare = pd.Series(rare.field("number").to_numpy(), rare.field("token").to_numpy()).drop_duplicates()
-        numbers, missing = leaves.unknown[found], np.arange(len(found))
-        for known in (common, rare):
-            places = known.index.get_indexer(hashes[missing])
-            numbers[missing[places >= 0]] = known.to_numpy()[places[places >= 0]]
-            missing = missing[places < 0]
-        yield tokens, found[which], numbers[which]
+        known = rare.field("number").take(pc.index_in(tokens.hashes[missing], rare.field("token")))
+        unknown = leaves.unknown[units.of(tokens.hashes[missing], tokens.stems[missing])]
+        numbers[missing] = pc.coalesce(known, unknown).to_numpy()
+        runs[missing] = leaves.runs(numbers[missing])
+        yield tokens, leaves.run_units[runs], numbers, runs
         done += len(texts)
 
 
@@ -239,8 +245,13 @@ def _working_copies(state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return of_softmaxes, np.stack(state[:, rows], axis=-1)
 
 
-def _train_phase(texts: DataFrame, layout: Broadcast, shards: DataFrame, n_rows: int, seed: int) -> DataFrame:
-    """Let some texts change the stored shards, which hold the weights and how many updates each has had."""
+def _train_phase(
+    texts: DataFrame, tasks: int, layout: Broadcast, shards: DataFrame, n_rows: int, seed: int
+) -> DataFrame:
+    """Let some texts change the stored shards, which hold the weights and how many updates each has had.
+
+    As many tasks merge the changes as make them, so each reads about one change to all weights.
+    """
     read = row_reader(shards)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +261,7 @@ def _train_phase(texts: DataFrame, layout: Broadcast, shards: DataFrame, n_rows:
         common, units, leaves = layout.value
         network, forks = Network(leaves.masses, of_softmaxes[0]), Forks(leaves, of_forks)
         for batch in batches:
-            for tokens, found, numbers in _read_entries(batch["entry"], common, units, leaves):
+            for tokens, found, numbers, _ in _read_entries(batch["entry"], common, units, leaves):
                 network.learn(tokens, found, of_softmaxes[1], random)
                 forks.learn(tokens, found, numbers)
         change, rows = np.negative(state, out=state), _fork_rows(state[0])
@@ -261,7 +272,8 @@ def _train_phase(texts: DataFrame, layout: Broadcast, shards: DataFrame, n_rows:
             if updates.any():
                 yield _pack_change(first, moves, updates)
 
-    return settled(stack([texts.mapInArrow(learn, _CHANGE), shards]).groupBy("first").applyInArrow(_merge, _SHARD))
+    changes = texts.coalesce(tasks).mapInArrow(learn, _CHANGE)
+    return settled(stack([changes, shards]).repartition(tasks, "first").groupBy("first").applyInArrow(_merge, _SHARD))
 
 
 def _merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -302,18 +314,28 @@ def _unpack_change(change: dict) -> np.ndarray:
     return np.reshape(both, (2, -1, FAN))
 
 
-def _scorer(common: pd.Series, units: Units, leaves: Leaves, weights: np.ndarray) -> Kernel:
+def _loaded_scorer(loaded: Broadcast, layout: Broadcast, read: RowReader, n_rows: int) -> Kernel:
+    """A worker loads the weights for its first task. Its own copy of `loaded` keeps them for the following ones."""
+    if loaded.value.scorer is None:
+        loaded.value.scorer = _scorer(*layout.value, _load_state(read, n_rows, 1)[0])
+    return loaded.value.scorer
+
+
+def _scorer(common: CommonTokens, units: Units, leaves: Leaves, weights: np.ndarray) -> Kernel:
     rows = _fork_rows(weights)
     network, forks = Network(leaves.masses, weights[: rows.start]), Forks(leaves, weights[rows])
+    is_known, log_counts = leaves.run_counts > 0, np.log10(leaves.run_counts + SMOOTHING)
 
-    def score(tokens: Tokens, found: np.ndarray, numbers: np.ndarray) -> pa.Array:
-        firsts, counts = tokens.offsets[:-1], leaves.counts(numbers)
+    def score(tokens: Tokens, found: np.ndarray, numbers: np.ndarray, runs: np.ndarray) -> pa.Array:
+        firsts = tokens.offsets[:-1]
         chances = network.log10_chances(tokens, found) + forks.log10_chances(tokens, found, numbers)
         return arrays.struct_array(
             n_tokens=np.diff(tokens.offsets),
-            n_known=np.add.reduceat(counts > 0, firsts, dtype=np.int64),
-            log_counts=np.add.reduceat(np.log10(counts + SMOOTHING), firsts),
+            n_known=np.add.reduceat(is_known[runs], firsts, dtype=np.int64),
+            log_counts=np.add.reduceat(log_counts[runs], firsts),
             score=np.add.reduceat(chances, firsts),
         )
 
-    return lambda entries: pa.concat_arrays([score(*part) for part in _read_entries(entries, common, units, leaves)])
+    return lambda entries: pa.concat_arrays(
+        [score(*part) for part in _read_entries(entries, common, units, leaves, **_SCORED_STRETCH)]
+    )

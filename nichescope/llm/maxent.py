@@ -10,6 +10,7 @@ weights that hashes of the preceding tokens select, so every token has features
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -29,12 +30,18 @@ GAIN, PRIOR_UPDATES = 2.0, 12.0
 TOKEN_GAIN = 1.0
 
 _END, _START = np.uint64(0), np.uint64(2**64 - 1)
-_ODDS_RANGE = np.exp(np.float32([-60, 20]))
-# What the tokens on one side of a fork share. The gap leads from their places at that depth to those among the pooled.
-_RUN = {"names": ["salt", "gap", "prior", "side"], "formats": ["u8", "i8", "f4", "f4"], "itemsize": 32}
+_ODDS_RANGE, _LOGIT_RANGE = np.exp(np.float32([-60, 20])), (np.float32(-60), np.float32(60))
+_TOTAL, _RUNNING_SUMS = np.ones(FAN, np.float32), np.triu(np.ones((FAN, FAN), np.float32))
+_LARGEST_PRODUCT = 1e280
+_UNIT_SPACING = np.uint64([FAN + 1]) * arrays.GOLDEN
+_SIDES = np.float32([[-1], [1]])
+# A known token, by its place in a run of `Leaves`.
+_TOKEN, _NO_TOKEN = [("hash", "u8"), ("run", "i4"), ("place", "i4")], (2**64 - 1, -1, 0)
+# What the tokens on one side of a fork share.
+_BRANCH = [("salt", "u8"), ("prior", "f4"), ("side", "f4")]
 _BATCH_TOKENS = 2048
-# So many softmaxes, or forks, are computed at a time that their arrays stay in the processor's cache.
-_CACHED_SOFTMAXES, _CACHED_FORKS = 2048, 4096
+# So many softmaxes, forks or hashes are computed at a time that their arrays stay in the processor's cache.
+_CACHED_SOFTMAXES, _CACHED_FORKS, _CACHED_HASHES = 1024, 4096, 8192
 
 
 class Tokens:
@@ -45,9 +52,10 @@ class Tokens:
         self._contexts = None
 
     @property
-    def contexts(self) -> list[np.ndarray]:
-        """One hash per feature and token, computed once for all factors."""
-        self._contexts = self._contexts or list(_token_contexts(self.hashes, self.offsets))
+    def contexts(self) -> np.ndarray:
+        """A row per token with one hash per feature, computed once for all factors."""
+        if self._contexts is None:
+            self._contexts = _token_contexts(self.hashes, self.offsets)
         return self._contexts
 
 
@@ -93,18 +101,20 @@ class Leaves:
     def __init__(self, pools: np.ndarray, units: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> None:
         """Lay out runs of `sizes` tokens that share a unit and a count."""
         runs = np.hstack([[units, counts, sizes], [np.arange(UNITS), np.zeros(UNITS, int), np.ones(UNITS, int)]])
-        _, self._counts, sizes = runs.take(np.lexsort((-runs[1], runs[0])), axis=1)
-        self._edges = arrays.offsets_of(sizes).astype(float)
-        self._masses_below = np.append(0, np.cumsum(sizes * (self._counts + SMOOTHING)))
-        self.unknown = self._edges[:-1][self._counts == 0].astype(np.int64)
+        self.run_units, self.run_counts, sizes = runs.take(np.lexsort((-runs[1], runs[0])), axis=1)
+        self.run_offsets = arrays.offsets_of(sizes)
+        self._edges = self.run_offsets.astype(float)
+        self._masses_below = np.append(0, np.cumsum(sizes * (self.run_counts + SMOOTHING)))
+        self.unknown = self.run_offsets[:-1][self.run_counts == 0]
         self._firsts = np.append(0.0, self.unknown[:-1] + 1)
         self._ends = self.unknown + np.isin(np.arange(UNITS), pools).astype(float)
         self.masses = self._mass_below(self._ends) - self._mass_below(self._firsts)
 
-    def counts(self, numbers: np.ndarray) -> np.ndarray:
-        """How often training saw some tokens."""
-        places, distinct = pd.factorize(numbers, sort=True)
-        return self._counts[np.searchsorted(self._edges, distinct, "right") - 1][places]
+    def runs(self, numbers: np.ndarray) -> np.ndarray:
+        """The runs of some tokens, which tell their units and how often training saw them."""
+        order, runs = np.argsort(numbers), np.empty(len(numbers), np.int64)
+        runs[order] = np.searchsorted(self.run_offsets, numbers[order], "right") - 1
+        return runs
 
     def pooled(self, units: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """The places of the tokens that aren't alone in their units, in order of their numbers."""
@@ -112,34 +122,85 @@ class Leaves:
         return places[np.argsort(numbers[places])]
 
     def forks(self, units: np.ndarray, numbers: np.ndarray) -> Iterator[tuple]:
-        """Per depth: the forks that some `pooled` tokens reach, their prior log-odds, and two runs of tokens each.
+        """Per depth: the forks that some `pooled` tokens reach, their prior log-odds, those tokens and their branches.
 
-        The runs, given by starts and sizes, take the earlier and the later side. So a fork is worked out once, however
+        The branches are numbered through all earlier sides and then all later ones. A fork is worked out once, however
         many tokens pass it. A range is split at the geometric mean of its ranks, which gives the commoner tokens the
         shorter paths.
         """
-        edges = np.append(np.flatnonzero(arrays.changes(units)), len(units))
-        low, high = self._firsts[units[edges[:-1]]], self._ends[units[edges[:-1]]]
-        origin, numbers = low - 1, numbers.astype(float)
-        # Either bound of a range is a number, the mass below it, and its place among the tokens.
-        lower = np.array([low, self._mass_below(low), edges[:-1]])
-        upper = np.array([high, self._mass_below(high), edges[1:]])
-        while len(origin):
-            (low, below_low, start), (high, below_high, stop) = lower, upper
+        leaders, owners = _runs(units)
+        low, high = self._firsts[leaders], self._ends[leaders]
+        below_low, below_high = self._mass_below(low), self._mass_below(high)
+        origin, numbers, places = low - 1, numbers.astype(float), np.arange(len(numbers))
+        while count := len(origin):
             middle = np.maximum(origin + np.floor(np.sqrt((low - origin) * (high - origin))), low + 1)
-            below = self._mass_below(middle)
-            priors = np.log((below_high - below) / (below - below_low), dtype=np.float32)
-            cut = np.array([middle, below, np.searchsorted(numbers, middle).clip(start, stop)])
-            lower, upper = (np.stack(sides, axis=2).reshape(3, -1) for sides in ((lower, cut), (cut, upper)))
-            sizes = (upper[2] - lower[2]).astype(np.int64)
-            yield middle.astype(np.uint64), priors, lower[2].astype(np.int64), sizes
-            going = np.flatnonzero((sizes > 0) & (upper[0] - lower[0] > 1))
-            origin, lower, upper = origin[going >> 1], lower.take(going, axis=1), upper.take(going, axis=1)
+            bounds = np.concatenate([low, middle, high])
+            below = np.concatenate([below_low, self._mass_below(middle), below_high])
+            masses = below[count:] - below[:-count]
+            branches = (numbers >= _at(middle, owners)) * count
+            branches += owners
+            yield middle.astype(np.int64), np.log(masses[count:] / masses[:count], dtype=np.float32), places, branches
+            going = np.flatnonzero(_at(bounds[count:] - bounds[:-count] > 1, branches))
+            if len(going) < len(places):
+                places, numbers, branches = _at(places, going), _at(numbers, going), _at(branches, going)
+            taken, owners = _runs(branches)
+            low, high = _at(bounds, taken), _at(bounds[count:], taken)
+            below_low, below_high = _at(below, taken), _at(below[count:], taken)
+            origin = _at(np.concatenate([origin, origin]), taken)
 
     def _mass_below(self, numbers: np.ndarray) -> np.ndarray:
         return np.interp(numbers, self._edges, self._masses_below)
 
 
+class CommonTokens:
+    """A hash table of the commoner tokens that is searched for many at once, most of them in one read.
+
+    Each token lies at the slot that the high bits of its hash name, or as soon after it as smaller hashes allow.
+    """
+
+    def __init__(self, hashes: np.ndarray, numbers: np.ndarray, leaves: Leaves) -> None:
+        tokens, runs = np.empty(len(hashes), _TOKEN), leaves.runs(numbers)
+        tokens["hash"], tokens["run"], tokens["place"] = hashes, runs, numbers - leaves.run_offsets[runs]
+        self._tokens, self._run_offsets = _at(tokens, np.argsort(tokens["hash"])), leaves.run_offsets
+        self._bits = (2 * len(hashes) - 1).bit_length()
+
+    def __len__(self) -> int:
+        return len(self._tokens)
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of the tokens that aren't among these."""
+        return self._search(hashes)[1]
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The numbers and runs of some tokens, and the `missing` places, at which both mean nothing."""
+        found, missing = self._search(hashes)
+        runs = found["run"].astype(np.int64)
+        return _at(self._run_offsets, runs) + found["place"], runs, missing
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        """Laid out where it is used, so that the empty slots needn't be sent. They end a search, as the last does."""
+        ranks = np.arange(len(self))
+        filled = np.maximum.accumulate(self._homes(self._tokens["hash"]) - ranks) + ranks
+        slots = np.array([_NO_TOKEN], _TOKEN).repeat(filled.max(initial=1 << self._bits) + 2)
+        slots.put(filled, self._tokens)
+        return slots
+
+    def _homes(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> (64 - self._bits)).view(np.int64)
+
+    def _search(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes = hashes.view(np.uint64)
+        slots = self._homes(hashes)
+        found = _at(self._slots, slots)
+        going = displaced = np.flatnonzero(found["hash"] < hashes)
+        while len(going):
+            slots[going] = following = _at(slots, going) + 1
+            going = going.compress(_at(self._slots, following)["hash"] < _at(hashes, going))
+        found.put(displaced, _at(self._slots, _at(slots, displaced)))
+        return found, np.flatnonzero((found["hash"] != hashes) | (found["run"] < 0))
+
+
 class Network:
     """Predicts units. Each softmax starts from the units' `masses`, so zero weights give the unigram model.
 
@@ -150,7 +211,7 @@ class Network:
         within = masses.reshape(FAN, FAN) + 1e-9
         shares = np.vstack([within.sum(axis=1), within])
         self._priors = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
-        self._weights = weights
+        self._weights, self._terms = weights, arrays.aligned_zeros((_CACHED_SOFTMAXES, FAN), np.float32)
         self._shift = np.uint64(64 - (len(weights).bit_length() - 1))
 
     def log10_chances(self, tokens: Tokens, units: np.ndarray) -> np.ndarray:
@@ -158,12 +219,16 @@ class Network:
 
         Tokens of one class that follow the same unit share many rows of weights, so they are taken together.
         """
-        order = np.argsort((units // FAN * UNITS + np.roll(units, 1)).astype(np.uint16), kind="stable")
-        batches = self._softmaxes(tokens, units, order)
-        factors = np.hstack([(_chosen(odds, outputs) / _totals(odds)).reshape(2, -1) for _, odds, outputs in batches])
+        narrow = units.astype(np.uint16)
+        order = np.argsort(narrow // FAN * UNITS + np.roll(narrow, 1), kind="stable")
         chances = np.empty(len(units))
-        chances[order] = np.log10(factors, dtype=np.float64).sum(axis=0)
-        return chances
+        for places, _, odds, outputs in self._softmaxes(tokens, units, order):
+            chosen, totals = _chosen(odds, outputs), _summed(odds, _TOTAL)
+            if _clipped(odds, chosen, totals):
+                chosen, totals = _chosen(odds, outputs), _summed(odds, _TOTAL)
+            of_class, within = (chosen / totals).astype(float).reshape(2, -1)
+            chances[places] = of_class * within
+        return np.log10(chances, out=chances)
 
     def learn(self, tokens: Tokens, units: np.ndarray, updates: np.ndarray, random: np.random.Generator) -> None:
         """Take stochastic gradient steps on some texts, and count them per weight in `updates`.
@@ -173,49 +238,44 @@ class Network:
         """
         # An unpickled array has its own copy of its type, with which `add.at` is ten times slower.
         weights, updates = (values.reshape(-1).view(np.float32) for values in (self._weights, updates))
-        running_sums = np.triu(np.ones((FAN, FAN), np.float32))
-        gains = np.float32([TOKEN_GAIN, GAIN]).repeat(len(FEATURES))[:, None, None] * np.float32([[1], [-1]])
-        for rows, odds, outputs in self._softmaxes(tokens, units, random.permutation(len(units))):
-            drawn = _first_to_reach(odds @ running_sums, random.random(len(odds), np.float32))
-            touched = np.multiply(rows, FAN, out=rows)[:, None] + np.array([outputs, drawn])
-            np.add.at(updates, touched.reshape(-1), np.float32(1))
-            steps = updates.take(touched, mode="wrap")
-            steps += np.float32(PRIOR_UPDATES)
-            np.divide(gains, steps, out=steps)
-            for side, feature in np.ndindex(2, len(rows)):
-                np.add.at(weights, touched[feature, side], steps[feature, side])
+        for _, rows, odds, outputs in self._softmaxes(tokens, units, random.permutation(len(units))):
+            _step(weights, updates, np.multiply(rows, FAN, out=rows), np.array([outputs, _draw(odds, random)]))
 
     def _softmaxes(self, tokens: Tokens, units: np.ndarray, order: np.ndarray) -> Iterator[tuple]:
-        """Per batch, first for the classes and then within them: weight rows, unnormalised odds and true outputs."""
-        keys = np.empty((2 * len(FEATURES), len(units)), np.uint64)
-        for ordered, context in zip(keys, [*tokens.contexts, *_unit_contexts(units, tokens.offsets)]):
-            context.take(order, out=ordered, mode="wrap")
-        for start in range(0, len(units), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            classes, members = np.divmod(units[order[batch]], FAN)
-            softmaxes = np.array([np.zeros_like(classes), classes + 1])
-            rows = keys[:, None, batch] + softmaxes.view(np.uint64) * arrays.GOLDEN
-            rows >>= self._shift
-            rows = rows.view(np.int64).reshape(len(keys), -1)
-            outputs = np.concatenate([classes, members])
-            yield rows, self._odds(rows, softmaxes.reshape(-1), outputs), outputs
-
-    def _odds(self, rows: np.ndarray, softmaxes: np.ndarray, outputs: np.ndarray) -> np.ndarray:
-        """Add up the weights feature by feature. Only with a `mode` does `take` write straight into `out`.
+        """Per batch: its places and, for the classes and then within them, weight rows, raw odds and true outputs.
 
-        Clipping to `_ODDS_RANGE` is slow, and matters only if a total is huge or a true output's odds are tiny.
+        The next batch overwrites the rows and the odds.
         """
-        odds, (least, most) = np.empty((len(softmaxes), FAN), np.float32), _ODDS_RANGE
-        for part in _parts(len(odds), _CACHED_SOFTMAXES):
-            logits = self._weights.take(rows[0, part], axis=0, out=odds[part], mode="wrap")
-            for feature in rows[1:, part]:
-                logits += self._weights.take(feature, axis=0, mode="wrap")
-            logits += self._priors.take(softmaxes[part], axis=0, mode="wrap")
-            with np.errstate(over="ignore", invalid="ignore"):
-                own = np.exp(logits, out=logits)
-                if not (_totals(own).max() < most and _chosen(own, outputs[part]).min() > np.sqrt(least)):
-                    own.clip(least, most, out=own)
-        return odds
+        of_units = _at(_unit_contexts(units, tokens.offsets), order).T.copy()
+        units, most = _at(units.astype(np.uint16), order), 2 * min(len(units), _BATCH_TOKENS)
+        keys, odds = np.empty(2 * len(FEATURES) * most, np.uint64), arrays.aligned_zeros((most, FAN), np.float32)
+        for batch in _parts(len(units), _BATCH_TOKENS):
+            places, classes = order[batch], units[batch] // FAN
+            softmaxes = np.zeros((2, len(places)), np.int64)
+            softmaxes[1] = classes + 1
+            rows = keys[: 2 * len(FEATURES) * softmaxes.size].reshape(2, len(FEATURES), *softmaxes.shape)
+            rows[0, :, 0] = _at(tokens.contexts, places).T
+            for of_class, contexts in zip(rows[1, :, 0], of_units[:, batch]):
+                np.multiply(contexts, _UNIT_SPACING, out=of_class)
+            salts = softmaxes[1].view(np.uint64) * arrays.GOLDEN
+            for of_class, within in rows.reshape(-1, *softmaxes.shape):
+                np.add(of_class, salts, out=within)
+            rows >>= self._shift
+            rows = rows.view(np.int64).reshape(-1, softmaxes.size)
+            outputs = np.concatenate([classes, units[batch] - classes * FAN], dtype=np.int64)
+            yield places, rows, self._odds(rows, softmaxes.reshape(-1), odds[: softmaxes.size]), outputs
+
+    def _odds(self, rows: np.ndarray, softmaxes: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Add up the weights feature by feature."""
+        with np.errstate(over="ignore"):
+            for part in _parts(len(out), _CACHED_SOFTMAXES):
+                logits = _at(self._weights, rows[0, part], out[part])
+                terms = self._terms[: len(logits)]
+                for feature in rows[1:, part]:
+                    logits += _at(self._weights, feature, terms)
+                logits += _at(self._priors, softmaxes[part], terms)
+                np.exp(logits, out=logits)
+        return out
 
 
 class Forks:
@@ -231,13 +291,19 @@ class Forks:
         self._shift = np.uint64(64 - (weights.size.bit_length() - 1))
 
     def log10_chances(self, tokens: Tokens, units: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """The log probability of each token of some texts, given its unit and the tokens before it."""
+        """The log probability of each token of some texts, given its unit and the tokens before it.
+
+        The chances along a path are multiplied, so that it takes one logarithm, unless they would overflow.
+        """
         pooled = self._leaves.pooled(units, numbers)
-        chances, surprise = np.zeros(len(units)), np.zeros(len(pooled))
-        for places, _, _, odds_against in self._choices(tokens, units, numbers, pooled, _parts):
-            np.add.at(surprise, places, np.log1p(odds_against).astype(float))
-        chances[pooled] = -surprise
-        return chances / np.log(10)
+        chances, one_in = np.zeros(len(units)), np.ones(len(pooled))
+        for places, _, _, odds_against in self._choices(tokens, units, numbers, pooled, _in_order):
+            one_in[places] = grown = _at(one_in, places) * (odds_against.astype(float) + 1)
+            if grown.max() > _LARGEST_PRODUCT:
+                chances[pooled[places]] -= np.log10(grown)
+                one_in[places] = 1
+        chances[pooled] -= np.log10(one_in)
+        return chances
 
     def learn(self, tokens: Tokens, units: np.ndarray, numbers: np.ndarray) -> None:
         """Take gradient steps on some texts. Each counts as an update by the chance that it had gone the wrong way."""
@@ -250,59 +316,107 @@ class Forks:
             pulls = np.float32(TOKEN_GAIN) * sides * errors
             for touched in slots:
                 np.add.at(updates, touched, errors)
-                np.add.at(weights, touched, pulls / (updates.take(touched, mode="wrap") + np.float32(PRIOR_UPDATES)))
+                np.add.at(weights, touched, pulls / (_at(updates, touched) + np.float32(PRIOR_UPDATES)))
 
     def _choices(
         self, tokens: Tokens, units: np.ndarray, numbers: np.ndarray, pooled: np.ndarray, batches: Callable
     ) -> Iterator[tuple]:
         """Per batch of forks: places among the `pooled`, the weights' slots, the true sides and the odds against."""
-        keys = np.stack([context[pooled] for context in tokens.contexts], axis=1)
-        for forks, priors, starts, sizes in self._leaves.forks(units[pooled], numbers[pooled]):
-            taken = np.flatnonzero(sizes)
-            runs, offsets = np.empty(len(taken), _RUN), arrays.offsets_of(sizes[taken])
-            runs["salt"], runs["prior"] = (forks[taken >> 1] + FAN) * arrays.GOLDEN, priors[taken >> 1]
-            runs["side"], runs["gap"] = (taken & 1) * 2 - 1, starts[taken] - offsets[:-1]
-            owners = np.repeat(np.arange(len(runs), dtype=np.min_scalar_type(len(runs))), sizes[taken])
-            for batch in batches(len(owners)):
-                own = runs.take(owners[batch], mode="wrap")
-                places, sides = np.arange(*batch.indices(len(owners))) + own["gap"], own["side"].copy()
-                slots = keys.take(places, axis=0, mode="wrap").T.copy()
-                slots += own["salt"].copy()
+        keys = _at(tokens.contexts, pooled)
+        for forks, priors, reached, taken in self._leaves.forks(_at(units, pooled), _at(numbers, pooled)):
+            branches = np.empty((2, len(forks)), _BRANCH)
+            branches["salt"] = (forks + FAN).view(np.uint64) * arrays.GOLDEN
+            branches["prior"], branches["side"] = priors, _SIDES
+            branches = branches.reshape(-1)
+            for places, chosen in batches(reached, taken):
+                own, slots = _at(branches, chosen), np.empty((len(FEATURES), len(places)), np.uint64)
+                for feature, hashes in zip(slots, _at(keys, places).T):
+                    np.add(hashes, own["salt"], out=feature)
                 slots >>= self._shift
                 slots = slots.view(np.int64)
                 if self._paired:
                     slots &= -2
-                logits = (self._weights.take(slots, mode="wrap").sum(axis=0) + own["prior"]) * sides
-                yield places, slots, sides, np.exp(-np.minimum(np.maximum(logits, -60), 60))
+                logits, sides = np.add.reduce(_at(self._weights, slots)), own["side"].copy()
+                logits += own["prior"]
+                logits *= -sides
+                yield places, slots, sides, np.exp(logits.clip(*_LOGIT_RANGE, out=logits), out=logits)
 
 
-def _totals(odds: np.ndarray) -> np.ndarray:
-    return odds @ np.ones(FAN, np.float32)
+def _at(values: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """`values[places]`. Only with a `mode` does `take` skip its checks and write straight into `out`."""
+    return values.take(places, 0, out, "wrap")
 
 
-def _chosen(odds: np.ndarray, outputs: np.ndarray) -> np.ndarray:
-    return odds.take(np.arange(0, odds.size, FAN) + outputs, mode="wrap")
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each run of equal ones, and the run of each value."""
+    is_first = arrays.changes(values)
+    owners = is_first.astype(np.int64)
+    owners[:1] = 0
+    return _at(values, np.flatnonzero(is_first)), owners.cumsum()
+
+
+def _summed(odds: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore", invalid="ignore"):
+        return odds @ terms
 
 
-def _first_to_reach(running_sums: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Per softmax, the first output whose running sum reaches a share of the total, by bisection."""
-    goals, places = running_sums[:, -1] * shares, np.arange(0, running_sums.size, FAN)
+def _chosen(odds: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    return _at(odds.reshape(-1), np.arange(0, odds.size, FAN) + outputs)
+
+
+def _clipped(odds: np.ndarray, needed: np.ndarray, totals: np.ndarray) -> bool:
+    """Clip to `_ODDS_RANGE`, which is slow, only if it matters: if a total is huge or some `needed` odds are tiny."""
+    least, most = _ODDS_RANGE
+    if totals.max() < most and needed.min() > np.sqrt(least):
+        return False
+    odds.clip(least, most, out=odds)
+    return True
+
+
+def _draw(odds: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Per softmax, the first output whose running sum reaches a random share of the total, by bisection."""
+    running_sums = _summed(odds, _RUNNING_SUMS)
+    totals = running_sums[:, -1].copy()
+    if _clipped(odds, totals, totals):
+        running_sums = _summed(odds, _RUNNING_SUMS)
+        totals = running_sums[:, -1]
+    goals, places = totals * random.random(len(odds), np.float32), np.arange(0, odds.size, FAN)
     step = FAN // 2
     while step:
-        places += (running_sums.reshape(-1)[step - 1 :].take(places, mode="wrap") < goals) * step
+        places += (_at(running_sums.reshape(-1)[step - 1 :], places) < goals) * step
         step //= 2
     return places & (FAN - 1)
 
 
-def _parts(count: int, size: int = _CACHED_FORKS) -> Iterator[slice]:
+def _step(weights: np.ndarray, updates: np.ndarray, row_starts: np.ndarray, outputs: np.ndarray) -> None:
+    """In each row, raise the weight of the first of two `outputs` and lower that of the second."""
+    touched = (row_starts + outputs[:, None]).reshape(-1)
+    np.add.at(updates, touched, np.float32(1))
+    steps = _at(updates, touched)
+    steps += np.float32(PRIOR_UPDATES)
+    for gain, alike in zip([TOKEN_GAIN, GAIN, -TOKEN_GAIN, -GAIN], steps.reshape(4, -1)):
+        np.divide(gain, alike, out=alike)
+    np.add.at(weights, touched, steps)
+
+
+def _parts(count: int, size: int) -> Iterator[slice]:
     """Batches of neighbouring places."""
     return (slice(start, start + size) for start in range(0, count, size))
 
 
-def _dealt(count: int) -> Iterator[slice]:
-    """Batches to which places are dealt in turn, so that the steps of one fork are spread over all of them."""
+def _in_order(places: np.ndarray, branches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of neighbouring tokens, with their branches."""
+    return ((places[part], branches[part]) for part in _parts(len(places), _CACHED_FORKS))
+
+
+def _dealt(places: np.ndarray, branches: np.ndarray) -> Iterator[np.ndarray]:
+    """Batches to which tokens are dealt in turn, so that the steps of one fork are spread over all of them."""
+    count = len(places)
     n_batches = -(-count // _BATCH_TOKENS)
-    return (slice(batch, count, n_batches) for batch in range(n_batches))
+    padded = np.empty((2, count + -count % n_batches), np.int64)
+    padded[0, :count], padded[1, :count] = places, branches
+    hands = padded.reshape(2, -1, n_batches).transpose(2, 0, 1).copy()
+    return (hand[:, : len(range(batch, count, n_batches))] for batch, hand in enumerate(hands))
 
 
 def _behind(values: np.ndarray, offsets: np.ndarray, before_start: int) -> dict[int, np.ndarray]:
@@ -314,21 +428,26 @@ def _behind(values: np.ndarray, offsets: np.ndarray, before_start: int) -> dict[
     return behind
 
 
-def _token_contexts(hashes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    """One hash per feature and token. What lies before the start of a text is a token of its own."""
+def _token_contexts(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One hash per token and feature. What lies before the start of a text is a token of its own."""
     behind = _behind(hashes.view(np.uint64), offsets, _START)
-    for number, distances in enumerate(FEATURES):
-        context = np.uint64([number + 1])
-        for back in distances:
-            context = arrays.mixed(context * arrays.GOLDEN + behind[back])
-        yield context
-
-
-def _unit_contexts(units: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    """The same features over units, and over classes for a pair."""
-    behind = _behind(units, offsets, UNITS)
+    contexts = np.empty((len(hashes), len(FEATURES)), np.uint64)
+    for part in _parts(len(hashes), _CACHED_HASHES):
+        for number, distances in enumerate(FEATURES):
+            context = np.uint64([number + 1])
+            for back in distances:
+                context = arrays.mixed(context * arrays.GOLDEN + behind[back][part])
+            contexts[part, number] = context
+    return contexts
+
+
+def _unit_contexts(units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The same features over units, and over classes for a pair. They are few, so they are numbered, not hashed."""
+    behind = _behind(units.astype(np.uint16), offsets, UNITS)
+    contexts = np.empty((len(units), len(FEATURES)), np.uint16)
     for number, distances in enumerate(FEATURES):
         context = 0
         for back in distances:
             context = behind[back] if len(distances) == 1 else context * (FAN + 1) + behind[back] // FAN
-        yield (context * len(FEATURES) + number).view(np.uint64) * (FAN + 1) * arrays.GOLDEN
+        contexts[:, number] = context * len(FEATURES) + number
+    return contexts

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import pickle
 from collections import Counter
 from unittest.mock import patch
@@ -12,7 +13,7 @@ import pytest
 
 from nichescope.llm import language_model
 from nichescope.llm.language_model import score_texts, train_language_model
-from nichescope.llm.maxent import FAN, UNITS, Forks, Leaves, Network, Tokens
+from nichescope.llm.maxent import FAN, UNITS, CommonTokens, Forks, Leaves, Network, Tokens
 from nichescope.llm.queries import language_model_scores
 from tests.llm.corpora import documents, prose
 from tests.support import assert_rows, sample_folder
@@ -66,6 +67,53 @@ def test_extreme_weights_are_clipped():
     assert chances * math.log(10) == pytest.approx([0, -80, -160, -20 - math.log(FAN)], abs=1e-4)
 
 
+def test_a_path_through_the_forks_takes_one_logarithm():
+    leaves = Leaves(np.array([0]), np.zeros(1, int), np.array([1]), np.array([3000]))
+    numbers = np.arange(2000, 3000)
+    forks = Forks(leaves, np.zeros((256, FAN), np.float32))
+    with patch("numpy.log1p", wraps=np.log1p) as natural, patch("numpy.log10", wraps=np.log10) as decimal:
+        chances = forks.log10_chances(Tokens(numbers, numbers, np.array([0, 1000])), np.zeros_like(numbers), numbers)
+    assert sum(len(call.args[0]) for call in natural.call_args_list + decimal.call_args_list) == len(numbers)
+    assert 10**chances == pytest.approx(1.1 / 3300.1, rel=1e-4)
+
+
+def test_a_path_that_is_too_unlikely_for_one_product_keeps_its_score():
+    leaves = Leaves(np.array([0]), np.zeros(1, int), np.array([1]), np.array([10**7]))
+    last, unit = leaves.unknown[:1], np.zeros(1, int)
+    forks = Forks(leaves, np.full((16, FAN), -50, np.float32))
+    (chance,) = forks.log10_chances(Tokens(last, last, np.array([0, 1])), unit, last)
+    assert chance < -400
+    assert chance * math.log(10) == pytest.approx(-60 * len(list(leaves.forks(unit, last))))
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 40, 3000])
+def test_common_tokens_are_found_however_their_hashes_crowd(size):
+    random = np.random.default_rng(0)
+    hashes = np.append(np.arange(-30, 30), random.integers(-(2**63), 2**63 - 1, 3032))
+    leaves = Leaves(np.array([0]), np.zeros(3, int), np.array([1, 40, 7]), np.array([3000, 2, 90]))
+    numbers = random.permutation(len(hashes))[:size]
+    common = pickle.loads(pickle.dumps(CommonTokens(hashes[:size], numbers, leaves)))
+    found, runs, missing = common.find(hashes)
+    assert missing.tolist() == common.missing(hashes).tolist() == list(range(size, len(hashes)))
+    assert found[:size].tolist() == numbers.tolist()
+    assert leaves.run_counts[runs[:size]].tolist() == np.repeat([40, 7, 1], [2, 90, 3000])[numbers].tolist()
+
+
+def test_a_worker_loads_the_weights_once_for_all_of_its_tasks(spark, tmp_path):
+    model = train_language_model(documents(["a b"]), phases=1, row_bits=4)
+    tasks, log = 4 * spark.sparkContext.defaultParallelism, tmp_path / "loads"
+
+    def read() -> list:
+        with log.open("a") as file:
+            file.write(f"{os.getpid()} ")
+        return []
+
+    texts = spark.range(tasks, numPartitions=tasks).selectExpr("id AS doc_id", "concat('a ', id) AS text")
+    with patch.object(language_model, "row_reader", return_value=read):
+        assert len(score_texts(texts, model).collect()) == tasks
+    assert set(Counter(log.read_text().split()).values()) == {1}
+
+
 def test_training_texts_get_the_same_scores_without_another_lookup(spark):
     texts = documents([prose(seed, 200) for seed in (0, 1, 1, 1, 2, 0)] + [None], [0, 1, 2, 3, 4, None, 5])
     model = train_language_model(texts.where("doc_id < 3"), phases=1, row_bits=10, max_common=5)
